@@ -53,6 +53,7 @@ JOBS: tuple[Callable[..., Report], ...] = (
 
 _HELP = {
     "accounts": "the stored PlayerAccountData table",
+    "all_genres": "give every genre in the data a column, not the 22 usual ones",
     "apps": "the catalog, App_ID_Info",
     "crawl": "folder with one <table>.parquet per table",
     "dump": "file or folder with one table's SQL dump",

@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +53,7 @@ def _input_fingerprint(lines: DataFrame) -> str | None:
     files = lines.inputFiles()
     if not files:
         return None
-    listing = lines.sparkSession.read.format("binaryFile").load(files)
+    listing = lines.sparkSession.read.format("binaryFile").load([*map(unquote, files)])
     (digest,) = listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
     return f"input-{digest}"
 

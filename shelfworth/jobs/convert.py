@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -18,7 +18,7 @@ from shelfworth.sources import dumps, exports
 from shelfworth.sources.files import write_csv, write_parquet
 from shelfworth.sources.lines import of_table, read_line_folders, read_lines
 from shelfworth.sources.scratch import materialize
-from shelfworth.sources.tables import Crawl, parquet_ddl, read_text_columns
+from shelfworth.sources.tables import Crawl, read_text_columns
 
 REJECTS = "rejects"
 
@@ -102,20 +102,18 @@ def convert_dump(spark: SparkSession, dump: str, output: str, header: str, files
     return _outcomes(checked)
 
 
-def _write_crawl(spark: SparkSession, output: str, tables: Sequence[DataFrame]) -> None:
-    crawl = Crawl(spark, output)
-    writes = []
-    for table, rows in zip(SOURCE_TABLES, tables, strict=True):
-        stored = replace(table, ddl=parquet_ddl(table)).types
-        columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in stored.items())
-        writes.append(partial(write_parquet, rows.selectExpr(*columns), crawl.path(table)))
-    run_together(spark, writes)
+def _write_crawl(crawl: Crawl, load: Callable[[SourceTable], DataFrame]) -> None:
+    writes = [
+        partial(write_parquet, load(table).select(*table.columns), crawl.path(table))
+        for table in SOURCE_TABLES
+    ]
+    run_together(crawl.spark, writes)
 
 
 def load_dumps(spark: SparkSession, dump_folder: str, output: str) -> Report:
     """Load a folder with one subfolder of SQL dumps per table into a Parquet crawl folder."""
     checked = materialize(dumps.checked_records(read_line_folders(spark, dump_folder)))
-    _write_crawl(spark, output, [dumps.loaded_rows(checked, table) for table in SOURCE_TABLES])
+    _write_crawl(Crawl(spark, output), partial(dumps.loaded_rows, checked))
     write_parquet(dumps.rejected_records(checked), posixpath.join(output, REJECTS))
     return _outcomes(checked)
 
@@ -123,7 +121,7 @@ def load_dumps(spark: SparkSession, dump_folder: str, output: str) -> Report:
 def load_exports(spark: SparkSession, export_folder: str, output: str) -> Report:
     """Load a folder with one subfolder of SQL-quoted CSV per table into a Parquet crawl folder."""
     lines = read_line_folders(spark, export_folder)
-    _write_crawl(spark, output, [exports.export_table(lines, table) for table in SOURCE_TABLES])
+    _write_crawl(Crawl(spark, output), partial(exports.export_table, lines))
     rejects = posixpath.join(output, REJECTS)
     write_parquet(exports.export_rejects(lines), rejects)
     return {"Rejected lines": spark.read.parquet(rejects).groupBy("source_table").count()}

@@ -12,13 +12,13 @@ from shelfworth.jobs import Report
 from shelfworth.jobs.convert import REJECTS
 from shelfworth.operators import audits, groups, players, summaries
 from shelfworth.operators.catalog import game_prices
-from shelfworth.operators.genres import player_games_and_genres
+from shelfworth.operators.genres import discover_genre_columns, player_games_and_genres
 from shelfworth.schemas import SourceTable
 from shelfworth.sources.exports import export_rejects
-from shelfworth.sources.files import read_csv, write_parquet
+from shelfworth.sources.files import write_parquet
 from shelfworth.sources.lines import read_lines
 from shelfworth.sources.scratch import materialize
-from shelfworth.sources.tables import Results, is_parquet, read_result, read_source
+from shelfworth.sources.tables import Results, is_parquet, read_any, read_result, read_source
 
 
 def _read_input(
@@ -63,6 +63,7 @@ def build_accounts(
     *,
     output: str = "results",
     once_per_game: bool = False,
+    all_genres: bool = False,
     sql_quoted: bool = False,
     many_files: bool = False,
 ) -> Report:
@@ -71,7 +72,10 @@ def build_accounts(
     owned, catalog = read(games, schemas.GAMES), read(apps, schemas.APPS)
     profile_rows, genre_rows = read(profiles, schemas.PROFILES), read(genres, schemas.GENRES)
     totals = players.player_totals(owned, catalog, None if once_per_game else genre_rows)
-    libraries = player_games_and_genres(owned, catalog, genre_rows, once_per_game=once_per_game)
+    columns = schemas.GENRE_COLUMNS
+    if all_genres:
+        columns = discover_genre_columns(owned, catalog, genre_rows)
+    libraries = player_games_and_genres(owned, catalog, genre_rows, columns, once_per_game)
     Results(spark, output, cap_files=not many_files).write_all(
         {
             schemas.ACCOUNTS: players.player_accounts(profile_rows, totals),
@@ -116,8 +120,4 @@ def build_groups(
 def find_player(spark: SparkSession, table: str, steamid: int | str) -> Report:
     """Show one player's rows of any stored table with a steamid column, CSV or Parquet."""
     wanted = players.parse_player_id(steamid)
-    if is_parquet(spark, table):
-        rows = spark.read.parquet(table)
-    else:
-        rows = read_csv(spark, table, inferSchema=False)
-    return {f"Player {wanted}": players.lookup_player(rows, wanted)}
+    return {f"Player {wanted}": players.lookup_player(read_any(spark, table), wanted)}

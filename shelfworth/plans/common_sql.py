@@ -88,7 +88,7 @@ CREATION_DATES = r"""
 SELECT steamid,
        TRY_CAST(if(regexp_full_match(day, '\d{4}-\d\d-\d\d') AND day >= '0001', day, NULL) AS DATE)
            AS timecreated
-FROM (SELECT steamid, left(trim(timecreated::VARCHAR, ' '), 10) AS day FROM player_summaries)"""
+FROM (SELECT steamid, left(trim(timecreated, ' '), 10) AS day FROM player_summaries)"""
 
 ACCOUNTS = f"SELECT * FROM ({CREATION_DATES}) JOIN ({totals_of(GENRE_ROWS)}) USING (steamid)"
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfworth.functions.money import money_as_double
 from shelfworth.jobs import chain, convert
 from shelfworth.operators.players import player_totals
-from shelfworth.schemas import GAMES, PROFILES
+from shelfworth.schemas import GAMES, TYPED_PROFILES
 from shelfworth.sources import dumps, exports
 from shelfworth.sources.scratch import scratch_folder
 from shelfworth.sources.tables import Crawl, Results
@@ -20,7 +20,7 @@ def sql_dump_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_dump_table(spark: SparkSession, folder: str) -> DataFrame:
     """The profiles in the dumps as a typed table, with the line and tuple each came from."""
-    return dumps.sql_dump_table(Crawl(spark, folder).dump_lines, PROFILES)
+    return dumps.sql_dump_table(Crawl(spark, folder).dump_lines, TYPED_PROFILES)
 
 
 def sql_dump_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def dump_to_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_csv_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The profiles in the SQL-quoted export as a typed table."""
-    return exports.export_table(Crawl(spark, folder).csv_lines, PROFILES)
+    return exports.export_table(Crawl(spark, folder).csv_lines, TYPED_PROFILES)
 
 
 def csv_export_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,7 +64,7 @@ FROM (
             regexp_replace(line_text, '^{_OPENING}', ''), $$(?s)\(({_RECORD})\)$$, 1) AS records
         FROM dump_lines WHERE {_IS_WHOLE}))"""
 
-SQL_DUMP_TABLE = typed_rows(SQL_DUMP_ROWS, schemas.PROFILES, "line_id", "tuple_no")
+SQL_DUMP_TABLE = typed_rows(SQL_DUMP_ROWS, schemas.TYPED_PROFILES, "line_id", "tuple_no")
 
 SQL_DUMP_AUDIT = f"""
 SELECT source_table, file_name, count(*) AS line_count,
@@ -107,7 +107,7 @@ UNION ALL SELECT 'GroupsPlayers', count(*), sum(length)
 UNION ALL SELECT 'PlayersGroups', count(*), sum(length)
     FROM (SELECT count(groupid) AS length FROM ({common.MEMBERS}) GROUP BY steamid)"""
 
-READ_CSV_PROFILES = typed_rows(EXPORT_RECORDS, schemas.PROFILES)
+READ_CSV_PROFILES = typed_rows(EXPORT_RECORDS, schemas.TYPED_PROFILES)
 
 CSV_EXPORT_REJECTS = f"""
 SELECT * EXCLUDE (record) FROM ({EXPORT_RECORDS})

@@ -1,4 +1,4 @@
-"""The results of ``models`` in DuckDB SQL. Three-feature fits use Cramer's rule."""
+"""The results of ``models`` in DuckDB SQL."""
 
 from itertools import combinations
 
@@ -19,25 +19,41 @@ def _correlations(rows: str, pairs: list[tuple[str, str]]) -> str:
     )
 
 
-def _determinant(rows: list[list[str]]) -> str:
-    (a, b, c), (d, e, f), (g, h, i) = rows
-    minors = (f"{e} * {i} - {f} * {h}", f"{f} * {g} - {d} * {i}", f"{d} * {h} - {e} * {g}")
-    return "(" + " + ".join(f"{top} * ({minor})" for top, minor in zip((a, b, c), minors)) + ")"
+def _fit(rows: str, group: str = "NULL") -> str:
+    """Per group: ``n``, the three slopes and the intercept; null for dependent features.
 
+    Each feature is projected out of those after it (Gram-Schmidt). Unlike the normal equations in
+    doubles, that stays accurate when one outlier makes the features nearly collinear.
+    """
+    over = f"OVER (PARTITION BY {group})"
 
-def _fit(rows: str, group: str = "NULL") -> str:
-    """Per group: ``n``, the three slopes and the intercept; null for dependent features."""
-    spread = [[f"covar_pop({x}, {y})" for y in _FEATURES] for x in _FEATURES]
-    target = [f"covar_pop(NetWorth, {y})" for y in _FEATURES]
-    scale = " * ".join(spread[i][i] for i in range(3))
-    whole = f"if({_determinant(spread)} > 1e-12 * {scale}, {_determinant(spread)}, NULL)"
-    slopes = [f"{_determinant([*spread[:i], target, *spread[i + 1 :]])} / {whole}" for i in range(3)]
+    def slope(y: str, x: str, original: str) -> str:
+        spread = f"sum({x} * {x}) {over}"
+        independent = f"{spread} > 1e-20 * sum({original} * {original}) {over}"
+        return f"if({independent}, sum({x} * {y}) {over} / {spread}, NULL)"
+
+    centered = ", ".join(
+        f"{column} - avg({column}) {over} AS {name}"
+        for column, name in zip((*_FEATURES, "NetWorth"), ("a", "b", "c", "y"))
+    )
     return f"""
-    SELECT {group} AS grouped_by, count(*) AS n, {slopes[0]} AS per_group, {slopes[1]} AS per_game,
-           {slopes[2]} AS per_minute,
+    WITH centered AS (SELECT *, {centered} FROM ({rows})),
+    without_a AS (
+        SELECT *, {slope("b", "a", "a")} AS b_on_a, {slope("c", "a", "a")} AS c_on_a,
+               {slope("y", "a", "a")} AS y_on_a,
+               b - b_on_a * a AS b1, c - c_on_a * a AS c1, y - y_on_a * a AS y1
+        FROM centered),
+    without_b AS (
+        SELECT *, {slope("c1", "b1", "b")} AS c_on_b, {slope("y1", "b1", "b")} AS y_on_b,
+               c1 - c_on_b * b1 AS c2, y1 - y_on_b * b1 AS y2
+        FROM without_a)
+    SELECT {group} AS grouped_by, count(*) AS n, max(y_on_c) AS per_minute,
+           max(y_on_b) - max(c_on_b) * per_minute AS per_game,
+           max(y_on_a) - max(b_on_a) * per_game - max(c_on_a) * per_minute AS per_group,
            avg(NetWorth) - per_group * avg(NumberOfGroups) - per_game * avg(NumberOfGamesOwned)
                - per_minute * avg(TotalPlayTime) AS intercept
-    FROM ({rows}) {"" if group == "NULL" else "GROUP BY grouped_by"}"""
+    FROM (SELECT *, {slope("y2", "c2", "c")} AS y_on_c FROM without_b)
+    {"" if group == "NULL" else "GROUP BY grouped_by"}"""
 
 
 def _mean_rank(column: str) -> str:
@@ -115,7 +131,7 @@ training AS (
 models AS (
     SELECT 'all_three' AS model, * FROM ({_fit("SELECT * FROM training", "held_out")})
     UNION ALL
-    SELECT 'groups_only', held_out, count(*), {_SLOPE} AS slope, 0, 0,
+    SELECT 'groups_only', held_out, count(*), 0, 0, {_SLOPE} AS slope,
            avg(NetWorth) - slope * avg(NumberOfGroups)
     FROM training GROUP BY held_out)
 SELECT model, fold, count(*) AS test_rows, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae,
@@ -124,5 +140,5 @@ FROM (SELECT *, NetWorth - ({_PREDICTION}) AS miss FROM folded JOIN models ON fo
 GROUP BY model, fold"""
 
 REGRESSION_BY_COUNTRY = f"""
-SELECT grouped_by AS country, * EXCLUDE (grouped_by)
+SELECT grouped_by AS country, n, per_group, per_game, per_minute, intercept
 FROM ({_fit(with_country(common.COMPLETE_USERS), "country")}) WHERE n >= 10"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ PROFILES = SourceTable(
     "steamid bigint, personaname string, profileurl string, avatar string, avatarmedium string, "
     "avatarfull string, personastate int, communityvisibilitystate int, profilestate int, "
     "lastlogoff timestamp_ntz, commentpermission int, realname string, primaryclanid bigint, "
-    "timecreated timestamp_ntz, gameid string, gameserverip string, gameextrainfo string, "
+    "timecreated string, gameid string, gameserverip string, gameextrainfo string, "
     "cityid bigint, loccountrycode string, locstatecode string, loccityid bigint, "
     "dateretrieved timestamp_ntz",
     max_files=10,
@@ -120,6 +120,12 @@ SOURCE_TABLES = (
     ACHIEVEMENTS,
 )
 
+# Profiles keep the sign-up time as the raw text that the account table reads its date from.
+# This variant types it like any other timestamp.
+TYPED_PROFILES = replace(
+    PROFILES, ddl=PROFILES.ddl.replace("timecreated string", "timecreated timestamp_ntz")
+)
+
 # Text files held as tables, one row per line.
 _LINES = "line_id bigint, source_table string, file_name string, line_text string"
 DUMP_LINES = Table("dump_lines", _LINES)

@@ -20,11 +20,6 @@ from shelfworth.sources.folders import Location
 from shelfworth.sources.lines import read_lines
 
 
-def parquet_ddl(table: Table) -> str:
-    """A table's schema in the crawler's Parquet files, which keep sign-up times as raw text."""
-    return table.ddl.replace("timecreated timestamp_ntz", "timecreated string")
-
-
 @dataclass(frozen=True)
 class Crawl:
     """A folder that holds each table of a crawl as ``<table name>.parquet``."""
@@ -36,7 +31,7 @@ class Crawl:
         return posixpath.join(self.folder, f"{table.name}.parquet")
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(parquet_ddl(table)).parquet(self.path(table))
+        return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
     @property
     def games(self) -> DataFrame:
@@ -89,7 +84,7 @@ def read_source(
 ) -> DataFrame:
     """A crawled table from Parquet, from headed CSV or, if ``sql_quoted``, from a legacy export."""
     if is_parquet(spark, path):
-        return spark.read.schema(parquet_ddl(table)).parquet(path)
+        return spark.read.schema(table.ddl).parquet(path)
     if sql_quoted:
         return export_table(read_lines(spark, path, table), table)
     values = [typed(F.col(name), kind).alias(name) for name, kind in table.types.items()]
@@ -103,6 +98,17 @@ def read_result(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return read_csv(spark, path, table.ddl, multi_line=False, enforceSchema=False, mode="FAILFAST")
 
 
+def read_any(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet or headed CSV table. Types are inferred unless the header is a result table's."""
+    if is_parquet(spark, path):
+        return spark.read.parquet(path)
+    header = read_csv(spark, path, multi_line=False, inferSchema=False).columns
+    for table in schemas.RESULT_TABLES:
+        if table.columns == header:
+            return read_result(spark, path, table)
+    return read_csv(spark, path)
+
+
 @dataclass(frozen=True)
 class Results:
     """An output folder with one subfolder per result table.

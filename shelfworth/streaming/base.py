@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfworth.schemas import Table
 from shelfworth.sources.folders import Location
-from shelfworth.sources.tables import parquet_ddl
 
 _BYTES_PER_BATCH = 256 << 30
 
@@ -26,7 +25,7 @@ def read_stream(
         # The file source wants a folder or a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, "{" + name + "}")
-    reader = spark.readStream.schema(parquet_ddl(table))
+    reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(path)
