@@ -9,9 +9,12 @@ import sys
 from collections.abc import Mapping
 from decimal import Decimal
 from fractions import Fraction
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 _PAIRS_AT_ONCE = 4_000_000
@@ -41,6 +44,17 @@ def solve_normal_equations(
     return [float(row[-1]) for row in rows]
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of integers with these starts and lengths, end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def _spans(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each list starts among the flattened values, and how long it is."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    return np.cumsum(lengths) - lengths, lengths
+
+
 def tile_product(
     left: pa.ListArray, right: pa.ListArray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,19 +64,83 @@ def tile_product(
     """
     left_ids, left_codes = np.unique(left.flatten().to_numpy(), return_inverse=True)
     right_ids, right_codes = np.unique(right.flatten().to_numpy(), return_inverse=True)
-    lengths = right.value_lengths().to_numpy().astype(np.int64)
     row = left.value_parent_indices().to_numpy()
-    starts, widths = (np.cumsum(lengths) - lengths)[row], lengths[row]
+    starts, widths = (span[row] for span in _spans(right))
 
     cells = np.zeros(len(left_ids) * len(right_ids), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _PAIRS_AT_ONCE)) + 1
     for code, start, width in zip(*(np.split(part, cuts) for part in (left_codes, starts, widths))):
-        partner = np.arange(width.sum()) + np.repeat(start - np.cumsum(width) + width, width)
-        cell = np.repeat(code * len(right_ids), width) + right_codes[partner]
+        cell = np.repeat(code * len(right_ids), width) + right_codes[_ranges(start, width)]
         cells += np.bincount(cell, minlength=len(cells))
     return left_ids, right_ids, cells.reshape(len(left_ids), len(right_ids))
 
 
+def owner_bitmaps(owned: pa.Table) -> pa.Table:
+    """One shard's ``steamid, appid`` rows as a bitmap of owners per app."""
+    players, player = np.unique(owned["steamid"].to_numpy(), return_inverse=True)
+    apps, app = np.unique(owned["appid"].to_numpy(), return_inverse=True)
+    words = np.zeros((len(apps), len(players) // 64 + 1), dtype=np.uint64)
+    np.bitwise_or.at(words, (app, player // 64), np.uint64(1) << (player % 64).astype(np.uint64))
+    bitmaps = [row.tobytes() for row in words]
+    return pa.table({"shard": owned["shard"][: len(apps)], "appid": apps, "bitmap": bitmaps})
+
+
+def grow_bundles(bitmaps: pa.Table, bundles: pa.Table) -> pa.Table:
+    """One shard's owners of each union of two bundles that differ only in their last app."""
+    words = (np.frombuffer(bitmap, np.uint64) for bitmap in bitmaps["bitmap"].to_pylist())
+    owners = dict(zip(bitmaps["appid"].to_pylist(), words))
+    present = sorted(ids for ids in bundles["appids"].to_pylist() if owners.keys() >= set(ids))
+    grown, counts = [], []
+    for stem, siblings in groupby(present, key=lambda ids: ids[:-1]):
+        ends = [ids[-1] for ids in siblings]
+        held = reduce(np.bitwise_and, map(owners.get, stem), np.array([*map(owners.get, ends)]))
+        for i, end in enumerate(ends):
+            together = np.bitwise_count(held[i] & held[i + 1 :]).sum(axis=1, dtype=np.int64)
+            grown += [[*stem, end, other] for other in ends[i + 1 :]]
+            counts += together.tolist()
+    return pa.table(
+        {"appids": pa.array(grown, pa.list_(pa.int64())), "owners": pa.array(counts, pa.int64())}
+    )
+
+
+def best_offers(libraries: pa.Table, rules: pa.Table, k: int) -> pa.Table:
+    """Per player of one shard, the ``k`` unowned apps with most votes, then with most owners.
+
+    ``libraries`` has ``steamid, appid, interest``, with a null app for an empty library.
+    ``rules`` has ``appid, owners, others, votes`` for every owned app.
+    """
+    rules = rules.sort_by([("owners", "descending"), ("appid", "ascending")])
+    chart, others, votes = (rules[name].combine_chunks() for name in ("appid", "others", "votes"))
+    players, held = np.unique(libraries["steamid"].to_numpy()), libraries.drop_null()
+    player = np.searchsorted(players, held["steamid"].to_numpy())
+    owned = pc.index_in(held["appid"], chart).to_numpy()
+
+    # A cell is a player and a place in the chart. Of the (library size + k) best sellers at
+    # least k are not owned, so those are entered without a vote.
+    starts, widths = (span[owned] for span in _spans(others))
+    rule = _ranges(starts, widths)
+    enough = np.minimum(np.bincount(player, minlength=len(players)) + k, len(chart))
+    fillers = _ranges(np.arange(len(players)) * len(chart), enough)
+    voted = np.repeat(player * len(chart), widths)
+    voted += pc.index_in(others.flatten(), chart).to_numpy()[rule]
+    weights = np.repeat(held["interest"].to_numpy(), widths) * votes.flatten().to_numpy()[rule]
+    cells, cell = np.unique(np.concatenate([voted, fillers]), return_inverse=True)
+    scores = np.bincount(cell[: len(voted)], weights, len(cells)).astype(float).round(9)
+
+    unowned = ~np.isin(cells, player * len(chart) + owned, assume_unique=True)
+    (player, place), scores = np.divmod(cells[unowned], max(1, len(chart))), scores[unowned]
+    position = np.arange(len(player)) - np.searchsorted(player, player) + 1
+    best = np.lexsort((-scores, player))[position <= k]
+    return pa.table(
+        {
+            "steamid": players[player[best]],
+            "position": position[position <= k].astype(np.int32),
+            "appid": chart.take(place[best]),
+            "score": scores[best],
+        }
+    )
+
+
 def nearest_center(points: pa.ListArray, centers: np.ndarray) -> pa.Array:
     """For each point, the index of the closest center; the first one on a tie."""
     matrix = points.flatten().to_numpy().reshape(len(points), centers.shape[1])

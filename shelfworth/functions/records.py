@@ -1,7 +1,7 @@
 """Expressions that take apart SQL ``INSERT`` lines and the records inside them.
 
 A record is fields separated by commas. A field is bare, or a string in single quotes in which a
-quote is doubled or escaped with a backslash. All repetition is possessive, so matching takes
+quote is doubled or escaped with a backslash. No pattern backtracks, so matching takes
 linear time and constant stack on lines of any length.
 """
 
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfworth.functions.text import WHITE_SPACE
 
-_FIELD = r"(?:[^',()]++|'(?:[^'\\]++|\\(?s:.)|'')*+')"
+# Java runs a greedy class inside an atomic group about twice as fast as a possessive class.
+_FIELD = r"(?>[^',()]+|'(?>[^'\\]*)(?:(?:\\(?s:.)|'')[^'\\]*)*+')"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _OPENING = r"\AINSERT INTO `[^`]*+` VALUES "
 _CONTROL_CHARACTERS = {"n": "\n", "r": "\r", "t": "\t"}

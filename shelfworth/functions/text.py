@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[ \t\r\n]*+"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_INTEGER = r"-?[0-9]++"
+_INTEGER = r"-?[0-9]+"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # Spark's casts forgive padding, fractions and partial dates, so text must have these shapes too.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 CATALOG_BROADCAST_SETTING = "spark.shelfworth.catalogBroadcastBytes"
@@ -80,3 +80,18 @@ def tiled_pairs(
         .where(f"{item}_a < {item}_b")
         .drop("group_size", "slice", "other_slice")
     )
+
+
+def in_shards(df: DataFrame, key: str, shards: int) -> GroupedData:
+    """Rows grouped by ``shard``, a hash of the key, for a kernel that takes a shard at a time."""
+    return by_shard(df.selectExpr("*", f"int(pmod(xxhash64({key}), {shards:d})) AS shard"), shards)
+
+
+def to_every_shard(df: DataFrame, shards: int) -> GroupedData:
+    """A copy of a model's rows for each shard, to be cogrouped with ``in_shards``."""
+    return by_shard(df.selectExpr("*", f"explode(sequence(0, {shards - 1:d})) AS shard"), shards)
+
+
+def by_shard(df: DataFrame, shards: int) -> GroupedData:
+    """Group by ``shard`` in that many tasks. Left alone, Spark would merge them by their bytes."""
+    return df.repartition(shards, "shard").groupBy("shard")

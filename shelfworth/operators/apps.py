@@ -143,6 +143,7 @@ def _credits(apps: DataFrame, developers: DataFrame, publishers: DataFrame) -> D
         .selectExpr("appid", "explode(array('developer', 'publisher')) AS studio_role")
         .join(counted, role, "left")
         .fillna({"studio": "", "studios": 1})
+        .withColumn("studio_id", F.xxhash64("studio_role", "studio"))
     )
 
 
@@ -161,7 +162,7 @@ def studio_value_shares(
     studio = ["studio_role", "studio"]
     totals = (
         join_catalog(values, credited)
-        .groupBy(*studio)
+        .groupBy("studio_id", *studio)
         .agg(
             F.expr("count(*) AS apps"),
             F.expr("sum(CAST(value AS DOUBLE) / studios) AS total_value"),
@@ -169,11 +170,11 @@ def studio_value_shares(
     )
     owners = (
         join_catalog(games, credited)
-        .groupBy(*studio)
+        .groupBy("studio_id")
         .agg(F.expr("count(DISTINCT steamid) AS owners"))
     )
     value_share = share(F.col("total_value"), values.agg(F.sum("value")).scalar())
-    return totals.join(owners, studio).select(
+    return totals.join(owners, "studio_id").select(
         *studio, "apps", "owners", "total_value", value_share.alias("value_share")
     )
 

@@ -23,14 +23,19 @@ def app_values(apps: DataFrame, genres: DataFrame | None = None) -> DataFrame:
     It counts once per catalog row. With ``genres`` it counts that often again for each genre
     row, and an app without one is left out.
     """
-    values = apps.groupBy("appid").agg(
-        F.expr("count(*) AS weight"), F.sum(to_cents(numeric_price("price"))).alias("cents")
-    )
+    listings = apps.select("appid", to_cents(numeric_price("price")).alias("cents"))
     if genres is None:
-        return values
-    genre_rows = genres.groupBy("appid").agg(F.expr("count(*) AS genres"))
-    return values.join(genre_rows, "appid").selectExpr(
-        "appid", "weight * genres AS weight", "cents * genres AS cents"
+        return listings.groupBy("appid").agg(
+            F.expr("count(*) AS weight"), F.expr("sum(cents) AS cents")
+        )
+    return (
+        listings.unionByName(genres.selectExpr("appid", "1 AS genre"), allowMissingColumns=True)
+        .groupBy("appid")
+        .agg(
+            F.expr("count_if(genre IS NULL) * count(genre) AS weight"),
+            F.expr("sum(cents) * count(genre) AS cents"),
+        )
+        .where("weight > 0")
     )
 
 

@@ -29,34 +29,45 @@ def _labels(apps: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
-def _with_genre_weights(
-    games: DataFrame,
-    apps: DataFrame,
-    genres: DataFrame,
-    columns: Sequence[str],
-    once_per_game: bool = False,
-) -> DataFrame:
-    """Pivot the genres in the catalog, where it is cheap, and attach them to the games."""
-    cells = [F.expr(f"sum(if(genre = {i}, weight, 0)) AS genre_{i}") for i in range(len(columns))]
-    position = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("genre_label"))
-    numbered = _labels(apps, genres).withColumn("genre", position - 1)
-    per_app = numbered.groupBy("appid").agg(F.expr("sum(weight) AS weight"), *cells)
-    if once_per_game:
-        listed = app_values(apps).select("appid", "weight")
-        per_app = listed.join(per_app.drop("weight"), "appid", "left").fillna(0)
-    return join_catalog(games.select("steamid", "appid"), per_app)
-
+def player_library(games: DataFrame, apps: DataFrame, genres: DataFrame | None = None) -> DataFrame:
+    """Per player, the ascending list ``Games`` and its length ``NumberOfGamesOwned``.
 
-def _genre_sums(columns: Sequence[str]) -> list[Column]:
-    return [F.sum(f"genre_{i}").alias(name) for i, name in enumerate(columns)]
+    An app is listed as often as ``players.player_totals`` counts it: with ``genres``, once for
+    each of its genre rows.
+    """
+    return (
+        join_catalog(games, app_values(apps, genres))
+        .selectExpr("steamid", "explode(array_repeat(appid, int(weight))) AS appid")
+        .groupBy("steamid")
+        .agg(F.expr("sort_array(collect_list(appid)) AS Games"))
+        .selectExpr("steamid", "bigint(size(Games)) AS NumberOfGamesOwned", "Games")
+    )
 
 
 def player_genre_counts(
     games: DataFrame, apps: DataFrame, genres: DataFrame, columns: Sequence[str] = GENRE_COLUMNS
 ) -> DataFrame:
-    """``player_games_and_genres`` with only the genre columns, and without building any list."""
-    weighted = _with_genre_weights(games, apps, genres, columns)
-    return weighted.groupBy("steamid").agg(*_genre_sums(columns))
+    """Per player with a game of any genre, their number of games under each label in ``columns``.
+
+    The pivot is done in the catalog, where it is cheap, and the ownership rows only add it up.
+    """
+    position = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("genre_label"))
+    cells = ", ".join(f"sum(if(position = {i + 1}, weight, 0))" for i in range(len(columns)))
+    per_app = (
+        _labels(apps, genres)
+        .withColumn("position", position)
+        .groupBy("appid")
+        .agg(F.expr(f"struct({cells}) AS cells"))
+        .select("appid", "cells.*")
+    )
+    sums = ", ".join(f"sum({cell})" for cell in per_app.columns[1:])
+    return (
+        join_catalog(games, per_app)
+        .groupBy("steamid")
+        .agg(F.expr(f"struct({sums}) AS cells"))
+        .select("steamid", "cells.*")
+        .toDF("steamid", *columns)
+    )
 
 
 def player_games_and_genres(
@@ -66,27 +77,14 @@ def player_games_and_genres(
     columns: Sequence[str] = GENRE_COLUMNS,
     once_per_game: bool = False,
 ) -> DataFrame:
-    """Per player, ``NumberOfGamesOwned``, the ascending list ``Games`` and a count per genre.
+    """``player_library`` beside ``player_genre_counts``.
 
-    As in the account table, an app is counted and listed once per genre row, unless
-    ``once_per_game``. Genres outside ``columns`` add to the total and the list but have no column;
-    ``genre_crosstab`` has them all.
+    Genres outside ``columns`` add to the list but have no column; ``genre_crosstab`` has them all.
+    Two aggregations beat one here: lists need a sort, and this keeps the wide counts out of it.
     """
-    repeated = "array_repeat(appid, CAST(weight AS INT))"
-    return (
-        _with_genre_weights(games, apps, genres, columns, once_per_game)
-        .groupBy("steamid")
-        .agg(
-            F.expr("sum(weight) AS NumberOfGamesOwned"),
-            F.expr(f"sort_array(flatten(collect_list({repeated}))) AS Games"),
-            *_genre_sums(columns),
-        )
-    )
-
-
-def player_library(games: DataFrame, apps: DataFrame, genres: DataFrame) -> DataFrame:
-    """``player_games_and_genres`` without the genre columns."""
-    return player_games_and_genres(games, apps, genres, columns=())
+    library = player_library(games, apps, None if once_per_game else genres)
+    counts = player_genre_counts(games, apps, genres, columns)
+    return library.join(counts, "steamid", "left").fillna(0)
 
 
 def _owned_labels(games: DataFrame, labels: DataFrame) -> DataFrame:
@@ -194,8 +192,11 @@ def approx_genre_audience(games: DataFrame, genres: DataFrame, profiles: DataFra
     located = with_country(games.select("steamid", "appid"), profiles)
     return (
         join_catalog(located, distinct_genres(genres))
-        .groupBy("genre", "country")
+        # Sketching sorts the rows by cell, which takes half as long on a single integer.
+        .groupBy(F.xxhash64("genre", "country"))
         .agg(
+            F.expr("first(genre) AS genre"),
+            F.expr("first(country) AS country"),
             F.expr("count(*) AS copies"),
             F.expr(f"hll_sketch_agg(steamid, {_SKETCH_BITS}) AS sketch"),
         )

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shelfworth.joins import every_slice, lookup, slice_groups
 from shelfworth.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 4
+_WALK_LENGTH = 3
 
 
 def friend_edges(friends: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def at_both_ends(edges: DataFrame, nodes: DataFrame, column: str, how: str = "in
 
 
 class Neighborhoods:
-    """Each node together with its friends, stored once as lists, for passing values along edges.
+    """Each node's friends, stored once as lists, for passing values along edges.
 
     A hub's list is cut into slices, and its value is copied to each. So no list is large and no
     join key is hot.
@@ -54,25 +55,29 @@ class Neighborhoods:
 
     def __init__(self, edges: DataFrame, slice_size: int = 4_096):
         self._slice_size = slice_size
-        members = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (steamid, member)")
         self._lists = materialize(
-            slice_groups(members.distinct(), ["steamid"], "member", slice_size)
-            .groupBy("steamid", "slice", F.expr("group_size - 1 AS friend_count"))
-            .agg(F.expr("collect_list(member) AS members"))
+            slice_groups(both_ways(edges), ["steamid"], "friend", slice_size)
+            .groupBy("steamid", "slice", F.expr("group_size AS friend_count"))
+            .agg(F.expr("collect_list(friend) AS friends"))
         )
         self.nodes = self._lists.select("steamid", "friend_count").distinct()
 
-    def send(self, state: DataFrame) -> DataFrame:
-        """Copy each node's row to itself and to its friends.
+    def send(self, state: DataFrame, when: str = "true") -> DataFrame:
+        """Copy each node's row to itself and, ``when`` that SQL condition holds, to its friends.
 
         ``state`` has the columns of ``nodes`` and any others. In the result ``steamid`` is the
-        receiver, ``own`` marks its own row, and all other columns are the sender's.
+        receiver, ``own`` marks its own row, and all other columns are the sender's. Since a step
+        thus uses its state only once, several steps can be chained into one plan.
         """
+        itself = "if(slice = 0, array(steamid), array())"
+        others = f"coalesce(if({when}, friends, NULL), array())"
         return (
-            state.withColumn("slice", every_slice("(friend_count + 1)", self._slice_size))
-            .join(self._lists.drop("friend_count"), ["steamid", "slice"])
-            .selectExpr("* EXCEPT (slice, members)", "explode(members) AS member")
-            .selectExpr("member AS steamid", "member = steamid AS own", "* EXCEPT (steamid, member)")
+            state.withColumn("slice", every_slice("friend_count", self._slice_size))
+            .join(self._lists.drop("friend_count"), ["steamid", "slice"], "left")
+            .selectExpr("* EXCEPT (slice, friends)", f"explode({itself} || {others}) AS receiver")
+            .selectExpr(
+                "receiver AS steamid", "receiver = steamid AS own", "* EXCEPT (steamid, receiver)"
+            )
         )
 
 
@@ -105,18 +110,14 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``steamid, label``: two nodes have the same label exactly when a path joins them.
 
-    Each step merges every node into the member of its neighborhood with the lowest hash
-    (randomized contraction; Bögeholz, Brand and Todor, 2020). The graph shrinks by a constant
-    factor, so even a long chain takes a logarithmic number of ever cheaper steps.
+    The graph is contracted again and again until no edge is left. Each step shrinks it by a
+    constant factor, so even a long chain takes a logarithmic number of ever cheaper steps.
     """
     merges = []
     for step in count():
-        lowest = f"min_by(friend, xxhash64({step}, friend))"
-        label = f"if(xxhash64({step}, steamid) < xxhash64({step}, {lowest}), steamid, {lowest})"
-        merged = materialize(both_ways(edges).groupBy("steamid").agg(F.expr(f"{label} AS label")))
-        merges.append(merged)
+        merges.append(materialize(_merge_targets(edges, seed=step)))
         edges = materialize(
-            at_both_ends(edges, merged, "label")
+            at_both_ends(edges, merges[-1], "label")
             .where("label_a != label_b")
             .selectExpr("least(label_a, label_b) AS a", "greatest(label_a, label_b) AS b")
             .distinct()
@@ -131,30 +132,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def page_rank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
-    """Each node's PageRank as ``influence``, scaled to mean 1, within a relative ``tolerance``.
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Label each node by where a short walk ends that always goes to the lowest-hashed friend.
 
-    If one more step would move no value by more than ``tolerance * (1 - damping)``, every value
-    is within the tolerance of the true one, so the stop is a proof and not a guess.
+    Such a walk ends up swinging between two nodes, so the lower of its last two is the label.
     """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    base = 1 - damping
+    lowest = F.expr(f"min_by(friend, xxhash64({seed:d}, friend)) AS next")
+    choices = both_ways(edges).groupBy(F.expr("steamid AS node")).agg(lowest)
+    walk = choices.selectExpr("node AS steamid", "node", "next")
+    for _ in range(_WALK_LENGTH - 1):
+        walk = lookup(walk.selectExpr("steamid", "next AS node"), choices, "node", "left")
+    lower = f"if(xxhash64({seed:d}, node) < xxhash64({seed:d}, next), node, next)"
+    return walk.selectExpr("steamid", f"{lower} AS label")
+
+
+def page_rank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
+    """Each node's PageRank as ``influence``, scaled to mean 1, within a relative ``tolerance``."""
+    if not (0 <= damping < 1 and tolerance >= 1e-9):
+        raise ValueError("damping must be at least 0 and below 1, and tolerance at least 1e-9")
+
+    def damped(received: str) -> str:
+        return f"{1 - damping!r}D + {damping!r}D * {received}"
+
+    (mean_friends,) = graph.nodes.selectExpr("coalesce(avg(friend_count), 1)").first()
+    guess = damped(f"friend_count / {mean_friends!r}D")
+    state = graph.nodes.selectExpr("*", f"{guess} AS value", f"{guess} AS earlier")
     weights = _chebyshev_weights(damping)
-    state = graph.nodes.selectExpr("*", "1D AS value", "1D AS earlier")
     while True:
         for weight in islice(weights, _STEPS_PER_CHECK):
             state = (
-                graph.send(state.select("steamid", "friend_count", "value", "earlier"))
+                graph.send(state)
                 .groupBy("steamid")
                 .agg(
                     F.expr("max(friend_count) FILTER (WHERE own) AS friend_count"),
                     F.expr("max(value) FILTER (WHERE own) AS current"),
                     F.expr("max(earlier) FILTER (WHERE own) AS previous"),
-                    F.expr(
-                        f"{base!r}D + {damping!r}D * sum(if(own, 0, value / friend_count)) "
-                        "AS influence"
-                    ),
+                    F.expr(f"{damped('sum(if(own, 0, value / friend_count))')} AS influence"),
                 )
                 .selectExpr(
                     "steamid",
@@ -165,12 +178,22 @@ def page_rank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 0.
                 )
             )
         state = materialize(state)
-        # A hub's huge sum carries rounding noise that no further step removes.
-        allowed = f"greatest({tolerance * base!r}D, 1e-11 * influence)"
-        if state.where(f"abs(influence - earlier) > {allowed}").isEmpty():
+        if _is_within(state, tolerance * (1 - damping)):
             return state.select("steamid", "friend_count", "influence")
 
 
+def _is_within(state: DataFrame, slack: float) -> bool:
+    """Whether the last step's moves prove that every value is within the tolerance.
+
+    Moves of at most ``slack`` leave each value that tolerance from the truth. So do moves of
+    ``slack`` times the friend count times the least influence per friend, which is what hubs
+    need. The test allows half of each.
+    """
+    per_friend = state.selectExpr("min(influence / friend_count)").scalar()
+    allowed = slack * (1 + F.col("friend_count") * per_friend) / 2
+    return state.where(F.expr("abs(influence - earlier)") > allowed).isEmpty()
+
+
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     """Over-relaxation that cuts the steps to about a third. It needs an undirected graph."""
     yield 1.0
@@ -212,33 +235,33 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, plain_steps: int = 16)
     is following long chains, and from then on jumps over them.
     """
     graph = Neighborhoods(edges)
-    marked = sources.selectExpr("steamid", "struct(0 AS hops, steamid AS nearest) AS best")
-    state = materialize(
-        graph.nodes.join(marked.distinct(), "steamid", "left").selectExpr(
-            "*", "best IS NOT NULL AS improved"
-        )
-    )
+    marked = sources.selectExpr("steamid", "0 AS hops", "steamid AS nearest", "true AS improved")
+    state = graph.nodes.join(marked.distinct(), "steamid", "left")
     jumps = None
-    for step in count():
-        frontier = state.where("improved").select("steamid", "friend_count", "best.*")
-        if frontier.isEmpty():
-            break
-        if step == plain_steps:
-            jumps = _chain_jumps(edges)
-        offers = graph.send(frontier).selectExpr("steamid", "hops + 1 AS hops", "nearest")
+    for step in count(1):
+        offers = graph.send(state, when="improved").withColumn("hops", F.expr("hops + int(NOT own)"))
         if jumps is not None:
-            far = lookup(jumps, frontier, "steamid")
-            offers = offers.union(far.selectExpr("target", "hops + length", "nearest"))
-        offered = offers.groupBy("steamid").agg(F.expr("min(struct(hops, nearest)) AS offer"))
-        state = materialize(
-            state.join(offered, "steamid", "left").selectExpr(
-                "steamid",
-                "friend_count",
-                "least(best, offer) AS best",
-                "NOT least(best, offer) <=> best AS improved",
+            far = lookup(jumps, state.where("improved"), "steamid").selectExpr(
+                "target AS steamid", "hops + length AS hops", "nearest"
+            )
+            offers = offers.unionByName(far, allowMissingColumns=True)
+        state = (
+            offers.withColumn("offer", F.expr("nvl2(hops, struct(hops, nearest), NULL)"))
+            .groupBy("steamid")
+            .agg(
+                F.expr("max(friend_count) FILTER (WHERE own) AS friend_count"),
+                F.expr("min(offer) AS best"),
+                F.expr("NOT min(offer) <=> min(offer) FILTER (WHERE own) AS improved"),
             )
+            .select("steamid", "friend_count", "best.*", "improved")
         )
-    return state.select("steamid", "best.*")
+        if step % _STEPS_PER_CHECK == 0 or step >= plain_steps:
+            state = materialize(state)
+            if state.where("improved").isEmpty():
+                break
+        if step == plain_steps:
+            jumps = _chain_jumps(edges)
+    return state.select("steamid", "hops", "nearest")
 
 
 def _chain_jumps(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,8 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.functions.kernels import nearest_center
-from shelfworth.joins import join_catalog
+from shelfworth.functions.kernels import best_offers, nearest_center
+from shelfworth.joins import in_shards, join_catalog, to_every_shard
 from shelfworth.operators.genres import leading_genre
 from shelfworth.operators.overlap import owner_counts, shared_owners
 from shelfworth.operators.players import holdings, with_social_counts
@@ -24,6 +25,7 @@ from shelfworth.sources.scratch import materialize
 
 # Imagined owners added to each app, so that a few coincidences do not make a strong rule.
 _PRIOR_OWNERS = 20
+_HOLDINGS_PER_SHARD = 250_000
 
 
 def top_spender_prediction(
@@ -125,43 +127,40 @@ def listed_holdings(games: DataFrame, apps: DataFrame) -> DataFrame:
     return join_catalog(holdings(games), apps.select("appid"), "left_semi").drop("sightings")
 
 
-def recommend_apps(
-    held: DataFrame, players: DataFrame, k: int = 10, rules_per_app: int = 20
-) -> DataFrame:
-    """For each of the distinct ``players``, the ``k`` unowned apps they are most likely to add.
-
-    ``held`` is a stored or materialized ``listed_holdings``. The model is, for each app, the apps
-    that its owners most often have too, and how often. Every app of a library votes with these
-    shares, the more strongly the longer it was played. Best sellers fill any places left.
-    """
-    votes = shared_owners(held).selectExpr(
+def co_ownership_rules(held: DataFrame, rules_per_app: int = 15) -> DataFrame:
+    """Per owned app, its ``owners``, the ``others`` they most often have too, and those shares."""
+    shares = shared_owners(held).selectExpr(
         "appid", "other_appid", f"shared_owners / (owners + {_PRIOR_OWNERS}) AS vote"
     )
-    rules = materialize(top_k(votes, ["appid"], [F.desc("vote"), "other_appid"], rules_per_app))
-    interest = "1 + 0.1D * log1p(greatest(minutes, 0) / 60)"
-    voted = join_catalog(held, rules).selectExpr(
-        "steamid", "other_appid AS appid", f"vote * ({interest}) AS score"
+    strongest = (
+        top_k(shares, ["appid"], [F.desc("vote"), "other_appid"], rules_per_app)
+        .groupBy("appid")
+        .agg(F.expr("collect_list(struct(other_appid, vote)) AS rules"))
+        .selectExpr("appid", "rules.other_appid AS others", "rules.vote AS votes")
     )
+    return owner_counts(held).join(strongest, "appid", "left")
 
-    # Among the (library size + k) best sellers, at least k are not owned.
-    chart = owner_counts(held).selectExpr("sort_array(collect_list(struct(-owners, appid))).appid")
-    sizes = players.join(held.groupBy("steamid").count(), "steamid", "left")
-    enough = F.slice(chart.scalar(), 1, F.expr(f"int(coalesce(count, 0) + {k:d})"))
-    fillers = sizes.select("steamid", F.posexplode(enough).alias("place", "appid"))
 
-    candidates = (
-        voted.unionByName(fillers, allowMissingColumns=True)
-        .unionByName(held.selectExpr("steamid", "appid", "true AS owned"), allowMissingColumns=True)
-        .groupBy("steamid", "appid")
-        .agg(
-            F.expr("coalesce(round(sum(score), 9), 0) AS score"),
-            F.expr("min(place) AS place"),
-            F.expr("count(owned) AS owned"),
+def recommend_apps(held: DataFrame, players: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
+    """For each of the distinct ``players``, the ``k`` unowned apps they are most likely to add.
+
+    ``held`` is a stored or materialized ``listed_holdings``. Every app of a library votes by its
+    ``co_ownership_rules``, the more strongly the longer it was played, and best sellers fill any
+    places left. The rules travel to each shard of players, so votes are never shuffled.
+    """
+    cores = held.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(held.count() / _HOLDINGS_PER_SHARD))
+    libraries = players.join(held, "steamid", "left").selectExpr(
+        "steamid", "appid", "1 + 0.1D * log1p(greatest(minutes, 0) / 60) AS interest"
+    )
+    return (
+        in_shards(libraries, "steamid", shards)
+        .cogroup(to_every_shard(materialize(rules), shards))
+        .applyInArrow(
+            lambda shard, model: best_offers(shard, model, k),
+            "steamid bigint, position int, appid bigint, score double",
         )
-        .where("owned = 0")
     )
-    best = top_k(candidates, ["steamid"], [F.desc("score"), F.asc_nulls_last("place"), "appid"], k)
-    return best.select("steamid", "position", "appid", "score")
 
 
 def recommendation_hit_rate(held: DataFrame, k: int = 10) -> DataFrame:
@@ -176,9 +175,12 @@ def recommendation_hit_rate(held: DataFrame, k: int = 10) -> DataFrame:
         .drop("apps")
     )
     visible = materialize(held.join(hidden, hidden.columns, "left_anti"))
+    no_rules = owner_counts(visible).selectExpr(
+        "*", "CAST(NULL AS ARRAY<BIGINT>) AS others", "CAST(NULL AS ARRAY<DOUBLE>) AS votes"
+    )
     scores = []
-    for model, rules_per_app in (("co_ownership", 20), ("best_sellers", 0)):
-        offered = recommend_apps(visible, hidden.select("steamid"), k, rules_per_app)
+    for model, rules in (("co_ownership", co_ownership_rules(visible)), ("best_sellers", no_rules)):
+        offered = recommend_apps(visible, hidden.select("steamid"), rules, k)
         scores.append(
             hidden.join(offered, hidden.columns, "left").selectExpr(
                 f"'{model}' AS model",

@@ -7,15 +7,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.functions.kernels import tile_product
-from shelfworth.joins import lookup, tiled_pairs
+from shelfworth.functions.kernels import grow_bundles, owner_bitmaps, tile_product
+from shelfworth.joins import by_shard, in_shards, lookup, tiled_pairs, to_every_shard
 from shelfworth.operators.ranking import top_k
 from shelfworth.sources.scratch import materialize
 
+# Libraries are gathered as lists of at most about this many apps.
+_APPS_PER_BLOCK = 2_048
+
 
 def libraries(games: DataFrame) -> DataFrame:
     """Distinct ``steamid, appid``, listed in the catalog or not, materialized for repeated use."""
@@ -30,7 +32,7 @@ def owner_counts(owned: DataFrame) -> DataFrame:
 def shared_owners(
     owned: DataFrame,
     min_shared: int = 2,
-    apps_per_block: int = 2_048,
+    apps_per_block: int = _APPS_PER_BLOCK,
     holdings_per_shard: int = 16_000_000,
 ) -> DataFrame:
     """Both orders of every two apps with ``min_shared`` common owners, and each one's owners.
@@ -90,38 +92,43 @@ def co_owned_apps(owned: DataFrame, k: int = 10, min_shared: int = 2) -> DataFra
 
 
 def frequent_bundles(
-    owned: DataFrame, min_support: float = 0.005, min_owners: int = 10
+    owned: DataFrame,
+    min_support: float = 0.005,
+    min_owners: int = 10,
+    players_per_shard: int = 500_000,
 ) -> DataFrame:
     """Every set of two or more apps that both thresholds' worth of ``libraries`` contain.
 
-    Apps that are rare on their own are taken out before libraries become lists. So a list is at
-    most the mean library size over ``min_support`` long, whatever its owner has collected.
+    Bundles grow by one app per pass, from those that were frequent in the pass before. Each shard
+    of players counts them on its own bitmaps and Spark adds the counts up, so a task's memory
+    depends on the shard. MLlib's FP-growth builds trees that grow with all the players.
     """
     players = owned.select("steamid").distinct().count()
     needed = max(min_owners, math.ceil(Fraction(str(min_support)) * players))
-    common = owner_counts(owned).where(f"owners >= {needed}")
-    baskets = materialize(
-        lookup(owned, common, "appid", "left_semi")
-        .groupBy("steamid")
-        .agg(F.expr("collect_list(appid) AS items"))
-        .where("size(items) > 1")
-        .select("items")
-    )
-    basket_count = baskets.count()
-    if basket_count < needed:
-        found = baskets.selectExpr("items", "0L AS freq").limit(0)
-    else:
-        # The miner takes the ceiling of support times baskets; the half keeps that exact.
-        miner = FPGrowth(
-            minSupport=(needed - 0.5) / basket_count,
-            numPartitions=owned.sparkSession.sparkContext.defaultParallelism,
+    cores = owned.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(players / players_per_shard))
+    common = materialize(owner_counts(owned).where(f"owners >= {needed}"))
+    bitmaps = materialize(
+        in_shards(lookup(owned, common, "appid", "left_semi"), "steamid", shards).applyInArrow(
+            owner_bitmaps, "shard int, appid bigint, bitmap binary"
+        )
+    )
+    level = found = common.selectExpr("array(appid) AS appids", "owners")
+    while not level.isEmpty():
+        level = materialize(
+            by_shard(bitmaps, shards)
+            .cogroup(to_every_shard(level, shards))
+            .applyInArrow(grow_bundles, "appids array<bigint>, owners bigint")
+            .groupBy("appids")
+            .agg(F.expr("sum(owners) AS owners"))
+            .where(f"owners >= {needed}")
         )
-        found = miner.fit(baskets).freqItemsets
-    return found.where("size(items) > 1").selectExpr(
-        "sort_array(items) AS appids",
-        "size(items) AS bundle_size",
-        "freq AS owners",
-        f"try_divide(freq, {players}L) AS support",
+        found = found.union(level)
+    return found.where("size(appids) > 1").selectExpr(
+        "appids",
+        "size(appids) AS bundle_size",
+        "owners",
+        f"try_divide(owners, {players}L) AS support",
     )
 
 
@@ -208,18 +215,22 @@ def similar_libraries(
     )
     firsts = large.groupBy(*fingerprint).agg(F.expr("min(steamid) AS kind"))
     copies = lookup(large, firsts, fingerprint).select("steamid", "kind", "apps")
+    size, longest = large.selectExpr("count(*)", "coalesce(max(apps), 1)").first()
+    block = F.expr(f"pmod(xxhash64(appid), {math.ceil(longest / _APPS_PER_BLOCK)}) AS block")
     kinds = materialize(
-        lookup(owned.withColumnRenamed("steamid", "kind"), firsts.select("kind", "apps"), "kind")
+        lookup(owned.withColumnRenamed("steamid", "kind"), firsts, "kind")
+        .groupBy("kind", block, "apps")
+        .agg(F.expr("collect_list(appid) AS ids"))
     )
 
-    bands = _minhash_bands(kinds, large.count(), threshold, miss_rate)
+    bands = _minhash_bands(kinds, size, threshold, miss_rate)
     proposed = tiled_pairs(bands, ["bucket"], "kind").select("kind_a", "kind_b").distinct()
     exact = Fraction(str(threshold))
     near = (
-        lookup(proposed, kinds.toDF("kind_a", "appid", "apps_a"), "kind_a")
-        .transform(lookup, kinds.toDF("kind_b", "appid", "apps_b"), ["kind_b", "appid"])
+        lookup(proposed, kinds.toDF("kind_a", "block", "apps_a", "ids_a"), "kind_a")
+        .transform(lookup, kinds.toDF("kind_b", "block", "apps_b", "ids_b"), ["kind_b", "block"])
         .groupBy("kind_a", "kind_b", "apps_a", "apps_b")
-        .agg(F.expr("count(*) AS shared_apps"))
+        .agg(F.expr("sum(size(array_intersect(ids_a, ids_b))) AS shared_apps"))
         .withColumn("either", F.expr("apps_a + apps_b - shared_apps"))
         .where(f"shared_apps * {exact.denominator} >= either * {exact.numerator}")
     )
@@ -247,7 +258,8 @@ def _minhash_bands(kinds: DataFrame, size: int, threshold: float, miss_rate: flo
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width)))
     minima = ", ".join(f"min(xxhash64(band * {width} + {i}, appid))" for i in range(width))
     return materialize(
-        kinds.selectExpr("kind", "appid", f"explode(sequence(1, {bands})) AS band")
+        kinds.selectExpr("kind", "ids", f"explode(sequence(1, {bands})) AS band")
+        .selectExpr("kind", "band", "explode(ids) AS appid")
         .groupBy("kind", "band")
         .agg(F.expr(f"xxhash64({minima}) AS bucket"))
         .drop("band")

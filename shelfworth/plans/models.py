@@ -121,7 +121,8 @@ def game_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The ten listed apps that each player does not own and is most likely to add."""
     crawl = Crawl(spark, folder)
     held = materialize(learning.listed_holdings(crawl.games, crawl.apps))
-    return learning.recommend_apps(held, crawl.games.select("steamid").distinct())
+    players = crawl.games.select("steamid").distinct()
+    return learning.recommend_apps(held, players, learning.co_ownership_rules(held))
 
 
 def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:

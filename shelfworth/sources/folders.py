@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 class Location:
     """A file or folder on a Hadoop file system. ``str()`` gives the path to hand to Spark."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession | SparkContext, path: str):
         self._spark = spark
         self._text = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:

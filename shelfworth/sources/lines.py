@@ -60,5 +60,5 @@ def bind_fields(records: DataFrame, table: SourceTable, keep: Sequence[str] = ()
         typed(F.expr(f"fields[{position}]"), kind).alias(name)
         for position, (name, kind) in enumerate(table.types.items())
     ]
-    decoded = records.select(*keep, decoded_fields(F.col("record")).alias("fields"))
-    return decoded.select(*keep, *values)
+    fields = decoded_fields(F.col("record"))
+    return records.select(*keep, fields.alias("fields")).select(*keep, *values)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.sources.folders import Location
@@ -23,19 +25,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = posixpath.join(shared_folder(spark), f"shelfworth-{uuid.uuid4().hex}")
-    Location(spark, folder).make_temporary()
+@cache
+def _own_folder(context: SparkContext, shared: str) -> str:
+    folder = posixpath.join(shared, f"shelfworth-{uuid.uuid4().hex}")
+    Location(context, folder).make_temporary()
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path on shared storage. What is written there lasts until the application ends."""
+    return posixpath.join(_own_folder(spark.sparkContext, shared_folder(spark)), uuid.uuid4().hex)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of it.
 
     The result has no lineage and outlives any executor. Being Parquet, it also lets later steps
     prune columns and choose joins by its real size.
     """
-    path = posixpath.join(scratch_folder(df.sparkSession), "table")
+    path = scratch_folder(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

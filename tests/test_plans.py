@@ -25,7 +25,7 @@ def test_plan_matches_its_sql(spark, any_crawl, name):
     "name",
     [
         "player_accounts",
-        "player_games_and_genres",
+        "player_library",
         "group_statistics",
         "top_groups",
         "net_worth_concentration",
