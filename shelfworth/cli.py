@@ -30,6 +30,7 @@ JOBS: tuple[Callable[..., Report], ...] = (
     convert.load_dumps,
     convert.load_exports,
     valuation.value_libraries,
+    valuation.value_export,
     valuation.build_accounts,
     valuation.build_groups,
     valuation.find_player,
@@ -73,6 +74,7 @@ _HELP = {
     "once_per_game": "count a game once, not once per genre",
     "output": "where to write; earlier output is replaced",
     "plan": "name of the plan",
+    "predictions": "store all held-out predictions here as headed CSV",
     "profiles": "the profiles, Player_Summaries",
     "results": "folder with the result tables",
     "sql_quoted": "the CSV inputs are legacy exports that still carry SQL quoting",

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-_PAIRS_AT_ONCE = 4_000_000
+_PAIRS_AT_ONCE = 100_000
 
 
 def solve_normal_equations(
@@ -71,7 +71,7 @@ def tile_product(
     cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _PAIRS_AT_ONCE)) + 1
     for code, start, width in zip(*(np.split(part, cuts) for part in (left_codes, starts, widths))):
         cell = np.repeat(code * len(right_ids), width) + right_codes[_ranges(start, width)]
-        cells += np.bincount(cell, minlength=len(cells))
+        np.add.at(cells, cell, 1)
     return left_ids, right_ids, cells.reshape(len(left_ids), len(right_ids))
 
 

@@ -24,19 +24,13 @@ REJECTS = "rejects"
 
 
 def _write_table_csv(checked: DataFrame, table: SourceTable, path: str) -> None:
-    """Rows that share a first field go to one file, and each file is in text order of it."""
-    key = F.substring_index("record", ",", 1)
     records = of_table(checked, table).where("fits").select("record")
-    placement = (table.max_files, key) if table.max_files else (key,)
+    if table.max_files:
+        key = F.substring_index("record", ",", 1)
+        records = records.repartition(table.max_files, key).sortWithinPartitions(key)
     names = table.header.split(",")
-    rows = (
-        records.repartition(*placement)
-        .sortWithinPartitions(key)
-        .select(decoded_fields(F.col("record")).alias("fields"))
-        .selectExpr(*(f"fields[{position}]" for position in range(len(names))))
-        .toDF(*names)
-    )
-    write_csv(rows, path)
+    fields = records.select(decoded_fields(F.col("record")).alias("fields"))
+    write_csv(fields.selectExpr(*(f"fields[{i}]" for i in range(len(names)))).toDF(*names), path)
 
 
 def _outcomes(checked: DataFrame) -> Report:
@@ -51,7 +45,10 @@ def _outcomes(checked: DataFrame) -> Report:
 def lines_to_csv(lines: DataFrame, output: str, cap_files: bool = True) -> Report:
     """Replace one CSV folder per source table, and the Parquet folder ``rejects``.
 
-    The lines are parsed once. Values are decoded but not typed, so nothing is lost.
+    The lines are parsed once. Values are decoded but not typed, so nothing is lost. With
+    ``cap_files`` a table has its usual few files; rows that share a first field are in the same
+    one, in text order of that field. Without, every task writes what it read and nothing is
+    shuffled.
     """
     checked = materialize(dumps.checked_records(lines))
     tables = [table if cap_files else replace(table, max_files=None) for table in SOURCE_TABLES]
@@ -90,7 +87,7 @@ def convert_dumps(
 def convert_dump(spark: SparkSession, dump: str, output: str, header: str, files: int) -> Report:
     """Convert the SQL dump of any one table into at most so many CSV files with this header.
 
-    What does not fit the header is stored as Parquet beside the output, in ``<output>-rejects``.
+    What does not fit the header goes to the Parquet subfolder _rejects, which CSV readers skip.
     """
     if files < 1:
         raise ValueError(f"the file count must be at least 1, not {files}")
@@ -98,7 +95,7 @@ def convert_dump(spark: SparkSession, dump: str, output: str, header: str, files
     table = SourceTable("dump", ddl, max_files=files, dump_name="dump", header=header)
     checked = materialize(dumps.checked_records(read_lines(spark, dump, table), [table]))
     _write_table_csv(checked, table, output)
-    write_parquet(dumps.rejected_records(checked), f"{output.rstrip('/')}-{REJECTS}")
+    write_parquet(dumps.rejected_records(checked), posixpath.join(output, f"_{REJECTS}"))
     return _outcomes(checked)
 
 

@@ -9,6 +9,7 @@ from shelfworth.jobs import Report
 from shelfworth.operators import concentration, correlation, regression, summaries
 from shelfworth.operators.frames import drop_incomplete
 from shelfworth.operators.genres import top_genre_worth
+from shelfworth.sources.files import write_csv
 from shelfworth.sources.scratch import materialize
 from shelfworth.sources.tables import Results, read_result
 
@@ -35,16 +36,19 @@ def report_correlations(spark: SparkSession, group_statistics: str, accounts: st
     }
 
 
-def report_regression(spark: SparkSession, users: str) -> Report:
+def report_regression(spark: SparkSession, users: str, *, predictions: str | None = None) -> Report:
     """Learn net worth from activity on 70% of UsersNumberOfGroups and predict it for the rest."""
     rows = materialize(read_result(spark, users, schemas.USERS))
     training, held_out = regression.train_test_split(drop_incomplete(rows))
     model = regression.fit_multiple_regression(training)
+    predicted = regression.predict_holdout(model, held_out)
+    if predictions:
+        write_csv(predicted, predictions)
     return {
         "Users": summaries.summary_percentiles(rows),
         "Correlations": correlation.net_worth_correlations(rows),
         "Model": model.terms(spark),
-        "Held-out predictions": regression.predict_holdout(model, held_out),
+        "Held-out predictions": predicted,
     }
 
 

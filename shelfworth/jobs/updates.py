@@ -23,12 +23,12 @@ from shelfworth.sources.exports import export_table
 from shelfworth.sources.lines import of_table, read_lines
 from shelfworth.sources.scratch import materialize
 from shelfworth.sources.tables import read_source
-from shelfworth.sources.versioned import AppendTable, MergeTable, ReplaceTable
+from shelfworth.sources.versioned import MergeTable, ReplaceTable
 
 
-def rejects_table(spark: SparkSession, store: str) -> AppendTable:
+def rejects_table(spark: SparkSession, store: str) -> MergeTable:
     """The broken statements and misfit tuples of every dump that was applied to ``store``."""
-    return AppendTable(spark, posixpath.join(store, REJECTS), dumps.REJECTS_DDL)
+    return MergeTable(spark, posixpath.join(store, REJECTS), dumps.REJECTS_DDL, DataFrame.distinct)
 
 
 def ownership_table(spark: SparkSession, store: str) -> MergeTable:
@@ -78,8 +78,8 @@ def upsert_ownership(store: str, first_crawl: DataFrame, changes: DataFrame) ->
         table.commit(rows.selectExpr("*", f"{number} AS crawl", f"{number} AS first_crawl"), number)
     return table.read().selectExpr(
         *schemas.GAMES.columns,
-        f"CASE {version} WHEN first_crawl THEN 'inserted' WHEN crawl THEN 'updated' ELSE 'kept' END "
-        "AS outcome",
+        f"CASE {version} WHEN first_crawl THEN 'inserted' WHEN crawl THEN 'updated' "
+        "ELSE 'kept' END AS outcome",
     )
 
 
@@ -134,8 +134,8 @@ def merge_games(spark: SparkSession, games: str, dump: str, store: str) -> Repor
 def reprice(spark: SparkSession, games: str, apps: str, dump: str, store: str) -> Report:
     """Merge a dump of App_ID_Info into the stored catalog and update the stored net worths."""
     price_list = load_changes(read_lines(spark, dump, schemas.APPS), schemas.APPS, store)
-    owned, catalog = read_source(spark, games, schemas.GAMES), read_source(spark, apps, schemas.APPS)
-    changes = apply_price_list(store, owned, catalog, price_list)
+    owned = read_source(spark, games, schemas.GAMES)
+    changes = apply_price_list(store, owned, read_source(spark, apps, schemas.APPS), price_list)
     return {"Revalued": changes.selectExpr("count(*) AS players", "sum(worth_change) AS change")}
 
 

@@ -54,6 +54,15 @@ def value_libraries(
     }
 
 
+def value_export(spark: SparkSession, export: str, apps: str, *, output: str = "results") -> Report:
+    """Total games, worth and play time from a legacy export of Games; write ExportNetWorth."""
+    owned = _read_input(spark, export, schemas.GAMES, output, sql_quoted=True)
+    totals = players.library_totals(owned, read_source(spark, apps, schemas.APPS))
+    results = Results(spark, output)
+    results.write(schemas.EXPORT_NET_WORTH, totals)
+    return {"Libraries": summaries.summary_percentiles(results.read(schemas.EXPORT_NET_WORTH))}
+
+
 def build_accounts(
     spark: SparkSession,
     games: str,
@@ -71,6 +80,9 @@ def build_accounts(
     read = partial(_read_input, spark, output=output, sql_quoted=sql_quoted)
     owned, catalog = read(games, schemas.GAMES), read(apps, schemas.APPS)
     profile_rows, genre_rows = read(profiles, schemas.PROFILES), read(genres, schemas.GENRES)
+    if not is_parquet(spark, games):
+        # Three aggregations follow, and text should be parsed only once.
+        owned = materialize(owned.select("steamid", "appid", "playtime_forever"))
     totals = players.player_totals(owned, catalog, None if once_per_game else genre_rows)
     columns = schemas.GENRE_COLUMNS
     if all_genres:

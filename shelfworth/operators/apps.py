@@ -28,7 +28,7 @@ def app_totals(games: DataFrame, apps: DataFrame) -> DataFrame:
 
 
 def app_ownership_stats(games: DataFrame, apps: DataFrame) -> DataFrame:
-    """For every listed app, owned or not: its owners, how long they play and what they are worth."""
+    """For every listed app, owned or not: its owners, their play time and their mean worth."""
     values = app_values(apps)
     held = materialize(
         join_catalog(holdings(games), values).selectExpr(

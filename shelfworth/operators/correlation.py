@@ -7,7 +7,6 @@ from itertools import combinations
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfworth.joins import lookup
 from shelfworth.operators.frames import drop_incomplete, labelled

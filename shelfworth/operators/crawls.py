@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.functions.money import from_cents
-from shelfworth.joins import join_catalog, lookup
+from shelfworth.joins import join_catalog
 from shelfworth.operators.catalog import app_values, highest_prices
 from shelfworth.operators.players import player_net_worth
 
@@ -115,7 +115,7 @@ def worth_changes(old_worth: DataFrame, revalued: DataFrame) -> DataFrame:
 
 
 def spending_between_crawls(earlier: DataFrame, later: DataFrame, apps: DataFrame) -> DataFrame:
-    """For players whom the later crawl saw later: apps gained, lost and kept, and the gains' price."""
+    """For each revisited player: the apps gained, lost and kept, and the price of the gains."""
     columns = ("steamid", "appid", "dateretrieved")
     held = (
         earlier.selectExpr(*columns, "false AS is_later")

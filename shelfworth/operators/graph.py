@@ -239,7 +239,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, plain_steps: int = 16)
     state = graph.nodes.join(marked.distinct(), "steamid", "left")
     jumps = None
     for step in count(1):
-        offers = graph.send(state, when="improved").withColumn("hops", F.expr("hops + int(NOT own)"))
+        offers = graph.send(state, when="improved")
+        offers = offers.withColumn("hops", F.expr("hops + int(NOT own)"))
         if jumps is not None:
             far = lookup(jumps, state.where("improved"), "steamid").selectExpr(
                 "target AS steamid", "hops + length AS hops", "nearest"

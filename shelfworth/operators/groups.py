@@ -30,15 +30,18 @@ def member_accounts(memberships: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup(memberships.select("steamid", "groupid"), measures, "steamid")
 
 
-def member_contributions(accounts: DataFrame) -> DataFrame:
-    """Per player, what one of their memberships adds to a group."""
+def member_contributions(accounts: DataFrame, repeats: str = "1") -> DataFrame:
+    """Per player, what one of their memberships adds to a group.
+
+    Each account row counts ``repeats`` times, which may name a column.
+    """
     return accounts.groupBy("steamid").agg(
-        F.expr("count(*) AS NumberOfMembers"),
-        F.expr("sum(NetWorth) AS NetWorthOfGroup"),
-        F.expr("sum(NumberOfGamesOwned) AS TotalNumberOfGames"),
-        F.expr("sum(TotalPlayTime) AS TotalPlayTime"),
-        F.expr("count(NetWorth) AS valued_members"),
-        F.expr("count(TotalPlayTime) AS timed_members"),
+        F.expr(f"sum({repeats}) AS NumberOfMembers"),
+        F.expr(f"sum(NetWorth * {repeats}) AS NetWorthOfGroup"),
+        F.expr(f"sum(NumberOfGamesOwned * {repeats}) AS TotalNumberOfGames"),
+        F.expr(f"sum(TotalPlayTime * {repeats}) AS TotalPlayTime"),
+        F.expr(f"sum(nvl2(NetWorth, {repeats}, 0)) AS valued_members"),
+        F.expr(f"sum(nvl2(TotalPlayTime, {repeats}, 0)) AS timed_members"),
     )
 
 
@@ -58,9 +61,9 @@ def tally_groups(contributions: DataFrame) -> DataFrame:
     )
 
 
-def group_statistics(memberships: DataFrame, accounts: DataFrame) -> DataFrame:
+def group_statistics(memberships: DataFrame, accounts: DataFrame, repeats: str = "1") -> DataFrame:
     """Per group, its size and the mean and sum of its members' worth, games and play time."""
-    joined = lookup(memberships, member_contributions(accounts), "steamid")
+    joined = lookup(memberships, member_contributions(accounts, repeats), "steamid")
     return tally_groups(joined).select(*GROUP_STATISTICS.columns)
 
 

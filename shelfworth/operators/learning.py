@@ -44,8 +44,9 @@ def top_spender_prediction(
     valued = worth.where("NetWorth IS NOT NULL").join(minutes, "steamid")
     players = materialize(with_social_counts(valued, memberships, friends))
 
-    logs = {name: F.expr(f"log1p(greatest({name}, 0))") for name in ("minutes", "groups", "friends")}
-    examples = assemble_features(players.withColumns(logs), list(logs)).select(
+    activity = ("minutes", "groups", "friends")
+    logs = {name: F.expr(f"log1p(greatest({name}, 0))") for name in activity}
+    examples = assemble_features(players.withColumns(logs), activity).select(
         "steamid", "features", above_quantile(players, fraction).alias("is_top")
     )
     training = examples.where(is_training_row()).withColumn("label", F.expr("double(is_top)"))

@@ -177,12 +177,12 @@ def group_overlap(memberships: DataFrame, worth: DataFrame, min_shared: int = 3)
         "if(cut_a <= cut_b, groupid_b, groupid_a) AS groupid",
     )
     present = members.selectExpr("groupid", "steamid", "1 AS found", "NetWorth AS found_worth")
+    updates = {
+        "shared_members": F.expr("shared_members + coalesce(found, 0)"),
+        "shared_worth": F.expr("coalesce(shared_worth + found_worth, shared_worth, found_worth)"),
+    }
     for i in range(min_shared - 1):
         asked = met.selectExpr("*", f"aside[{i}].steamid AS steamid")
-        updates = {
-            "shared_members": F.expr("shared_members + coalesce(found, 0)"),
-            "shared_worth": F.expr("coalesce(shared_worth + found_worth, shared_worth, found_worth)"),
-        }
         answered = lookup(asked, present, ["groupid", "steamid"], "left").withColumns(updates)
         met = answered.select(*met.columns)
     return met.where(f"shared_members >= {min_shared:d}").selectExpr(
@@ -251,7 +251,7 @@ def similar_libraries(
 
 
 def _minhash_bands(kinds: DataFrame, size: int, threshold: float, miss_rate: float) -> DataFrame:
-    """``kind, bucket`` per band. Bands widen as libraries multiply, so chance meetings stay rare."""
+    """``kind, bucket`` per band. Bands widen with ``size``, so chance meetings stay rare."""
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie strictly between 0 and 1")
     width = 2 + math.ceil(math.log10(max(size, 100)))

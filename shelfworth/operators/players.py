@@ -45,10 +45,14 @@ def player_totals(games: DataFrame, apps: DataFrame, genres: DataFrame | None =
     )
 
 
+def library_totals(games: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per player with a listed app, ``NumberOfGames, NetWorth, TotalPlayTime``, ignoring genres."""
+    return player_totals(games, apps).withColumnRenamed("NumberOfGamesOwned", "NumberOfGames")
+
+
 def player_net_worth(games: DataFrame, apps: DataFrame) -> DataFrame:
-    """Per player with a listed app, ``NumberOfGames`` and ``NetWorth``. Genres play no role."""
-    totals = player_totals(games, apps)
-    return totals.selectExpr("steamid", "NumberOfGamesOwned AS NumberOfGames", "NetWorth")
+    """The net worth table: ``library_totals`` without play time."""
+    return library_totals(games, apps).drop("TotalPlayTime")
 
 
 def account_created_dates(profiles: DataFrame) -> DataFrame:
@@ -61,6 +65,11 @@ def player_accounts(profiles: DataFrame, totals: DataFrame) -> DataFrame:
     return lookup(account_created_dates(profiles), totals, "steamid")
 
 
+def counted_accounts(profiles: DataFrame, totals: DataFrame) -> DataFrame:
+    """``player_accounts`` without dates, as one row per player that stands for ``repeats`` rows."""
+    return totals.join(profiles.groupBy("steamid").agg(F.expr("count(*) AS repeats")), "steamid")
+
+
 def parse_player_id(steamid: int | str) -> int:
     """The id as an integer. Floats are refused too, since they cannot hold 17 digits."""
     if not re.fullmatch(r"-?[0-9]{1,19}", str(steamid)) or not -(2**63) <= int(steamid) < 2**63:

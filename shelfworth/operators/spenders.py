@@ -50,7 +50,7 @@ def top_spender_list(worth: DataFrame, profiles: DataFrame, fraction: float = 0.
 
 
 def spending_tiers(totals: DataFrame, memberships: DataFrame, friends: DataFrame) -> DataFrame:
-    """Per tier of ``players.player_totals``, its worth and its players' mean activity."""
+    """Per tier of ``players.library_totals``, its worth and its players' mean activity."""
     tier = F.when(F.col("NetWorth").isNull(), "unknown")
     for name, limit in zip(TIERS, exact_quantiles(totals, "NetWorth", list(TIERS.values()))):
         tier = tier.when(F.col("NetWorth") <= F.lit(limit), name)
@@ -60,7 +60,7 @@ def spending_tiers(totals: DataFrame, memberships: DataFrame, friends: DataFrame
         .agg(
             F.expr("count(*) AS players"),
             F.expr("sum(NetWorth) AS total_worth"),
-            F.expr("avg(NumberOfGamesOwned) AS mean_games"),
+            F.expr("avg(NumberOfGames) AS mean_games"),
             F.expr("avg(coalesce(TotalPlayTime, 0)) AS mean_playtime"),
             F.expr("avg(groups) AS mean_groups"),
             F.expr("avg(friends) AS mean_friends"),

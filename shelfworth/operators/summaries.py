@@ -98,9 +98,8 @@ def price_summary(prices: DataFrame) -> DataFrame:
 
 def list_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row on the lengths and ids of each list column; ``tables`` is keyed by that column."""
-    lists = labelled(
-        "list_column", {name: table.selectExpr(f"`{name}` AS ids") for name, table in tables.items()}
-    )
+    columns = {name: table.selectExpr(f"`{name}` AS ids") for name, table in tables.items()}
+    lists = labelled("list_column", columns)
     lengths = (
         value_ladder(lists.withColumn("length", F.size("ids")), "length", ["list_column"])
         .groupBy("list_column")

@@ -45,13 +45,14 @@ def join_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     crawl = Crawl(spark, folder)
     by_app, by_player = key_counts(crawl.games, "appid"), key_counts(crawl.games, "steamid")
     profiles = key_counts(crawl.profiles, "steamid")
+    members = key_counts(crawl.memberships, "steamid")
     accounts = key_counts(common.accounts(crawl), "steamid")
     checks = {
         "games_without_app": join_loss(by_app, key_counts(crawl.apps, "appid")),
         "games_without_genre": join_loss(by_app, key_counts(crawl.genres, "appid")),
         "games_without_profile": join_loss(by_player, profiles),
         "profiles_without_games": join_loss(profiles, by_player),
-        "memberships_without_account": join_loss(key_counts(crawl.memberships, "steamid"), accounts),
+        "memberships_without_account": join_loss(members, accounts),
     }
     return labelled("check_name", checks)
 

@@ -28,7 +28,9 @@ def members(crawl: Crawl) -> DataFrame:
 
 def group_statistics(crawl: Crawl) -> DataFrame:
     """One row per group: its size and its members' means and sums."""
-    return groups.group_statistics(crawl.memberships, accounts(crawl))
+    totals = players.player_totals(crawl.games, crawl.apps, crawl.genres)
+    counted = players.counted_accounts(crawl.profiles, totals)
+    return groups.group_statistics(crawl.memberships, counted, repeats="repeats")
 
 
 def users(crawl: Crawl) -> DataFrame:

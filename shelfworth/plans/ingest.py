@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.functions.money import money_as_double
 from shelfworth.jobs import chain, convert
-from shelfworth.operators.players import player_totals
+from shelfworth.operators.players import library_totals
 from shelfworth.schemas import GAMES, TYPED_PROFILES
 from shelfworth.sources import dumps, exports
 from shelfworth.sources.scratch import scratch_folder
@@ -60,5 +60,4 @@ def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
 def net_worth_from_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Games, worth and play time per player, straight from the export's ownership lines."""
     crawl = Crawl(spark, folder)
-    totals = player_totals(exports.export_table(crawl.csv_lines, GAMES), crawl.apps)
-    return money_as_double(totals.withColumnRenamed("NumberOfGamesOwned", "NumberOfGames"))
+    return money_as_double(library_totals(exports.export_table(crawl.csv_lines, GAMES), crawl.apps))

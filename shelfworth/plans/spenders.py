@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.functions.money import money_as_double
 from shelfworth.operators import spenders
-from shelfworth.operators.players import player_totals
+from shelfworth.operators.players import library_totals
 from shelfworth.plans import common
 from shelfworth.sources.scratch import materialize
 from shelfworth.sources.tables import Crawl
@@ -15,7 +15,7 @@ from shelfworth.sources.tables import Crawl
 def spending_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Low, middle, high and top spenders compared by games, play time, groups and friends."""
     crawl = Crawl(spark, folder)
-    totals = materialize(player_totals(crawl.games, crawl.apps))
+    totals = materialize(library_totals(crawl.games, crawl.apps))
     return money_as_double(spenders.spending_tiers(totals, crawl.memberships, crawl.friends))
 
 

@@ -205,3 +205,5 @@ RESULT_TABLES = (
     GROUP_MEMBERS,
     PLAYER_GROUPS,
 )
+
+EXPORT_NET_WORTH = Table("ExportNetWorth", f"{NET_WORTH.ddl}, TotalPlayTime bigint")

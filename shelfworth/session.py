@@ -8,16 +8,21 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Hot join keys are split by adaptive execution; see ``shelfworth.joins``.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Chained and iterative jobs reuse more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(job: str) -> SparkSession:
     """Session for a command line job. Master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(f"shelfworth {job}")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(f"shelfworth {job}").config(map=SETTINGS).getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:

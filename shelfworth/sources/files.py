@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from shelfworth.sources.folders import Location
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -42,16 +44,21 @@ def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
 
 
 def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> None:
-    """Replace ``path`` with headed CSV files that keep nulls, padding and line breaks."""
-    writer = _in_files(df, max_files).write.mode("overwrite").options(**_CSV_DIALECT)
+    """Write headed CSV that keeps nulls, padding and line breaks, in place of earlier output."""
+    writer = _replacing(df, path, max_files).options(**_CSV_DIALECT)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, max_files: int | None = None) -> None:
-    """Replace ``path`` with Parquet files."""
-    _in_files(df, max_files).write.mode("overwrite").parquet(path)
+    """Write Parquet files in place of earlier output."""
+    _replacing(df, path, max_files).parquet(path)
 
 
-def _in_files(df: DataFrame, max_files: int | None) -> DataFrame:
+def _replacing(df: DataFrame, path: str, max_files: int | None) -> DataFrameWriter:
+    """A writer in overwrite mode, refused if a mistyped path would cost more than a table."""
+    names = Location(df.sparkSession, path).children()
+    foreign = [name for name in names if not name.startswith(("part-", "_"))]
+    if foreign:
+        raise FileExistsError(f"{path} is not earlier output: it holds {foreign[0]}")
     # coalesce would also squeeze the last aggregation into that few tasks.
-    return df.repartition(max_files) if max_files else df
+    return (df.repartition(max_files) if max_files else df).write.mode("overwrite")

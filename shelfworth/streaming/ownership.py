@@ -44,7 +44,7 @@ class DailyCrawl(StreamJob):
         super().__init__(spark, folder)
         self._prices = highest_prices(apps)
         self._visits = MergeTable(
-            spark, self.path("visits"), "steamid bigint, crawl_date date", lambda df: df.distinct()
+            spark, self.path("visits"), "steamid bigint, crawl_date date", DataFrame.distinct
         )
         self._days = SumTable(
             spark,

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfworth.session import SETTINGS
 from tests.made_up import awkward_tables, write_crawl
 
 
@@ -12,7 +13,7 @@ from tests.made_up import awkward_tables, write_crawl
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")

@@ -149,6 +149,9 @@ def _store_tables(rng: random.Random, size: int) -> dict[Table, list[tuple]]:
         kind, multiplayer = sometimes(pick(("game", "dlc"))), sometimes(pick((0, 1)))
         return pick(apps[:36]), pick(HOSTILE_TEXTS), kind, price, time(), -1, 0, multiplayer
 
+    def achievements():
+        return hot(apps), sometimes(pick("abc")), sometimes(pick((-1, 0, 9.9, 10, 100, 101)))
+
     makers = {
         schemas.GAMES: (60, games),
         schemas.PROFILES: (24, profiles),
@@ -158,10 +161,7 @@ def _store_tables(rng: random.Random, size: int) -> dict[Table, list[tuple]]:
         schemas.GENRES: (8, lambda: (pick(apps), sometimes(pick(genres)))),
         schemas.DEVELOPERS: (5, lambda: (pick(apps), sometimes(pick(studios)))),
         schemas.PUBLISHERS: (5, lambda: (pick(apps), sometimes(pick(studios)))),
-        schemas.ACHIEVEMENTS: (
-            10,
-            lambda: (hot(apps), sometimes(pick("abc")), sometimes(pick((-1, 0, 9.9, 10, 100, 101)))),
-        ),
+        schemas.ACHIEVEMENTS: (10, achievements),
     }
     tables = {}
     for table, (rows_per_size, make) in makers.items():

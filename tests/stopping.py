@@ -20,6 +20,6 @@ def stopped_before_marking(path_part: str) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         touch(location)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(Location, "touch", stop_or_touch)
         yield

@@ -21,7 +21,7 @@ def dumps(tmp_path):
     return write_text_files(tmp_path / "my dumps", awkward_tables()[schemas.DUMP_LINES])
 
 
-def test_a_stopped_run_resumes_and_a_finished_one_starts_over(spark, awkward_crawl, dumps, tmp_path):
+def test_a_stopped_run_resumes_and_a_finished_one_restarts(spark, awkward_crawl, dumps, tmp_path):
     output, expected = str(tmp_path / "out"), sql_rows(awkward_crawl, ingest_sql.DUMP_TO_REPORTS)
     with stopped_before_marking("000001/accounts"):
         chain.dumps_to_reports(spark, dumps, output)

@@ -97,6 +97,14 @@ def test_any_text_survives_csv(spark, tmp_path, line_breaks):
     assert_rows(as_others_read_it, [(text or "", str(i), text or "") for text, i, _ in rows])
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "in.csv").write_text("id,price,name\n70000000000000001,1.5,a\n2,,\n")
     table = read_csv(spark, str(tmp_path / "in.csv"))
@@ -119,7 +127,7 @@ def test_converted_files_are_headed_clustered_and_sorted(spark, tmp_path):
     assert sum(len(set(in_file)) for in_file in keys) == 120
     assert_rows([(int(key), name) for file in files for key, name in file[1:]], rows)
     assert_rows(report["Conversion"].drop("source_table"), [(500, 1, 0)])
-    assert_rows(spark.read.parquet(f"{output}-rejects").select("text"), [("1,2,3",)])
+    assert_rows(spark.read.parquet(f"{output}/_rejects").select("text"), [("1,2,3",)])
 
 
 def test_a_folder_of_dumps_converts_like_its_lines(spark, tmp_path, awkward_crawl):

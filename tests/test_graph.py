@@ -53,14 +53,14 @@ def page_rank(neighbors):
     value = dict.fromkeys(neighbors, 1.0)
     for _ in range(150):
         sent = {node: value[node] / len(around) for node, around in neighbors.items()}
-        value = {node: 0.15 + 0.85 * sum(map(sent.get, around)) for node, around in neighbors.items()}
+        value = {node: 0.15 + 0.85 * sum(map(sent.get, neighbors[node])) for node in neighbors}
     return value
 
 
 def propagated_labels(neighbors, steps):
     label = {node: node for node in neighbors}
     for _ in range(steps):
-        votes = {node: Counter(map(label.get, {node, *around})) for node, around in neighbors.items()}
+        votes = {node: Counter(map(label.get, {node, *neighbors[node]})) for node in neighbors}
         label = {node: max(sorted(tally), key=tally.get) for node, tally in votes.items()}
     return label
 
@@ -131,7 +131,8 @@ def test_hops(spark, any_crawl):
 def test_hops_jump_along_long_chains(spark, hard_graph):
     edges, neighbors, ids = hard_graph
     sources = [ids[1], ids[2], ids[601], -1]
-    found = graph.nearest_sources(edges, frame(spark, "steamid bigint", zip(sources)), plain_steps=2)
+    starts = frame(spark, "steamid bigint", zip(sources))
+    found = graph.nearest_sources(edges, starts, plain_steps=2)
     best = nearest(neighbors, sources)
     assert max(hops for hops, _ in best.values()) > 300
     assert_rows(found, [(node, *best.get(node, (None, None))) for node in neighbors])

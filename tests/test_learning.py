@@ -80,7 +80,8 @@ def test_everyone_is_offered_ten_listed_apps_that_they_lack(spark, any_crawl):
 
 
 def test_recommendations_find_hidden_apps_more_often_than_best_sellers(spark, sample_crawl):
-    rates = {row.model: row for row in models.recommendation_hit_rate(spark, sample_crawl).collect()}
+    rows = models.recommendation_hit_rate(spark, sample_crawl).collect()
+    rates = {row.model: row for row in rows}
     assert rates["co_ownership"].players == rates["best_sellers"].players > 3000
     assert rates["co_ownership"].hit_rate > 1.2 * rates["best_sellers"].hit_rate > 0.2
 

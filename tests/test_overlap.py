@@ -38,7 +38,8 @@ def test_shared_owners_add_up_over_blocks_and_shards(spark):
         if len(owners[a] & owners[b]) >= 3
     ]
     owned = frame(spark, "steamid bigint, appid bigint", rows)
-    assert_rows(overlap.shared_owners(owned, 3, apps_per_block=20, holdings_per_shard=150), expected)
+    found = overlap.shared_owners(owned, 3, apps_per_block=20, holdings_per_shard=150)
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("min_shared", [1, 3, 4])

@@ -1,6 +1,7 @@
 """Every plan that SQL can state gives that SQL's result, by a plan that would hold at scale."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,12 +11,32 @@ from tests.comparing import assert_matches_sql, executed_plan
 PLANS = all_plans()
 
 
-@pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if sql_of(plan)])
-def test_plan_matches_its_sql(spark, any_crawl, name):
-    result = PLANS[name](spark, any_crawl)
-    assert_matches_sql(result, any_crawl, sql_of(PLANS[name]))
+def compared_with_sql(spark, crawl, name):
+    result = PLANS[name](spark, crawl)
+    assert_matches_sql(result, crawl, sql_of(PLANS[name]))
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run side by side since each mostly waits for Spark's planner."""
+    selected = [
+        (item.callspec.params["crawl"], item.callspec.params["name"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (crawl, name): pool.submit(compared_with_sql, spark, request.getfixturevalue(crawl), name)
+        for crawl, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
-    physical = result._jdf.queryExecution().executedPlan().toString()
+
+@pytest.mark.parametrize("crawl", ["sample_crawl", "awkward_crawl", "empty_crawl"])
+@pytest.mark.parametrize("name", [name for name, plan in PLANS.items() if sql_of(plan)])
+def test_plan_matches_its_sql(comparisons, name, crawl):
+    physical = comparisons[crawl, name].result()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical)
     unpartitioned_window = r"windowspecdefinition\(([^,]* (ASC|DESC)|specifiedwindowframe)"
     assert not re.search(unpartitioned_window, physical)

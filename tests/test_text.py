@@ -67,6 +67,7 @@ def test_typed_values_must_be_exactly_of_their_type(spark, kind, valid, invalid)
 
 
 def test_equal_means_of_money_are_equal_doubles(spark):
-    sums = frame(spark, "total decimal(18,2), n bigint", [(Decimal("9.99") * n, n) for n in range(99)])
+    rows = [(Decimal("9.99") * n, n) for n in range(99)]
+    sums = frame(spark, "total decimal(18,2), n bigint", rows)
     means = sums.select(money_mean(F.col("total"), F.col("n")))
     assert {mean for (mean,) in means.collect()} == {None, 9.99}

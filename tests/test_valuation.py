@@ -185,13 +185,16 @@ def test_once_per_game_ignores_genres(spark, store, tmp_path):
 def test_legacy_exports_are_valued_and_their_bad_lines_kept(spark, store, tmp_path):
     lines = [schemas.GAMES.header, *map(sql_record, TABLES[schemas.GAMES]), "1,10"]
     (tmp_path / "games.csv").write_text("\r\n".join(lines))
-    output = str(tmp_path / "out")
-    valuation.value_libraries(
-        spark, str(tmp_path / "games.csv"), store.path(schemas.APPS), output=output, sql_quoted=True
-    )
+    export, output = str(tmp_path / "games.csv"), str(tmp_path / "out")
+    apps = store.path(schemas.APPS)
+    valuation.value_libraries(spark, export, apps, output=output, sql_quoted=True)
     assert_rows(Results(spark, output).read(schemas.NET_WORTH), EXPECTED[schemas.NET_WORTH])
     assert_rows(spark.read.parquet(f"{output}/rejects/Games").select("line_text"), [("1,10",)])
 
+    valuation.value_export(spark, export, apps, output=output)
+    totals = Results(spark, output).read(schemas.EXPORT_NET_WORTH)
+    assert_rows(totals.where("steamid IN (1, 3)"), [(1, 3, 35.0, 107), (3, 1, None, None)])
+
 
 def test_genre_columns_can_follow_the_data(spark, store, awkward_crawl):
     tables = store.games, store.apps, store.genres

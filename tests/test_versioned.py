@@ -15,7 +15,8 @@ DDL = "key bigint, amount bigint"
 
 def test_a_table_without_batches_is_empty(spark, tmp_path):
     table = SumTable(spark, str(tmp_path / "t"), DDL, "key")
-    assert (table.version(), table.read().columns, table.read().count()) == (-1, ["key", "amount"], 0)
+    assert table.version() == -1
+    assert (table.read().columns, table.read().count()) == (["key", "amount"], 0)
 
 
 def test_a_repeated_batch_is_skipped(spark, tmp_path):
