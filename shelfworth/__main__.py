@@ -1,4 +1,4 @@
-"""``python -m shelfworth``, and the file to hand to ``spark-submit``."""
+"""Runs the command line as ``python -m shelfworth``."""
 
 from shelfworth.cli import main
 
