@@ -15,6 +15,7 @@ _SHAPES = {
     "int": _INTEGER,
     "bigint": _INTEGER,
     "double": DECIMAL_NUMBER,
+    "decimal": r"[+-]?[0-9]++(?:\.[0-9]*+)?",
     "date": _DATE,
     "timestamp_ntz": _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
@@ -24,9 +25,10 @@ def typed(text: Column, kind: str) -> Column:
     """Text as a value of the SQL type ``kind``, or null if it is not exactly such a value."""
     if kind == "string":
         return text
-    if kind not in _SHAPES:
+    shape = _SHAPES.get(kind.partition("(")[0])
+    if shape is None:
         raise ValueError(f"cannot read text as {kind}; use string or one of {sorted(_SHAPES)}")
-    return F.when(text.rlike(rf"\A{_SHAPES[kind]}\z"), text.try_cast(kind))
+    return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(kind))
 
 
 def creation_date(column: str) -> Column:

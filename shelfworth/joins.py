@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 CATALOG_BROADCAST_SETTING = "spark.shelfworth.catalogBroadcastBytes"
@@ -22,9 +23,9 @@ def lookup(
     A side that is under Spark's broadcast threshold is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    copies = {f"_{key}": f"greatest(`{key}`, `{key}`) AS `_{key}`" for key in keys}
+    copies = {f"_{key}": f"greatest({key}, {key}) AS _{key}" for key in keys}
     left = rows.selectExpr("*", *copies.values())
-    right = table.selectExpr("*", *copies.values()).drop(*keys)
+    right = table.selectExpr(f"* EXCEPT ({', '.join(keys)})", *copies.values())
     return left.join(right, list(copies), how).drop(*copies)
 
 
@@ -74,24 +75,45 @@ def tiled_pairs(
     right = sliced.selectExpr(
         *keys, f"{item} AS {item}_b", "slice AS other_slice", "other_slice AS slice"
     )
+    # A broadcast would leave all tiles of a slice in the task that made them.
     return (
         sliced.withColumnRenamed(item, f"{item}_a")
-        .join(right.hint("shuffle_hash"), [*keys, "slice", "other_slice"])
+        .join(right.hint("merge"), [*keys, "slice", "other_slice"])
         .where(f"{item}_a < {item}_b")
         .drop("group_size", "slice", "other_slice")
     )
 
 
-def in_shards(df: DataFrame, key: str, shards: int) -> GroupedData:
-    """Rows grouped by ``shard``, a hash of the key, for a kernel that takes a shard at a time."""
-    return by_shard(df.selectExpr("*", f"int(pmod(xxhash64({key}), {shards:d})) AS shard"), shards)
+def spread_groups(df: DataFrame, keys: Sequence[str], groups: int) -> GroupedData:
+    """Group by keys with about ``groups`` values, each of which is much work for its size.
 
-
-def to_every_shard(df: DataFrame, shards: int) -> GroupedData:
-    """A copy of a model's rows for each shard, to be cogrouped with ``in_shards``."""
-    return by_shard(df.selectExpr("*", f"explode(sequence(0, {shards - 1:d})) AS shard"), shards)
-
-
-def by_shard(df: DataFrame, shards: int) -> GroupedData:
-    """Group by ``shard`` in that many tasks. Left alone, Spark would merge them by their bytes."""
-    return df.repartition(shards, "shard").groupBy("shard")
+    Left alone, adaptive execution would merge them into few tasks by their bytes.
+    """
+    spark = df.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(2 * groups, max(usual, 2 * spark.sparkContext.defaultParallelism))
+    return df.repartition(tasks, *keys).groupBy(*keys)
+
+
+class Shards:
+    """Players dealt by hash into groups of bounded size, for kernels that take one at a time."""
+
+    def __init__(self, spark: SparkSession, rows: int, rows_per_shard: int):
+        self._cores = spark.sparkContext.defaultParallelism
+        self._count = max(self._cores, math.ceil(rows / rows_per_shard))
+
+    def deal(self, df: DataFrame) -> GroupedData:
+        """The rows by the ``shard`` of their ``steamid``."""
+        shard = f"int(pmod(xxhash64(steamid), {self._count})) AS shard"
+        return self.group(df.selectExpr("*", shard))
+
+    def copy_to_all(self, model: DataFrame) -> GroupedData:
+        """A copy of the rows for each shard, to be cogrouped with it. Nothing is broadcast."""
+        every_shard = f"explode(sequence(0, {self._count - 1})) AS shard"
+        if self._count > self._cores:
+            model = model.repartition(self._cores)
+        return self.group(model.selectExpr("*", every_shard))
+
+    def group(self, df: DataFrame) -> GroupedData:
+        """Rows that have their ``shard`` already."""
+        return spread_groups(df, ["shard"], self._count)

@@ -271,7 +271,7 @@ def _chain_jumps(edges: DataFrame) -> DataFrame:
     Rows are ``steamid, target, length``. Each length is made by joining two of the one before.
     """
     passable = materialize(friend_counts(edges).where("friend_count = 2").select("steamid"))
-    longest = passable.count() + 1
+    longest = min(passable.count() + 1, 1 << 30)
     paths = both_ways(edges).selectExpr(
         "steamid", "friend AS second", "steamid AS last_but_one", "friend AS target", "1 AS length"
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.functions.kernels import best_offers, nearest_center
-from shelfworth.joins import in_shards, join_catalog, to_every_shard
+from shelfworth.joins import Shards, join_catalog
 from shelfworth.operators.genres import leading_genre
 from shelfworth.operators.overlap import owner_counts, shared_owners
 from shelfworth.operators.players import holdings, with_social_counts
@@ -149,14 +148,13 @@ def recommend_apps(held: DataFrame, players: DataFrame, rules: DataFrame, k: int
     ``co_ownership_rules``, the more strongly the longer it was played, and best sellers fill any
     places left. The rules travel to each shard of players, so votes are never shuffled.
     """
-    cores = held.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(held.count() / _HOLDINGS_PER_SHARD))
+    shards = Shards(held.sparkSession, held.count(), _HOLDINGS_PER_SHARD)
     libraries = players.join(held, "steamid", "left").selectExpr(
         "steamid", "appid", "1 + 0.1D * log1p(greatest(minutes, 0) / 60) AS interest"
     )
     return (
-        in_shards(libraries, "steamid", shards)
-        .cogroup(to_every_shard(materialize(rules), shards))
+        shards.deal(libraries)
+        .cogroup(shards.copy_to_all(materialize(rules)))
         .applyInArrow(
             lambda shard, model: best_offers(shard, model, k),
             "steamid bigint, position int, appid bigint, score double",

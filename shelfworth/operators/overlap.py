@@ -7,16 +7,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.functions.kernels import grow_bundles, owner_bitmaps, tile_product
-from shelfworth.joins import by_shard, in_shards, lookup, tiled_pairs, to_every_shard
+from shelfworth.joins import Shards, lookup, spread_groups, tiled_pairs
 from shelfworth.operators.ranking import top_k
 from shelfworth.sources.scratch import materialize
 
 # Libraries are gathered as lists of at most about this many apps.
 _APPS_PER_BLOCK = 2_048
+_CROWDED_BUCKET = 32
 
 
 def libraries(games: DataFrame) -> DataFrame:
@@ -61,14 +62,14 @@ def shared_owners(
         .groupBy("steamid", F.expr(f"pmod(xxhash64(appid), {blocks}) AS block"))
         .agg(F.expr("collect_list(appid) AS apps"))
     )
-    tile = ("block", "other_block", "shard")
-    pairs = (
+    tiles = (
         segments.join(segments.toDF("steamid", "other_block", "other_apps"), "steamid")
-        .where("block <= other_block")
+        .where("block < other_block OR (block = other_block AND size(apps) > 1)")
         .selectExpr("* EXCEPT (steamid)", f"pmod(xxhash64(steamid), {shards}) AS shard")
-        .repartition(blocks * (blocks + 1) * shards, *tile)
-        .groupBy(*tile)
-        .applyInArrow(multiply, "a bigint, b bigint, shared bigint")
+    )
+    tile_count = math.comb(blocks + 1, 2) * shards
+    pairs = spread_groups(tiles, ["block", "other_block", "shard"], tile_count).applyInArrow(
+        multiply, "a bigint, b bigint, shared bigint"
     )
     if shards > 1:
         pairs = pairs.groupBy("a", "b").agg(F.expr("sum(shared) AS shared"))
@@ -105,19 +106,18 @@ def frequent_bundles(
     """
     players = owned.select("steamid").distinct().count()
     needed = max(min_owners, math.ceil(Fraction(str(min_support)) * players))
-    cores = owned.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(players / players_per_shard))
+    shards = Shards(owned.sparkSession, players, players_per_shard)
     common = materialize(owner_counts(owned).where(f"owners >= {needed}"))
     bitmaps = materialize(
-        in_shards(lookup(owned, common, "appid", "left_semi"), "steamid", shards).applyInArrow(
+        shards.deal(lookup(owned, common, "appid", "left_semi")).applyInArrow(
             owner_bitmaps, "shard int, appid bigint, bitmap binary"
         )
     )
     level = found = common.selectExpr("array(appid) AS appids", "owners")
     while not level.isEmpty():
         level = materialize(
-            by_shard(bitmaps, shards)
-            .cogroup(to_every_shard(level, shards))
+            shards.group(bitmaps)
+            .cogroup(shards.copy_to_all(level))
             .applyInArrow(grow_bundles, "appids array<bigint>, owners bigint")
             .groupBy("appids")
             .agg(F.expr("sum(owners) AS owners"))
@@ -223,9 +223,9 @@ def similar_libraries(
         .agg(F.expr("collect_list(appid) AS ids"))
     )
 
-    bands = _minhash_bands(kinds, size, threshold, miss_rate)
-    proposed = tiled_pairs(bands, ["bucket"], "kind").select("kind_a", "kind_b").distinct()
     exact = Fraction(str(threshold))
+    bands = _split_crowded(_minhash_bands(kinds, size, threshold, miss_rate), kinds, exact)
+    proposed = tiled_pairs(bands, ["bucket"], "kind").select("kind_a", "kind_b").distinct()
     near = (
         lookup(proposed, kinds.toDF("kind_a", "block", "apps_a", "ids_a"), "kind_a")
         .transform(lookup, kinds.toDF("kind_b", "block", "apps_b", "ids_b"), ["kind_b", "block"])
@@ -264,3 +264,25 @@ def _minhash_bands(kinds: DataFrame, size: int, threshold: float, miss_rate: flo
         .agg(F.expr(f"xxhash64({minima}) AS bucket"))
         .drop("band")
     )
+
+
+def _split_crowded(bands: DataFrame, kinds: DataFrame, threshold: Fraction) -> DataFrame:
+    """Split each crowded bucket by its libraries' rarest apps, which loses no similar pair.
+
+    Libraries crowd a bucket when they share a popular core, however different the rest is. Two
+    that are similar must also share one of the rarest ``1 - threshold`` of their apps, plus one.
+    """
+    crowded = materialize(bands.groupBy("bucket").count().where(f"count > {_CROWDED_BUCKET}"))
+    if crowded.isEmpty():
+        return bands
+    inside = lookup(bands, crowded, "bucket", "left_semi")
+    held = lookup(kinds, inside, "kind", "left_semi").selectExpr("*", "explode(ids) AS appid")
+    rarity = F.row_number().over(Window.partitionBy("kind").orderBy("owners", "appid"))
+    may_lack = 1 - threshold
+    rarest = (
+        lookup(held, owner_counts(held), "appid")
+        .withColumn("rarity", rarity)
+        .where(f"(rarity - 1L) * {may_lack.denominator} <= apps * {may_lack.numerator}")
+    )
+    split = inside.join(rarest, "kind").selectExpr("kind", "xxhash64(bucket, appid) AS bucket")
+    return materialize(lookup(bands, crowded, "bucket", "left_anti").unionByName(split))

@@ -1,4 +1,7 @@
-"""How worth is distributed and how concentrated it is."""
+"""How worth is distributed and how concentrated it is.
+
+``shelfworth.jobs.statistics.report_concentration`` reports the same from stored accounts.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Groups, described by the accounts of their members."""
+"""Groups, described by the accounts of their members.
+
+``shelfworth.jobs.valuation.build_groups`` stores these tables, starting from stored accounts.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""From SQL dumps and legacy CSV exports to tables."""
+"""From SQL dumps and legacy CSV exports to tables.
+
+These plans read tables of lines. ``shelfworth.jobs.convert`` and ``shelfworth.jobs.chain`` take
+folders of text files instead, and store both the tables and whatever had to be set aside.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""How spending relates to activity: correlations, regressions and learned models."""
+"""How spending relates to activity: correlations, regressions and learned models.
+
+``shelfworth.jobs.statistics`` runs the correlations and regressions on stored result tables.
+"""
 
 from __future__ import annotations
 

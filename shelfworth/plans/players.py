@@ -1,4 +1,8 @@
-"""What players own and what it is worth."""
+"""What players own and what it is worth.
+
+``value_libraries``, ``build_accounts`` and ``find_player`` in ``shelfworth.jobs.valuation`` store
+and search these tables.
+"""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from shelfworth.schemas import SOURCE_TABLES, SourceTable
 from shelfworth.sources.folders import Location
 
 
-def read_lines(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, table: SourceTable | None = None) -> DataFrame:
     """One table's text files as ``line_id, source_table, file_name, line_text``.
 
     Only a line feed ends a line, since a lone carriage return may stand inside a string.
@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:
     text = "if(endswith(value, chr(13)), left(value, length(value) - 1), value)"
     return spark.read.text(path, lineSep="\n").select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.lit(table.dump_name).alias("source_table"),
+        F.lit(table.dump_name if table else "").alias("source_table"),
         F.col("_metadata.file_path").alias("file_name"),
         F.expr(text).alias("line_text"),
     )

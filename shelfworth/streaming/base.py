@@ -25,7 +25,8 @@ def read_stream(
         # The file source wants a folder or a pattern.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, "{" + name + "}")
-    reader = spark.readStream.schema(table.ddl)
+    # By default Spark ignores a file that is stamped a week older than the newest one it has seen.
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(path)

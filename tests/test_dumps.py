@@ -10,6 +10,7 @@ from shelfworth.jobs import convert
 from shelfworth.plans import ingest_sql
 from shelfworth.sources import dumps
 from shelfworth.sources.files import read_csv, write_csv
+from shelfworth.sources.lines import read_lines
 from shelfworth.sources.tables import Crawl
 from tests.comparing import assert_rows, sql_rows
 from tests.made_up import (
@@ -60,6 +61,16 @@ def test_any_text_survives_sql_quoting(spark, quote):
     assert_rows(loaded(spark, insert_statement(rows, quote)), rows)
 
 
+def test_a_dump_loads_by_any_declared_schema(spark, tmp_path):
+    (tmp_path / "apps.sql").write_text(
+        "INSERT INTO `Apps` VALUES (1,'a),(b',NULL),(3,'NULL',1.005),(4,'it''s',-1),(5,NULL,'x');"
+    )
+    ddl = "appid bigint, Title string, Price decimal(12,2)"
+    table = schemas.SourceTable("apps", ddl, dump_name="Apps", header="appid,Title,Price")
+    rows = dumps.sql_dump_table(read_lines(spark, str(tmp_path), table), table).drop(*dumps.ORIGIN)
+    assert_rows(rows, [(1, "a),(b", None), (3, "NULL", 1.01), (4, "it's", -1.0), (5, None, None)])
+
+
 def test_unknown_escapes_and_bare_text(spark):
     line = r"INSERT INTO `t` VALUES (1,'\0\Z\%\\n'),(2,a\n b),(3,null);"
     assert_rows(loaded(spark, line), [(1, "0Z%\\n"), (2, "a\\n b"), (3, "null")])

@@ -8,6 +8,7 @@ from itertools import combinations, permutations
 
 import pytest
 
+from shelfworth import joins
 from shelfworth.operators import overlap
 from shelfworth.plans import common_sql, overlap_sql
 from shelfworth.plans.overlap import frequent_game_bundles, similar_libraries
@@ -107,3 +108,22 @@ def test_similar_libraries_at_the_threshold_and_among_many_copies(spark):
     rows = [(player, app) for player, library in enumerate(libraries) for app in library]
     found = overlap.similar_libraries(frame(spark, "steamid bigint, appid bigint", rows))
     assert_nearly_all(found, true)
+
+
+def test_a_shared_core_does_not_make_everyone_a_candidate(spark, monkeypatch):
+    rng = random.Random(4)
+    libraries = [{*range(27), *rng.sample(range(100, 10**6), 9)} for _ in range(1500)]
+    # Twins whose only common rare apps are the fewest that reach the threshold: 32 of 40.
+    libraries += [{*sorted(apps)[:32], *rng.sample(range(-10**6, 0), 4)} for apps in libraries[:50]]
+    proposals = []
+
+    def counted_pairs(*arguments):
+        pairs = joins.tiled_pairs(*arguments)
+        proposals.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(overlap, "tiled_pairs", counted_pairs)
+    rows = [(player, app) for player, library in enumerate(libraries) for app in library]
+    found = overlap.similar_libraries(frame(spark, "steamid bigint, appid bigint", rows))
+    assert_nearly_all(found, [(player, 1500 + player, 32, 0.8) for player in range(50)])
+    assert sum(proposals) < 5 * len(libraries)

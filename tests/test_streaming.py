@@ -1,5 +1,6 @@
 """Streams end up at the batch result when rows come shuffled, in pieces and across a crash."""
 
+import os
 import random
 
 import pytest
@@ -38,6 +39,8 @@ def feed(spark, tmp_path):
                 for piece in pieces:
                     path = tmp_path / table.name / f"{piece}.parquet"
                     write_table(path, table, rows[table][piece::4])
+                    # Each piece is stamped a month before the one that arrived ahead of it.
+                    os.utime(path, (0, 1_600_000_000 - piece * 30 * 86_400))
             job = make_job(str(tmp_path / "store"))
             streams = (read_stream(spark, str(tmp_path / table.name), table, 1) for table in tables)
             job.run(combine(*streams))

@@ -62,6 +62,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in table.inputFiles())
 
 
+def test_a_local_session_gets_a_checkpoint_folder_of_its_own(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert Path(shared_folder(session)).parent == tmp_path
+    assert shared_folder(session) == chosen[1]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
