@@ -1,4 +1,4 @@
-"""Checks of a load: row counts, rows that joins lose, and keys that repeat."""
+"""Checks of a load: row counts, rows that joins lose, keys that repeat, and what that costs."""
 
 from __future__ import annotations
 
@@ -7,7 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfworth.functions.money import from_cents
+from shelfworth.joins import join_catalog
+from shelfworth.operators.catalog import app_values, highest_prices
 from shelfworth.operators.frames import labelled
+from shelfworth.operators.players import holdings
 
 _NO_CREATION_DATE = "timecreated IS NULL OR CAST(timecreated AS STRING) = 'NULL'"
 
@@ -64,3 +68,48 @@ def duplicate_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
             "coalesce(max(repeats), 0) AS max_rows_per_key",
         )
     )
+
+
+def worth_reconciliation(
+    games: DataFrame, apps: DataFrame, genres: DataFrame, profiles: DataFrame
+) -> DataFrame:
+    """From the value of all distinct holdings to the account table's total, effect by effect.
+
+    Each row has the ``total_worth`` once its effect is let in, and the ``change`` that makes.
+    Step 3 is the total of the net worth table and the last step that of the accounts.
+    """
+    prices = (
+        highest_prices(apps)
+        .join(app_values(apps).selectExpr("appid", "cents AS listed"), "appid")
+        .join(app_values(apps, genres).selectExpr("appid", "cents AS by_genre"), "appid", "left")
+    )
+    cents_of_holding = {
+        "distinct holdings": "cents",
+        "repeated ownership rows": "sightings * cents",
+        "repeated catalog rows": "sightings * listed",
+        "apps without a genre": "sightings * nvl2(by_genre, listed, 0)",
+        "one count per genre": "sightings * by_genre",
+    }
+    worths = F.array(*(from_cents(F.expr(f"sum({cents})")) for cents in cents_of_holding.values()))
+    players = (
+        join_catalog(holdings(games), prices)
+        .groupBy("steamid")
+        .agg(worths.alias("worths"))
+        .join(profiles.groupBy("steamid").agg(F.expr("count(*) AS profiles")), "steamid", "left")
+    )
+    worth_of_player = {
+        **{effect: f"worths[{i}]" for i, effect in enumerate(cents_of_holding)},
+        "players without a profile": "nvl2(profiles, element_at(worths, -1), 0)",
+        "repeated profiles": "profiles * element_at(worths, -1)",
+    }
+    totals = ", ".join(f"coalesce(sum({worth}), 0)" for worth in worth_of_player.values())
+    return (
+        players.selectExpr(f"array({totals}) AS totals")
+        .select("totals", F.posexplode(F.lit(list(worth_of_player))).alias("i", "effect"))
+        .selectExpr(
+            "i + 1 AS step",
+            "effect",
+            "totals[i] AS total_worth",
+            "totals[i] - get(totals, i - 1) AS change",
+        )
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfworth.functions.money import money_as_double
 from shelfworth.operators import audits
 from shelfworth.operators.audits import join_loss, key_counts
 from shelfworth.operators.frames import labelled
@@ -65,3 +66,10 @@ def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
         for table, key in _INTENDED_KEYS.items()
     }
     return labelled("input_table", checks)
+
+
+def worth_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How repeats, genres and missing rows turn the value of all holdings into account worth."""
+    crawl = Crawl(spark, folder)
+    steps = audits.worth_reconciliation(crawl.games, crawl.apps, crawl.genres, crawl.profiles)
+    return money_as_double(steps)

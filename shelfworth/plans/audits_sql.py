@@ -49,3 +49,24 @@ DUPLICATE_KEY_AUDIT = " UNION ALL ".join(
         ("games_genres", "appid, genre"),
     )
 )
+
+_PRICED_BY_EFFECT = {
+    "distinct holdings": f"({common.HOLDINGS}) JOIN ({common.HIGHEST_PRICES}) USING (appid)",
+    "repeated ownership rows": f"games JOIN ({common.HIGHEST_PRICES}) USING (appid)",
+    "repeated catalog rows": f"({common.PRICED_ROWS})",
+    "apps without a genre": f"({common.PRICED_ROWS}) SEMI JOIN games_genres USING (appid)",
+    "one count per genre": f"({common.GENRE_ROWS})",
+    "players without a profile": (
+        f"({common.GENRE_ROWS}) SEMI JOIN player_summaries USING (steamid)"
+    ),
+    "repeated profiles": f"({common.GENRE_ROWS}) JOIN player_summaries USING (steamid)",
+}
+_TOTALS = " UNION ALL ".join(
+    f"SELECT {step} AS step, '{effect}' AS effect, coalesce(sum(price), 0) AS total FROM {rows}"
+    for step, (effect, rows) in enumerate(_PRICED_BY_EFFECT.items(), start=1)
+)
+
+WORTH_RECONCILIATION = f"""
+SELECT step, effect, total::DOUBLE AS total_worth,
+       (total - lag(total) OVER (ORDER BY step))::DOUBLE AS change
+FROM ({_TOTALS})"""

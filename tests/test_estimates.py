@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from shelfworth.plans import apps, common_sql, genres, genres_sql, players
+from shelfworth.plans import apps, common_sql, distribution, genres, genres_sql, players
 from tests.comparing import sql_rows
 
 
@@ -48,3 +48,18 @@ def test_summary_percentiles(spark, large_crawl):
     worths = sorted(worth for (worth,) in sql_rows(large_crawl, known))
     for row in players.player_net_worth_summary(spark, large_crawl).collect()[5:]:
         assert_near_rank(worths, row.NetWorth, float(row.summary[:-1]) / 100, 0.0001)
+
+
+def test_percentiles_of_every_measure(spark, large_crawl):
+    datasets = {
+        "accounts": common_sql.ACCOUNTS,
+        "complete_accounts": common_sql.COMPLETE_ACCOUNTS,
+        "groups": common_sql.GROUPS,
+        "users": common_sql.USERS,
+    }
+    for row in distribution.report_summaries(spark, large_crawl).collect():
+        column = sql_rows(large_crawl, f"SELECT {row.measure} FROM ({datasets[row.dataset]})")
+        values = sorted(float(value) for (value,) in column if value is not None)
+        assert (row.n, row.min_value, row.max_value) == (len(values), values[0], values[-1])
+        for value, fraction in zip(row[-8:], (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999)):
+            assert_near_rank(values, value, fraction, 0.0001)
