@@ -107,7 +107,7 @@ def best_offers(libraries: pa.Table, rules: pa.Table, k: int) -> pa.Table:
     """Per player of one shard, the ``k`` unowned apps with most votes, then with most owners.
 
     ``libraries`` has ``steamid, appid, interest``, with a null app for an empty library.
-    ``rules`` has ``appid, owners, others, votes`` for every owned app.
+    ``rules`` has ``appid, owners, others, votes`` for every listed app.
     """
     rules = rules.sort_by([("owners", "descending"), ("appid", "ascending")])
     chart, others, votes = (rules[name].combine_chunks() for name in ("appid", "others", "votes"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The default split: its seed, and the percent of players that it trains on.
 SEED = 42
 TRAIN_PERCENT = 70
 

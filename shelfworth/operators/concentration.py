@@ -16,6 +16,7 @@ from shelfworth.functions.money import MONEY, share
 from shelfworth.joins import lookup
 from shelfworth.operators.ranking import reaches, value_at, value_ladder
 
+# The quantiles of worth at which the reports cut the accounts into tails and into bands.
 TAIL_FRACTIONS = (0.25, 0.5, 0.75, 0.9, 0.93, 0.95, 0.97, 0.99, 0.999)
 DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 SHARE_COLUMNS = ("NumberOfUsers", "TotalNetWorth", "PercentOfUsers", "PercentOfNetWorth")

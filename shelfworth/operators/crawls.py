@@ -77,7 +77,7 @@ def profile_history(observations: DataFrame) -> DataFrame:
         stretches.where(at_edge)
         .withColumns(
             {
-                "before": F.lag("seen").over(over_days),
+                "before": F.coalesce("before", F.lag("seen").over(over_days)),
                 "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(over_days)),
             }
         )

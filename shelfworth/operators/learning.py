@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfworth.functions.kernels import best_offers, nearest_center
 from shelfworth.joins import Shards, join_catalog
+from shelfworth.operators.co_ownership import owner_counts, shared_owners
 from shelfworth.operators.genres import leading_genre
-from shelfworth.operators.overlap import owner_counts, shared_owners
 from shelfworth.operators.players import holdings, with_social_counts
 from shelfworth.operators.ranking import top_k
 from shelfworth.operators.regression import assemble_features, is_training_row
@@ -127,8 +127,8 @@ def listed_holdings(games: DataFrame, apps: DataFrame) -> DataFrame:
     return join_catalog(holdings(games), apps.select("appid"), "left_semi").drop("sightings")
 
 
-def co_ownership_rules(held: DataFrame, rules_per_app: int = 15) -> DataFrame:
-    """Per owned app, its ``owners``, the ``others`` they most often have too, and those shares."""
+def co_ownership_rules(held: DataFrame, apps: DataFrame, rules_per_app: int = 15) -> DataFrame:
+    """Per listed app, its ``owners``, the ``others`` they most often have too, and those shares."""
     shares = shared_owners(held).selectExpr(
         "appid", "other_appid", f"shared_owners / (owners + {_PRIOR_OWNERS}) AS vote"
     )
@@ -138,7 +138,8 @@ def co_ownership_rules(held: DataFrame, rules_per_app: int = 15) -> DataFrame:
         .agg(F.expr("collect_list(struct(other_appid, vote)) AS rules"))
         .selectExpr("appid", "rules.other_appid AS others", "rules.vote AS votes")
     )
-    return owner_counts(held).join(strongest, "appid", "left")
+    owners = apps.select("appid").distinct().join(owner_counts(held), "appid", "left").fillna(0)
+    return materialize(owners.join(strongest, "appid", "left"))
 
 
 def recommend_apps(held: DataFrame, players: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
@@ -154,7 +155,7 @@ def recommend_apps(held: DataFrame, players: DataFrame, rules: DataFrame, k: int
     )
     return (
         shards.deal(libraries)
-        .cogroup(shards.copy_to_all(materialize(rules)))
+        .cogroup(shards.copy_to_all(rules))
         .applyInArrow(
             lambda shard, model: best_offers(shard, model, k),
             "steamid bigint, position int, appid bigint, score double",
@@ -162,7 +163,7 @@ def recommend_apps(held: DataFrame, players: DataFrame, rules: DataFrame, k: int
     )
 
 
-def recommendation_hit_rate(held: DataFrame, k: int = 10) -> DataFrame:
+def recommendation_hit_rate(held: DataFrame, apps: DataFrame, k: int = 10) -> DataFrame:
     """How often a hidden app comes back among ``k`` recommendations, against best sellers alone.
 
     One app, chosen by hash, is hidden from every library of two or more before learning.
@@ -174,11 +175,10 @@ def recommendation_hit_rate(held: DataFrame, k: int = 10) -> DataFrame:
         .drop("apps")
     )
     visible = materialize(held.join(hidden, hidden.columns, "left_anti"))
-    no_rules = owner_counts(visible).selectExpr(
-        "*", "CAST(NULL AS ARRAY<BIGINT>) AS others", "CAST(NULL AS ARRAY<DOUBLE>) AS votes"
-    )
+    rules = co_ownership_rules(visible, apps)
+    no_rules = rules.withColumns({name: F.slice(name, 1, 0) for name in ("others", "votes")})
     scores = []
-    for model, rules in (("co_ownership", co_ownership_rules(visible)), ("best_sellers", no_rules)):
+    for model, rules in (("co_ownership", rules), ("best_sellers", no_rules)):
         offered = recommend_apps(visible, hidden.select("steamid"), rules, k)
         scores.append(
             hidden.join(offered, hidden.columns, "left").selectExpr(

@@ -1,137 +1,26 @@
-"""What apps, groups and players have in common."""
+"""Similarity joins: groups that share members, and players who share most of a library.
+
+Each filters first, so that few pairs are proposed, and then counts those pairs' overlap exactly.
+"""
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfworth.functions.kernels import grow_bundles, owner_bitmaps, tile_product
-from shelfworth.joins import Shards, lookup, spread_groups, tiled_pairs
+from shelfworth.joins import lookup, tiled_pairs
+from shelfworth.operators.co_ownership import APPS_PER_BLOCK, owner_counts
 from shelfworth.operators.ranking import top_k
 from shelfworth.sources.scratch import materialize
 
-# Libraries are gathered as lists of at most about this many apps.
-_APPS_PER_BLOCK = 2_048
+# One order of all players, by the number of groups that they have joined.
+_BUSYNESS = "struct(joined, steamid)"
 _CROWDED_BUCKET = 32
 
 
-def libraries(games: DataFrame) -> DataFrame:
-    """Distinct ``steamid, appid``, listed in the catalog or not, materialized for repeated use."""
-    return materialize(games.where("appid IS NOT NULL").select("steamid", "appid").distinct())
-
-
-def owner_counts(owned: DataFrame) -> DataFrame:
-    """``appid, owners`` over ``libraries``."""
-    return owned.groupBy("appid").agg(F.expr("count(*) AS owners"))
-
-
-def shared_owners(
-    owned: DataFrame,
-    min_shared: int = 2,
-    apps_per_block: int = _APPS_PER_BLOCK,
-    holdings_per_shard: int = 16_000_000,
-) -> DataFrame:
-    """Both orders of every two apps with ``min_shared`` common owners, and each one's owners.
-
-    This is the product of the player-by-app matrix with itself, computed in tiles. Apps are dealt
-    into blocks and players into shards; a task multiplies two blocks of one shard and emits only
-    the summed cells. No row stands for a pair within one library, and a huge library is spread
-    over the tiles like any other.
-    """
-    owners = materialize(owner_counts(owned).where(f"owners >= {min_shared:d}"))
-    apps, rows = owners.selectExpr("count(*)", "coalesce(sum(owners), 0)").first()
-    blocks = max(1, math.ceil(apps / apps_per_block))
-    shards = max(1, math.ceil(rows / holdings_per_shard))
-    floor = min_shared if shards == 1 else 1
-
-    def multiply(tile: tuple[pa.Scalar, ...], segments: pa.Table) -> pa.Table:
-        sides = (segments[side].combine_chunks() for side in ("apps", "other_apps"))
-        ids, other_ids, cells = tile_product(*sides)
-        if tile[0] == tile[1]:
-            cells = np.triu(cells, 1)
-        i, j = np.nonzero(cells >= floor)
-        return pa.table({"a": ids[i], "b": other_ids[j], "shared": cells[i, j]})
-
-    segments = (
-        lookup(owned, owners, "appid", "left_semi")
-        .groupBy("steamid", F.expr(f"pmod(xxhash64(appid), {blocks}) AS block"))
-        .agg(F.expr("collect_list(appid) AS apps"))
-    )
-    tiles = (
-        segments.join(segments.toDF("steamid", "other_block", "other_apps"), "steamid")
-        .where("block < other_block OR (block = other_block AND size(apps) > 1)")
-        .selectExpr("* EXCEPT (steamid)", f"pmod(xxhash64(steamid), {shards}) AS shard")
-    )
-    tile_count = math.comb(blocks + 1, 2) * shards
-    pairs = spread_groups(tiles, ["block", "other_block", "shard"], tile_count).applyInArrow(
-        multiply, "a bigint, b bigint, shared bigint"
-    )
-    if shards > 1:
-        pairs = pairs.groupBy("a", "b").agg(F.expr("sum(shared) AS shared"))
-    both_orders = pairs.where(f"shared >= {min_shared:d}").selectExpr(
-        "stack(2, a, b, b, a) AS (appid, other_appid)", "shared AS shared_owners"
-    )
-    sized = lookup(both_orders, owners, "appid")
-    return lookup(sized, owners.toDF("other_appid", "other_owners"), "other_appid")
-
-
-def co_owned_apps(owned: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
-    """For each app of ``libraries``, the ``k`` apps whose owners overlap most with its own."""
-    scored = shared_owners(owned, min_shared).selectExpr(
-        "appid",
-        "other_appid",
-        "shared_owners",
-        "shared_owners / (owners + other_owners - shared_owners) AS jaccard",
-    )
-    nearest = top_k(scored, ["appid"], [F.desc("jaccard"), "other_appid"], k)
-    return nearest.select("appid", "position", "other_appid", "shared_owners", "jaccard")
-
-
-def frequent_bundles(
-    owned: DataFrame,
-    min_support: float = 0.005,
-    min_owners: int = 10,
-    players_per_shard: int = 500_000,
-) -> DataFrame:
-    """Every set of two or more apps that both thresholds' worth of ``libraries`` contain.
-
-    Bundles grow by one app per pass, from those that were frequent in the pass before. Each shard
-    of players counts them on its own bitmaps and Spark adds the counts up, so a task's memory
-    depends on the shard. MLlib's FP-growth builds trees that grow with all the players.
-    """
-    players = owned.select("steamid").distinct().count()
-    needed = max(min_owners, math.ceil(Fraction(str(min_support)) * players))
-    shards = Shards(owned.sparkSession, players, players_per_shard)
-    common = materialize(owner_counts(owned).where(f"owners >= {needed}"))
-    bitmaps = materialize(
-        shards.deal(lookup(owned, common, "appid", "left_semi")).applyInArrow(
-            owner_bitmaps, "shard int, appid bigint, bitmap binary"
-        )
-    )
-    level = found = common.selectExpr("array(appid) AS appids", "owners")
-    while not level.isEmpty():
-        level = materialize(
-            shards.group(bitmaps)
-            .cogroup(shards.copy_to_all(level))
-            .applyInArrow(grow_bundles, "appids array<bigint>, owners bigint")
-            .groupBy("appids")
-            .agg(F.expr("sum(owners) AS owners"))
-            .where(f"owners >= {needed}")
-        )
-        found = found.union(level)
-    return found.where("size(appids) > 1").selectExpr(
-        "appids",
-        "size(appids) AS bundle_size",
-        "owners",
-        f"try_divide(owners, {players}L) AS support",
-    )
-
-
 def group_overlap(memberships: DataFrame, worth: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of groups with ``min_shared`` common members, and what those members are worth.
 
@@ -143,20 +32,9 @@ def group_overlap(memberships: DataFrame, worth: DataFrame, min_shared: int = 3)
     players = listed.groupBy("steamid").agg(F.expr("count(groupid) AS joined"))
     players = players.join(worth.select("steamid", "NetWorth"), "steamid", "left")
     members = materialize(lookup(listed, players, "steamid"))
+    groups = materialize(_set_aside_busiest(members, min_shared))
 
-    busyness = "struct(joined, steamid, NetWorth)"
-    busiest = (
-        top_k(members, ["groupid"], [F.desc("joined"), F.desc("steamid")], min_shared)
-        .groupBy("groupid")
-        .agg(
-            F.expr(f"min({busyness}) AS cut"),
-            F.expr(f"collect_list({busyness}) FILTER (WHERE position < {min_shared:d}) AS aside"),
-        )
-    )
-    sizes = members.groupBy("groupid").agg(F.expr("count(*) AS size"))
-    groups = materialize(busiest.join(sizes, "groupid").where(f"size >= {min_shared:d}"))
-
-    proposers = lookup(members, groups, "groupid").where(f"joined > 1 AND {busyness} <= cut")
+    proposers = lookup(members, groups, "groupid").where(f"joined > 1 AND {_BUSYNESS} <= cut")
     met = (
         tiled_pairs(proposers.select("steamid", "groupid", "NetWorth"), ["steamid"], "groupid")
         .groupBy("groupid_a", "groupid_b")
@@ -165,46 +43,79 @@ def group_overlap(memberships: DataFrame, worth: DataFrame, min_shared: int = 3)
     for end in ("a", "b"):
         described = groups.toDF(*(f"{column}_{end}" for column in groups.columns))
         met = lookup(met, described, f"groupid_{end}")
-
-    # Common members up to the lower cut have been counted. Any others were set aside there.
-    met = met.selectExpr(
+    for place in range(min_shared - 1):
+        met = _count_one_set_aside(met, members, place)
+    return met.where(f"shared_members >= {min_shared:d}").selectExpr(
         "groupid_a",
         "groupid_b",
         "shared_members",
+        "shared_members / (size_a + size_b - shared_members) AS jaccard",
         "shared_worth",
-        "size_a + size_b AS sizes",
-        "if(cut_a <= cut_b, aside_a, aside_b) AS aside",
+    )
+
+
+def _set_aside_busiest(members: DataFrame, min_shared: int) -> DataFrame:
+    """Per large enough group: ``size``, who is set ``aside``, and the busiest left as ``cut``."""
+    sizes = members.groupBy("groupid").agg(F.expr("count(*) AS size"))
+    return (
+        top_k(members, ["groupid"], [F.desc("joined"), F.desc("steamid")], min_shared)
+        .groupBy("groupid")
+        .agg(
+            F.expr(f"min({_BUSYNESS}) AS cut"),
+            F.expr(f"collect_list(steamid) FILTER (WHERE position < {min_shared:d}) AS aside"),
+        )
+        .join(sizes.where(f"size >= {min_shared:d}"), "groupid")
+    )
+
+
+def _count_one_set_aside(met: DataFrame, members: DataFrame, place: int) -> DataFrame:
+    """Add one member set aside by the group with the lower cut, if the other group has them too.
+
+    Common members up to that cut proposed the pair and are counted. Any others are among these.
+    """
+    asked = met.selectExpr(
+        "*",
+        f"if(cut_a <= cut_b, aside_a, aside_b)[{place}] AS steamid",
         "if(cut_a <= cut_b, groupid_b, groupid_a) AS groupid",
     )
-    present = members.selectExpr("groupid", "steamid", "1 AS found", "NetWorth AS found_worth")
     updates = {
-        "shared_members": F.expr("shared_members + coalesce(found, 0)"),
-        "shared_worth": F.expr("coalesce(shared_worth + found_worth, shared_worth, found_worth)"),
+        "shared_members": F.expr("shared_members + nvl2(joined, 1, 0)"),
+        "shared_worth": F.expr("coalesce(shared_worth + NetWorth, shared_worth, NetWorth)"),
     }
-    for i in range(min_shared - 1):
-        asked = met.selectExpr("*", f"aside[{i}].steamid AS steamid")
-        answered = lookup(asked, present, ["groupid", "steamid"], "left").withColumns(updates)
-        met = answered.select(*met.columns)
-    return met.where(f"shared_members >= {min_shared:d}").selectExpr(
-        "groupid_a",
-        "groupid_b",
-        "shared_members",
-        "shared_members / (sizes - shared_members) AS jaccard",
-        "shared_worth",
-    )
+    answered = lookup(asked, members, ["groupid", "steamid"], "left")
+    return answered.withColumns(updates).select(*met.columns)
 
 
 def similar_libraries(
     owned: DataFrame, threshold: float = 0.8, min_apps: int = 20, miss_rate: float = 0.005
 ) -> DataFrame:
-    """Pairs of large ``libraries`` whose Jaccard similarity reaches ``threshold``.
+    """Pairs of large ``co_ownership.libraries`` whose Jaccard similarity reaches ``threshold``.
 
     Identical libraries are always found, and only one of each kind takes part in the search.
     MinHash bands propose the other pairs, missing one at the threshold with a probability of
-    ``miss_rate``. Every proposal is checked against the rows, so what is reported is exact.
+    ``miss_rate``. Every proposal is checked against the apps, so what is reported is exact.
     """
-    fingerprint = ("apps", "hash_1", "hash_2")
-    large = materialize(
+    copies = materialize(_kinds_of_library(owned, min_apps))
+    identical = tiled_pairs(copies, ["kind"], "steamid").selectExpr(
+        "steamid_a", "steamid_b", "apps AS shared_apps", "1D AS jaccard"
+    )
+    near = _similar_kinds(owned, copies.where("steamid = kind"), threshold, miss_rate)
+    for end in ("a", "b"):
+        players = copies.selectExpr(f"kind AS kind_{end}", f"steamid AS player_{end}")
+        near = lookup(near, players, f"kind_{end}")
+    return identical.unionByName(
+        near.selectExpr(
+            "least(player_a, player_b) AS steamid_a",
+            "greatest(player_a, player_b) AS steamid_b",
+            "shared_apps",
+            "shared_apps / either AS jaccard",
+        )
+    )
+
+
+def _kinds_of_library(owned: DataFrame, min_apps: int) -> DataFrame:
+    """``steamid, apps, kind``: the smallest id with the same apps, by a 128-bit fingerprint."""
+    large = (
         owned.groupBy("steamid")
         .agg(
             F.expr("count(*) AS apps"),
@@ -213,41 +124,33 @@ def similar_libraries(
         )
         .where(f"apps >= {min_apps:d}")
     )
+    fingerprint = ("apps", "hash_1", "hash_2")
     firsts = large.groupBy(*fingerprint).agg(F.expr("min(steamid) AS kind"))
-    copies = lookup(large, firsts, fingerprint).select("steamid", "kind", "apps")
-    size, longest = large.selectExpr("count(*)", "coalesce(max(apps), 1)").first()
-    block = F.expr(f"pmod(xxhash64(appid), {math.ceil(longest / _APPS_PER_BLOCK)}) AS block")
+    return lookup(large, firsts, fingerprint).select("steamid", "apps", "kind")
+
+
+def _similar_kinds(
+    owned: DataFrame, firsts: DataFrame, threshold: float, miss_rate: float
+) -> DataFrame:
+    """``kind_a, kind_b, shared_apps, either`` for the similar pairs among different libraries."""
+    size, longest = firsts.selectExpr("count(*)", "coalesce(max(apps), 1)").first()
+    block = F.expr(f"pmod(xxhash64(appid), {math.ceil(longest / APPS_PER_BLOCK)}) AS block")
     kinds = materialize(
-        lookup(owned.withColumnRenamed("steamid", "kind"), firsts, "kind")
+        lookup(owned, firsts, "steamid")
         .groupBy("kind", block, "apps")
         .agg(F.expr("collect_list(appid) AS ids"))
     )
-
     exact = Fraction(str(threshold))
     bands = _split_crowded(_minhash_bands(kinds, size, threshold, miss_rate), kinds, exact)
     proposed = tiled_pairs(bands, ["bucket"], "kind").select("kind_a", "kind_b").distinct()
-    near = (
-        lookup(proposed, kinds.toDF("kind_a", "block", "apps_a", "ids_a"), "kind_a")
-        .transform(lookup, kinds.toDF("kind_b", "block", "apps_b", "ids_b"), ["kind_b", "block"])
+    one_side = lookup(proposed, kinds.toDF("kind_a", "block", "apps_a", "ids_a"), "kind_a")
+    return (
+        lookup(one_side, kinds.toDF("kind_b", "block", "apps_b", "ids_b"), ["kind_b", "block"])
         .groupBy("kind_a", "kind_b", "apps_a", "apps_b")
         .agg(F.expr("sum(size(array_intersect(ids_a, ids_b))) AS shared_apps"))
         .withColumn("either", F.expr("apps_a + apps_b - shared_apps"))
         .where(f"shared_apps * {exact.denominator} >= either * {exact.numerator}")
     )
-    for end in ("a", "b"):
-        players = copies.selectExpr(f"kind AS kind_{end}", f"steamid AS player_{end}")
-        near = lookup(near, players, f"kind_{end}")
-    identical = tiled_pairs(copies, ["kind"], "steamid").selectExpr(
-        "steamid_a", "steamid_b", "apps AS shared_apps", "1D AS jaccard"
-    )
-    return identical.unionByName(
-        near.selectExpr(
-            "least(player_a, player_b) AS steamid_a",
-            "greatest(player_a, player_b) AS steamid_b",
-            "shared_apps",
-            "shared_apps / either AS jaccard",
-        )
-    )
 
 
 def _minhash_bands(kinds: DataFrame, size: int, threshold: float, miss_rate: float) -> DataFrame:

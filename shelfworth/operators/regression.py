@@ -24,6 +24,7 @@ from shelfworth.functions.sampling import SEED, TRAIN_PERCENT, hash_bucket
 LABEL = "NetWorth"
 ACTIVITY = ("NumberOfGroups", "NumberOfGamesOwned", "TotalPlayTime")
 MODELS = {"groups_only": ACTIVITY[:1], "all_three": ACTIVITY}
+# The what-if numbers of groups that the simple model is asked about.
 GROUP_SCENARIOS = (1, 5, 10, 20, 50, 100, 200, 500, 1000, 2000, 5000)
 
 

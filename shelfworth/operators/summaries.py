@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType
 from shelfworth.operators.frames import labelled
 from shelfworth.operators.ranking import value_at, value_ladder
 
+# The percentiles that the short, the usual and the concentration summary list.
 QUARTILES = (25, 50, 75)
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 TAIL_PERCENTILES = (*PERCENTILES, 99.9)

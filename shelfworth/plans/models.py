@@ -125,11 +125,11 @@ def game_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     crawl = Crawl(spark, folder)
     held = materialize(learning.listed_holdings(crawl.games, crawl.apps))
     players = crawl.games.select("steamid").distinct()
-    return learning.recommend_apps(held, players, learning.co_ownership_rules(held))
+    return learning.recommend_apps(held, players, learning.co_ownership_rules(held, crawl.apps))
 
 
 def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How often the recommendations find an app that was hidden from them, against best sellers."""
     crawl = Crawl(spark, folder)
     held = materialize(learning.listed_holdings(crawl.games, crawl.apps))
-    return learning.recommendation_hit_rate(held)
+    return learning.recommendation_hit_rate(held, crawl.apps)

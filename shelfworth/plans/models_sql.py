@@ -136,7 +136,10 @@ models AS (
     FROM training GROUP BY held_out)
 SELECT model, fold, count(*) AS test_rows, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae,
        if(count(DISTINCT NetWorth) > 1, 1 - avg(miss * miss) / var_pop(NetWorth), NULL) AS r2
-FROM (SELECT *, NetWorth - ({_PREDICTION}) AS miss FROM folded JOIN models ON fold = grouped_by)
+FROM (
+    SELECT *, NetWorth - ({_PREDICTION}) AS miss
+    FROM (SELECT *, fold AS grouped_by, unnest(['groups_only', 'all_three']) AS model FROM folded)
+    LEFT JOIN models USING (model, grouped_by))
 GROUP BY model, fold"""
 
 REGRESSION_BY_COUNTRY = f"""

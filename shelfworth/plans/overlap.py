@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.functions.money import money_as_double
-from shelfworth.operators import overlap
+from shelfworth.operators import co_ownership, overlap
 from shelfworth.plans import common
 from shelfworth.sources.tables import Crawl
 
 
 def co_owned_apps(spark: SparkSession, folder: str) -> DataFrame:
     """For every app, the ten apps whose owners overlap most with its own."""
-    return overlap.co_owned_apps(overlap.libraries(Crawl(spark, folder).games))
+    return co_ownership.co_owned_apps(co_ownership.libraries(Crawl(spark, folder).games))
 
 
 def frequent_game_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """All sets of apps that one in 200 players, and at least ten, own together."""
-    return overlap.frequent_bundles(overlap.libraries(Crawl(spark, folder).games))
+    return co_ownership.frequent_bundles(co_ownership.libraries(Crawl(spark, folder).games))
 
 
 def similar_libraries(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of players with nearly the same large library, such as second accounts."""
-    return overlap.similar_libraries(overlap.libraries(Crawl(spark, folder).games))
+    return overlap.similar_libraries(co_ownership.libraries(Crawl(spark, folder).games))
 
 
 def group_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,7 @@ class SourceTable(Table):
     header: str
 
 
+# The nine crawled tables, with their columns in dump order.
 GAMES = SourceTable(
     "games",
     "steamid bigint, appid bigint, playtime_2weeks bigint, playtime_forever bigint, "
@@ -159,6 +160,7 @@ USUAL_GENRES = (
 )
 GENRE_COLUMNS = tuple(genre.replace(" ", "") for genre in USUAL_GENRES)
 
+# The eight result tables.
 NET_WORTH = Table(
     "PlayerNetWorth", "steamid bigint, NumberOfGames bigint, NetWorth decimal(18,2)", max_files=1
 )
@@ -206,4 +208,5 @@ RESULT_TABLES = (
     PLAYER_GROUPS,
 )
 
+# The totals that are taken straight from a legacy export.
 EXPORT_NET_WORTH = Table("ExportNetWorth", f"{NET_WORTH.ddl}, TotalPlayTime bigint")

@@ -60,5 +60,6 @@ def bind_fields(records: DataFrame, table: SourceTable, keep: Sequence[str] = ()
         typed(F.expr(f"fields[{position}]"), kind).alias(name)
         for position, (name, kind) in enumerate(table.types.items())
     ]
-    fields = decoded_fields(F.col("record"))
+    # Spark would copy the decoding into every later filter; none can move below an explode.
+    fields = F.explode(F.array(decoded_fields(F.col("record"))))
     return records.select(*keep, fields.alias("fields")).select(*keep, *values)

@@ -9,7 +9,7 @@ from itertools import combinations, permutations
 import pytest
 
 from shelfworth import joins
-from shelfworth.operators import overlap
+from shelfworth.operators import co_ownership, overlap
 from shelfworth.plans import common_sql, overlap_sql
 from shelfworth.plans.overlap import frequent_game_bundles, similar_libraries
 from tests.comparing import assert_rows, sql_rows
@@ -39,7 +39,7 @@ def test_shared_owners_add_up_over_blocks_and_shards(spark):
         if len(owners[a] & owners[b]) >= 3
     ]
     owned = frame(spark, "steamid bigint, appid bigint", rows)
-    found = overlap.shared_owners(owned, 3, apps_per_block=20, holdings_per_shard=150)
+    found = co_ownership.shared_owners(owned, 3, apps_per_block=20, holdings_per_shard=150)
     assert_rows(found, expected)
 
 

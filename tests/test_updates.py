@@ -1,14 +1,19 @@
 """Stored tables take later crawls repeatably, in any order and across a crash."""
 
+import random
+from datetime import timedelta
+from itertools import groupby, zip_longest
+
 import pytest
 
 from shelfworth import schemas
 from shelfworth.jobs import updates
+from shelfworth.operators import crawls
 from shelfworth.operators.players import player_net_worth
 from shelfworth.plans import crawls_sql
 from shelfworth.sources.tables import Crawl
 from tests.comparing import assert_rows, sql_rows
-from tests.made_up import awkward_tables, write_text_files
+from tests.made_up import START, awkward_tables, frame, write_text_files
 from tests.stopping import stopped_before_marking
 
 
@@ -69,3 +74,17 @@ def test_history_does_not_depend_on_order_repeats_or_stops(spark, crawl, dumps,
         updates.track_profiles(spark, store, export=f"{exports}/Player_Summaries")
         history = updates.history_table(spark, store).read()
         assert_rows(history, sql_rows(crawl.folder, crawls_sql.PROFILE_HISTORY))
+
+
+def test_history_follows_names_that_come_back_within_and_across_days(spark):
+    rng = random.Random(6)
+    observations, expected = [], []
+    for player in range(40):
+        hours = sorted(rng.sample(range(120), rng.randrange(1, 60)))
+        seen = [(START + timedelta(hours=hour), rng.choice(["a", "a", None])) for hour in hours]
+        observations += [(player, time, name, None) for time, name in seen]
+        starts = [next(stretch) for _, stretch in groupby(seen, key=lambda pair: pair[1])]
+        for (start, name), (end, _) in zip_longest(starts, starts[1:], fillvalue=(None, None)):
+            expected.append((player, start, end, name, None))
+    history = crawls.profile_history(frame(spark, crawls.OBSERVATION_DDL, observations))
+    assert_rows(history, expected)
