@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,15 @@ def creation_date(column: str) -> Column:
     return typed(F.expr(f"left(trim(CAST(`{column}` AS STRING)), 10)"), "date")
 
 
+def country_code(column: str) -> Column:
+    """A country code without padding and in upper case."""
+    code = F.trim(column)
+    # Spark's upper first spends a second or more loading case tables that ASCII does not need.
+    is_ascii = F.octet_length(code) == F.length(code)
+    in_capitals = F.translate(code, ascii_lowercase, ascii_uppercase)
+    return F.when(is_ascii, in_capitals).otherwise(F.upper(code))
+
+
 def genre_label(column: str) -> Column:
     """A genre as a column name: without spaces, and ``null`` for a missing genre."""
     return F.expr(f"coalesce(replace(`{column}`, ' ', ''), 'null')")
@@ -43,4 +54,4 @@ def genre_label(column: str) -> Column:
 
 def studio_name(column: str) -> Column:
     """A developer or publisher name without padding and with A to Z in lower case."""
-    return F.translate(F.trim(column), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.translate(F.trim(column), ascii_uppercase, ascii_lowercase)

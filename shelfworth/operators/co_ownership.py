@@ -44,8 +44,10 @@ def shared_owners(
     """
     owners = materialize(owner_counts(owned).where(f"owners >= {min_shared:d}"))
     apps, rows = owners.selectExpr("count(*)", "coalesce(sum(owners), 0)").first()
-    blocks = max(1, math.ceil(apps / apps_per_block))
     shards = max(1, math.ceil(rows / holdings_per_shard))
+    # With few shards, smaller blocks make enough tiles to keep every core busy.
+    cores = owned.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, math.ceil(apps / apps_per_block), math.isqrt(4 * cores // shards))
     floor = min_shared if shards == 1 else 1
 
     def multiply(tile: tuple[pa.Scalar, ...], segments: pa.Table) -> pa.Table:

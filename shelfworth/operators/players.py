@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.functions.money import from_cents
-from shelfworth.functions.text import creation_date
+from shelfworth.functions.text import country_code, creation_date
 from shelfworth.joins import join_catalog, lookup
 from shelfworth.operators.catalog import app_values, game_prices, highest_prices
 
@@ -84,15 +84,15 @@ def lookup_player(table: DataFrame, steamid: int | str) -> DataFrame:
     return table.where(F.col("steamid") == (str(wanted) if is_text else wanted))
 
 
-def latest_profile_value(profiles: DataFrame, expression: str, name: str) -> DataFrame:
-    """Per player, a SQL expression's value in the latest profile; the greatest on a tie."""
-    latest = f"max(struct(dateretrieved, {expression} AS value)).value"
-    return profiles.groupBy("steamid").agg(F.expr(latest).alias(name))
+def latest_profile_value(profiles: DataFrame, value: Column, name: str) -> DataFrame:
+    """Per player, the value in the latest profile; the greatest on a tie."""
+    seen = profiles.select("steamid", "dateretrieved", value.alias("value"))
+    return seen.groupBy("steamid").agg(F.expr(f"max(struct(dateretrieved, value)).value AS {name}"))
 
 
 def with_country(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the upper-case ``country`` of each player's latest profile, or ``unknown``."""
-    countries = latest_profile_value(profiles, "upper(trim(loccountrycode))", "country")
+    countries = latest_profile_value(profiles, country_code("loccountrycode"), "country")
     known = lookup(rows, countries.where("country != ''"), "steamid", "left")
     return known.withColumn("country", F.expr("coalesce(country, 'unknown')"))
 

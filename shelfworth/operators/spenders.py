@@ -39,7 +39,7 @@ def top_spenders(worth: DataFrame, fraction: float = 0.99) -> DataFrame:
 
 def top_spender_list(worth: DataFrame, profiles: DataFrame, fraction: float = 0.99) -> DataFrame:
     """The top spenders with their latest name and their share of all players' worth."""
-    names = latest_profile_value(profiles, "personaname", "personaname")
+    names = latest_profile_value(profiles, F.col("personaname"), "personaname")
     worth_share = share(F.col("NetWorth"), worth.agg(F.sum("NetWorth")).scalar())
     return (
         top_spenders(worth, fraction)

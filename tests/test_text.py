@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfworth.functions.money import money_mean, numeric_price
-from shelfworth.functions.text import creation_date, typed
+from shelfworth.functions.text import country_code, creation_date, typed
 from tests.made_up import frame
 
 
@@ -48,6 +48,11 @@ def test_creation_date_needs_a_real_date_at_the_start(spark):
     assert dates == dict.fromkeys(real, date(2012, 2, 29)) | dict.fromkeys(unreal)
 
 
+def test_country_codes_lose_spaces_and_become_capitals(spark):
+    expected = {" us ": "US", "Åx": "ÅX", "é": "É", "\tde": "\tDE", " ": "", None: None}
+    assert evaluated(spark, country_code("text"), expected) == expected
+
+
 @pytest.mark.parametrize(
     ("kind", "valid", "invalid"),
     [
