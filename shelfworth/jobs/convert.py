@@ -15,10 +15,10 @@ from shelfworth.jobs import Report
 from shelfworth.schemas import SOURCE_TABLES, SourceTable
 from shelfworth.session import run_together
 from shelfworth.sources import dumps, exports
-from shelfworth.sources.files import write_csv, write_parquet
+from shelfworth.sources.files import read_csv, write_csv, write_parquet
 from shelfworth.sources.lines import of_table, read_line_folders, read_lines
 from shelfworth.sources.scratch import materialize
-from shelfworth.sources.tables import Crawl, read_text_columns
+from shelfworth.sources.tables import Crawl
 
 REJECTS = "rejects"
 
@@ -64,16 +64,17 @@ def lines_to_csv(lines: DataFrame, output: str, cap_files: bool = True) -> Repor
 
 def read_converted(spark: SparkSession, folder: str) -> DataFrame:
     """What ``lines_to_csv`` wrote, as ``source_table, record_key, fields``."""
-    parts = [
-        read_text_columns(
-            spark, posixpath.join(folder, table.dump_name), table, multi_line=True
-        ).selectExpr(
-            f"'{table.dump_name}' AS source_table",
-            f"{table.columns[0]} AS record_key",
-            f"array({', '.join(table.columns)}) AS fields",
+    parts = []
+    for table in SOURCE_TABLES:
+        as_text = ", ".join(f"{name} string" for name in table.columns)
+        rows = read_csv(spark, posixpath.join(folder, table.dump_name), as_text, multi_line=True)
+        parts.append(
+            rows.selectExpr(
+                f"'{table.dump_name}' AS source_table",
+                f"{table.columns[0]} AS record_key",
+                f"array({', '.join(table.columns)}) AS fields",
+            )
         )
-        for table in SOURCE_TABLES
-    ]
     return reduce(DataFrame.unionByName, parts)
 
 

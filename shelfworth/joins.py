@@ -62,9 +62,7 @@ def every_slice(group_size: str, slice_size: int) -> Column:
     return F.expr(f"explode(sequence(0, ceil({group_size} / {slice_size:d}) - 1))")
 
 
-def tiled_pairs(
-    df: DataFrame, keys: Sequence[str], item: str, slice_size: int = 256
-) -> DataFrame:
+def tiled_pairs(df: DataFrame, keys: Sequence[str], item: str, slice_size: int = 256) -> DataFrame:
     """Items that share a key, as ``<item>_a < <item>_b`` beside the other columns of ``df``.
 
     This is the probe step of a similarity join, to be run on what its filter has left. Each pair

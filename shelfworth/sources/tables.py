@@ -1,4 +1,4 @@
-"""Reading crawled tables and storing result tables, always by their declared schemas."""
+"""Reading crawled tables and storing result tables, by their declared schemas."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfworth import schemas
 from shelfworth.functions.text import typed
@@ -71,24 +70,27 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or Location(spark, path).holds("*.parquet")
 
 
-def read_text_columns(
-    spark: SparkSession, path: str, table: Table, multi_line: bool | None = None
-) -> DataFrame:
-    """A table's headed CSV files with every value as text. Columns bind by position."""
-    ddl = ", ".join(f"{name} string" for name in table.columns)
-    return read_csv(spark, path, ddl, multi_line)
-
-
 def read_source(
     spark: SparkSession, path: str, table: SourceTable, sql_quoted: bool = False
 ) -> DataFrame:
-    """A crawled table from Parquet, from headed CSV or, if ``sql_quoted``, from a legacy export."""
+    """A crawled table from Parquet, from headed CSV or, if ``sql_quoted``, from a legacy export.
+
+    Parquet and CSV columns are found by name and given their declared types. One that the files
+    lack is left out, so a job that needs it fails instead of computing on nulls.
+    """
     if is_parquet(spark, path):
-        return spark.read.schema(table.ddl).parquet(path)
-    if sql_quoted:
+        stored, convert = spark.read.parquet(path), lambda column, kind: column.cast(kind)
+    elif sql_quoted:
         return export_table(read_lines(spark, path, table), table)
-    values = [typed(F.col(name), kind).alias(name) for name, kind in table.types.items()]
-    return read_text_columns(spark, path, table).select(*values)
+    else:
+        stored, convert = read_csv(spark, path, inferSchema=False, enforceSchema=False), typed
+
+    present = {name.lower(): name for name in stored.columns}
+    values = []
+    for (name, kind), heading in zip(table.types.items(), table.header.lower().split(",")):
+        if found := present.get(name.lower()) or present.get(heading):
+            values.append(convert(stored[found], kind).alias(name))
+    return stored.select(*values)
 
 
 def read_result(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -27,8 +27,10 @@ class LiveAccounts(StreamJob):
     A batch then replaces the accounts of just the players that it mentions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, apps: DataFrame, genres: DataFrame):
-        super().__init__(spark, folder)
+    name = "live_accounts"
+
+    def __init__(self, spark: SparkSession, store: str, apps: DataFrame, genres: DataFrame):
+        super().__init__(spark, store)
         self._apps, self._genres = apps, genres
         self._totals = SumTable(
             spark,
@@ -58,8 +60,10 @@ class LiveAccounts(StreamJob):
 class LiveGroups(StreamJob):
     """Group statistics from a stream of memberships and accounts that stand still."""
 
-    def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame):
-        super().__init__(spark, folder)
+    name = "live_groups"
+
+    def __init__(self, spark: SparkSession, store: str, accounts: DataFrame):
+        super().__init__(spark, store)
         self._contributions = materialize(member_contributions(accounts))
         path = self.path(GROUP_STATISTICS.name)
         self._tallies = MergeTable(spark, path, GROUP_TALLY_DDL, tally_groups)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +13,7 @@ from shelfworth.schemas import Table
 from shelfworth.sources.folders import Location
 
 _BYTES_PER_BATCH = 256 << 30
+_CHECKPOINT = "_checkpoint"
 
 
 def read_stream(
@@ -33,15 +35,17 @@ def read_stream(
 
 
 class StreamJob(ABC):
-    """A stream that maintains tables in ``folder``.
+    """A stream that maintains tables in the subfolder ``name`` of a store.
 
-    Its checkpoint lies in the same folder, because batch numbers only mean something together
-    with the tables that they were committed to.
+    Its checkpoint lies there too, because batch numbers only mean something together with the
+    tables that they were committed to.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    name: ClassVar[str]
+
+    def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = posixpath.join(store, self.name)
 
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, name)
@@ -52,8 +56,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or with ``every`` keep looking at that interval."""
+        held = Location(self.spark, self.folder).children()
+        if held and _CHECKPOINT not in held:
+            # Numbering would start again, and the tables would skip the new batches as repeats.
+            raise RuntimeError(f"{self.folder} has tables but no checkpoint; use a new store")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.option("checkpointLocation", self.path("_checkpoint"))
+        writer = stream.writeStream.option("checkpointLocation", self.path(_CHECKPOINT))
         return writer.foreachBatch(self.apply).trigger(**trigger).start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:

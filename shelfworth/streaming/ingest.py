@@ -16,6 +16,8 @@ from shelfworth.streaming.base import StreamJob
 class DumpIngest(StreamJob):
     """Appends each fitting tuple to its table exactly once, and all else to ``rejects``."""
 
+    name = "dump_ingest"
+
     def table(self, table: SourceTable) -> AppendTable:
         ddl = f"line_id bigint, tuple_no int, {table.ddl}"
         return AppendTable(self.spark, self.path(table.dump_name), ddl)

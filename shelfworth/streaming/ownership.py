@@ -17,8 +17,10 @@ from shelfworth.streaming.base import StreamJob
 class LatestOwnership(StreamJob):
     """The latest row per player and app, and the number of ``sightings`` of that pair."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    name = "latest_ownership"
+
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         self._table = MergeTable(
             spark,
             self.path("ownership"),
@@ -40,8 +42,10 @@ class DailyCrawl(StreamJob):
     player was seen are stored too, so that a batch can take back what a later day was credited.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, apps: DataFrame):
-        super().__init__(spark, folder)
+    name = "daily_crawl"
+
+    def __init__(self, spark: SparkSession, store: str, apps: DataFrame):
+        super().__init__(spark, store)
         self._prices = highest_prices(apps)
         self._visits = MergeTable(
             spark, self.path("visits"), "steamid bigint, crawl_date date", DataFrame.distinct

@@ -46,7 +46,7 @@ def test_a_plan_is_run_stored_and_shown(spark, awkward_crawl, tmp_path, capsys):
     assert_matches_sql(spark.read.parquet(output), awkward_crawl, players_sql.PLAYER_NET_WORTH)
 
 
-def test_streaming_commands(spark, awkward_crawl, tmp_path, capsys):
+def test_streaming_commands_share_a_store(spark, awkward_crawl, tmp_path, capsys):
     crawl = Crawl(spark, awkward_crawl)
     inputs = [*map(crawl.path, (schemas.GAMES, schemas.APPS, schemas.PROFILES, schemas.GENRES))]
     cli.main(["build-accounts", *inputs, "--output", str(tmp_path), "--show", "0"])
@@ -58,7 +58,7 @@ def test_streaming_commands(spark, awkward_crawl, tmp_path, capsys):
         ("stream-groups", [accounts, crawl.path(schemas.MEMBERSHIPS)], "NetWorthOfGroup"),
         ("stream-days", inputs[:2], "new_players"),
     ):
-        cli.main([command, *paths, str(tmp_path / command), "--show", "1"])
+        cli.main([command, *paths, str(tmp_path / "store"), "--show", "1"])
         printed = capsys.readouterr().out
         assert column in printed
         assert "only showing top 1 row" in printed

@@ -92,3 +92,10 @@ def test_groups(spark, crawl, feed):
 def test_daily_crawl(spark, crawl, feed, crash_at):
     job = feed(lambda store: DailyCrawl(spark, store, crawl.apps), [schemas.GAMES], crash_at)
     assert_rows(job.read(), sql_rows(crawl.folder, streams_sql.STREAM_DAILY_CRAWL))
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, crawl, tmp_path):
+    (tmp_path / LatestOwnership.name / "ownership").mkdir(parents=True)
+    stream = read_stream(spark, crawl.path(schemas.GAMES), schemas.GAMES)
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        LatestOwnership(spark, str(tmp_path)).run(stream)

@@ -7,12 +7,13 @@ group, player 6 has no profile and player 7 no games.
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from shelfworth import schemas
 from shelfworth.jobs import statistics, valuation
 from shelfworth.operators import frames, genres, groups, players
 from shelfworth.sources.files import write_csv
-from shelfworth.sources.tables import Crawl, Results, read_result
+from shelfworth.sources.tables import Crawl, Results, read_result, read_source
 from tests.comparing import assert_rows, settings
 from tests.made_up import FIRST_ID, frame, profile, sql_record, write_crawl
 
@@ -162,6 +163,19 @@ def test_the_wrong_stored_table_is_refused(spark, built):
         read_result(spark, built[0].path(schemas.ACCOUNTS), schemas.USERS).collect()
 
 
+def test_swapped_inputs_fail_instead_of_giving_nulls(spark, store, tmp_path):
+    games, apps = store.path(schemas.GAMES), store.path(schemas.APPS)
+    with pytest.raises(AnalysisException, match="price"):
+        valuation.value_libraries(spark, apps, games, output=str(tmp_path))
+
+
+def test_csv_columns_are_found_by_name_and_typed(spark, tmp_path):
+    (tmp_path / "apps.csv").write_text("Price,extra,Type,APPID,Rating\n9.99,x,game,10,NULL\n")
+    apps = read_source(spark, str(tmp_path), schemas.APPS)
+    assert apps.columns == ["appid", "app_type", "price", "rating"]
+    assert_rows(apps, [(10, "game", "9.99", None)])
+
+
 def test_find_player_reads_csv_and_parquet(spark, built):
     def found(table, steamid):
         (rows,) = valuation.find_player(spark, built[0].path(table), steamid).values()
