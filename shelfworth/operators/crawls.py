@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.functions.money import from_cents
-from shelfworth.joins import join_catalog
+from shelfworth.joins import join_catalog, lookup
 from shelfworth.operators.catalog import app_values, highest_prices
 from shelfworth.operators.players import player_net_worth
 
@@ -115,8 +115,12 @@ def worth_changes(old_worth: DataFrame, revalued: DataFrame) -> DataFrame:
 
 
 def spending_between_crawls(earlier: DataFrame, later: DataFrame, apps: DataFrame) -> DataFrame:
-    """For each revisited player: the apps gained, lost and kept, and the price of the gains."""
+    """For each revisited player: the apps gained, lost and kept, and the price of the gains.
+
+    A later crawl usually covers few players, so the others are dropped first. Reads it twice.
+    """
     columns = ("steamid", "appid", "dateretrieved")
+    earlier = lookup(earlier, later.select("steamid").distinct(), "steamid", "left_semi")
     held = (
         earlier.selectExpr(*columns, "false AS is_later")
         .unionByName(later.selectExpr(*columns, "true AS is_later"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shelfworth.functions.kernels import best_offers, nearest_center
 from shelfworth.joins import Shards, join_catalog
 from shelfworth.operators.co_ownership import owner_counts, shared_owners
-from shelfworth.operators.genres import leading_genre
 from shelfworth.operators.players import holdings, with_social_counts
 from shelfworth.operators.ranking import top_k
 from shelfworth.operators.regression import assemble_features, is_training_row
@@ -69,18 +68,19 @@ def taste_clusters(
     that grouping; MLlib's estimator takes no starting point. It stops once at most the fraction
     ``unsettled`` of the players is closer to another cluster's center.
     """
-    counts = [f"`{name}`" for name in columns]
+    counts = ", ".join(f"`{name}`" for name in sorted(columns, key=str.encode))
     mixes = materialize(
-        genre_counts.withColumn("total", F.expr(" + ".join(counts)))
+        genre_counts.selectExpr("steamid", f"array({counts}) AS counts")
+        .selectExpr("*", "aggregate(counts, 0L, (a, b) -> a + b) AS total")
         .where("total > 0")
-        .select(
+        .selectExpr(
             "steamid",
-            leading_genre(columns).alias("leader"),
-            F.expr(f"array({', '.join(f'{count} / total' for count in counts)}) AS mix"),
+            "array_position(counts, array_max(counts)) AS leader",
+            "transform(counts, games -> games / total) AS mix",
         )
     )
     commonest = mixes.groupBy("leader").count().orderBy(F.desc("count"), "leader").take(k - 1)
-    leaders = F.lit([row.leader for row in commonest]).cast("array<string>")
+    leaders = F.lit([row.leader for row in commonest]).cast("array<bigint>")
     cluster = F.array_position(leaders, F.col("leader")).cast("int")
 
     centers, _ = _recenter(mixes, cluster, cluster, len(columns))

@@ -14,7 +14,7 @@ from shelfworth.operators import crawls
 from shelfworth.schemas import APPS, GAMES, PROFILES
 from shelfworth.sources.dumps import sql_dump_table
 from shelfworth.sources.exports import export_table
-from shelfworth.sources.scratch import scratch_folder
+from shelfworth.sources.scratch import materialize, scratch_folder
 from shelfworth.sources.tables import Crawl
 
 
@@ -44,5 +44,6 @@ def revalue_after_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 def spending_between_crawls(spark: SparkSession, folder: str) -> DataFrame:
     """What revisited players spent between two crawls, judged by the apps they gained."""
     crawl = Crawl(spark, folder)
-    later = sql_dump_table(crawl.dump_lines, GAMES)
+    dumped = sql_dump_table(crawl.dump_lines, GAMES)
+    later = materialize(dumped.select("steamid", "appid", "dateretrieved"))
     return money_as_double(crawls.spending_between_crawls(crawl.games, later, crawl.apps))

@@ -13,6 +13,8 @@ SETTINGS = {
     # Hot join keys are split by adaptive execution; see ``shelfworth.joins``.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark would otherwise record only average sizes and see no skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Chained and iterative jobs reuse more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan.

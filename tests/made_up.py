@@ -186,7 +186,8 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
     dump.append(("games", insert_statement([(FIRST_ID, 10, 1, 1, START)])))
     for table, rows in list(_store_tables(rng, 3).items())[:4]:
         records = [sql_record(row) for row in (*rows, rows[0][:-1])]
-        export += [(table.dump_name, text) for text in (table.header, *records, "1,'cut", "off',2")]
+        damaged = ["1,'cut", "off',2", ""]
+        export += [(table.dump_name, text) for text in (table.header, *records, *damaged)]
     return {
         **_store_tables(rng, 10),
         schemas.DUMP_LINES: numbered_lines(dump),

@@ -7,12 +7,13 @@ import pytest
 
 from shelfworth import schemas
 from shelfworth.jobs import convert
+from shelfworth.operators.players import player_net_worth
 from shelfworth.plans import ingest_sql
-from shelfworth.sources import dumps
+from shelfworth.sources import dumps, exports
 from shelfworth.sources.files import read_csv, write_csv
 from shelfworth.sources.lines import read_lines
 from shelfworth.sources.tables import Crawl
-from tests.comparing import assert_rows, sql_rows
+from tests.comparing import assert_rows, executed_plan, sql_rows
 from tests.made_up import (
     HOSTILE_TEXTS,
     awkward_tables,
@@ -76,6 +77,16 @@ def test_unknown_escapes_and_bare_text(spark):
     assert_rows(loaded(spark, line), [(1, "0Z%\\n"), (2, "a\\n b"), (3, "null")])
 
 
+def test_a_filter_does_not_repeat_the_decoding_or_run_it_on_unchecked_lines(spark, awkward_crawl):
+    crawl = Crawl(spark, awkward_crawl)
+    for games in (
+        dumps.sql_dump_table(crawl.dump_lines, schemas.GAMES),
+        exports.export_table(crawl.csv_lines, schemas.GAMES),
+    ):
+        played = games.where("playtime_forever > 0")
+        assert executed_plan(player_net_worth(played, crawl.apps)).count("transform(") == 1
+
+
 def test_very_long_lines_and_strings(spark):
     rows = [(i, "x") for i in range(60_000)] + [(0, "it's \\ " * 50_000)]
     assert_rows(loaded(spark, insert_statement(rows)), rows)

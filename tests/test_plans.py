@@ -69,11 +69,6 @@ def test_valuation_reads_only_the_columns_it_needs(spark, sample_crawl):
     assert "ReadSchema: struct<appid:bigint,price:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["net_worth_from_csv", "spending_between_crawls"])
-def test_records_are_decoded_once_and_only_after_their_check(spark, awkward_crawl, name):
-    assert executed_plan(PLANS[name](spark, awkward_crawl)).count("transform(") == 1
-
-
 def test_lookup_filters_in_the_scan(spark, sample_crawl):
     assert "EqualTo(steamid," in executed_plan(PLANS["lookup_player"](spark, sample_crawl))
 

@@ -94,6 +94,23 @@ def test_daily_crawl(spark, crawl, feed, crash_at):
     assert_rows(job.read(), sql_rows(crawl.folder, streams_sql.STREAM_DAILY_CRAWL))
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    job, arrivals = LatestOwnership(spark, str(tmp_path / "store")), tmp_path / "games"
+    arrivals.mkdir()
+    query = job.start(read_stream(spark, str(arrivals), schemas.GAMES), every="100 milliseconds")
+    try:
+        for sightings, minutes in enumerate((30, 10), start=1):
+            # Hidden until it is complete, as a file in a watched folder must be.
+            write_table(arrivals / "_next", schemas.GAMES, [(1, 10, None, minutes)])
+            (arrivals / "_next").rename(arrivals / f"{sightings}.parquet")
+            # The first wait may end on a look for files that began before this one came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(job.read(), [(1, 10, None, 30, None, sightings)])
+    finally:
+        query.stop()
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, crawl, tmp_path):
     (tmp_path / LatestOwnership.name / "ownership").mkdir(parents=True)
     stream = read_stream(spark, crawl.path(schemas.GAMES), schemas.GAMES)
