@@ -20,6 +20,7 @@ from shelfworth.sources.folders import Location
 from shelfworth.sources.lines import read_line_folders
 from shelfworth.sources.tables import Results
 
+_CONVERTED = "csv"
 _CONTROL_TOTALS = {
     schemas.NET_WORTH: "NetWorth",
     schemas.NET_WORTH_SUMMARY: "NULL",
@@ -33,7 +34,7 @@ _CONTROL_TOTALS = {
 
 
 def _stages(lines: DataFrame, output: str, many_files: bool) -> dict[str, Callable[[], Report]]:
-    spark, converted = lines.sparkSession, posixpath.join(output, "csv")
+    spark, converted = lines.sparkSession, posixpath.join(output, _CONVERTED)
     used = (schemas.GAMES, schemas.APPS, schemas.PROFILES, schemas.GENRES, schemas.MEMBERSHIPS)
     games, apps, profiles, genres, memberships = (
         posixpath.join(converted, table.dump_name) for table in used
@@ -103,4 +104,8 @@ def dumps_to_reports(
 ) -> Report:
     """Go from a folder of SQL dumps to the eight result tables, resuming a stopped run."""
     run_stages(read_line_folders(spark, dump_folder), output, fresh, many_files)
-    return {"Result tables": control_totals(Results(spark, output))}
+    rejects = spark.read.parquet(posixpath.join(output, _CONVERTED, convert.REJECTS))
+    return {
+        "Set aside": rejects.groupBy("source_table", "reason").count(),
+        "Result tables": control_totals(Results(spark, output)),
+    }

@@ -19,7 +19,7 @@ from shelfworth.operators import crawls
 from shelfworth.operators.players import player_net_worth
 from shelfworth.schemas import SourceTable
 from shelfworth.sources import dumps
-from shelfworth.sources.exports import export_table
+from shelfworth.sources.exports import export_rejects, export_table
 from shelfworth.sources.lines import of_table, read_lines
 from shelfworth.sources.scratch import materialize
 from shelfworth.sources.tables import read_source
@@ -27,7 +27,7 @@ from shelfworth.sources.versioned import MergeTable, ReplaceTable
 
 
 def rejects_table(spark: SparkSession, store: str) -> MergeTable:
-    """The broken statements and misfit tuples of every dump that was applied to ``store``."""
+    """What could not be loaded from the dumps and exports that were applied to ``store``."""
     return MergeTable(spark, posixpath.join(store, REJECTS), dumps.REJECTS_DDL, DataFrame.distinct)
 
 
@@ -58,14 +58,24 @@ def history_table(spark: SparkSession, store: str) -> ReplaceTable:
     return ReplaceTable(spark, posixpath.join(store, "history"), crawls.HISTORY_DDL, "steamid")
 
 
+def _set_aside(rejected: DataFrame, store: str) -> None:
+    rejects = rejects_table(rejected.sparkSession, store)
+    rejects.commit(rejected, rejects.version() + 1)
+
+
 def load_changes(lines: DataFrame, table: SourceTable, store: str) -> DataFrame:
     """A table's typed rows from dump lines, after adding the rest to the store's rejects."""
     checked = materialize(dumps.checked_records(of_table(lines, table), [table]))
-    rejects = rejects_table(lines.sparkSession, store)
-    rejects.commit(dumps.rejected_records(checked), rejects.version() + 1)
+    _set_aside(dumps.rejected_records(checked), store)
     return dumps.loaded_rows(checked, table).select(*table.columns)
 
 
+def _load_export(lines: DataFrame, table: SourceTable, store: str) -> DataFrame:
+    described = ("NULL AS tuple_no", "'line does not fit' AS reason", "line_text AS text")
+    _set_aside(export_rejects(lines).selectExpr("*", *described), store)
+    return export_table(lines, table)
+
+
 def upsert_ownership(store: str, first_crawl: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge ``changes`` into the ownership table, which starts as ``first_crawl``.
 
@@ -152,7 +162,7 @@ def track_profiles(
     if profiles:
         profile_crawls.append(read_source(spark, profiles, table))
     if export:
-        profile_crawls.append(export_table(read_lines(spark, export, table), table))
+        profile_crawls.append(_load_export(read_lines(spark, export, table), table, store))
     if dump:
         profile_crawls.append(load_changes(read_lines(spark, dump, table), table, store))
     if not profile_crawls:

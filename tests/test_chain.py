@@ -31,8 +31,11 @@ def test_a_stopped_run_resumes_and_a_finished_one_restarts(spark, awkward_crawl,
     assert chain.run_stages(read_line_folders(spark, dumps), output) == ["accounts", "groups"]
     assert_rows(chain.control_totals(Results(spark, output)), expected)
 
-    assert chain.run_stages(read_line_folders(spark, dumps), output) == ALL_STAGES
-    assert_rows(chain.control_totals(Results(spark, output)), expected)
+    report = chain.dumps_to_reports(spark, dumps, output)
+    assert all(Path(output, "_runs", "000002", stage).exists() for stage in ALL_STAGES)
+    assert_rows(report["Result tables"], expected)
+    of_games = report["Set aside"].where("source_table = 'Games'").drop("source_table")
+    assert_rows(of_games, [("broken statement", 3), ("tuple does not fit", 4)])
 
 
 def test_a_stopped_run_is_not_resumed_on_other_input(spark, dumps, tmp_path):

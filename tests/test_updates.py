@@ -74,6 +74,8 @@ def test_history_does_not_depend_on_order_repeats_or_stops(spark, crawl, dumps,
         updates.track_profiles(spark, store, export=f"{exports}/Player_Summaries")
         history = updates.history_table(spark, store).read()
         assert_rows(history, sql_rows(crawl.folder, crawls_sql.PROFILE_HISTORY))
+    rejects = updates.rejects_table(spark, store).read()
+    assert rejects.where("reason = 'line does not fit'").count() == 4
 
 
 def test_history_follows_names_that_come_back_within_and_across_days(spark):

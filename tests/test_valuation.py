@@ -12,9 +12,10 @@ from pyspark.errors import AnalysisException
 from shelfworth import schemas
 from shelfworth.jobs import statistics, valuation
 from shelfworth.operators import frames, genres, groups, players
+from shelfworth.plans.groups import group_member_pages
 from shelfworth.sources.files import write_csv
 from shelfworth.sources.tables import Crawl, Results, read_result, read_source
-from tests.comparing import assert_rows, settings
+from tests.comparing import assert_rows, settings, sql_rows
 from tests.made_up import FIRST_ID, frame, profile, sql_record, write_crawl
 
 DAY = date(2010, 1, 2)
@@ -252,6 +253,12 @@ def test_member_pages_are_small_and_lose_nobody(spark):
     assert_rows(listed, set(rows) - {(1, None)})
 
 
+def test_member_pages_of_a_crawl(spark, any_crawl):
+    members = "SELECT DISTINCT groupid, steamid FROM group_memberships WHERE groupid IS NOT NULL"
+    paged = group_member_pages(spark, any_crawl).selectExpr("groupid", "explode(Members)")
+    assert_rows(paged, sql_rows(any_crawl, members))
+
+
 def test_value_filters(spark):
     numbers = frame(spark, "x int", [(1,), (2,), (3,), (None,)])
     assert_rows(frames.filter_by_value(numbers, "x", high=2), [(1,)])
