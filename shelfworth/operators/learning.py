@@ -1,4 +1,4 @@
-"""Models beyond regression: who spends most, which tastes exist, and what to offer next."""
+"""Models beyond regression: who spends most, and which tastes exist."""
 
 from __future__ import annotations
 
@@ -11,20 +11,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.functions.kernels import best_offers, nearest_center
-from shelfworth.joins import Shards, join_catalog
-from shelfworth.operators.co_ownership import owner_counts, shared_owners
-from shelfworth.operators.players import holdings, with_social_counts
-from shelfworth.operators.ranking import top_k
+from shelfworth.functions.kernels import nearest_center
+from shelfworth.operators.players import with_social_counts
 from shelfworth.operators.regression import assemble_features, is_training_row
 from shelfworth.operators.spenders import above_quantile
 from shelfworth.schemas import GENRE_COLUMNS
 from shelfworth.sources.scratch import materialize
 
-# Imagined owners added to each app, so that a few coincidences do not make a strong rule.
-_PRIOR_OWNERS = 20
-_HOLDINGS_PER_SHARD = 250_000
-
 
 def top_spender_prediction(
     worth: DataFrame,
@@ -84,7 +77,7 @@ def taste_clusters(
     cluster = F.array_position(leaders, F.col("leader")).cast("int")
 
     centers, _ = _recenter(mixes, cluster, cluster, len(columns))
-    while len(centers):
+    while centers:
         closest = _closest(centers)
         next_centers, moved = _recenter(mixes, closest, cluster, len(columns))
         if moved <= unsettled:
@@ -120,72 +113,3 @@ def _closest(centers: dict[int, list[float]]) -> Column:
         return numbers.take(nearest_center(mix, matrix))
 
     return closest("mix")
-
-
-def listed_holdings(games: DataFrame, apps: DataFrame) -> DataFrame:
-    """``players.holdings`` of apps on sale, so no library is longer than the catalog."""
-    return join_catalog(holdings(games), apps.select("appid"), "left_semi").drop("sightings")
-
-
-def co_ownership_rules(held: DataFrame, apps: DataFrame, rules_per_app: int = 15) -> DataFrame:
-    """Per listed app, its ``owners``, the ``others`` they most often have too, and those shares."""
-    shares = shared_owners(held).selectExpr(
-        "appid", "other_appid", f"shared_owners / (owners + {_PRIOR_OWNERS}) AS vote"
-    )
-    strongest = (
-        top_k(shares, ["appid"], [F.desc("vote"), "other_appid"], rules_per_app)
-        .groupBy("appid")
-        .agg(F.expr("collect_list(struct(other_appid, vote)) AS rules"))
-        .selectExpr("appid", "rules.other_appid AS others", "rules.vote AS votes")
-    )
-    owners = apps.select("appid").distinct().join(owner_counts(held), "appid", "left").fillna(0)
-    return materialize(owners.join(strongest, "appid", "left"))
-
-
-def recommend_apps(held: DataFrame, players: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
-    """For each of the distinct ``players``, the ``k`` unowned apps they are most likely to add.
-
-    ``held`` is a stored or materialized ``listed_holdings``. Every app of a library votes by its
-    ``co_ownership_rules``, the more strongly the longer it was played, and best sellers fill any
-    places left. The rules travel to each shard of players, so votes are never shuffled.
-    """
-    shards = Shards(held.sparkSession, held.count(), _HOLDINGS_PER_SHARD)
-    libraries = players.join(held, "steamid", "left").selectExpr(
-        "steamid", "appid", "1 + 0.1D * log1p(greatest(minutes, 0) / 60) AS interest"
-    )
-    return (
-        shards.deal(libraries)
-        .cogroup(shards.copy_to_all(rules))
-        .applyInArrow(
-            lambda shard, model: best_offers(shard, model, k),
-            "steamid bigint, position int, appid bigint, score double",
-        )
-    )
-
-
-def recommendation_hit_rate(held: DataFrame, apps: DataFrame, k: int = 10) -> DataFrame:
-    """How often a hidden app comes back among ``k`` recommendations, against best sellers alone.
-
-    One app, chosen by hash, is hidden from every library of two or more before learning.
-    """
-    hidden = materialize(
-        held.groupBy("steamid")
-        .agg(F.expr("min_by(appid, xxhash64(steamid, appid)) AS appid"), F.expr("count(*) AS apps"))
-        .where("apps > 1")
-        .drop("apps")
-    )
-    visible = materialize(held.join(hidden, hidden.columns, "left_anti"))
-    rules = co_ownership_rules(visible, apps)
-    no_rules = rules.withColumns({name: F.slice(name, 1, 0) for name in ("others", "votes")})
-    scores = []
-    for model, rules in (("co_ownership", rules), ("best_sellers", no_rules)):
-        offered = recommend_apps(visible, hidden.select("steamid"), rules, k)
-        scores.append(
-            hidden.join(offered, hidden.columns, "left").selectExpr(
-                f"'{model}' AS model",
-                "count(*) AS players",
-                "count(position) AS hits",
-                "try_divide(count(position), count(*)) AS hit_rate",
-            )
-        )
-    return scores[0].unionByName(scores[1])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworth.functions.money import money_as_double
-from shelfworth.operators import correlation, learning, regression
+from shelfworth.operators import correlation, learning, recommendations, regression
 from shelfworth.operators.genres import player_genre_counts
 from shelfworth.operators.groups import group_statistics
 from shelfworth.operators.players import with_country
@@ -123,13 +123,14 @@ def genre_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def game_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The ten listed apps that each player does not own and is most likely to add."""
     crawl = Crawl(spark, folder)
-    held = materialize(learning.listed_holdings(crawl.games, crawl.apps))
+    held = materialize(recommendations.listed_holdings(crawl.games, crawl.apps))
     players = crawl.games.select("steamid").distinct()
-    return learning.recommend_apps(held, players, learning.co_ownership_rules(held, crawl.apps))
+    rules = recommendations.co_ownership_rules(held, crawl.apps)
+    return recommendations.recommend_apps(held, players, rules)
 
 
 def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """How often the recommendations find an app that was hidden from them, against best sellers."""
     crawl = Crawl(spark, folder)
-    held = materialize(learning.listed_holdings(crawl.games, crawl.apps))
-    return learning.recommendation_hit_rate(held, crawl.apps)
+    held = materialize(recommendations.listed_holdings(crawl.games, crawl.apps))
+    return recommendations.recommendation_hit_rate(held, crawl.apps)

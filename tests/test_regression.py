@@ -8,9 +8,10 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 
 from shelfworth import schemas
+from shelfworth.jobs.statistics import report_regression
 from shelfworth.operators import correlation, regression
-from shelfworth.plans import common, common_sql, models
-from shelfworth.sources.tables import Crawl
+from shelfworth.plans import common, common_sql, models, models_sql
+from shelfworth.sources.tables import Crawl, Results, read_any
 from tests.comparing import assert_rows, sql_rows
 from tests.made_up import frame
 
@@ -89,6 +90,14 @@ def test_the_fit_agrees_with_mllib(spark, sample_crawl):
     assert [*ours.coefficients.values(), ours.intercept] == expected
 
 
+def test_the_job_stores_every_held_out_prediction(spark, sample_crawl, tmp_path):
+    results, predictions = Results(spark, str(tmp_path)), str(tmp_path / "predictions")
+    results.write(schemas.USERS, common.users(Crawl(spark, sample_crawl)))
+    report_regression(spark, results.path(schemas.USERS), predictions=predictions)
+    expected = sql_rows(sample_crawl, models_sql.NET_WORTH_REGRESSION)
+    assert_rows(read_any(spark, predictions), expected)
+
+
 def test_genre_ridge_agrees_with_numpy(spark, any_crawl):
     players = f"""
     SELECT * EXCLUDE (steamid, NumberOfGamesOwned, Games, NumberOfGames)

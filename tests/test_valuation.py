@@ -197,6 +197,16 @@ def test_once_per_game_ignores_genres(spark, store, tmp_path):
     assert_rows(libraries.select("Games", "Action"), [([10, 20, 50], 2), ([50], 0)])
 
 
+def test_all_genres_get_a_stored_column_whatever_their_names(spark, tmp_path):
+    odd = [(10, "Sci. Fi"), (10, "a`b"), (20, None), (20, "Rôle, (new)")]
+    crawl = Crawl(spark, write_crawl(tmp_path, {**TABLES, schemas.GENRES: odd}))
+    inputs = map(crawl.path, (schemas.GAMES, schemas.APPS, schemas.PROFILES, schemas.GENRES))
+    valuation.build_accounts(spark, *inputs, output=str(tmp_path), all_genres=True)
+    stored = spark.read.parquet(str(tmp_path / schemas.GAMES_AND_GENRES.name))
+    assert stored.columns[3:] == ["Rôle,(new)", "Sci.Fi", "a`b", "null"]
+    assert_rows(stored.where("steamid = 6"), [(6, 2, [10, 10], 0, 1, 1, 0)])
+
+
 def test_legacy_exports_are_valued_and_their_bad_lines_kept(spark, store, tmp_path):
     lines = [schemas.GAMES.header, *map(sql_record, TABLES[schemas.GAMES]), "1,10"]
     (tmp_path / "games.csv").write_text("\r\n".join(lines))
