@@ -66,13 +66,14 @@ def read_converted(spark: SparkSession, folder: str) -> DataFrame:
     """What ``lines_to_csv`` wrote, as ``source_table, record_key, fields``."""
     parts = []
     for table in SOURCE_TABLES:
-        as_text = ", ".join(f"{name} string" for name in table.columns)
+        names = table.header.split(",")
+        as_text = ", ".join(f"{name} string" for name in names)
         rows = read_csv(spark, posixpath.join(folder, table.dump_name), as_text, multi_line=True)
         parts.append(
             rows.selectExpr(
                 f"'{table.dump_name}' AS source_table",
-                f"{table.columns[0]} AS record_key",
-                f"array({', '.join(table.columns)}) AS fields",
+                f"{names[0]} AS record_key",
+                f"array({table.header}) AS fields",
             )
         )
     return reduce(DataFrame.unionByName, parts)
