@@ -82,15 +82,20 @@ def tiled_pairs(df: DataFrame, keys: Sequence[str], item: str, slice_size: int =
     )
 
 
-def spread_groups(df: DataFrame, keys: Sequence[str], groups: int) -> GroupedData:
-    """Group by keys with about ``groups`` values, each of which is much work for its size.
+def spread_rows(df: DataFrame, keys: Sequence[str], groups: int | None = None) -> DataFrame:
+    """Partition by keys whose groups are much work for their size. ``groups`` is about how many.
 
     Left alone, adaptive execution would merge them into few tasks by their bytes.
     """
     spark = df.sparkSession
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(2 * groups, max(usual, 2 * spark.sparkContext.defaultParallelism))
-    return df.repartition(tasks, *keys).groupBy(*keys)
+    tasks = max(usual, 2 * spark.sparkContext.defaultParallelism)
+    return df.repartition(min(tasks, 2 * groups) if groups else tasks, *keys)
+
+
+def spread_groups(df: DataFrame, keys: Sequence[str], groups: int | None = None) -> GroupedData:
+    """The groups of ``spread_rows``."""
+    return spread_rows(df, keys, groups).groupBy(*keys)
 
 
 class Shards:

@@ -53,3 +53,7 @@ class Location:
             raise FileExistsError(self._text)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove this folder. Only for scratch tables that this application has written."""
+        self._system.delete(self._path, True)

@@ -6,23 +6,30 @@ import posixpath
 import tempfile
 import uuid
 from functools import cache
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.sources.folders import Location
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a session that runs in a single process may leave it unset. It gets the system's
+    temporary folder, and its own settings stay as they are.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] not in ("local", "local-cluster"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfworth-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 @cache
@@ -37,12 +44,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return posixpath.join(_own_folder(spark.sparkContext, shared_folder(spark)), uuid.uuid4().hex)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of it.
 
     The result has no lineage and outlives any executor. Being Parquet, it also lets later steps
     prune columns and choose joins by its real size.
     """
     path = scratch_folder(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, compression=compression)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again.
+
+    Only the very frames that ``materialize`` returned are affected; any other is left alone.
+    """
+    for table in tables:
+        if path := _written.pop(table, None):
+            Location(table.sparkSession, path).remove()
