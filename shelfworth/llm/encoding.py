@@ -47,7 +47,8 @@ class Encoder:
         cut[text_bounds] = True
         cuts = np.flatnonzero(cut)
         parts, codes = distinct_strings(arrays.pack(data, cuts))
-        ids, bounds = arrays.unpack(pa.array(self._cache(parts), pa.large_binary()).take(codes), ID_TYPE)
+        encoded = pa.array(self._cache(parts), pa.large_binary())
+        ids, bounds = arrays.unpack(encoded.take(codes), ID_TYPE)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
     def _encode_each(self, parts: list[str]) -> list[bytes]:

@@ -85,9 +85,8 @@ class KneserNey:
             "discount": _discount("n"),
             "refund": f"{_discount('n')} - {_discount('n - 1')}",
         }
-        terms = counted.groupBy("language", "gram").agg(
-            *(F.expr(f"max(if(k = {k}, {values[v]}, NULL)) AS {v}{k}") for k in orders for v in values)
-        )
+        pivot = (f"max(if(k = {k}, {values[v]}, NULL)) AS {v}{k}" for k in orders for v in values)
+        terms = counted.groupBy("language", "gram").agg(*map(F.expr, pivot))
         chances = [F.lit(1 / 256)]
         for k in orders:
             n, total, freed, discount, refund = (F.col(f"{name}{k}") for name in values)
@@ -180,6 +179,7 @@ def _smoothed(adjusted: DataFrame) -> DataFrame:
         guess = f"{c} - {c + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{c + 1}, n{c})"
         discounts.append(f"if({guess} > 0 AND {guess} < {c}, {guess}, {c} / 2)")
     by_order = seen.selectExpr("language", "k", f"array({', '.join(discounts)}) AS discounts")
+    freed = f"reduce(map_values(next), 0D, (so_far, n) -> so_far + {_discount('n')})"
     return (
         lookup(adjusted, by_order, ["language", "k"])
         .groupBy("language", F.expr("shiftright(gram, 8) AS context"), "discounts")
@@ -187,7 +187,7 @@ def _smoothed(adjusted: DataFrame) -> DataFrame:
             F.expr("sum(n) AS total"),
             F.expr("map_from_entries(sort_array(collect_list((int(gram & 255), n)))) AS next"),
         )
-        .withColumn("freed", F.expr(f"reduce(map_values(next), 0D, (d, n) -> d + {_discount('n')})"))
+        .withColumn("freed", F.expr(freed))
     )
 
 

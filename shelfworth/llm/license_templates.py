@@ -24,7 +24,8 @@ def _gnu(title: str, short: str, versions: tuple[str, ...]) -> Family:
 
 def _creative_commons(code: str, title: str) -> Family:
     short, long = f"CC {code}", f"Creative Commons {title}"
-    return Family((short, f"{short} 4.0", f"{short} 3.0", long, f"{long} 4.0 International License"))
+    numbered = f"{short} 4.0", f"{short} 3.0"
+    return Family((short, *numbered, long, f"{long} 4.0 International License"))
 
 
 # The public names of the licences and short quotations of their standard texts.

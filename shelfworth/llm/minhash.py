@@ -43,7 +43,8 @@ def signatures(texts: pa.Array, width: int, size: int) -> np.ndarray:
         np.minimum.reduceat(np.multiply(points, factor, out=permuted), starts)
         for factor in (seeds >> 32).astype(np.uint32) | 1
     ]
-    return (arrays.scramble(arrays.scramble(np.stack(least, axis=1) + seeds)) >> 56).astype(np.uint8)
+    mixed = arrays.scramble(arrays.scramble(np.stack(least, axis=1) + seeds))
+    return (mixed >> 56).astype(np.uint8)
 
 
 class PosteriorTest:

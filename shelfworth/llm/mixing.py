@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.joins import lookup
-from shelfworth.llm.tables import boxed, running_totals, store, text_bytes, unboxed, uniform
+from shelfworth.llm.tables import boxed, store, text_bytes, unboxed, uniform
 from shelfworth.llm.tasks import Columns, map_texts
 from shelfworth.llm.words import WORD, Words
+from shelfworth.operators.ranking import running_totals
 
 _POINTS_PER_ROW = 1024
 
@@ -42,8 +43,10 @@ class Recipe:
 
     def __post_init__(self):
         values = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not values or min(*values, self.budget) < 0 or min(self.max_epochs, self.block_words) < 1:
-            raise ValueError("weights and budget must not be negative, nor epochs or blocks empty")
+        if not values or min(*values, self.budget) < 0:
+            raise ValueError("needs weights, and neither they nor the budget may be negative")
+        if min(self.max_epochs, self.block_words) < 1:
+            raise ValueError("max_epochs and block_words must be positive")
 
 
 class Mix:
@@ -74,8 +77,8 @@ class Mix:
             _blocks(self._sized, recipe).join(_slots(sources), ["source_id", "block"])
         )
         self.sources = sources.select("origin.source", "source_size", "target")
-        self.pieces = self._pieces.selectExpr(
-            "slot", "offset", "origin.source", "key.id AS doc_id", "copy", "epoch", "start", "length"
+        self.pieces = self._pieces.withColumn("doc_id", F.col("key.id")).select(
+            "slot", "offset", "origin.source", "doc_id", "copy", "epoch", "start", "length"
         )
 
     def usage(self) -> DataFrame:
@@ -106,7 +109,8 @@ class Mix:
         ordered = lookup(uses, rows, "key").orderBy("place.slot", "place.offset")
         spaced = F.regexp_extract_all("row.text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
         cut = F.array_join(F.slice(spaced, 1, F.col("words")), "")
-        return unboxed(ordered, text=F.when(F.expr("words < size"), cut).otherwise(F.col("row.text")))
+        text = F.when(F.expr("words < size"), cut).otherwise(F.col("row.text"))
+        return unboxed(ordered, text=text)
 
     def _key(self) -> Column:
         content = F.xxhash64("text", F.to_json(F.struct("*").dropFields("text"))).alias("content")
@@ -163,7 +167,7 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
         sources.withColumn("guess", F.try_divide(left, claims))
         .withColumn("target", F.least("cap", level * F.col("weight")))
         .withColumn("quota", F.expr("bigint(round(target))"))
-        .withColumn("blocks", F.expr(f"(quota + {recipe.block_words - 1}) DIV {recipe.block_words}"))
+        .withColumn("blocks", F.ceil(F.col("quota") / recipe.block_words))
         .withColumn("blocks_through", F.sum("blocks").over(Window.orderBy("source_id")))
         .drop("weight", "cap", "guess")
     )
@@ -179,9 +183,10 @@ def _slots(sources: DataFrame) -> DataFrame:
     (total,) = sources.selectExpr("greatest(sum(blocks), 2)").first()
     bits = (total - 1).bit_length()
     shares = sources.where("blocks > 0").select("source_id", "blocks", "blocks_through")
+    reversed_bits = f"conv(reverse(lpad(bin(point), {bits}, '0')), 2, 10)"
     slots = (
         _each_number(shares, "blocks_through - blocks", "blocks_through", "point", spread=True)
-        .selectExpr("source_id", f"bigint(conv(reverse(lpad(bin(point), {bits}, '0')), 2, 10)) slot")
+        .selectExpr("source_id", f"bigint({reversed_bits}) AS slot")
         .withColumn("stretch", F.shiftright("slot", max(bits // 2, 10)))
     )
     ranked = running_totals(slots, "source_id", "stretch", ["slot"], F.lit(1))

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from shelfworth.joins import spread_groups, spread_rows
 from shelfworth.llm import arrays
 from shelfworth.llm.hilbert import curve_keys
-from shelfworth.llm.tables import bounded_sample, running_totals, store
+from shelfworth.llm.tables import bounded_sample, store
 from shelfworth.llm.tasks import Batches, Columns, map_cogroups, map_partitions
+from shelfworth.operators.ranking import running_totals
 from shelfworth.sources.scratch import release
 
 _FOUND = "query_id bigint, ids array<bigint>, scores array<double>"
@@ -110,10 +111,8 @@ def _build_index(rows: DataFrame, longest: float, search: CurveSearch) -> DataFr
     order = ["curve", "key", F.desc("asks"), "id", "variant"]
     ranged = store(keyed.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     ranked = running_totals(ranged, "curve", "range", order, F.expr("int(NOT asks)"))
-    blocks = ranked.selectExpr(
-        "id", "asks", "variant", "curve", f"greatest(before - int(asks), 0) DIV {search.block_rows} block"
-    )
-    blocks = store(blocks)
+    block = f"greatest(before - int(asks), 0) DIV {search.block_rows:d} AS block"
+    blocks = store(ranked.selectExpr("id", "asks", "variant", "curve", block))
     release(ranged)
     return blocks.join(rows, ["id", "asks", "variant"])
 
@@ -218,7 +217,8 @@ def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
     """Each query's ``k`` best different ids, in order."""
     pairs = pa.table({"query": query_ids, "id": ids, "score": scores})
     pairs = pairs.group_by(["query", "id"], use_threads=False).aggregate([("score", "max")])
-    pairs = pairs.sort_by([("query", "ascending"), ("score_max", "descending"), ("id", "ascending")])
+    order = [("query", "ascending"), ("score_max", "descending"), ("id", "ascending")]
+    pairs = pairs.sort_by(order)
     bounds = arrays.run_bounds(pairs["query"].to_numpy())
     best = pairs.take(arrays.ranges(bounds[:-1], np.minimum(np.diff(bounds), k)))
     return tuple(best[name].to_numpy() for name in ("query", "id", "score_max"))

@@ -152,7 +152,8 @@ def _pack_partition(batches: Batches, definition: Broadcast, layout: Layout) ->
 
 def _merge_leftovers(rows: pa.Table, layout: Layout) -> Columns:
     """Pack the pieces anew, longest first. The sequence ids are above any of their partition."""
-    rows = rows.sort_by([("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")])
+    by_place = [("sequence_id", "ascending"), ("offset", "ascending")]
+    rows = rows.sort_by([("length", "descending"), *by_place])
     packer = Packer(layout, limit=len(rows))
     pieces = map(Piece, *(rows[name].to_pylist() for name in Piece._fields))
     finished = [window for piece in pieces for window in packer.place(piece)]

@@ -108,7 +108,11 @@ def pool_by_site(scored: DataFrame, base_rate: float, threshold: float = 0.5) ->
     paths = store(
         rows.where("own IS NOT NULL")
         .groupBy("site")
-        .agg(F.expr("double(count(*)) n"), F.expr("sum(own) total"), F.expr("sum(own * own) squares"))
+        .agg(
+            F.expr("double(count(*)) AS n"),
+            F.expr("sum(own) AS total"),
+            F.expr("sum(own * own) AS squares"),
+        )
     )
     (mean,) = paths.selectExpr(f"coalesce(sum(total) / sum(n), {base_rate!r}D)").first()
     paths = paths.where("site.host IS NOT NULL").withColumn("host", F.col("site.host"))

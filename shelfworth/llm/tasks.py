@@ -51,7 +51,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Run a kernel on each of the ``text_slices``."""
-    return map_partitions(df, lambda batches: map(kernel, text_slices(batches, slice_bytes)), schema)
+    return map_partitions(df, lambda rows: map(kernel, text_slices(rows, slice_bytes)), schema)
 
 
 def text_function(
@@ -69,7 +69,9 @@ def text_function(
     return F.arrow_udf(apply, result_type)
 
 
-def map_groups(groups: GroupedData, kernel: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+def map_groups(
+    groups: GroupedData, kernel: Callable[[pa.Table], Columns], schema: str
+) -> DataFrame:
     """Run a kernel on each group. The caller sees to it that groups are of bounded size."""
     layout = _layout(schema)
     return groups.applyInArrow(lambda rows: pa.table(_batch(kernel(rows), layout)), schema)

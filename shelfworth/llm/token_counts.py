@@ -72,7 +72,7 @@ class PieceCounter:
     """Counts the pieces of the best segmentation. Each different word is searched once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self._pieces, self._byte_fallback = vocabulary.scores, vocabulary.byte_fallback
         self._characters = {piece for piece in vocabulary.scores if len(piece) == 1}
         self._unknown = (1, min(vocabulary.scores.values()) - _UNKNOWN_PENALTY, False)
         self._automaton = ahocorasick.Automaton()
@@ -123,6 +123,6 @@ class PieceCounter:
         return sorted([*matches, *strangers], key=itemgetter(0))
 
     def _fused_tokens(self, word: str, before: int, last: int, size: int) -> int:
-        vocabulary = self._vocabulary
-        is_piece = last - before <= self._longest and word[before + 1 : last + 1] in vocabulary.scores
-        return size if vocabulary.byte_fallback and not is_piece else 1
+        if last - before <= self._longest and word[before + 1 : last + 1] in self._pieces:
+            return 1
+        return size if self._byte_fallback else 1

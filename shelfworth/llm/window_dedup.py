@@ -234,7 +234,8 @@ class _Search:
         first, beyond, text = removed[runs[:-1]], removed[runs[1:] - 1] + 1, text[runs[:-1]]
         base, limit = words.text_bounds[text], words.text_bounds[text + 1]
         ends = np.minimum(np.append(words.starts, len(words.data))[beyond], limit)
-        spans = pa.StructArray.from_arrays([words.starts[first] - base, ends - base], ["start", "end"])
+        edges = [words.starts[first] - base, ends - base]
+        spans = pa.StructArray.from_arrays(edges, ["start", "end"])
         per_text = arrays.run_bounds(text)
         text, lost = text[per_text[:-1]], np.diff(runs[per_text])
         lists = pa.ListArray.from_arrays(per_text, spans)

@@ -44,7 +44,8 @@ def awkward_rows():
     passage, copied, twice = prose.text(70), prose.text(120), prose.text(60)
     texts = [
         *(None, "", " \t\r\n", "one", "two words", "\x00 \x00\x1c a b 　 \U0001f600"),
-        *(copied, copied, copied.replace(" ", "\t "), prose.edited(copied, 1), prose.edited(copied, 9)),
+        *(copied, copied, copied.replace(" ", "\t ")),
+        *(prose.edited(copied, 1), prose.edited(copied, 9)),
         *(f"{prose.text(30)} {passage} {prose.text(40)}" for _ in range(4)),
         f"{twice} {prose.text(25)} {twice}",
         "la " * 400,

@@ -38,11 +38,13 @@ def awkward_mix(spark):
 
 def test_every_source_gives_its_target(awkward_mix):
     rows, usage = awkward_rows(), awkward_mix.usage().collect()
-    assert tally((r.doc_id, r.size) for r in usage) == tally((r[0], len(words_of(r[1]))) for r in rows)
+    counted = tally((doc_id, len(words_of(text))) for doc_id, text, *_ in rows)
+    assert tally((row.doc_id, row.size) for row in usage) == counted
     sizes = word_totals((row.source, row.size) for row in usage)
     targets, taken = reshared_targets(sizes), word_totals((r.source, r.taken) for r in usage)
     for row in usage:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5
         assert 0 <= row.taken <= 2 * row.size
 
@@ -65,7 +67,7 @@ def test_the_schedule_does_not_depend_on_partitioning(spark, awkward_mix):
 
 def test_blocks_are_equal_and_every_prefix_is_in_proportion(spark):
     prose, weights = Prose(), {"a": 6, "b": 3, None: 1}
-    rows = [(i, prose.text(20 + i % 50), None, ["a", "b", None, "unused"][i % 4]) for i in range(400)]
+    rows = [(i, prose.text(20 + i % 50), None, [*weights, "unused"][i % 4]) for i in range(400)]
     mix = Mix(frame(spark, rows), Recipe(weights, budget=0.6, block_words=16))
     slots = word_totals(((row.slot, row.source), row.length) for row in mix.pieces.collect())
     assert len({slot for slot, _ in slots}) == len(slots) > 600

@@ -91,7 +91,7 @@ def test_both_sides_of_each_language_band_reject(spark):
         (noise, "en"),
         (german.text(100), "en"),
         (" ".join(f"{word}!!!!!!!!" for word in english.words(100)), "en"),
-        (" ".join(english.random.choices(english.words(3), k=24)), "en"),
+        (" ".join(english.random.choices(["ba", "ne", "lo", "mi", "ru"], k=100)), "en"),
     ]
     rows = [(i, *row) for i, row in enumerate(clean + junk)]
     kept = keep_fluent(frame(spark, rows))

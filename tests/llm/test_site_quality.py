@@ -21,10 +21,11 @@ def simulated_sites(spark, site_spread):
     random = np.random.default_rng(0)
     host, path = random.integers(60, size=6_000), random.integers(3, size=6_000)
     host[:2] = 60, 61
-    lean = site_spread * (random.normal(size=62)[host] + 0.6 * random.normal(size=(62, 3))[host, path])
-    good = random.random(6_000) < 1 / (1 + np.exp(-lean))
+    lean = random.normal(size=62)[host] + 0.6 * random.normal(size=(62, 3))[host, path]
+    good = random.random(6_000) < 1 / (1 + np.exp(-site_spread * lean))
     evidence = random.normal(np.where(good, 1.125, -1.125), 1.5)
-    columns = {"host": host, "path": path, "good": good, "text_quality": 1 / (1 + np.exp(-evidence))}
+    chance = 1 / (1 + np.exp(-evidence))
+    columns = {"host": host, "path": path, "good": good, "text_quality": chance}
     return pool_by_site(spark.createDataFrame(pa.table(columns)), base_rate=0.5).toPandas()
 
 
@@ -39,7 +40,7 @@ def test_held_out_documents_are_classified_and_calibrated(spark, large_crawl):
 
 def test_pooling_helps_where_sites_differ_and_shrinks_lone_documents(spark):
     rows = simulated_sites(spark, site_spread=2.0)
-    alone, pooled = (np.mean((rows[name] >= 0.5) == rows.good) for name in ("text_quality", "quality"))
+    alone, pooled = (np.mean((p >= 0.5) == rows.good) for p in (rows.text_quality, rows.quality))
     assert pooled > alone + 0.03
     lone = rows[rows.host >= 60]
     assert lone.path_quality.tolist() == pytest.approx([rows.text_quality.mean()] * 2)
