@@ -6,9 +6,7 @@ They are sent to the workers by value, so executors do not need this package ins
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
-from decimal import Decimal
-from fractions import Fraction
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import groupby
 
@@ -20,30 +18,6 @@ from pyspark import cloudpickle
 _PAIRS_AT_ONCE = 100_000
 
 
-def solve_normal_equations(
-    sums: Mapping[tuple[int, int], Decimal | Fraction], unknowns: int, penalty: float = 0
-) -> list[float] | None:
-    """Least squares weights, intercept first, or None if they are not unique.
-
-    ``sums[i, j]``, for i <= j, is the sum of term i times term j, where term 0 is the constant 1
-    and term ``unknowns`` is the label. Rational arithmetic tells dependent features from merely
-    similar ones without a tolerance, however far apart their sizes are.
-    """
-    rows = [
-        [Fraction(sums.get((min(i, j), max(i, j)), 0)) for j in range(unknowns + 1)]
-        for i in range(unknowns)
-    ]
-    for i in range(1, unknowns):
-        rows[i][i] += Fraction(penalty)
-    for i in range(unknowns):
-        if rows[i][i] == 0:
-            return None
-        unit = [cell / rows[i][i] for cell in rows[i]]
-        rows = [[cell - row[i] * step for cell, step in zip(row, unit)] for row in rows]
-        rows[i] = unit
-    return [float(row[-1]) for row in rows]
-
-
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges of integers with these starts and lengths, end to end."""
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
@@ -55,24 +29,81 @@ def _spans(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(lengths) - lengths, lengths
 
 
-def tile_product(
-    left: pa.ListArray, right: pa.ListArray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The product of two sparse 0/1 matrices that hold one id list per row, as ``left' * right``.
+class Tile:
+    """Common owners of the apps of two blocks, added up in one dense matrix.
 
-    Returns the left ids, the right ids and the dense matrix of rows that hold both.
+    It is made from a header row, which lists both blocks' apps in ascending order with their
+    ``owners`` and ``other_owners``.
     """
-    left_ids, left_codes = np.unique(left.flatten().to_numpy(), return_inverse=True)
-    right_ids, right_codes = np.unique(right.flatten().to_numpy(), return_inverse=True)
-    row = left.value_parent_indices().to_numpy()
-    starts, widths = (span[row] for span in _spans(right))
 
-    cells = np.zeros(len(left_ids) * len(right_ids), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _PAIRS_AT_ONCE)) + 1
-    for code, start, width in zip(*(np.split(part, cuts) for part in (left_codes, starts, widths))):
-        cell = np.repeat(code * len(right_ids), width) + right_codes[_ranges(start, width)]
-        np.add.at(cells, cell, 1)
-    return left_ids, right_ids, cells.reshape(len(left_ids), len(right_ids))
+    def __init__(self, header: pa.RecordBatch):
+        self.blocks = header["block"][0].as_py(), header["other_block"][0].as_py()
+        names = ("apps", "other_apps", "owners", "other_owners")
+        self._apps, self._others, *self._owners = (header[n].flatten().to_numpy() for n in names)
+        self._cells = np.zeros((len(self._apps), len(self._others)), dtype=np.int64)
+
+    def add(self, rows: pa.RecordBatch) -> None:
+        """Count each of a row's ``apps`` with all its ``other_apps``: once, or by ``shared``."""
+        left, right = rows["apps"], rows["other_apps"]
+        codes = np.searchsorted(self._apps, left.flatten().to_numpy()) * len(self._others)
+        other_codes = np.searchsorted(self._others, right.flatten().to_numpy())
+        counts = rows["shared"].flatten().to_numpy() if "shared" in rows.column_names else None
+        starts, widths = (np.repeat(span, _spans(left)[1]) for span in _spans(right))
+        cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _PAIRS_AT_ONCE)) + 1
+        for code, start, width in zip(*(np.split(part, cuts) for part in (codes, starts, widths))):
+            other = _ranges(start, width)
+            cells = np.repeat(code, width) + other_codes[other]
+            np.add.at(self._cells.ravel(), cells, 1 if counts is None else counts[other])
+
+    def partial_rows(self) -> pa.RecordBatch:
+        """The counts so far, as rows that another tile can ``add``."""
+        rows = _app_lists(self._cells, self._apps, self._others, *np.nonzero(self._cells))
+        blocks = [np.full(len(rows), block) for block in self.blocks]
+        apps = pa.ListArray.from_arrays(np.arange(len(rows) + 1), rows["appid"])
+        names = ["block", "other_block", "apps", "other_apps", "shared"]
+        return pa.record_batch([*blocks, apps, rows["others"], rows["shared"]], names)
+
+    def final_rows(self, min_shared: int, best: int | None) -> Iterator[pa.RecordBatch]:
+        """``appid, others, shared`` for the apps of both blocks: all, or the most similar."""
+        sides = [(self._cells, self._apps, self._others, *self._owners)]
+        if self.blocks[0] == self.blocks[1]:
+            np.fill_diagonal(self._cells, 0)
+        else:
+            sides.append((self._cells.T, self._others, self._apps, *self._owners[::-1]))
+        for cells, apps, others, owners, other_owners in sides:
+            i, j = np.nonzero(cells >= min_shared)
+            if best is not None:
+                jaccard = cells[i, j] / (owners[i] + other_owners[j] - cells[i, j])
+                chosen = np.lexsort((-jaccard, i))[np.arange(len(i)) - np.searchsorted(i, i) < best]
+                i, j = i[chosen], j[chosen]
+            yield _app_lists(cells, apps, others, i, j)
+
+
+def _app_lists(
+    cells: np.ndarray, apps: np.ndarray, others: np.ndarray, i: np.ndarray, j: np.ndarray
+) -> pa.RecordBatch:
+    """Some cells, given in the order of their rows, as one pair of lists per row."""
+    starts = np.flatnonzero(np.diff(i, prepend=-1))
+    bounds = np.append(starts, len(i))
+    lists = (pa.ListArray.from_arrays(bounds, values) for values in (others[j], cells[i, j]))
+    return pa.record_batch([apps[i[starts]], *lists], ["appid", "others", "shared"])
+
+
+def summed_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:
+    """Stream rows that are sorted by tile, each tile's header first, into one tile at a time."""
+    tile = None
+    for batch in batches:
+        blocks = np.stack([batch[name].to_numpy() for name in ("block", "other_block")])
+        starts = np.flatnonzero(np.diff(blocks, prepend=-1).any(axis=0))
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            rows = batch[start:end]
+            if tile is None or tile.blocks != tuple(blocks[:, start]):
+                if tile:
+                    yield tile
+                tile = Tile(rows[:1])
+            tile.add(rows.filter(rows["owners"].is_null()))
+    if tile:
+        yield tile
 
 
 def owner_bitmaps(owned: pa.Table) -> pa.Table:
@@ -103,40 +134,41 @@ def grow_bundles(bitmaps: pa.Table, bundles: pa.Table) -> pa.Table:
     )
 
 
-def best_offers(libraries: pa.Table, rules: pa.Table, k: int) -> pa.Table:
-    """Per player of one shard, the ``k`` unowned apps with most votes, then with most owners.
+def matrix_rows(rules: pa.Table, chart: np.ndarray, cell_type: np.dtype) -> pa.Table:
+    """Some apps' lists of ``others, shared`` as their ``place`` and dense row in chart order."""
+    others, shared = (rules[name].combine_chunks() for name in ("others", "shared"))
+    places, row = np.unique(pc.index_in(rules["appid"], pa.array(chart)), return_inverse=True)
+    cells = np.zeros((len(places), len(chart)), cell_type)
+    columns = pc.index_in(others.flatten(), pa.array(chart)).to_numpy()
+    cells[np.repeat(row, _spans(others)[1]), columns] = shared.flatten().to_numpy()
+    return pa.table({"place": places, "cells": [row.tobytes() for row in cells]})
+
+
+def best_offers(libraries: pa.Table, chart: np.ndarray, shared: np.ndarray, k: int) -> pa.Table:
+    """Per player of one shard, the ``k`` unowned apps with most votes, then first in the chart.
 
-    ``libraries`` has ``steamid, appid, interest``, with a null app for an empty library.
-    ``rules`` has ``appid, owners, others, votes`` for every listed app.
+    ``libraries`` has ``steamid, appid, weight``, with a null app for an empty library. An app
+    gives each other one its weight times their cell of ``shared``, which is in chart order.
     """
-    rules = rules.sort_by([("owners", "descending"), ("appid", "ascending")])
-    chart, others, votes = (rules[name].combine_chunks() for name in ("appid", "others", "votes"))
-    players, held = np.unique(libraries["steamid"].to_numpy()), libraries.drop_null()
-    player = np.searchsorted(players, held["steamid"].to_numpy())
-    owned = pc.index_in(held["appid"], chart).to_numpy()
-
-    # A cell is a player and a place in the chart. Of the (library size + k) best sellers at
-    # least k are not owned, so those are entered without a vote.
-    starts, widths = (span[owned] for span in _spans(others))
-    rule = _ranges(starts, widths)
-    enough = np.minimum(np.bincount(player, minlength=len(players)) + k, len(chart))
-    fillers = _ranges(np.arange(len(players)) * len(chart), enough)
-    voted = np.repeat(player * len(chart), widths)
-    voted += pc.index_in(others.flatten(), chart).to_numpy()[rule]
-    weights = np.repeat(held["interest"].to_numpy(), widths) * votes.flatten().to_numpy()[rule]
-    cells, cell = np.unique(np.concatenate([voted, fillers]), return_inverse=True)
-    scores = np.bincount(cell[: len(voted)], weights, len(cells)).astype(float).round(9)
-
-    unowned = ~np.isin(cells, player * len(chart) + owned, assume_unique=True)
-    (player, place), scores = np.divmod(cells[unowned], max(1, len(chart))), scores[unowned]
-    position = np.arange(len(player)) - np.searchsorted(player, player) + 1
-    best = np.lexsort((-scores, player))[position <= k]
+    players = np.unique(libraries["steamid"].to_numpy())
+    held = libraries.drop_null().sort_by([("steamid", "ascending"), ("appid", "ascending")])
+    cuts = np.searchsorted(held["steamid"].to_numpy(), players[1:])
+    places = np.split(pc.index_in(held["appid"], pa.array(chart)).to_numpy(), cuts)
+    offers, scores = [], []
+    for owned, weights in zip(places, np.split(held["weight"].to_numpy(), cuts)):
+        votes = np.einsum("i,ij->j", weights, shared[owned]).round(9)
+        votes[owned] = -1
+        bar = np.partition(votes, -k)[-k] if k < len(votes) else 0
+        good = np.flatnonzero(votes >= max(bar, 0))
+        offers.append(good[np.argsort(-votes[good], kind="stable")[:k]])
+        scores.append(votes[offers[-1]])
+    counts = np.array([len(best) for best in offers])
     return pa.table(
         {
-            "steamid": players[player[best]],
-            "position": position[position <= k].astype(np.int32),
-            "appid": chart.take(place[best]),
-            "score": scores[best],
+            "steamid": np.repeat(players, counts),
+            "position": _ranges(np.ones_like(counts), counts).astype(np.int32),
+            "appid": chart[np.concatenate(offers)],
+            "score": np.concatenate(scores),
         }
     )
 

@@ -30,15 +30,20 @@ def lookup(
 
 
 def join_catalog(rows: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
-    """Join catalog data by ``appid``: broadcast if its files are small, else as a ``lookup``.
+    """Join catalog data by ``appid``, as ``join_small`` does."""
+    return join_small(rows, catalog, "appid", how)
 
-    Deciding here spares the ownership table a shuffle that Spark would start before it learns
-    that an aggregated catalog is small.
+
+def join_small(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a table that is usually small: broadcast if its files are, else as a ``lookup``.
+
+    Deciding here spares ``rows`` a shuffle that Spark would start before it learns that an
+    aggregated table is small.
     """
     limit = rows.sparkSession.conf.get(CATALOG_BROADCAST_SETTING, str(_CATALOG_BROADCAST_BYTES))
-    if _source_bytes(catalog) <= int(limit):
-        catalog = F.broadcast(catalog)
-    return lookup(rows, catalog, "appid", how)
+    if _source_bytes(table) <= int(limit):
+        table = F.broadcast(table)
+    return lookup(rows, table, on, how)
 
 
 def _source_bytes(df: DataFrame) -> int:

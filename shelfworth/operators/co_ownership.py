@@ -5,18 +5,17 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.functions.kernels import grow_bundles, owner_bitmaps, tile_product
-from shelfworth.joins import Shards, lookup, spread_groups
+from shelfworth.functions.kernels import grow_bundles, owner_bitmaps, summed_tiles
+from shelfworth.joins import Shards, lookup, spread_rows
 from shelfworth.operators.ranking import top_k
 from shelfworth.sources.scratch import materialize
 
 # Libraries are gathered as lists of at most about this many apps.
 APPS_PER_BLOCK = 2_048
+_TILE = ("block", "other_block")
 
 
 def libraries(games: DataFrame) -> DataFrame:
@@ -29,61 +28,73 @@ def owner_counts(owned: DataFrame) -> DataFrame:
     return owned.groupBy("appid").agg(F.expr("count(*) AS owners"))
 
 
-def shared_owners(
+def shared_owner_lists(
     owned: DataFrame,
-    min_shared: int = 2,
+    min_shared: int = 1,
+    best: int | None = None,
     apps_per_block: int = APPS_PER_BLOCK,
     holdings_per_shard: int = 16_000_000,
 ) -> DataFrame:
-    """Both orders of every two apps with ``min_shared`` common owners, and each one's owners.
+    """Per app, in several rows, the ``others`` with which it has ``shared`` owners.
 
     This is the product of the player-by-app matrix with itself, computed in tiles. Apps are dealt
-    into blocks and players into shards; a task multiplies two blocks of one shard and emits only
-    the summed cells. No row stands for a pair within one library, and a huge library is spread
-    over the tiles like any other.
+    into blocks. A task streams its libraries' part in two blocks into one matrix, and emits that
+    once, however much it has read. No row stands for a pair within one library, and a huge library
+    is spread over the tiles like any other. With ``best``, a row lists only that many of its apps,
+    those of greatest Jaccard similarity, which is all that a ranking needs.
     """
     owners = materialize(owner_counts(owned).where(f"owners >= {min_shared:d}"))
     apps, rows = owners.selectExpr("count(*)", "coalesce(sum(owners), 0)").first()
-    shards = max(1, math.ceil(rows / holdings_per_shard))
-    # With few shards, smaller blocks make enough tiles to keep every core busy.
     cores = owned.sparkSession.sparkContext.defaultParallelism
+    shards = min(max(1, math.ceil(rows / holdings_per_shard)), cores)
+    # With few shards, smaller blocks make enough tiles to keep every core busy.
     blocks = max(1, math.ceil(apps / apps_per_block), math.isqrt(4 * cores // shards))
-    floor = min_shared if shards == 1 else 1
-
-    def multiply(tile: tuple[pa.Scalar, ...], segments: pa.Table) -> pa.Table:
-        sides = (segments[side].combine_chunks() for side in ("apps", "other_apps"))
-        ids, other_ids, cells = tile_product(*sides)
-        if tile[0] == tile[1]:
-            cells = np.triu(cells, 1)
-        i, j = np.nonzero(cells >= floor)
-        return pa.table({"a": ids[i], "b": other_ids[j], "shared": cells[i, j]})
-
-    segments = (
-        lookup(owned, owners, "appid", "left_semi")
-        .groupBy("steamid", F.expr(f"pmod(xxhash64(appid), {blocks}) AS block"))
-        .agg(F.expr("collect_list(appid) AS apps"))
-    )
-    tiles = (
+    block = F.expr(f"pmod(xxhash64(appid), {blocks}) AS block")
+
+    segments = lookup(owned, owners, "appid", "left_semi").groupBy("steamid", block)
+    segments = segments.agg(F.expr("collect_list(appid) AS apps"))
+    parts = (
         segments.join(segments.toDF("steamid", "other_block", "other_apps"), "steamid")
         .where("block < other_block OR (block = other_block AND size(apps) > 1)")
         .selectExpr("* EXCEPT (steamid)", f"pmod(xxhash64(steamid), {shards}) AS shard")
     )
-    tile_count = math.comb(blocks + 1, 2) * shards
-    pairs = spread_groups(tiles, ["block", "other_block", "shard"], tile_count).applyInArrow(
-        multiply, "a bigint, b bigint, shared bigint"
+    listed = owners.groupBy(block).agg(F.expr("sort_array(collect_list((appid, owners))) AS apps"))
+    listed = listed.selectExpr("block", "apps.appid AS apps", "apps.owners AS owners")
+    headers = listed.selectExpr("*", f"explode(sequence(block, {blocks - 1})) AS other_block").join(
+        listed.toDF("other_block", "other_apps", "other_owners"), "other_block"
     )
+
+    def by_tile(rows: DataFrame, shards: int) -> DataFrame:
+        each = headers.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
+        both = rows.unionByName(each, allowMissingColumns=True)
+        dealt = spread_rows(both, [*_TILE, "shard"], math.comb(blocks + 1, 2) * shards)
+        return dealt.sortWithinPartitions(*_TILE, F.isnull("owners"))
+
     if shards > 1:
-        pairs = pairs.groupBy("a", "b").agg(F.expr("sum(shared) AS shared"))
-    both_orders = pairs.where(f"shared >= {min_shared:d}").selectExpr(
-        "stack(2, a, b, b, a) AS (appid, other_appid)", "shared AS shared_owners"
+        parts = by_tile(parts, shards).mapInArrow(
+            lambda batches: (tile.partial_rows() for tile in summed_tiles(batches)),
+            "block bigint, other_block bigint, apps array<bigint>, other_apps array<bigint>, "
+            "shared array<bigint>",
+        )
+    return by_tile(parts.withColumn("shard", F.lit(0)), 1).mapInArrow(
+        lambda batches: (r for t in summed_tiles(batches) for r in t.final_rows(min_shared, best)),
+        "appid bigint, others array<bigint>, shared array<bigint>",
+    )
+
+
+def shared_owners(owned: DataFrame, min_shared: int = 2, **tiling: int) -> DataFrame:
+    """``shared_owner_lists`` with a row for each pair, in both orders, and each app's owners."""
+    pairs = shared_owner_lists(owned, min_shared, **tiling).selectExpr(
+        "appid", "inline(arrays_zip(others, shared)) AS (other_appid, shared_owners)"
     )
-    sized = lookup(both_orders, owners, "appid")
+    owners = owner_counts(owned)
+    sized = lookup(pairs, owners, "appid")
     return lookup(sized, owners.toDF("other_appid", "other_owners"), "other_appid")
 
 
 def co_owned_apps(owned: DataFrame, k: int = 10, min_shared: int = 2) -> DataFrame:
     """For each app of ``libraries``, the ``k`` apps whose owners overlap most with its own."""
-    scored = shared_owners(owned, min_shared).selectExpr(
+    scored = shared_owners(owned, min_shared, best=k).selectExpr(
         "appid",
         "other_appid",
         "shared_owners",

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfworth.functions.kernels import best_offers
-from shelfworth.joins import Shards, join_catalog
-from shelfworth.operators.co_ownership import owner_counts, shared_owners
+from shelfworth.functions.kernels import best_offers, matrix_rows
+from shelfworth.joins import Shards, join_catalog, lookup, spread_groups
+from shelfworth.operators.co_ownership import owner_counts, shared_owner_lists
 from shelfworth.operators.frames import labelled
 from shelfworth.operators.players import holdings
 from shelfworth.operators.ranking import top_k
@@ -16,6 +19,7 @@ from shelfworth.sources.scratch import materialize
 # Imagined owners added to each app, so that a few coincidences do not make a strong rule.
 _PRIOR_OWNERS = 20
 _HOLDINGS_PER_SHARD = 250_000
+_MATRIX_PARTS = 32
 
 
 def listed_holdings(games: DataFrame, apps: DataFrame) -> DataFrame:
@@ -23,40 +27,81 @@ def listed_holdings(games: DataFrame, apps: DataFrame) -> DataFrame:
     return join_catalog(holdings(games), apps.select("appid"), "left_semi").drop("sightings")
 
 
-def co_ownership_rules(held: DataFrame, apps: DataFrame, rules_per_app: int = 15) -> DataFrame:
-    """Per listed app, its ``owners``, the ``others`` they most often have too, and those shares."""
-    shares = shared_owners(held).selectExpr(
-        "appid", "other_appid", f"shared_owners / (owners + {_PRIOR_OWNERS}) AS vote"
-    )
-    strongest = (
-        top_k(shares, ["appid"], [F.desc("vote"), "other_appid"], rules_per_app)
-        .groupBy("appid")
-        .agg(F.expr("collect_list(struct(other_appid, vote)) AS rules"))
-        .selectExpr("appid", "rules.other_appid AS others", "rules.vote AS votes")
-    )
+class Rules(NamedTuple):
+    """``owners`` of every listed app, and all of the ``co_ownership.shared_owner_lists``."""
+
+    owners: DataFrame
+    lists: DataFrame
+
+
+def co_ownership_rules(held: DataFrame, apps: DataFrame) -> Rules:
+    """What ``recommend_apps`` needs to know of the holdings. No evidence is left out."""
     owners = apps.select("appid").distinct().join(owner_counts(held), "appid", "left").fillna(0)
-    return materialize(owners.join(strongest, "appid", "left"))
+    return Rules(materialize(owners), shared_owner_lists(held))
 
 
-def recommend_apps(held: DataFrame, players: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
+def recommend_apps(
+    held: DataFrame, players: DataFrame, rules: Rules, k: int = 10, broadcast_bytes: int = 256 << 20
+) -> DataFrame:
     """For each of the distinct ``players``, the ``k`` unowned apps they are most likely to add.
 
-    ``held`` is a stored or materialized ``listed_holdings``. Every app of a library votes by its
-    ``co_ownership_rules``, the more strongly the longer it was played, and best sellers fill any
-    places left. The rules travel to each shard of players, so votes are never shuffled.
+    ``held`` is a stored or materialized ``listed_holdings``. Every app of a library votes for
+    every other with the share of its owners who have that one too, the more strongly the longer it
+    was played. Ties go to the better seller and then to the smaller id.
+
+    The app-by-app matrix does not grow with the players. It is broadcast once if it fits
+    ``broadcast_bytes``, so that votes are never shuffled; else it is joined, with the same result.
     """
+    interest = "1 + 0.1D * log1p(greatest(minutes, 0) / 60)"
+    weighted = join_catalog(held, rules.owners).selectExpr(
+        "steamid", "appid", f"({interest}) / (owners + {_PRIOR_OWNERS}) AS weight"
+    )
+    libraries = players.join(weighted, "steamid", "left")
+    apps, most = rules.owners.selectExpr("count(*)", "coalesce(max(owners), 0)").first()
+    cell_type = np.min_scalar_type(most)
+    if apps * apps * cell_type.itemsize > broadcast_bytes:
+        return _joined_offers(libraries, rules, k)
+
+    model = held.sparkSession.sparkContext.broadcast(_dense_model(rules, cell_type))
     shards = Shards(held.sparkSession, held.count(), _HOLDINGS_PER_SHARD)
-    libraries = players.join(held, "steamid", "left").selectExpr(
-        "steamid", "appid", "1 + 0.1D * log1p(greatest(minutes, 0) / 60) AS interest"
+    return shards.deal(libraries).applyInArrow(
+        lambda shard: best_offers(shard, *model.value, k),
+        "steamid bigint, position int, appid bigint, score double",
     )
-    return (
-        shards.deal(libraries)
-        .cogroup(shards.copy_to_all(rules))
-        .applyInArrow(
-            lambda shard, model: best_offers(shard, model, k),
-            "steamid bigint, position int, appid bigint, score double",
-        )
+
+
+def _dense_model(rules: Rules, cell_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The apps from best seller to worst, and the matrix of their shared owners in that order."""
+    order = [("owners", "descending"), ("appid", "ascending")]
+    chart = rules.owners.toArrow().sort_by(order)["appid"].to_numpy()
+    dealt = rules.lists.withColumn("part", F.expr(f"pmod(xxhash64(appid), {_MATRIX_PARTS})"))
+    rows = spread_groups(dealt, ["part"], _MATRIX_PARTS).applyInArrow(
+        lambda lists: matrix_rows(lists, chart, cell_type), "place int, cells binary"
+    )
+    shared = np.zeros((len(chart), len(chart)), cell_type)
+    for place, cells in zip(*rows.toArrow().columns):
+        shared[place.as_py()] = np.frombuffer(cells.as_buffer(), cell_type)
+    return chart, shared
+
+
+def _joined_offers(libraries: DataFrame, rules: Rules, k: int) -> DataFrame:
+    """Of a player's (library size + k) best sellers, k are unowned; those enter without a vote."""
+    place = F.row_number().over(Window.orderBy(F.desc("owners"), "appid"))
+    chart = materialize(rules.owners.select("appid", place.alias("place")))
+    enough = libraries.groupBy("steamid").agg(F.expr(f"int(count(appid)) + {k:d} AS places"))
+    places = enough.selectExpr("steamid", "explode(sequence(1, places)) AS place")
+    fillers = lookup(places, chart, "place")
+    votes = (
+        lookup(libraries, rules.lists, "appid")
+        .selectExpr("steamid", "weight", "inline(arrays_zip(others, shared)) AS (appid, owners)")
+        .selectExpr("steamid", "appid", "weight * owners AS vote")
+        .union(fillers.selectExpr("steamid", "appid", "0D"))
+        .groupBy("steamid", "appid")
+        .agg(F.expr("round(sum(vote), 9) AS score"))
+        .join(libraries, ["steamid", "appid"], "left_anti")
     )
+    best = top_k(lookup(votes, chart, "appid"), ["steamid"], [F.desc("score"), "place"], k)
+    return best.select("steamid", "position", "appid", "score")
 
 
 def recommendation_hit_rate(held: DataFrame, apps: DataFrame, k: int = 10) -> DataFrame:
@@ -72,9 +117,9 @@ def recommendation_hit_rate(held: DataFrame, apps: DataFrame, k: int = 10) -> Da
     )
     visible = materialize(held.join(hidden, hidden.columns, "left_anti"))
     rules = co_ownership_rules(visible, apps)
-    no_rules = rules.withColumns({name: F.slice(name, 1, 0) for name in ("others", "votes")})
+    no_rules = rules._replace(lists=rules.lists.limit(0))
 
-    def score(model: DataFrame) -> DataFrame:
+    def score(model: Rules) -> DataFrame:
         offered = recommend_apps(visible, hidden.select("steamid"), model, k)
         return hidden.join(offered, hidden.columns, "left").selectExpr(
             "count(*) AS players",

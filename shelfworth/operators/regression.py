@@ -1,31 +1,35 @@
-"""Linear models of net worth.
+"""Linear models of net worth. Features and label may be of any numeric type.
 
-A least squares fit needs only the sums of products of its columns. Spark adds these up exactly,
-in one pass, so a fit does not depend on row order, sums of folds can be combined, and any number
-of groups are fitted at once. Features and label are whole numbers or money.
+A single model is fitted by Spark's ``regr_`` aggregates or by MLlib. Many small ones, one per
+country or fold, come from one grouped pass of covariances and a closed form.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
+from itertools import combinations_with_replacement, compress
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType
 
-from shelfworth.functions.kernels import solve_normal_equations
-from shelfworth.functions.money import MONEY
 from shelfworth.functions.sampling import SEED, TRAIN_PERCENT, hash_bucket
+from shelfworth.operators.frames import drop_incomplete
+from shelfworth.sources.scratch import materialize
 
 LABEL = "NetWorth"
 ACTIVITY = ("NumberOfGroups", "NumberOfGamesOwned", "TotalPlayTime")
 MODELS = {"groups_only": ACTIVITY[:1], "all_three": ACTIVITY}
 # The what-if numbers of groups that the simple model is asked about.
 GROUP_SCENARIOS = (1, 5, 10, 20, 50, 100, 200, 500, 1000, 2000, 5000)
+GROUP_LABEL = "AverageMemberNetWorth"
+GROUP_TRAITS = ("NumberOfMembers", "AverageNumberOfGames", "AverageTotalPlayTime")
+
+# Below this determinant of their correlations, doubles cannot tell features from dependent ones.
+_DEPENDENT = 1e-12
 
 
 @dataclass(frozen=True)
@@ -73,34 +77,21 @@ def train_test_split(
     return df.where(training), df.where(~training)
 
 
-def _product_sums(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Rows of ``i, j, total``: the sums of products of the constant 1 and the columns.
-
-    Rows with a null in one of the columns are left out. Zeros are skipped, which spares most of
-    the work on sparse features such as genre counts.
-    """
-    for column in columns:
-        kind = df.schema[column].dataType
-        is_money = isinstance(kind, DecimalType) and kind.scale <= 2
-        if not (is_money or isinstance(kind, IntegralType)):
-            raise TypeError(f"{column} must be a whole number or money, not {kind.simpleString()}")
-    terms = ", ".join(f"CAST({term} AS {MONEY})" for term in ("1", *map("`{}`".format, columns)))
-    return (
-        df.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-        .selectExpr(*by, f"array({terms}) AS terms")
-        .selectExpr("*", "posexplode(terms) AS (i, a)")
-        .where("a != 0")
-        .selectExpr("*", "posexplode(terms) AS (j, b)")
-        .where("j >= i AND b != 0")
-        .groupBy(*by, "i", "j")
-        .agg(F.expr("sum(a * b) AS total"))
-    )
+def _doubles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The columns as doubles ``x0, x1, ...``, in the rows that have them all."""
+    doubles = (df[name].cast("double").alias(f"x{i}") for i, name in enumerate(columns))
+    values = df.select(*by, *doubles)
+    return values.dropna(subset=values.columns[len(by) :])
 
 
-def _solve(sums: Mapping, features: Sequence[str], penalty: float = 0) -> LinearModel:
-    unknowns = len(features) + 1
-    intercept, *weights = solve_normal_equations(sums, unknowns, penalty) or [None] * unknowns
-    return LinearModel(dict(zip(features, weights)), intercept, int(sums.get((0, 0), 0)))
+def fit_line(df: DataFrame, feature: str, label: str = LABEL) -> LinearModel:
+    """Least squares on one feature, in one pass. It needs two different values of the feature."""
+    slope, intercept, rows, varies = (
+        _doubles(df, [feature, label])
+        .selectExpr("regr_slope(x1, x0)", "regr_intercept(x1, x0)", "count(*)", "min(x0) < max(x0)")
+        .first()
+    )
+    return LinearModel({feature: slope if varies else None}, intercept if varies else None, rows)
 
 
 def fit_linear(
@@ -108,15 +99,31 @@ def fit_linear(
 ) -> LinearModel:
     """Least squares with an intercept, over the rows that have the label and all features.
 
-    ``penalty`` times the sum of squared coefficients is added to the squared errors.
+    ``penalty`` times the sum of squared coefficients is added to the squared errors. A constant
+    feature gets 0, and of several equally good fits MLlib picks one. Reads ``df`` more than once,
+    so pass a stored table.
     """
-    sums = {(i, j): total for i, j, total in _product_sums(df, [*features, label]).collect()}
-    return _solve(sums, features, penalty)
+    values = _doubles(df, [label, *features])
+    columns = dict(zip(features, values.columns[1:]))
+    rows, mean, spread, *varies = values.selectExpr(
+        "count(*)", "avg(x0)", "stddev_pop(x0)", *(f"min({x}) < max({x})" for x in columns.values())
+    ).first()
+    weights = dict.fromkeys(features, 0.0 if rows else None)
+    # With a constant feature, MLlib would give up its direct solver for a less exact one.
+    if not (varying := list(compress(features, varies))):
+        return LinearModel(weights, mean, rows)
+    # MLlib averages the squared errors, and divides its penalty by the spread of the label.
+    trainer = LinearRegression(
+        labelCol="x0", solver="normal", standardization=False, regParam=penalty * spread / rows
+    )
+    vector = array_to_vector(F.array(*map(columns.get, varying)))
+    fit = trainer.fit(values.withColumn("features", vector))
+    return LinearModel(weights | dict(zip(varying, fit.coefficients.tolist())), fit.intercept, rows)
 
 
 def fit_simple_regression(users: DataFrame) -> LinearModel:
     """Worth as a line in the number of groups."""
-    return fit_linear(users, ["NumberOfGroups"])
+    return fit_line(users, "NumberOfGroups")
 
 
 def fit_multiple_regression(training: DataFrame) -> LinearModel:
@@ -129,6 +136,16 @@ def predict_holdout(model: LinearModel, held_out: DataFrame) -> DataFrame:
     return held_out.select("steamid", LABEL, model.prediction().alias("prediction"))
 
 
+def group_worth_regression(statistics: DataFrame) -> tuple[LinearModel, DataFrame]:
+    """Mean member worth from a group's size and averages: the model and its held-out predictions.
+
+    Each group without a null counts once, whatever its size.
+    """
+    training, held_out = train_test_split(drop_incomplete(statistics), key="groupid")
+    model = fit_linear(training, GROUP_TRAITS, GROUP_LABEL)
+    return model, held_out.select("groupid", GROUP_LABEL, model.prediction().alias("prediction"))
+
+
 def predict_scenarios(
     spark: SparkSession, model: LinearModel, group_counts: Sequence[int] = GROUP_SCENARIOS
 ) -> DataFrame:
@@ -148,30 +165,64 @@ def fit_by_group(
 ) -> DataFrame:
     """A separate fit per group: ``n``, a coefficient named after each feature, and ``intercept``.
 
-    Only a group's sums of products reach the solver, however many rows it has.
+    They are null for a group whose features are constant or dependent. The closed form is meant
+    for a few features; its size grows with their factorial.
     """
-    unknowns = len(features) + 1
-
-    @F.udf("array<double>", useArrow=True)
-    def solve(cells):
-        return solve_normal_equations({(i, j): total for i, j, total in cells}, unknowns)
+    moments = _moments(df, [*features, label], by).where(f"n >= {min_rows:d}")
+    fits = _closed_form(moments, by, range(len(features)), label=len(features))
+    return fits.toDF(*by, "n", *features, "intercept")
+
+
+def _moments(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group, ``n`` and the columns' ``mean``, ``low``, ``high`` and ``cov``, by position."""
+    places = range(len(columns))
+    singles = {"mean": "avg", "low": "min", "high": "max"}
+    aggregates = [f"{how}(x{i}) AS {name}{i}" for name, how in singles.items() for i in places]
+    pairs = combinations_with_replacement(places, 2)
+    aggregates += [f"covar_pop(x{i}, x{j}) AS cov{i}_{j}" for i, j in pairs]
+    return _doubles(df, columns, by).groupBy(*by).agg(*map(F.expr, ["count(*) AS n", *aggregates]))
+
+
+def _pooled(moments: DataFrame, by: str, columns: int) -> DataFrame:
+    """The ``_moments`` of unions of groups, from those of their parts."""
+    union, places = Window.partitionBy(by), range(columns)
+    means = {i: F.expr(f"sum(n * mean{i})").over(union) / F.sum("n").over(union) for i in places}
+    offsets = moments.withColumns({f"off{i}": F.col(f"mean{i}") - means[i] for i in places})
+    aggregates = [f"sum(n * mean{i}) / sum(n) AS mean{i}" for i in places]
+    aggregates += [f"min(low{i}) AS low{i}" for i in places]
+    aggregates += [f"max(high{i}) AS high{i}" for i in places]
+    aggregates += [
+        f"sum(n * (cov{i}_{j} + off{i} * off{j})) / sum(n) AS cov{i}_{j}"
+        for i, j in combinations_with_replacement(places, 2)
+    ]
+    return offsets.groupBy(by).agg(*map(F.expr, [*aggregates, "sum(n) AS n"]))
+
+
+def _closed_form(
+    moments: DataFrame, by: Sequence[str], features: Sequence[int], label: int
+) -> DataFrame:
+    """The keys, ``n``, each feature's coefficient and the intercept, by Cramer's rule."""
 
-    return (
-        _product_sums(df, [*features, label], by)
-        .groupBy(*by)
-        .agg(
-            F.expr("CAST(max(total) FILTER (WHERE j = 0) AS BIGINT) AS n"),
-            F.expr("collect_list(struct(i, j, total)) AS cells"),
-        )
-        .where(f"n >= {min_rows:d}")
-        .withColumn("weights", solve("cells"))
-        .selectExpr(
-            *by,
-            "n",
-            *(f"weights[{i}] AS `{name}`" for i, name in enumerate(features, start=1)),
-            "weights[0] AS intercept",
+    def determinant(rows: Sequence[int], columns: Sequence[int]) -> str:
+        terms = (
+            f"{(-1) ** place} * cov{min(rows[0], column)}_{max(rows[0], column)} * "
+            + determinant(rows[1:], [other for other in columns if other != column])
+            for place, column in enumerate(columns)
         )
-    )
+        return f"({' + '.join(terms)})" if rows else "1"
+
+    whole = determinant(features, features)
+    varied = " AND ".join(f"low{i} < high{i}" for i in features)
+    variances = " * ".join(f"cov{i}_{i}" for i in features)
+    divisor = f"if({varied} AND {whole} > {_DEPENDENT} * {variances}, {whole}, NULL)"
+    weights = {
+        f"weight{i}": F.expr(determinant(features, [label if j == i else j for j in features]))
+        / F.col("divisor")
+        for i in features
+    }
+    intercept = " - ".join([f"mean{label}", *(f"weight{i} * mean{i}" for i in features)])
+    solved = moments.withColumn("divisor", F.expr(divisor)).withColumns(weights)
+    return solved.select(*by, "n", *weights, F.expr(intercept).alias("intercept"))
 
 
 def cross_validate(
@@ -183,15 +234,17 @@ def cross_validate(
     """
     columns = [*dict.fromkeys(name for features in models.values() for name in features), LABEL]
     folded = users.dropna(subset=columns).withColumn("fold", hash_bucket("steamid") % folds)
-    training_sums: dict[int, Counter] = defaultdict(Counter)
-    for fold, i, j, total in _product_sums(folded, columns, ["fold"]).collect():
-        for held_out in set(range(folds)) - {fold}:
-            training_sums[held_out][i, j] += Fraction(total)
+    elsewhere = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
+    moments = _moments(folded, columns, ["fold"]).withColumn("held_out", elsewhere)
+    training = materialize(_pooled(moments, "held_out", len(columns)))
 
     predictions = []
     for name, features in models.items():
-        terms = [0, *(columns.index(column) + 1 for column in (*features, LABEL))]
-        fits = [_solve(_restrict(training_sums[fold], terms), features) for fold in range(folds)]
+        fits = [LinearModel(dict.fromkeys(features), None, 0)] * folds
+        *places, label = map(columns.index, (*features, LABEL))
+        solved = _closed_form(training, ["held_out"], places, label)
+        for fold, rows, *weights, intercept in solved.collect():
+            fits[fold] = LinearModel(dict(zip(features, weights)), intercept, rows)
         predictions.append(F.array(*(fit.prediction() for fit in fits))[F.col("fold")].alias(name))
 
     unexplained = "try_divide(avg(error * error), var_pop(actual))"
@@ -207,13 +260,3 @@ def cross_validate(
             F.expr(f"if(min(actual) < max(actual), 1 - {unexplained}, NULL) AS r2"),
         )
     )
-
-
-def _restrict(sums: Counter, terms: Sequence[int]) -> dict[tuple[int, int], Fraction]:
-    """The sums of products among some of the terms, renumbered in that order."""
-    return {
-        (i, j): sums[min(a, b), max(a, b)]
-        for i, a in enumerate(terms)
-        for j, b in enumerate(terms)
-        if i <= j
-    }

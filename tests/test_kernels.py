@@ -4,19 +4,27 @@ import random
 from collections import Counter
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 
 from shelfworth.functions import kernels
 from tests.comparing import assert_rows
 
 
-def test_tile_product_across_several_batches_of_pairs():
+def test_a_tile_adds_up_across_several_batches_of_rows_and_of_pairs():
     rng = random.Random(8)
     left, right = ([rng.sample(range(90), rng.randrange(80)) for _ in range(200)] for _ in "lr")
-    ids, other_ids, cells = kernels.tile_product(pa.array(left), pa.array(right))
+    apps, owners = list(range(90)), [[200] * 90] + [None] * 200
+    rows = {"apps": [apps, *left], "other_apps": [apps, *right], "owners": owners}
+    rows = pa.table({"block": [0] * 201, "other_block": [1] * 201, "other_owners": owners} | rows)
+    (tile,) = kernels.summed_tiles(rows.to_batches(150))
     expected = Counter(pair for lists in zip(left, right) for pair in product(*lists))
     assert expected.total() > 250_000
-    assert Counter(dict(zip(product(ids, other_ids), cells.flat))) == expected
+    assert expected == {
+        (*row["apps"], other): count
+        for row in tile.partial_rows().to_pylist()
+        for other, count in zip(row["other_apps"], row["shared"])
+    }
 
 
 def test_best_offers_rank_by_votes_then_by_owners():
@@ -37,13 +45,11 @@ def test_best_offers_rank_by_votes_then_by_owners():
         expected += [(player, i, app, scores[app]) for i, app in enumerate(best, start=1)]
 
     held = [
-        {"steamid": player, "appid": app, "interest": interest}
+        {"steamid": player, "appid": app, "weight": interest}
         for player, library in libraries.items()
         for app, interest in (library or {None: 1.0}).items()
     ]
-    model = [
-        {"appid": app, "owners": owners[app], "others": [*rule], "votes": [*rule.values()]}
-        for app, rule in rules.items()
-    ]
-    offers = kernels.best_offers(pa.Table.from_pylist(held), pa.Table.from_pylist(model), 5)
+    chart = np.array(sorted(apps, key=lambda app: (-owners[app], app)))
+    shared = np.array([[rules[app].get(other, 0) for other in chart] for app in chart])
+    offers = kernels.best_offers(pa.Table.from_pylist(held), chart, shared, 5)
     assert_rows(zip(*offers.to_pydict().values()), expected)

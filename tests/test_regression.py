@@ -1,6 +1,7 @@
 """Correlations and least squares against known answers, NumPy and MLlib."""
 
 import hashlib
+import re
 from decimal import Decimal
 
 import numpy as np
@@ -11,8 +12,10 @@ from shelfworth import schemas
 from shelfworth.jobs.statistics import report_regression
 from shelfworth.operators import correlation, regression
 from shelfworth.plans import common, common_sql, models, models_sql
-from shelfworth.sources.tables import Crawl, Results, read_any
-from tests.comparing import assert_rows, sql_rows
+from shelfworth.sources.files import read_csv
+from shelfworth.sources.scratch import materialize
+from shelfworth.sources.tables import Crawl, Results
+from tests.comparing import assert_rows, executed_plan, sql_rows
 from tests.made_up import frame
 
 
@@ -44,11 +47,12 @@ def test_split_follows_the_key_whatever_the_partitioning(spark):
     assert_rows(held_out, [(key,) for key in range(1500) if bucket(key) >= 70])
 
 
-@pytest.mark.parametrize("outliers", [[], [(10**9, 10**10, 10**13)] * 50])
-def test_an_exact_plane_is_recovered_exactly(spark, outliers):
+@pytest.mark.parametrize("outliers", [[], [(10**3, 10**4, 10**6)] * 50])
+def test_a_plane_is_recovered(spark, outliers):
     users = frame(spark, schemas.USERS.ddl, on_a_plane(PLANE + outliers))
     model = regression.fit_multiple_regression(users)
-    assert (list(model.coefficients.values()), model.intercept) == ([2, 3, 0.5], 5)
+    weights = [*model.coefficients.values(), model.intercept]
+    assert weights == pytest.approx([2, 3, 0.5, 5], rel=1e-5 if outliers else 1e-11)
 
 
 def test_scenarios_follow_the_line_and_skip_null_labels(spark):
@@ -77,17 +81,20 @@ def test_groups_are_fitted_apart_and_dependent_features_give_nulls(spark):
     )
 
 
-def test_fractional_features_are_refused(spark):
-    with pytest.raises(TypeError, match="whole number or money"):
-        regression.fit_linear(frame(spark, "x double, y int", []), ["x"], label="y")
+def test_integers_decimals_and_doubles_can_all_be_fitted(spark):
+    rows = [(a, Decimal(b) / 8, c / 7, a + b / 4 + 3 * c / 7 + 0.1) for a, b, c in PLANE]
+    table = frame(spark, "a int, b decimal(9,3), c double, y double", rows)
+    model = regression.fit_linear(table, ["a", "b", "c"], label="y")
+    assert [*model.coefficients.values(), model.intercept] == pytest.approx([1, 2, 3, 0.1])
+    assert regression.fit_line(table.where("a = 1"), "a", label="y").intercept is None
 
 
-def test_the_fit_agrees_with_mllib(spark, sample_crawl):
-    users = common.complete_users(Crawl(spark, sample_crawl))
-    ours = regression.fit_multiple_regression(users)
+def test_the_closed_form_agrees_with_mllib_and_stays_in_one_aggregate(spark, sample_crawl):
+    users = materialize(common.complete_users(Crawl(spark, sample_crawl)))
+    ours = regression.fit_by_group(users, [], regression.ACTIVITY)
     theirs = LinearRegression(labelCol="NetWorth").fit(regression.assemble_features(users))
-    expected = pytest.approx([*theirs.coefficients, theirs.intercept], rel=1e-8)
-    assert [*ours.coefficients.values(), ours.intercept] == expected
+    assert ours.first()[1:] == pytest.approx((*theirs.coefficients, theirs.intercept), rel=1e-8)
+    assert not re.search("Generate|Python", executed_plan(ours))
 
 
 def test_the_job_stores_every_held_out_prediction(spark, sample_crawl, tmp_path):
@@ -95,7 +102,7 @@ def test_the_job_stores_every_held_out_prediction(spark, sample_crawl, tmp_path)
     results.write(schemas.USERS, common.users(Crawl(spark, sample_crawl)))
     report_regression(spark, results.path(schemas.USERS), predictions=predictions)
     expected = sql_rows(sample_crawl, models_sql.NET_WORTH_REGRESSION)
-    assert_rows(read_any(spark, predictions), expected)
+    assert_rows(read_csv(spark, predictions), expected)
 
 
 def test_genre_ridge_agrees_with_numpy(spark, any_crawl):
