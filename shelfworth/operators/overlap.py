@@ -19,6 +19,7 @@ from shelfworth.sources.scratch import materialize
 # One order of all players, by the number of groups that they have joined.
 _BUSYNESS = "struct(joined, steamid)"
 _CROWDED_BUCKET = 32
+_BAND_WIDTH = 8
 
 
 def group_overlap(memberships: DataFrame, worth: DataFrame, min_shared: int = 3) -> DataFrame:
@@ -93,7 +94,8 @@ def similar_libraries(
 
     Identical libraries are always found, and only one of each kind takes part in the search.
     MinHash bands propose the other pairs, missing one at the threshold with a probability of
-    ``miss_rate``. Every proposal is checked against the apps, so what is reported is exact.
+    ``miss_rate``. Whether a pair is found depends on its two libraries alone. Every copy and
+    every proposal is checked against the apps, so what is reported is exact.
     """
     copies = materialize(_kinds_of_library(owned, min_apps))
     identical = tiled_pairs(copies, ["kind"], "steamid").selectExpr(
@@ -114,7 +116,10 @@ def similar_libraries(
 
 
 def _kinds_of_library(owned: DataFrame, min_apps: int) -> DataFrame:
-    """``steamid, apps, kind``: the smallest id with the same apps, by a 128-bit fingerprint."""
+    """``steamid, apps, kind``: a player with the same apps, who stands for all of that kind.
+
+    A fingerprint suggests the kind. A library that then lacks the same apps is a kind of its own.
+    """
     large = (
         owned.groupBy("steamid")
         .agg(
@@ -126,14 +131,20 @@ def _kinds_of_library(owned: DataFrame, min_apps: int) -> DataFrame:
     )
     fingerprint = ("apps", "hash_1", "hash_2")
     firsts = large.groupBy(*fingerprint).agg(F.expr("min(steamid) AS kind"))
-    return lookup(large, firsts, fingerprint).select("steamid", "apps", "kind")
+    suggested = materialize(lookup(large, firsts, fingerprint).select("steamid", "apps", "kind"))
+    claims = lookup(owned, suggested.where("steamid != kind"), "steamid")
+    lacking = lookup(claims, owned.withColumnRenamed("steamid", "kind"), ["kind", "appid"], "anti")
+    strangers = lacking.selectExpr("steamid", "steamid AS own_kind").distinct()
+    return suggested.join(strangers, "steamid", "left").selectExpr(
+        "steamid", "apps", "coalesce(own_kind, kind) AS kind"
+    )
 
 
 def _similar_kinds(
     owned: DataFrame, firsts: DataFrame, threshold: float, miss_rate: float
 ) -> DataFrame:
     """``kind_a, kind_b, shared_apps, either`` for the similar pairs among different libraries."""
-    size, longest = firsts.selectExpr("count(*)", "coalesce(max(apps), 1)").first()
+    (longest,) = firsts.selectExpr("coalesce(max(apps), 1)").first()
     block = F.expr(f"pmod(xxhash64(appid), {math.ceil(longest / APPS_PER_BLOCK)}) AS block")
     kinds = materialize(
         lookup(owned, firsts, "steamid")
@@ -141,7 +152,7 @@ def _similar_kinds(
         .agg(F.expr("collect_list(appid) AS ids"))
     )
     exact = Fraction(str(threshold))
-    bands = _split_crowded(_minhash_bands(kinds, size, threshold, miss_rate), kinds, exact)
+    bands = _split_crowded(_minhash_bands(kinds, threshold, miss_rate), kinds, exact)
     proposed = tiled_pairs(bands, ["bucket"], "kind").select("kind_a", "kind_b").distinct()
     one_side = lookup(proposed, kinds.toDF("kind_a", "block", "apps_a", "ids_a"), "kind_a")
     return (
@@ -153,11 +164,11 @@ def _similar_kinds(
     )
 
 
-def _minhash_bands(kinds: DataFrame, size: int, threshold: float, miss_rate: float) -> DataFrame:
-    """``kind, bucket`` per band. Bands widen with ``size``, so chance meetings stay rare."""
+def _minhash_bands(kinds: DataFrame, threshold: float, miss_rate: float) -> DataFrame:
+    """``kind, bucket`` per band, in as many bands as the miss rate needs."""
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie strictly between 0 and 1")
-    width = 2 + math.ceil(math.log10(max(size, 100)))
+    width = _BAND_WIDTH
     bands = math.ceil(math.log(miss_rate) / math.log1p(-(threshold**width)))
     minima = ", ".join(f"min(xxhash64(band * {width} + {i}, appid))" for i in range(width))
     return materialize(

@@ -127,3 +127,26 @@ def test_a_shared_core_does_not_make_everyone_a_candidate(spark, monkeypatch):
     found = overlap.similar_libraries(frame(spark, "steamid bigint, appid bigint", rows))
     assert_nearly_all(found, [(player, 1500 + player, 32, 0.8) for player in range(50)])
     assert sum(proposals) < 5 * len(libraries)
+
+
+def test_libraries_with_the_same_fingerprint_are_not_taken_for_copies(spark):
+    # Two disjoint sets of apps whose hashes have the same exclusive or.
+    one = [2, 4, 5, 14, 18, 19, 20, 21, 23, 25, 28, 29, 31, 32, 33, 38, 39, 41, 42, 45, 47, 48]
+    one += [49, 50, 53, 55, 62, 63, 64, 65, 67]
+    other = [71, 72, 74, 78, 79, 83, 84, 85, 93, 94, 95, 100, 101, 102, 103, 106, 108, 109, 110]
+    other += [112, 113, 114, 115, 116, 117, 119, 120, 123, 125, 127, 129]
+    rows = [(player, app) for player, apps in enumerate([one, other, other]) for app in apps]
+    found = overlap.similar_libraries(frame(spark, "steamid bigint, appid bigint", rows))
+    assert_rows(found, [(1, 2, 31, 1.0)])
+
+
+def test_unrelated_libraries_change_no_reported_pair(spark):
+    def found(libraries):
+        rows = [(player, app) for player, apps in enumerate(libraries) for app in apps]
+        owned = frame(spark, "steamid bigint, appid bigint", rows)
+        return overlap.similar_libraries(owned, miss_rate=0.5).collect()
+
+    twins = [range(100 * pair, 100 * pair + size) for pair in range(40) for size in (20, 25)]
+    alone = found(twins)
+    assert 0 < len(alone) < 40
+    assert_rows(found(twins + [range(-20 * n - 20, -20 * n) for n in range(1_000)]), alone)
