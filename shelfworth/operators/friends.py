@@ -69,9 +69,9 @@ def friend_components(edges: DataFrame, worth: DataFrame) -> DataFrame:
     return lookup(labels, components, "label").drop("label")
 
 
-def friend_communities(edges: DataFrame, steps: int = 5) -> DataFrame:
+def friend_communities(edges: DataFrame, min_steps: int = 5) -> DataFrame:
     """Each node's circle of friends by label propagation, named by its smallest id."""
-    labels = graph.label_propagation(graph.Neighborhoods(edges), steps)
+    labels = graph.label_propagation(graph.Neighborhoods(edges), min_steps)
     communities = labels.groupBy("label").agg(
         F.expr("min(steamid) AS community"), F.expr("count(*) AS community_size")
     )

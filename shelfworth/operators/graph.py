@@ -2,22 +2,25 @@
 
 ``edges`` is a stored or materialized table of ``a < b``, as from ``friend_edges``. Nodes are the
 ends of the edges. Iterative algorithms write their state to shared scratch tables, so their
-plans stay short and a lost executor costs at most the steps since the last one.
+plans stay short and a lost executor costs at most the steps since the last one. A table is
+released as soon as a later one has taken its place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.joins import every_slice, lookup, slice_groups
-from shelfworth.sources.scratch import materialize
+from shelfworth.joins import every_slice, join_small, lookup, slice_groups
+from shelfworth.sources.scratch import materialize, release
 
 _STEPS_PER_CHECK = 4
 _WALK_LENGTH = 3
+_FRONTIERS_PER_FOLD = 8
 
 
 def friend_edges(friends: DataFrame) -> DataFrame:
@@ -62,15 +65,15 @@ class Neighborhoods:
         )
         self.nodes = self._lists.select("steamid", "friend_count").distinct()
 
-    def send(self, state: DataFrame, when: str = "true") -> DataFrame:
-        """Copy each node's row to itself and, ``when`` that SQL condition holds, to its friends.
+    def send(self, state: DataFrame) -> DataFrame:
+        """Copy each node's row to itself and to its friends.
 
         ``state`` has the columns of ``nodes`` and any others. In the result ``steamid`` is the
         receiver, ``own`` marks its own row, and all other columns are the sender's. Since a step
         thus uses its state only once, several steps can be chained into one plan.
         """
         itself = "if(slice = 0, array(steamid), array())"
-        others = f"coalesce(if({when}, friends, NULL), array())"
+        others = "coalesce(friends, array())"
         return (
             state.withColumn("slice", every_slice("friend_count", self._slice_size))
             .join(self._lists.drop("friend_count"), ["steamid", "slice"], "left")
@@ -116,13 +119,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for step in count():
         merges.append(materialize(_merge_targets(edges, seed=step)))
-        edges = materialize(
+        contracted = materialize(
             at_both_ends(edges, merges[-1], "label")
             .where("label_a != label_b")
             .selectExpr("least(label_a, label_b) AS a", "greatest(label_a, label_b) AS b")
             .distinct()
         )
-        if edges.isEmpty():
+        if step:
+            release(edges)
+        if (edges := contracted).isEmpty():
             break
 
     labels = merges.pop()
@@ -159,6 +164,7 @@ def page_rank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 0.
     state = graph.nodes.selectExpr("*", f"{guess} AS value", f"{guess} AS earlier")
     weights = _chebyshev_weights(damping)
     while True:
+        stored = state
         for weight in islice(weights, _STEPS_PER_CHECK):
             state = (
                 graph.send(state)
@@ -178,6 +184,7 @@ def page_rank(graph: Neighborhoods, damping: float = 0.85, tolerance: float = 0.
                 )
             )
         state = materialize(state)
+        release(stored)
         if _is_within(state, tolerance * (1 - damping)):
             return state.select("steamid", "friend_count", "influence")
 
@@ -203,66 +210,105 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def label_propagation(graph: Neighborhoods, steps: int = 5) -> DataFrame:
+def label_propagation(graph: Neighborhoods, min_steps: int = 5) -> DataFrame:
     """``steamid, label`` after each node has repeatedly taken its neighborhood's commonest label.
 
-    All nodes move at once and ties go to the smallest label, so the result is repeatable.
+    All nodes move at once and ties go to the smallest label, so the result is repeatable. Labels
+    that spread for too long swallow good communities. So after ``min_steps`` they spread only for
+    as long as modularity rises, and the best division is returned.
     """
-    state = graph.nodes.selectExpr("*", "steamid AS label")
-    for step in range(1, steps + 1):
-        state = (
-            graph.send(state)
-            .groupBy("steamid", "label")
-            .agg(
-                F.expr("count(*) AS votes"),
-                F.expr("max(friend_count) FILTER (WHERE own) AS friend_count"),
-            )
-            .groupBy("steamid")
-            .agg(
-                F.expr("max(friend_count) AS friend_count"),
-                F.expr("min_by(label, struct(-votes, label)) AS label"),
-            )
+    state = stored = graph.nodes.selectExpr("*", "steamid AS label")
+    best = None
+    for step in count():
+        state = _vote(graph, state)
+        if step < min_steps and (step + 1) % _STEPS_PER_CHECK:
+            continue
+        state = materialize(state)
+        if step >= min_steps:
+            modularity = _earlier_modularity(state)
+            if best is not None and modularity <= best:
+                release(state)
+                return stored.selectExpr("steamid", "earlier AS label")
+            best = modularity
+        release(stored)
+        stored = state
+
+
+def _vote(graph: Neighborhoods, state: DataFrame) -> DataFrame:
+    """One step. It also tells each node's ``earlier`` label and how many friends were ``alike``."""
+    return (
+        graph.send(state.select("steamid", "friend_count", "label"))
+        .groupBy("steamid", "label")
+        .agg(F.expr("count(*) AS votes"), F.expr("max(friend_count) FILTER (WHERE own) AS friends"))
+        .groupBy("steamid")
+        .agg(
+            F.expr("max(friends) AS friend_count"),
+            F.expr("max(nvl2(friends, label, NULL)) AS earlier"),
+            F.expr("max(nvl2(friends, votes - 1, NULL)) AS alike"),
+            F.expr("min_by(label, struct(-votes, label)) AS label"),
         )
-        if step == steps or step % _STEPS_PER_CHECK == 0:
-            state = materialize(state)
-    return state.select("steamid", "label")
+    )
+
+
+def _earlier_modularity(state: DataFrame) -> int:
+    """Modularity of the ``earlier`` labels times the squared number of edge ends, so exact."""
+    communities = state.groupBy("earlier").agg(
+        F.expr("sum(alike) AS inside"), F.expr("CAST(sum(friend_count) AS DECIMAL(18)) AS ends")
+    )
+    sums = communities.selectExpr("sum(inside)", "sum(ends)", "sum(ends * ends)").first()
+    inside, ends, squares = (int(total or 0) for total in sums)
+    return inside * ends - squares
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, plain_steps: int = 16) -> DataFrame:
     """Per node, the ``hops`` to the ``nearest`` source, the smallest on a tie; null if cut off.
 
-    Only nodes whose answer has just improved pass it on. A search that outlasts ``plain_steps``
-    is following long chains, and from then on jumps over them.
+    Only the frontier, the nodes whose answer has just improved, passes it on. While that is small
+    the edges are scanned but not shuffled. In a breadth-first search a node's friends lie at most
+    one level back, so older levels are settled and leave the loop. A search that outlasts
+    ``plain_steps`` is following long chains, and from then on also jumps over them.
     """
-    graph = Neighborhoods(edges)
-    marked = sources.selectExpr("steamid", "0 AS hops", "steamid AS nearest", "true AS improved")
-    state = graph.nodes.join(marked.distinct(), "steamid", "left")
-    jumps = None
+    links = both_ways(edges).selectExpr("steamid", "friend AS target", "1 AS length")
+    starts = sources.selectExpr("steamid", "0 AS hops", "steamid AS nearest").distinct()
+    frontier = materialize(starts)
+    settled, recent = [], [frontier]
     for step in count(1):
-        offers = graph.send(state, when="improved")
-        offers = offers.withColumn("hops", F.expr("hops + int(NOT own)"))
-        if jumps is not None:
-            far = lookup(jumps, state.where("improved"), "steamid").selectExpr(
-                "target AS steamid", "hops + length AS hops", "nearest"
-            )
-            offers = offers.unionByName(far, allowMissingColumns=True)
-        state = (
-            offers.withColumn("offer", F.expr("nvl2(hops, struct(hops, nearest), NULL)"))
-            .groupBy("steamid")
-            .agg(
-                F.expr("max(friend_count) FILTER (WHERE own) AS friend_count"),
-                F.expr("min(offer) AS best"),
-                F.expr("NOT min(offer) <=> min(offer) FILTER (WHERE own) AS improved"),
-            )
-            .select("steamid", "friend_count", "best.*", "improved")
-        )
-        if step % _STEPS_PER_CHECK == 0 or step >= plain_steps:
-            state = materialize(state)
-            if state.where("improved").isEmpty():
-                break
+        reached = join_small(links, frontier, "steamid")
+        offers = reached.selectExpr("target AS steamid", "hops + length AS hops", "nearest")
+        known = reduce(DataFrame.union, recent)
+        if step > plain_steps:
+            offers = materialize(_shortest(offers))
+            known = join_small(known, offers, "steamid", "left_semi")
+        frontier = materialize(_improvements(offers, known))
+        release(offers)
+        if frontier.isEmpty():
+            break
+
+        if step <= plain_steps:
+            settled, recent = settled + recent[:-1], recent[-1:]
+        elif len(recent) > _FRONTIERS_PER_FOLD:
+            folded = materialize(_shortest(reduce(DataFrame.union, recent)))
+            release(*recent)
+            recent = [folded]
+        recent.append(frontier)
         if step == plain_steps:
-            jumps = _chain_jumps(edges)
-    return state.select("steamid", "hops", "nearest")
+            done = reduce(DataFrame.union, settled + recent).selectExpr("steamid AS target")
+            links = materialize(lookup(links.union(_chain_jumps(edges)), done, "target", "anti"))
+
+    nodes = both_ways(edges).select("steamid").distinct()
+    return nodes.join(_shortest(reduce(DataFrame.union, settled + recent)), "steamid", "left")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    best = F.expr("min(struct(hops, nearest)) AS best")
+    return paths.groupBy("steamid").agg(best).select("steamid", "best.*")
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """Each node's best offer, if that beats all that is known for it."""
+    both = offers.withColumn("new", F.lit(True)).union(known.withColumn("new", F.lit(False)))
+    best = both.groupBy("steamid").agg(F.expr("min(struct(hops, nearest, new)) AS best"))
+    return best.where("best.new").select("steamid", "best.hops", "best.nearest")
 
 
 def _chain_jumps(edges: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from shelfworth.operators import graph
 from shelfworth.plans import common_sql, friends, friends_sql, spenders_sql
-from shelfworth.sources.scratch import materialize
-from tests.comparing import assert_rows, sql_rows
+from shelfworth.sources.scratch import materialize, scratch_folder
+from tests.comparing import assert_rows, executed_plan, settings, sql_rows
 from tests.made_up import frame
 
 
@@ -151,3 +152,41 @@ def test_communities(spark, any_crawl):
     if rows:
         found = modularity(neighbors, {row.steamid: row.community for row in rows})
         assert found >= modularity(neighbors, propagated_labels(neighbors, 5)) - 1e-9
+
+
+def test_communities_stop_where_modularity_peaks(spark, sample_crawl):
+    neighbors, steps = network(sample_crawl), 1
+    scores = [modularity(neighbors, propagated_labels(neighbors, n)) for n in range(12)]
+    while scores[steps + 1] > scores[steps]:
+        steps += 1
+    edges = materialize(frame(spark, "a bigint, b bigint", _pairs(neighbors)))
+    labels = graph.label_propagation(graph.Neighborhoods(edges), min_steps=1)
+    assert steps > 1
+    assert dict(labels.collect()) == propagated_labels(neighbors, steps)
+
+
+def _pairs(neighbors):
+    return [(a, b) for a, around in neighbors.items() for b in around if a < b]
+
+
+def test_a_late_hop_shuffles_only_what_its_frontier_reaches(spark, monkeypatch):
+    pairs = [(0, leaf) for leaf in range(1, 3_000)] + [(i, i + 1) for i in range(2_999, 3_005)]
+    edges = materialize(frame(spark, "a bigint, b bigint", pairs))
+    hops, improvements = [], graph._improvements
+
+    def watched(offers, known):
+        hops.append((offers.count() + known.count(), executed_plan(offers)))
+        return improvements(offers, known)
+
+    monkeypatch.setattr(graph, "_improvements", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = graph.nearest_sources(edges, frame(spark, "steamid bigint", [(0,)]))
+    assert found.where("steamid = 3005").first().hops == 7
+    assert all(rows <= 4 and "hashpartitioning" not in plan for rows, plan in hops[3:])
+
+
+def test_superseded_state_is_released(spark, hard_graph):
+    lists, folder = graph.Neighborhoods(hard_graph[0]), Path(scratch_folder(spark)).parent
+    before = set(folder.iterdir())
+    graph.page_rank(lists)
+    assert len(set(folder.iterdir()) - before) == 1
