@@ -7,6 +7,9 @@ linear time and constant stack on lines of any length.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +47,11 @@ def fits(record: Column, width: int) -> Column:
     return record.rlike(rf"\A[0-9]{{1,18}}(?:,{_FIELD}){{{width - 1}}}+\z")
 
 
+def may_break_line(record: Column) -> Column:
+    """False only if none of the record's ``decoded_fields`` holds a line break."""
+    return reduce(or_, map(record.contains, ("\n", "\r", "\\n", "\\r")))
+
+
 def decoded_fields(record: Column) -> Column:
     """A record's fields as text: bare ``NULL`` is null, and strings lose quotes and escapes."""
     return F.transform(F.regexp_extract_all(record, F.lit(_FIELD), 0), _decoded)

@@ -11,6 +11,7 @@ WHITE_SPACE = r"[ \t\r\n]*+"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INTEGER = r"-?[0-9]+"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # Spark's casts forgive padding, fractions and partial dates, so text must have these shapes too.
 _SHAPES = {
@@ -19,7 +20,7 @@ _SHAPES = {
     "double": DECIMAL_NUMBER,
     "decimal": r"[+-]?[0-9]++(?:\.[0-9]*+)?",
     "date": _DATE,
-    "timestamp_ntz": _DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "timestamp_ntz": f"{_DATE} {_TIME}",
 }
 
 
@@ -33,6 +34,13 @@ def typed(text: Column, kind: str) -> Column:
     return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(kind))
 
 
+def typed_csv(text: Column, kind: str) -> Column:
+    """As ``typed``, but a time may also have ISO's ``T`` and fractions of a second."""
+    if kind != "timestamp_ntz":
+        return typed(text, kind)
+    return F.when(text.rlike(rf"\A{_DATE}[ T]{_TIME}(?:\.[0-9]++)?\z"), text.try_cast(kind))
+
+
 def creation_date(column: str) -> Column:
     """The date that a sign-up time starts with, or null if it does not start with a real one."""
     return typed(F.expr(f"left(trim(CAST(`{column}` AS STRING)), 10)"), "date")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfworth import schemas
 from shelfworth.jobs import Report, convert, valuation
 from shelfworth.operators.frames import labelled
+from shelfworth.schemas import SourceTable
 from shelfworth.sources.folders import Location
 from shelfworth.sources.lines import read_line_folders
-from shelfworth.sources.tables import Results
+from shelfworth.sources.scratch import scratch_folder
+from shelfworth.sources.tables import Results, read_source
 
 _CONVERTED = "csv"
 _CONTROL_TOTALS = {
@@ -33,22 +35,39 @@ _CONTROL_TOTALS = {
 }
 
 
-def _stages(lines: DataFrame, output: str, many_files: bool) -> dict[str, Callable[[], Report]]:
-    spark, converted = lines.sparkSession, posixpath.join(output, _CONVERTED)
-    used = (schemas.GAMES, schemas.APPS, schemas.PROFILES, schemas.GENRES, schemas.MEMBERSHIPS)
-    games, apps, profiles, genres, memberships = (
-        posixpath.join(converted, table.dump_name) for table in used
-    )
-    accounts = Results(spark, output).path(schemas.ACCOUNTS)
+def valuation_stages(
+    spark: SparkSession, path_of: Callable[[SourceTable], str], output: str, many_files: bool
+) -> dict[str, Callable[[], Report]]:
+    """The jobs that build the eight tables, in order. Each asks for its paths when it starts."""
     to = {"output": output, "many_files": many_files}
+    accounts = Results(spark, output).path(schemas.ACCOUNTS)
+    games, apps, profiles, genres, memberships = schemas.VALUATION_INPUTS
     return {
-        "convert": partial(convert.lines_to_csv, lines, converted, cap_files=not many_files),
-        "libraries": partial(valuation.value_libraries, spark, games, apps, **to),
-        "accounts": partial(valuation.build_accounts, spark, games, apps, profiles, genres, **to),
-        "groups": partial(valuation.build_groups, spark, accounts, memberships, **to),
+        "libraries": lambda: valuation.value_libraries(spark, path_of(games), path_of(apps), **to),
+        "accounts": lambda: valuation.build_accounts(
+            spark, *map(path_of, (games, apps, profiles, genres)), **to
+        ),
+        "groups": lambda: valuation.build_groups(spark, accounts, path_of(memberships), **to),
     }
 
 
+def _stages(lines: DataFrame, output: str, many_files: bool) -> dict[str, Callable[[], Report]]:
+    spark, converted = lines.sparkSession, posixpath.join(output, _CONVERTED)
+
+    @cache
+    def path_of(table: SourceTable) -> str:
+        path = posixpath.join(converted, table.dump_name)
+        if table != schemas.GAMES:
+            return path
+        # Two stages read this, the largest table, and its text should be parsed only once.
+        parsed, games = scratch_folder(spark), read_source(spark, path, table)
+        games.select("steamid", "appid", "playtime_forever").write.parquet(parsed)
+        return parsed
+
+    conversion = partial(convert.lines_to_csv, lines, converted, cap_files=not many_files)
+    return {"convert": conversion} | valuation_stages(spark, path_of, output, many_files)
+
+
 def _input_fingerprint(lines: DataFrame) -> str | None:
     """A name that changes with the files behind ``lines``; None if there are no files."""
     files = lines.inputFiles()

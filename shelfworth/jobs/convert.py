@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfworth.functions.records import decoded_fields
+from shelfworth.functions.records import decoded_fields, may_break_line
 from shelfworth.jobs import Report
 from shelfworth.schemas import SOURCE_TABLES, SourceTable
 from shelfworth.session import run_together
 from shelfworth.sources import dumps, exports
-from shelfworth.sources.files import read_csv, write_csv, write_parquet
+from shelfworth.sources.files import mark_line_breaks, read_csv, write_csv, write_parquet
 from shelfworth.sources.lines import of_table, read_line_folders, read_lines
 from shelfworth.sources.scratch import materialize
 from shelfworth.sources.tables import Crawl
@@ -23,14 +23,31 @@ from shelfworth.sources.tables import Crawl
 REJECTS = "rejects"
 
 
-def _write_table_csv(checked: DataFrame, table: SourceTable, path: str) -> None:
-    records = of_table(checked, table).where("fits").select("record")
-    if table.max_files:
-        key = F.substring_index("record", ",", 1)
-        records = records.repartition(table.max_files, key).sortWithinPartitions(key)
+def csv_rows(checked: DataFrame, table: SourceTable) -> DataFrame:
+    """One table's values as text. Decoding comes first, so the few writing tasks only sort."""
     names = table.header.split(",")
+    records = of_table(checked, table).where("fits")
     fields = records.select(decoded_fields(F.col("record")).alias("fields"))
-    write_csv(fields.selectExpr(*(f"fields[{i}]" for i in range(len(names)))).toDF(*names), path)
+    rows = fields.selectExpr(*(f"fields[{i}] AS field_{i}" for i in range(len(names))))
+    if table.max_files:
+        rows = rows.repartition(table.max_files, "field_0").sortWithinPartitions("field_0")
+    return rows.toDF(*names)
+
+
+def _write_csv_tables(checked: DataFrame, paths: Mapping[SourceTable, str]) -> None:
+    """Write the tables side by side, and mark which of them can be read in splits."""
+    spark, breaking = checked.sparkSession, set()
+
+    def find_line_breaks() -> None:
+        found = checked.where(F.col("fits") & may_break_line(F.col("record")))
+        breaking.update(name for (name,) in found.select("source_table").distinct().collect())
+
+    def write(table: SourceTable) -> None:
+        write_csv(csv_rows(checked, table), paths[table])
+
+    run_together(spark, [*(partial(write, table) for table in paths), find_line_breaks])
+    for table, path in paths.items():
+        mark_line_breaks(spark, path, table.dump_name in breaking)
 
 
 def _outcomes(checked: DataFrame) -> Report:
@@ -52,13 +69,10 @@ def lines_to_csv(lines: DataFrame, output: str, cap_files: bool = True) -> Repor
     """
     checked = materialize(dumps.checked_records(lines))
     tables = [table if cap_files else replace(table, max_files=None) for table in SOURCE_TABLES]
-    writes = [
-        partial(_write_table_csv, checked, table, posixpath.join(output, table.dump_name))
-        for table in tables
-    ]
+    paths = {table: posixpath.join(output, table.dump_name) for table in tables}
     rejected = dumps.rejected_records(checked)
-    writes.append(partial(write_parquet, rejected, posixpath.join(output, REJECTS)))
-    run_together(lines.sparkSession, writes)
+    set_aside = partial(write_parquet, rejected, posixpath.join(output, REJECTS))
+    run_together(lines.sparkSession, [partial(_write_csv_tables, checked, paths), set_aside])
     return _outcomes(checked)
 
 
@@ -68,7 +82,7 @@ def read_converted(spark: SparkSession, folder: str) -> DataFrame:
     for table in SOURCE_TABLES:
         names = table.header.split(",")
         as_text = ", ".join(f"{name} string" for name in names)
-        rows = read_csv(spark, posixpath.join(folder, table.dump_name), as_text, multi_line=True)
+        rows = read_csv(spark, posixpath.join(folder, table.dump_name), as_text)
         parts.append(
             rows.selectExpr(
                 f"'{table.dump_name}' AS source_table",
@@ -96,7 +110,7 @@ def convert_dump(spark: SparkSession, dump: str, output: str, header: str, files
     ddl = ", ".join(f"field_{position} string" for position in range(len(header.split(","))))
     table = SourceTable("dump", ddl, max_files=files, dump_name="dump", header=header)
     checked = materialize(dumps.checked_records(read_lines(spark, dump, table), [table]))
-    _write_table_csv(checked, table, output)
+    _write_csv_tables(checked, {table: output})
     write_parquet(dumps.rejected_records(checked), posixpath.join(output, f"_{REJECTS}"))
     return _outcomes(checked)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfworth.functions.money import money_as_double
 from shelfworth.jobs import chain, convert
 from shelfworth.operators.players import library_totals
-from shelfworth.schemas import GAMES, TYPED_PROFILES
+from shelfworth.schemas import GAMES, PROFILES, TYPED_PROFILES
 from shelfworth.sources import dumps, exports
 from shelfworth.sources.scratch import scratch_folder
 from shelfworth.sources.tables import Crawl, Results
@@ -24,7 +24,7 @@ def sql_dump_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_dump_table(spark: SparkSession, folder: str) -> DataFrame:
     """The profiles in the dumps as a typed table, with the line and tuple each came from."""
-    return dumps.sql_dump_table(Crawl(spark, folder).dump_lines, TYPED_PROFILES)
+    return dumps.sql_dump_table(Crawl(spark, folder).dump_lines, PROFILES)
 
 
 def sql_dump_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def sql_dump_to_csv(spark: SparkSession, folder: str) -> DataFrame:
 def dump_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and control totals of the eight result tables, built from the dumps alone."""
     output = scratch_folder(spark)
-    chain.run_stages(Crawl(spark, folder).dump_lines, output, many_files=True)
+    chain.run_stages(Crawl(spark, folder).dump_lines, output)
     return chain.control_totals(Results(spark, output))
 
 

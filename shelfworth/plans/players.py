@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfworth.functions.money import money_as_double
 from shelfworth.operators import frames, players, summaries
 from shelfworth.plans import common
-from shelfworth.schemas import ACCOUNTS
+from shelfworth.schemas import ACCOUNTS, NET_WORTH
 from shelfworth.sources.scratch import scratch_folder
-from shelfworth.sources.tables import Crawl, Results
+from shelfworth.sources.tables import Crawl, Results, read_any
 
 
 def priced_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,10 +73,12 @@ def stored_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_player(spark: SparkSession, folder: str, steamid: int | str | None = None) -> DataFrame:
-    """One player's games and worth; by default those of the lowest id that owns anything."""
+    """One player's row of the stored net worth table; by default that of the lowest id in games."""
+    crawl, results = Crawl(spark, folder), Results(spark, scratch_folder(spark), cap_files=False)
     if steamid is None:
-        (steamid,) = Crawl(spark, folder).games.selectExpr("coalesce(min(steamid), 0)").first()
-    return players.lookup_player(player_net_worth(spark, folder), steamid)
+        (steamid,) = crawl.games.selectExpr("coalesce(min(steamid), 0)").first()
+    results.write(NET_WORTH, common.worth(crawl))
+    return money_as_double(players.lookup_player(read_any(spark, results.path(NET_WORTH)), steamid))
 
 
 def unplayed_library_value(spark: SparkSession, folder: str) -> DataFrame:

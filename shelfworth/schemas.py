@@ -121,6 +121,9 @@ SOURCE_TABLES = (
     ACHIEVEMENTS,
 )
 
+# The crawled tables that the eight result tables are built from.
+VALUATION_INPUTS = (GAMES, APPS, PROFILES, GENRES, MEMBERSHIPS)
+
 # Profiles keep the sign-up time as the raw text that the account table reads its date from.
 # This variant types it like any other timestamp.
 TYPED_PROFILES = replace(

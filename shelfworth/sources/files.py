@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from shelfworth.sources.folders import Location
 
@@ -15,6 +16,9 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LOCAL_TIME = "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]"
+# Empty files by which a writer can tell readers whether any value holds a line break.
+_LINE_BREAK_MARKS = {False: "_NO_LINE_BREAKS", True: "_LINE_BREAKS"}
 
 
 def read_csv(
@@ -26,27 +30,44 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed CSV file or folder, inferring the types unless a schema is given.
 
-    An empty field is null and ``""`` is empty text. A file whose values hold line breaks cannot
-    be split between tasks, so that mode is used only if a scan finds such a value. Pass
-    ``multi_line`` to save the scan.
+    An empty field is null and ``""`` is empty text. Times are inferred as they are written, with
+    no zone. A file whose values hold line breaks cannot be split between tasks, so that mode is
+    used only if ``multi_line`` or ``mark_line_breaks`` says so or, failing both, a scan finds one.
     """
     if multi_line is None:
         multi_line = _has_quoted_line_break(spark, path)
     # With Spark's default null marker, the empty string, quoted empty text would be null too.
     no_such_text = uuid.uuid4().hex
     reader = spark.read.options(**_CSV_DIALECT, multiLine=multi_line, nullValue=no_such_text)
-    return reader.option("inferSchema", schema is None).options(**options).csv(path, schema=schema)
+    reader = reader.options(timestampFormat=_LOCAL_TIME, timestampNTZFormat=_LOCAL_TIME)
+    table = reader.option("inferSchema", schema is None).options(**options).csv(path, schema=schema)
+    if schema is not None or "timestamp" not in dict(table.dtypes).values():
+        return table
+    zoneless = {TimestampType(): TimestampNTZType()}
+    fields = [StructField(f.name, zoneless.get(f.dataType, f.dataType)) for f in table.schema]
+    return reader.csv(path, schema=StructType(fields))
+
+
+def mark_line_breaks(spark: SparkSession, path: str, present: bool) -> None:
+    """Note in a CSV folder whether its values hold line breaks, which saves each reader a scan."""
+    (Location(spark, path) / _LINE_BREAK_MARKS[present]).touch()
 
 
 def _has_quoted_line_break(spark: SparkSession, path: str) -> bool:
+    for present, mark in _LINE_BREAK_MARKS.items():
+        if (Location(spark, path) / mark).exists():
+            return present
     open_quote = F.col("value").rlike(r'\A(?:[^"]*+"[^"]*+")*+[^"]*+"')
     return not spark.read.text(path).where(open_quote).isEmpty()
 
 
 def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> None:
-    """Write headed CSV that keeps nulls, padding and line breaks, in place of earlier output."""
-    writer = _replacing(df, path, max_files).options(**_CSV_DIALECT)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
+    """Write headed CSV in place of earlier output.
+
+    It keeps nulls, padding, line breaks and, where a time has any, fractions of a second.
+    """
+    times = {name: df[name].cast("string") for name, kind in df.dtypes if kind == "timestamp_ntz"}
+    _replacing(df.withColumns(times), path, max_files).options(**_CSV_DIALECT).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, max_files: int | None = None) -> None:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth import schemas
-from shelfworth.functions.text import typed
+from shelfworth.functions.text import typed_csv
 from shelfworth.schemas import SourceTable, Table
 from shelfworth.session import run_together
 from shelfworth.sources.exports import export_table
@@ -83,7 +83,7 @@ def read_source(
     elif sql_quoted:
         return export_table(read_lines(spark, path, table), table)
     else:
-        stored, convert = read_csv(spark, path, inferSchema=False, enforceSchema=False), typed
+        stored, convert = read_csv(spark, path, inferSchema=False, enforceSchema=False), typed_csv
 
     present = {name.lower(): name for name in stored.columns}
     values = []
@@ -94,21 +94,26 @@ def read_source(
 
 
 def read_result(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """A stored result table. A CSV file with another header or a damaged row fails the read."""
+    """A stored result table. A CSV file with another header or a damaged row fails the read.
+
+    The genre columns of PlayerGamesAndGenres are whichever it was stored with.
+    """
+    if table == schemas.GAMES_AND_GENRES:
+        return spark.read.parquet(path)
     if table.has_lists:
         return spark.read.schema(table.ddl).parquet(path)
     return read_csv(spark, path, table.ddl, multi_line=False, enforceSchema=False, mode="FAILFAST")
 
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
-    """Any Parquet or headed CSV table. Types are inferred unless the header is a result table's."""
+    """Any Parquet or headed CSV table. CSV stays text unless its header is a result table's."""
     if is_parquet(spark, path):
         return spark.read.parquet(path)
     header = read_csv(spark, path, multi_line=False, inferSchema=False).columns
     for table in schemas.RESULT_TABLES:
         if table.columns == header:
             return read_result(spark, path, table)
-    return read_csv(spark, path)
+    return read_csv(spark, path, inferSchema=False)
 
 
 @dataclass(frozen=True)

@@ -27,16 +27,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _given_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"set TEST_DATA_DIR to the folder that holds {name}", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_crawl():
     """A realistic crawl of about 4,500 players."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_crawl():
     """Ten times ``sample_crawl``: large enough that sketches stop being exact."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

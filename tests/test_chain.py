@@ -1,15 +1,16 @@
 """The chain from dump files to result tables, and how it resumes."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from shelfworth import schemas
 from shelfworth.jobs import chain
-from shelfworth.plans import ingest_sql
+from shelfworth.plans import ingest, ingest_sql
 from shelfworth.sources.lines import read_line_folders
 from shelfworth.sources.tables import Results
-from tests.comparing import assert_rows, sql_rows
+from tests.comparing import assert_rows, settings, sql_rows
 from tests.made_up import awkward_tables, write_text_files
 from tests.stopping import stopped_before_marking
 
@@ -44,3 +45,12 @@ def test_a_stopped_run_is_not_resumed_on_other_input(spark, dumps, tmp_path):
         chain.dumps_to_reports(spark, dumps, output)
     Path(dumps, "Games", "late.sql").write_text("-- one more file\n")
     assert chain.run_stages(read_line_folders(spark, dumps), output) == ALL_STAGES
+
+
+def test_the_plan_keeps_the_file_caps_however_many_partitions_there_are(spark, sample_crawl):
+    many = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, many):
+        files = ingest.dump_to_reports(spark, sample_crawl).inputFiles()
+    counts = Counter(Path(file).parent.name for file in files)
+    assert counts[schemas.ACCOUNTS.name] > 0
+    assert all(0 < counts[t.name] <= t.max_files for t in schemas.RESULT_TABLES if t.max_files)

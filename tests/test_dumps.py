@@ -2,18 +2,19 @@
 
 import csv
 import random
+from datetime import datetime
 
 import pytest
 
 from shelfworth import schemas
-from shelfworth.jobs import convert
+from shelfworth.jobs import convert, valuation
 from shelfworth.operators.players import player_net_worth
 from shelfworth.plans import ingest_sql
 from shelfworth.sources import dumps, exports
 from shelfworth.sources.files import read_csv, write_csv
 from shelfworth.sources.lines import read_lines
-from shelfworth.sources.tables import Crawl
-from tests.comparing import assert_rows, executed_plan, sql_rows
+from shelfworth.sources.tables import Crawl, read_source
+from tests.comparing import assert_rows, executed_plan, settings, sql_rows
 from tests.made_up import (
     HOSTILE_TEXTS,
     awkward_tables,
@@ -179,3 +180,37 @@ def test_text_files_load_into_a_crawl_folder(spark, tmp_path, awkward_crawl, loa
         assert_rows(crawl.read(table), expected)
     assert not crawl.profiles.where("timecreated = '2010-01-02 03:04:05'").isEmpty()
     assert not spark.read.parquet(f"{crawl.folder}/rejects").isEmpty()
+
+
+def test_decoding_is_done_before_rows_are_gathered_into_files(spark, sample_crawl):
+    checked = dumps.checked_records(Crawl(spark, sample_crawl).dump_lines)
+    after, before = executed_plan(convert.csv_rows(checked, schemas.GAMES)).split("Exchange", 1)
+    assert "transform(" in before and "regexp" not in after
+
+
+def test_converted_games_are_read_in_splits_without_a_scan(
+    spark, sample_crawl, tmp_path, monkeypatch
+):
+    convert.lines_to_csv(Crawl(spark, sample_crawl).dump_lines, str(tmp_path))
+    monkeypatch.delattr("pyspark.sql.DataFrameReader.text")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        games = read_source(spark, str(tmp_path / "Games"), schemas.GAMES)
+        assert games.rdd.getNumPartitions() > schemas.GAMES.max_files
+
+
+def test_times_keep_their_fractions_and_may_be_iso(spark, tmp_path):
+    # The first falls into the hour that the session's zone skips.
+    times = [datetime(2021, 3, 14, 2, 30), datetime(2021, 3, 1, 10, 0, 0, 123456)]
+    ddl = "steamid bigint, dateretrieved timestamp_ntz"
+    write_csv(frame(spark, ddl, enumerate(times)), str(tmp_path))
+    (tmp_path / "iso.csv").write_text("steamid,dateretrieved\n2,2021-03-01T10:00:00.123\n")
+    expected = [*enumerate([*times, datetime(2021, 3, 1, 10, 0, 0, 123000)])]
+    assert_rows(read_source(spark, str(tmp_path), schemas.GAMES), expected)
+    assert_rows(read_csv(spark, str(tmp_path)), expected)
+
+
+def test_a_found_player_has_the_values_that_were_stored(spark, tmp_path):
+    lines = ["steamid,name,state,seen", "1,007,01,2021-03-14 02:30:00", "2,1.5,,"]
+    (tmp_path / "players.csv").write_text("\n".join(lines))
+    (found,) = valuation.find_player(spark, str(tmp_path), 1).values()
+    assert_rows(found, [("1", "007", "01", "2021-03-14 02:30:00")])
