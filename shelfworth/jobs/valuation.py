@@ -81,7 +81,7 @@ def build_accounts(
     owned, catalog = read(games, schemas.GAMES), read(apps, schemas.APPS)
     profile_rows, genre_rows = read(profiles, schemas.PROFILES), read(genres, schemas.GENRES)
     if not is_parquet(spark, games):
-        # Three aggregations follow, and text should be parsed only once.
+        # Two aggregations follow, and text should be parsed only once.
         owned = materialize(owned.select("steamid", "appid", "playtime_forever"))
     totals = players.player_totals(owned, catalog, None if once_per_game else genre_rows)
     columns = schemas.GENRE_COLUMNS

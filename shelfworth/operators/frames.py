@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,12 @@ def labelled(name: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, marked)
 
 
+def repeated_list(item: str, times: str) -> Column:
+    """Aggregate: the items in ascending order, each so many times. Repeats are made last."""
+    runs = f"sort_array(collect_list(struct({item} AS item, {times} AS times)))"
+    return F.expr(f"flatten(transform({runs}, run -> array_repeat(run.item, run.times)))")
+
+
 def sorted_lists(df: DataFrame, key: str, item: str, name: str) -> DataFrame:
     """Per key, all non-null ids in ``item`` as the ascending list ``name``, repeats kept.
 

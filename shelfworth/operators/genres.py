@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +12,14 @@ from shelfworth.functions.text import genre_label
 from shelfworth.joins import join_catalog, lookup
 from shelfworth.operators.apps import app_totals
 from shelfworth.operators.catalog import app_values, distinct_genres
-from shelfworth.operators.frames import strip_column_spaces
+from shelfworth.operators.frames import repeated_list, strip_column_spaces
 from shelfworth.operators.players import with_country
 from shelfworth.operators.ranking import top_k
 from shelfworth.schemas import GENRE_COLUMNS, USUAL_GENRES
 
 # 2**14 registers give a standard error of about 0.8% in 8 KB.
 _SKETCH_BITS = 14
+_LIST_COLUMNS = ("steamid", "NumberOfGamesOwned", "Games")
 
 
 def _labels(apps: DataFrame, genres: DataFrame) -> DataFrame:
@@ -35,15 +36,72 @@ def player_library(games: DataFrame, apps: DataFrame, genres: DataFrame | None =
     An app is listed as often as ``players.player_totals`` counts it: with ``genres``, once for
     each of its genre rows.
     """
+    return _libraries(games, app_values(apps, genres), cells=[])
+
+
+def _libraries(games: DataFrame, per_app: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """The list columns, and the sums of each app's ``cells``, from one scan of the ownership rows.
+
+    Repeated rows collapse first, so what a player brings to one task is bounded by the catalog.
+    The wide catalog row is joined only after the last shuffle.
+    """
+    held = games.groupBy("steamid", "appid").agg(F.expr("count(*) AS copies"))
+    sums = (F.expr(f"sum(copies * {cell}) AS {cell}") for cell in cells)
     return (
-        join_catalog(games, app_values(apps, genres))
-        .selectExpr("steamid", "explode(array_repeat(appid, int(weight))) AS appid")
+        join_catalog(held.repartition("steamid"), per_app)
         .groupBy("steamid")
-        .agg(F.expr("sort_array(collect_list(appid)) AS Games"))
-        .selectExpr("steamid", "bigint(size(Games)) AS NumberOfGamesOwned", "Games")
+        .agg(repeated_list("appid", "int(copies * weight)").alias("Games"), *sums)
+        .selectExpr("steamid", "bigint(size(Games)) AS NumberOfGamesOwned", "Games", *cells)
     )
 
 
+def _cells_per_app(apps: DataFrame, genres: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Per listed app with a genre, what one ownership row counts under each of the labels."""
+    position = F.array_position(F.lit(list(labels)).cast("array<string>"), F.col("genre_label"))
+    cells = ", ".join(f"sum(if(position = {i + 1}, weight, 0))" for i in range(len(labels)))
+    return (
+        _labels(apps, genres)
+        .withColumn("position", position)
+        .groupBy("appid")
+        .agg(F.expr(f"struct({cells}) AS cells"))
+        .select("appid", "cells.*")
+    )
+
+
+def _named(counts: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Name the last columns by their labels.
+
+    A label that is empty, or is taken when case is ignored, gives way to the usual genres and gets
+    a numbered name. Its column then carries it as metadata, which Parquet keeps.
+    """
+    fixed = counts.columns[: len(counts.columns) - len(labels)]
+    usual = set(labels) & set(GENRE_COLUMNS)
+    taken, wanted = {"", *map(str.lower, (*_LIST_COLUMNS, *usual))}, set(map(str.lower, labels))
+    names, renamed = [], {}
+    for position, label in enumerate(labels, start=1):
+        name = label
+        if label not in usual and label.lower() in taken:
+            name = f"genre_{position}"
+            while name in wanted:
+                name += "_"
+            renamed[name] = label
+        taken.add(label.lower())
+        names.append(name)
+    counts = counts.toDF(*fixed, *names)
+    for name, label in renamed.items():
+        counts = counts.withMetadata(name, {"genre_label": label})
+    return counts
+
+
+def genre_columns_of(table: DataFrame) -> dict[str, str]:
+    """For each label in a table of ``player_games_and_genres``, its column as quoted SQL."""
+    return {
+        field.metadata.get("genre_label", field.name): "`" + field.name.replace("`", "``") + "`"
+        for field in table.schema
+        if field.name not in _LIST_COLUMNS
+    }
+
+
 def player_genre_counts(
     games: DataFrame, apps: DataFrame, genres: DataFrame, columns: Sequence[str] = GENRE_COLUMNS
 ) -> DataFrame:
@@ -51,23 +109,10 @@ def player_genre_counts(
 
     The pivot is done in the catalog, where it is cheap, and the ownership rows only add it up.
     """
-    position = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("genre_label"))
-    cells = ", ".join(f"sum(if(position = {i + 1}, weight, 0))" for i in range(len(columns)))
-    per_app = (
-        _labels(apps, genres)
-        .withColumn("position", position)
-        .groupBy("appid")
-        .agg(F.expr(f"struct({cells}) AS cells"))
-        .select("appid", "cells.*")
-    )
+    per_app = _cells_per_app(apps, genres, columns)
     sums = ", ".join(f"sum({cell})" for cell in per_app.columns[1:])
-    return (
-        join_catalog(games, per_app)
-        .groupBy("steamid")
-        .agg(F.expr(f"struct({sums}) AS cells"))
-        .select("steamid", "cells.*")
-        .toDF("steamid", *columns)
-    )
+    counts = join_catalog(games, per_app).groupBy("steamid").agg(F.expr(f"struct({sums}) AS cells"))
+    return _named(counts.select("steamid", "cells.*"), columns)
 
 
 def player_games_and_genres(
@@ -80,11 +125,24 @@ def player_games_and_genres(
     """``player_library`` beside ``player_genre_counts``.
 
     Genres outside ``columns`` add to the list but have no column; ``genre_crosstab`` has them all.
-    Two aggregations beat one here: lists need a sort, and this keeps the wide counts out of it.
     """
-    library = player_library(games, apps, None if once_per_game else genres)
-    counts = player_genre_counts(games, apps, genres, columns)
-    return library.join(counts, "steamid", "left").fillna(0)
+    cells = _cells_per_app(apps, genres, columns)
+    per_app = app_values(apps, None if once_per_game else genres).join(cells, "appid", "left")
+    return _named(_libraries(games, per_app.fillna(0), cells.columns[1:]), columns)
+
+
+def genre_column_totals(table: DataFrame) -> DataFrame:
+    """One row for each genre column of a table of ``player_games_and_genres``, in their order."""
+    columns = genre_columns_of(table)
+    counts = F.array(*map(F.expr, columns.values())).cast("array<bigint>")
+    totals = table.select(F.posexplode(counts)).groupBy("pos").agg(
+        F.expr("count_if(col > 0) AS players"),
+        F.expr("count_if(col = 0) AS zero_players"),
+        F.expr("sum(col) AS game_count"),
+        F.expr("max(col) AS max_count"),
+    )
+    label = F.lit(list(columns)).cast("array<string>")[F.col("pos")].alias("genre_label")
+    return totals.select(label, F.expr("pos + 1 AS position"), *totals.columns[1:])
 
 
 def _owned_labels(games: DataFrame, labels: DataFrame) -> DataFrame:
@@ -94,15 +152,11 @@ def _owned_labels(games: DataFrame, labels: DataFrame) -> DataFrame:
 
 def discover_genre_columns(games: DataFrame, apps: DataFrame, genres: DataFrame) -> list[str]:
     """The label of every genre that anyone owns, in byte order, to be passed as ``columns``."""
-    settings = games.sparkSession.conf
-    most = int(settings.get("spark.sql.pivotMaxValues"))
+    most = int(games.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = _owned_labels(games, _labels(apps, genres)).take(most + 1)
     names = sorted((row.genre_label for row in found), key=str.encode)
     if len(names) > most:
         raise ValueError(f"over {most} genres cannot be columns; use genre_crosstab")
-    ignores_case = settings.get("spark.sql.caseSensitive") != "true"
-    if ignores_case and len({name.lower() for name in names}) < len(names):
-        raise ValueError("some genres differ only in case; set spark.sql.caseSensitive=true")
     return names
 
 
@@ -154,16 +208,20 @@ def top_apps_per_genre(
     return leaders.select("genre", "position", "appid", "copies", "total_value")
 
 
-def leading_genre(columns: Sequence[str] = GENRE_COLUMNS) -> Column:
-    """Name of the highest genre column, the first in byte order on a tie; ``none`` if all are 0."""
+def leading_genre(columns: Mapping[str, str]) -> Column:
+    """Label of the highest of the ``genre_columns_of`` a table, the first in byte order on a tie.
+
+    It is ``none`` if all are 0.
+    """
     names = ["none", *sorted(columns, key=str.encode)]
-    counts = "array(0L, " + ", ".join(f"`{name}`" for name in names[1:]) + ")"
+    counts = f"array({', '.join(['0L', *map(columns.get, names[1:])])})"
     return F.lit(names)[F.expr(f"array_position({counts}, array_max({counts})) - 1")]
 
 
 def top_genre_worth(genre_profiles: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts, worth and play time by the genre that leads each player's library."""
-    leaders = genre_profiles.select("steamid", leading_genre().alias("top_genre"))
+    leader = leading_genre(genre_columns_of(genre_profiles))
+    leaders = genre_profiles.select("steamid", leader.alias("top_genre"))
     return (
         lookup(accounts, leaders, "steamid")
         .groupBy("top_genre")

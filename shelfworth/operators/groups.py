@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfworth.functions.money import money_mean, share
-from shelfworth.joins import lookup, slice_groups
-from shelfworth.operators.frames import sorted_lists
-from shelfworth.operators.ranking import top_k
+from shelfworth.joins import lookup
+from shelfworth.operators.frames import repeated_list, sorted_lists
+from shelfworth.operators.ranking import running_totals, top_k
 from shelfworth.schemas import GROUP_STATISTICS
 from shelfworth.sources.scratch import materialize
 
@@ -67,14 +67,17 @@ def group_statistics(memberships: DataFrame, accounts: DataFrame, repeats: str =
     return tally_groups(joined).select(*GROUP_STATISTICS.columns)
 
 
-def player_group_counts(memberships: DataFrame, accounts: DataFrame) -> DataFrame:
+def player_group_counts(
+    memberships: DataFrame, accounts: DataFrame, profiles: DataFrame | None = None
+) -> DataFrame:
     """The user table: each account of a player with memberships, beside ``NumberOfGroups``.
 
     Both sides are counted before they meet, so repeats multiply as numbers and not as rows.
-    Reads ``accounts`` twice.
+    Reads ``accounts`` twice, unless the ``profiles`` that they were made from can be counted.
     """
     joined = memberships.groupBy("steamid").agg(F.expr("count(groupid) AS groups"))
-    repeats = accounts.groupBy("steamid").agg(F.expr("count(*) AS accounts"))
+    rows = accounts if profiles is None else profiles
+    repeats = rows.groupBy("steamid").agg(F.expr("count(*) AS accounts"))
     counts = joined.join(repeats, "steamid").selectExpr(
         "steamid", "groups * accounts AS NumberOfGroups"
     )
@@ -93,12 +96,23 @@ def group_members(members: DataFrame) -> DataFrame:
 
 
 def group_member_pages(members: DataFrame, page_size: int = 1_000) -> DataFrame:
-    """Each group's distinct members in pages of about ``page_size``, so no row grows with it."""
-    distinct = members.where("groupid IS NOT NULL").select("groupid", "steamid").distinct()
+    """The lists of ``group_members`` cut into pages of ``page_size``, numbered from 0.
+
+    No row and no task grows with a group: each member's place is found by ranges of ids.
+    """
+    counted = materialize(
+        members.groupBy(F.struct("groupid").alias("group"), "steamid")
+        .agg(F.expr("count(*) AS copies"))
+        .withColumn("ids", F.shiftright("steamid", 16))
+    )
+    size = f"{page_size:d}L"
+    pages = f"sequence(before DIV {size}, (before + copies - 1) DIV {size})"
+    on_page = f"int(least(before + copies, (page + 1) * {size}) - greatest(before, page * {size}))"
     return (
-        slice_groups(distinct, ["groupid"], "steamid", page_size)
-        .groupBy("groupid", F.expr("slice AS page"), F.expr("group_size AS distinct_members"))
-        .agg(F.expr("sort_array(collect_list(steamid)) AS Members"))
+        running_totals(counted, "group", "ids", ["steamid"], F.col("copies"))
+        .selectExpr("*", f"explode({pages}) AS page")
+        .groupBy(F.expr("group.groupid AS groupid"), "page")
+        .agg(repeated_list("steamid", on_page).alias("Members"))
     )
 
 

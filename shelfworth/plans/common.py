@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from shelfworth.operators import groups, players
 from shelfworth.operators.frames import drop_incomplete
-from shelfworth.sources.scratch import materialize
 from shelfworth.sources.tables import Crawl
 
 
@@ -35,7 +34,7 @@ def group_statistics(crawl: Crawl) -> DataFrame:
 
 def users(crawl: Crawl) -> DataFrame:
     """The accounts of players with memberships, with their number of groups."""
-    return groups.player_group_counts(crawl.memberships, materialize(accounts(crawl)))
+    return groups.player_group_counts(crawl.memberships, accounts(crawl), crawl.profiles)
 
 
 def complete_users(crawl: Crawl) -> DataFrame:

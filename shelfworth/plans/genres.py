@@ -24,6 +24,15 @@ def player_games_and_genres(spark: SparkSession, folder: str) -> DataFrame:
     return genres.player_games_and_genres(crawl.games, crawl.apps, crawl.genres)
 
 
+def stored_genre_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals of every genre column, read back from game lists stored with all genres found."""
+    crawl, results = Crawl(spark, folder), Results(spark, scratch_folder(spark))
+    tables = crawl.games, crawl.apps, crawl.genres
+    labels = genres.discover_genre_columns(*tables)
+    results.write(GAMES_AND_GENRES, genres.player_games_and_genres(*tables, labels))
+    return genres.genre_column_totals(results.read(GAMES_AND_GENRES))
+
+
 def genre_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Players against whatever genres the data holds, cell by cell and with zeros."""
     crawl = Crawl(spark, folder)

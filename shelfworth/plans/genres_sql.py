@@ -18,6 +18,13 @@ FROM (
     FROM (SELECT DISTINCT steamid FROM cells))
 LEFT JOIN cells USING (steamid, genre_label)"""
 
+STORED_GENRE_COLUMNS = f"""
+SELECT genre_label, (row_number() OVER (ORDER BY genre_label))::INT AS position,
+       count(*) FILTER (game_count > 0) AS players,
+       count(*) FILTER (game_count = 0) AS zero_players,
+       sum(game_count)::BIGINT AS game_count, max(game_count) AS max_count
+FROM ({GENRE_CROSSTAB}) GROUP BY genre_label"""
+
 GENRE_COUNTS = f"""
 SELECT genre, count(*) AS copies, count(DISTINCT appid) AS apps, count(DISTINCT steamid) AS owners,
        sum(Price)::DOUBLE AS total_value, sum(playtime_forever)::BIGINT AS total_playtime

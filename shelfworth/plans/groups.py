@@ -38,8 +38,8 @@ def group_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_member_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every group's distinct members in pages of bounded size, for groups too large for a row."""
-    return groups.group_member_pages(Crawl(spark, folder).memberships)
+    """The lists of group_members in pages of a thousand, for groups too large for one row."""
+    return groups.group_member_pages(common.members(Crawl(spark, folder)))
 
 
 def player_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,13 @@ GROUP_MEMBERS = f"""
 SELECT groupid, list(steamid ORDER BY steamid) AS Members, count(*) AS NumberOfMembers
 FROM ({common.MEMBERS}) GROUP BY groupid"""
 
+GROUP_MEMBER_PAGES = f"""
+SELECT groupid, page, list(steamid ORDER BY steamid) AS Members
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY groupid ORDER BY steamid) - 1) // 1000 AS page
+    FROM ({common.MEMBERS}))
+GROUP BY groupid, page"""
+
 PLAYER_GROUPS = f"""
 SELECT steamid,
        coalesce(list(groupid ORDER BY groupid) FILTER (groupid IS NOT NULL), []) AS "groups",

@@ -12,10 +12,9 @@ from pyspark.errors import AnalysisException
 from shelfworth import schemas
 from shelfworth.jobs import statistics, valuation
 from shelfworth.operators import frames, genres, groups, players
-from shelfworth.plans.groups import group_member_pages
 from shelfworth.sources.files import write_csv
 from shelfworth.sources.tables import Crawl, Results, read_result, read_source
-from tests.comparing import assert_rows, settings, sql_rows
+from tests.comparing import assert_rows
 from tests.made_up import FIRST_ID, frame, profile, sql_record, write_crawl
 
 DAY = date(2010, 1, 2)
@@ -230,10 +229,20 @@ def test_genre_columns_can_follow_the_data(spark, store, awkward_crawl):
 
     awkward = Crawl(spark, awkward_crawl)
     tables = awkward.games, awkward.apps, awkward.genres
-    with pytest.raises(ValueError, match="only in case"):
-        genres.discover_genre_columns(*tables)
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        assert {"Action", "action", "null"} <= set(genres.discover_genre_columns(*tables))
+    assert {"Action", "action", "null"} <= set(genres.discover_genre_columns(*tables))
+
+
+def test_clashing_and_empty_labels_are_read_back_exactly(spark, tmp_path):
+    labels = ["", "ACTION", "Action", "action", "games", "genre_1"]
+    rows = [(10, label) for label in labels] + [(10, "action")]
+    crawl = Crawl(spark, write_crawl(tmp_path, {**TABLES, schemas.GENRES: rows}))
+    inputs = map(crawl.path, (schemas.GAMES, schemas.APPS, schemas.PROFILES, schemas.GENRES))
+    valuation.build_accounts(spark, *inputs, output=str(tmp_path), all_genres=True)
+    stored = Results(spark, str(tmp_path)).read(schemas.GAMES_AND_GENRES)
+    assert stored.columns[3:] == ["genre_1_", "genre_2", "Action", "genre_4", "genre_5", "genre_1"]
+    assert list(genres.genre_columns_of(stored)) == labels
+    (leading,) = statistics.report_leading_genres(spark, str(tmp_path)).values()
+    assert_rows(leading.select("top_genre"), [("action",)])
 
 
 def test_lookup_matches_all_seventeen_digits(spark):
@@ -253,20 +262,15 @@ def test_lists_are_sorted_across_id_ranges(spark):
     assert_rows(frames.sorted_lists(rows, "key", "id", "ids"), [(1, sorted(ids)), (2, [])])
 
 
-def test_member_pages_are_small_and_lose_nobody(spark):
-    rows = [(FIRST_ID + i, 1) for i in range(1000)] * 2 + [(1, 2), (1, None)]
-    pages = groups.group_member_pages(frame(spark, "steamid bigint, groupid bigint", rows), 50)
-    pages = pages.collect()
-    assert max(len(page.Members) for page in pages) < 100
-    assert {page.groupid: page.distinct_members for page in pages} == {1: 1000, 2: 1}
-    listed = [(member, page.groupid) for page in pages for member in page.Members]
-    assert_rows(listed, set(rows) - {(1, None)})
-
-
-def test_member_pages_of_a_crawl(spark, any_crawl):
-    members = "SELECT DISTINCT groupid, steamid FROM group_memberships WHERE groupid IS NOT NULL"
-    paged = group_member_pages(spark, any_crawl).selectExpr("groupid", "explode(Members)")
-    assert_rows(paged, sql_rows(any_crawl, members))
+def test_member_pages_join_up_to_the_member_lists(spark):
+    rows = [(FIRST_ID + 999 * i, 1) for i in range(999)] * 2 + [(1, 2)] * 120 + [(1, None)]
+    members = frame(spark, "steamid bigint, groupid bigint", rows)
+    expected = [
+        (group, start // 50, listed[start : start + 50])
+        for group, listed, size in groups.group_members(members).collect()
+        for start in range(0, size, 50)
+    ]
+    assert_rows(groups.group_member_pages(members, 50), expected)
 
 
 def test_value_filters(spark):
