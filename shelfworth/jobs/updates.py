@@ -58,21 +58,25 @@ def history_table(spark: SparkSession, store: str) -> ReplaceTable:
     return ReplaceTable(spark, posixpath.join(store, "history"), crawls.HISTORY_DDL, "steamid")
 
 
-def _set_aside(rejected: DataFrame, store: str) -> None:
+def set_aside(rejected: DataFrame, store: str) -> None:
+    """Add to the store's rejects those that it does not hold yet."""
     rejects = rejects_table(rejected.sparkSession, store)
-    rejects.commit(rejected, rejects.version() + 1)
+    stored = rejects.read()
+    new = materialize(rejected.to(stored.schema).subtract(stored))
+    if not new.isEmpty():
+        rejects.commit(new, rejects.version() + 1)
 
 
 def load_changes(lines: DataFrame, table: SourceTable, store: str) -> DataFrame:
     """A table's typed rows from dump lines, after adding the rest to the store's rejects."""
     checked = materialize(dumps.checked_records(of_table(lines, table), [table]))
-    _set_aside(dumps.rejected_records(checked), store)
+    set_aside(dumps.rejected_records(checked), store)
     return dumps.loaded_rows(checked, table).select(*table.columns)
 
 
 def _load_export(lines: DataFrame, table: SourceTable, store: str) -> DataFrame:
     described = ("NULL AS tuple_no", "'line does not fit' AS reason", "line_text AS text")
-    _set_aside(export_rejects(lines).selectExpr("*", *described), store)
+    set_aside(export_rejects(lines).selectExpr("*", *described), store)
     return export_table(lines, table)
 
 
@@ -99,15 +103,17 @@ def apply_price_list(
     """Replace the catalog rows of the listed apps and revalue just their owners.
 
     Returns the players whose worth has changed. If an earlier run stopped between the two
-    tables, its changes are caught up with here.
+    tables, its changes are caught up with here. A list that changes nothing writes nothing.
     """
     spark = games.sparkSession
     catalog, worth = catalog_table(spark, store), net_worth_table(spark, store)
     catalog.commit(first_catalog, 0)
     worth.commit(player_net_worth(games, catalog.read(0)), 0)
 
-    valued_at, version = worth.version(), catalog.version() + 1
-    catalog.commit(price_list, version)
+    catalog.replace(price_list.select(*schemas.APPS.columns))
+    valued_at, version = worth.version(), catalog.version()
+    if valued_at == version:
+        return crawls.worth_changes(worth.read(), worth.read().limit(0))
     revalued = crawls.revalued_players(games, catalog.read(valued_at), materialize(catalog.read()))
     worth.commit(revalued, version)
     return crawls.worth_changes(worth.read(valued_at), worth.read_batch(version))
@@ -120,7 +126,9 @@ def record_profiles(store: str, profile_crawls: Sequence[DataFrame]) -> DataFram
     """
     spark = profile_crawls[0].sparkSession
     path = posixpath.join(store, "observations")
-    observations = MergeTable(spark, path, crawls.OBSERVATION_DDL, crawls.profile_observations)
+    observations = MergeTable(
+        spark, path, crawls.OBSERVATION_DDL, crawls.profile_observations, bucket_by="steamid"
+    )
     history = history_table(spark, store)
 
     columns = ("steamid", "dateretrieved", "personaname", "loccountrycode")

@@ -8,27 +8,37 @@ seen; and a repeated one is skipped. A table has one writer at a time.
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworth.joins import lookup
 from shelfworth.schemas import Table
 from shelfworth.sources.folders import Location
+from shelfworth.sources.scratch import materialize, release
 
 # Batches are folded into a new snapshot once there are this many and they weigh this much
 # against the rows before them. The second rule bounds how often any row is rewritten.
 _BATCHES_PER_SNAPSHOT = 8
 _GROWTH_PER_SNAPSHOT = 0.25
 
+_BUCKET_FOLDER = re.compile(r"bucket_of_(\d+)=(\d+)")
+
 
 class AppendTable:
-    """A table that is all its batches together."""
+    """A table that is all its batches together.
+
+    With ``bucket_by``, rows lie in subfolders by the hash of that column, as many as the session
+    has shuffle partitions. Reading ``only`` some of its values then opens only their subfolders.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str):
+    def __init__(self, spark: SparkSession, path: str, ddl: str, bucket_by: str | None = None):
         self._spark = spark
         self._path = path
+        self._bucket_by = bucket_by
         self._layout = Table(posixpath.basename(path), ddl)
         self._commits = Location(spark, posixpath.join(path, "_commits"))
 
@@ -57,7 +67,13 @@ class AppendTable:
         declared = rows.selectExpr(
             *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._layout.types.items())
         )
-        declared.write.mode("overwrite").parquet(posixpath.join(self._path, part))
+        writer = declared.write
+        if self._bucket_by:
+            buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            name = f"bucket_of_{buckets}"
+            dealt = declared.withColumn(name, self._bucket(buckets)).hint("rebalance", name)
+            writer = dealt.write.partitionBy(name)
+        writer.mode("overwrite").parquet(posixpath.join(self._path, part))
         (self._commits / part).touch()
 
     def _parts(self, as_of: int | None = None) -> list[str]:
@@ -69,9 +85,30 @@ class AppendTable:
         return [posixpath.join(self._path, part) for part in parts]
 
     def _scan(self, parts: list[str], only: DataFrame | None = None) -> DataFrame:
-        rows = self._spark.read.schema(self._layout.ddl).parquet(*parts)
+        if only is not None and only.columns == [self._bucket_by]:
+            parts = self._touched_buckets(parts, only)
+        rows = self._spark.read.schema(self._layout.ddl).parquet(*parts, recursiveFileLookup=True)
         return rows if only is None else lookup(rows, only, only.columns, "left_semi")
 
+    def _bucket(self, buckets: int) -> Column:
+        key = F.col(self._bucket_by).cast(self._layout.types[self._bucket_by])
+        return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+    def _touched_buckets(self, parts: list[str], keys: DataFrame) -> list[str]:
+        @cache
+        def touched(buckets: int) -> set[int]:
+            return {bucket for (bucket,) in keys.select(self._bucket(buckets)).distinct().collect()}
+
+        folders = []
+        for part in parts:
+            names = map(_BUCKET_FOLDER.fullmatch, Location(self._spark, part).children())
+            if found := [name for name in names if name]:
+                wanted = (name[0] for name in found if int(name[2]) in touched(int(name[1])))
+                folders += (posixpath.join(part, name) for name in wanted)
+            else:
+                folders.append(part)
+        return folders
+
 
 class MergeTable(AppendTable):
     """A table in which rows of the same key are combined by ``merge``.
@@ -81,9 +118,14 @@ class MergeTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, ddl: str, merge: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        merge: Callable[[DataFrame], DataFrame],
+        bucket_by: str | None = None,
     ):
-        super().__init__(spark, path, ddl)
+        super().__init__(spark, path, ddl, bucket_by)
         self._merge = merge
 
     def commit(self, rows: DataFrame, version: int) -> None:
@@ -118,8 +160,8 @@ class MergeTable(AppendTable):
 class SumTable(MergeTable):
     """A table in which all other columns are summed per key."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, key: str):
-        super().__init__(spark, path, ddl, self._sums)
+    def __init__(self, spark: SparkSession, path: str, ddl: str, key: str, bucketed: bool = False):
+        super().__init__(spark, path, ddl, self._sums, key if bucketed else None)
         self._key = key
 
     def _sums(self, rows: DataFrame) -> DataFrame:
@@ -137,6 +179,17 @@ class ReplaceTable(MergeTable):
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
         return super().read(as_of, only).drop("version")
 
+    def replace(self, rows: DataFrame) -> None:
+        """Commit as the next batch the keys whose rows differ from the stored ones, if any do."""
+        rows = materialize(rows)
+        stored = self.read(only=rows.select(self._key).distinct())
+        signed = rows.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+        balances = signed.groupBy(*rows.columns).agg(F.expr("sum(sign) AS balance"))
+        changed = materialize(lookup(rows, balances.where("balance != 0"), self._key, "left_semi"))
+        if not changed.isEmpty():
+            self.commit(changed, self.version() + 1)
+        release(rows, changed)
+
     def _batch(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.withColumn("version", F.lit(version).cast("bigint"))
 

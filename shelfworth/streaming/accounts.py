@@ -24,7 +24,8 @@ class LiveAccounts(StreamJob):
     """The account table from ``account_events``.
 
     Totals and profiles are each stored as they come, so either may wait any time for the other.
-    A batch then replaces the accounts of just the players that it mentions.
+    A batch then replaces the accounts of just the players that it mentions, and reads only their
+    buckets of the stored totals and profiles.
     """
 
     name = "live_accounts"
@@ -38,9 +39,14 @@ class LiveAccounts(StreamJob):
             "steamid bigint, NumberOfGamesOwned bigint, NetWorth decimal(18,2), "
             "TotalPlayTime bigint",
             key="steamid",
+            bucketed=True,
         )
         self._profiles = MergeTable(
-            spark, self.path("profiles"), "steamid bigint, timecreated date", lambda rows: rows
+            spark,
+            self.path("profiles"),
+            "steamid bigint, timecreated date",
+            merge=lambda rows: rows,
+            bucket_by="steamid",
         )
         self._accounts = ReplaceTable(spark, self.path(ACCOUNTS.name), ACCOUNTS.ddl, "steamid")
 

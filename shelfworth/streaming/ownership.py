@@ -48,7 +48,11 @@ class DailyCrawl(StreamJob):
         super().__init__(spark, store)
         self._prices = highest_prices(apps)
         self._visits = MergeTable(
-            spark, self.path("visits"), "steamid bigint, crawl_date date", DataFrame.distinct
+            spark,
+            self.path("visits"),
+            "steamid bigint, crawl_date date",
+            merge=DataFrame.distinct,
+            bucket_by="steamid",
         )
         self._days = SumTable(
             spark,

@@ -8,6 +8,7 @@ import pytest
 from shelfworth import schemas
 from shelfworth.plans import common, ingest_sql, streams_sql
 from shelfworth.sources.tables import Crawl
+from shelfworth.sources.versioned import AppendTable
 from shelfworth.streaming.accounts import LiveAccounts, LiveGroups, account_events
 from shelfworth.streaming.base import read_stream
 from shelfworth.streaming.ingest import DumpIngest
@@ -116,3 +117,26 @@ def test_tables_without_their_checkpoint_are_refused(spark, crawl, tmp_path):
     stream = read_stream(spark, crawl.path(schemas.GAMES), schemas.GAMES)
     with pytest.raises(RuntimeError, match="no checkpoint"):
         LatestOwnership(spark, str(tmp_path)).run(stream)
+
+
+@pytest.mark.parametrize("state", ["totals", "visits"])
+def test_a_batch_of_one_player_reads_one_bucket_of_the_state(
+    spark, sample_crawl, tmp_path, monkeypatch, state
+):
+    crawl, store = Crawl(spark, sample_crawl), str(tmp_path)
+    job, rows = DailyCrawl(spark, store, crawl.apps), crawl.games.dropna()
+    if state == "totals":
+        job = LiveAccounts(spark, store, crawl.apps, crawl.genres)
+        rows = account_events(rows, crawl.profiles)
+    job.apply(rows, 0)
+
+    read, scan = set(), AppendTable._scan
+
+    def watched(table, parts, only=None):
+        found = scan(table, parts, only)
+        read.update(file for file in found.inputFiles() if f"/{state}/0000000000" in file)
+        return found
+
+    monkeypatch.setattr(AppendTable, "_scan", watched)
+    job.apply(spark.createDataFrame(rows.take(1), rows.schema), 1)
+    assert len(read) == 1 and len([*tmp_path.glob(f"*/{state}/0000000000*/*/*.parquet")]) == 8

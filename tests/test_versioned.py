@@ -2,10 +2,11 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from shelfworth.sources.scratch import materialize, shared_folder
+from shelfworth.sources.scratch import materialize, release, shared_folder
 from shelfworth.sources.versioned import AppendTable, ReplaceTable, SumTable
 from tests.comparing import assert_rows
 from tests.made_up import frame
@@ -62,15 +63,18 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in table.inputFiles())
 
 
-def test_a_local_session_gets_a_checkpoint_folder_of_its_own(monkeypatch, tmp_path):
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    tables = materialize(spark.range(3)), spark.read.parquet(str(tmp_path / "mine"))
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_a_local_session_may_use_the_temporary_folder(monkeypatch, tmp_path):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
-    session = SimpleNamespace(sparkContext=context, conf={})
-    assert Path(shared_folder(session)).parent == tmp_path
-    assert shared_folder(session) == chosen[1]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})) == tmp_path.as_uri()
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
