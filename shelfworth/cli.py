@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from shelfworth.jobs import Report, chain, convert, statistics, streams, updates, valuation
+from shelfworth.jobs import Report, chain, convert, refresh, statistics, streams, updates, valuation
 from shelfworth.operators.players import parse_player_id
 from shelfworth.plans.index import TOPICS, all_plans, plans_of
 from shelfworth.session import open_session
@@ -37,10 +37,13 @@ JOBS: tuple[Callable[..., Report], ...] = (
     statistics.report_concentration,
     statistics.report_correlations,
     statistics.report_regression,
+    statistics.report_group_regression,
     statistics.report_scenarios,
+    statistics.report_spend_forecast,
     statistics.report_lists,
     statistics.report_leading_genres,
     chain.dumps_to_reports,
+    refresh.refresh_reports,
     updates.merge_games,
     updates.reprice,
     updates.track_profiles,
@@ -74,7 +77,7 @@ _HELP = {
     "once_per_game": "count a game once, not once per genre",
     "output": "where to write; earlier output is replaced",
     "plan": "name of the plan",
-    "predictions": "store all held-out predictions here as headed CSV",
+    "predictions": "store all predictions here as headed CSV",
     "profiles": "the profiles, Player_Summaries",
     "results": "folder with the result tables",
     "sql_quoted": "the CSV inputs are legacy exports that still carry SQL quoting",

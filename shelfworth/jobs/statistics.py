@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth import schemas
 from shelfworth.jobs import Report
-from shelfworth.operators import concentration, correlation, regression, summaries
+from shelfworth.operators import concentration, correlation, purchases, regression, summaries
+from shelfworth.operators.crawls import spending_between_crawls
 from shelfworth.operators.frames import drop_incomplete
 from shelfworth.operators.genres import top_genre_worth
+from shelfworth.sources.dumps import sql_dump_table
 from shelfworth.sources.files import write_csv
+from shelfworth.sources.lines import read_lines
 from shelfworth.sources.scratch import materialize
-from shelfworth.sources.tables import Results, read_result
+from shelfworth.sources.tables import Crawl, Results, read_result
 
 
 def report_concentration(spark: SparkSession, accounts: str) -> Report:
@@ -52,12 +55,37 @@ def report_regression(spark: SparkSession, users: str, *, predictions: str | Non
     }
 
 
+def report_group_regression(spark: SparkSession, group_statistics: str) -> Report:
+    """Learn mean member worth on 70% of GroupPlayerStatistics and predict it for the rest."""
+    groups = read_result(spark, group_statistics, schemas.GROUP_STATISTICS)
+    model, predicted = regression.group_worth_regression(groups)
+    return {"Model": model.terms(spark), "Held-out predictions": predicted}
+
+
 def report_scenarios(spark: SparkSession, users: str) -> Report:
     """Fit net worth on the group count of UsersNumberOfGroups and predict what-if counts."""
     model = regression.fit_simple_regression(read_result(spark, users, schemas.USERS))
     return {"Scenarios": regression.predict_scenarios(spark, model)}
 
 
+def forecast_spend(crawl: Crawl, later_games: DataFrame) -> DataFrame:
+    """``purchases.spend_forecast`` for a crawl, learned from a later and stored table of games."""
+    spending = spending_between_crawls(crawl.games, later_games, crawl.apps)
+    known = crawl.games, crawl.apps, crawl.memberships, crawl.friends
+    return purchases.spend_forecast(*known, materialize(spending))
+
+
+def report_spend_forecast(
+    spark: SparkSession, crawl: str, dump: str, *, predictions: str | None = None
+) -> Report:
+    """Forecast spending from a crawl and a later dump of Games, and test it against a baseline."""
+    later = materialize(sql_dump_table(read_lines(spark, dump, schemas.GAMES), schemas.GAMES))
+    forecast = forecast_spend(Crawl(spark, crawl), later)
+    if predictions:
+        write_csv(forecast, predictions)
+    return {"Test errors": purchases.forecast_errors(forecast), "Forecast": forecast}
+
+
 def stored_list_statistics(results: Results) -> DataFrame:
     """Lengths and distinct ids of the lists in the three result tables that have some."""
     tables = {

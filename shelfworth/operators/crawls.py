@@ -146,3 +146,25 @@ def spending_between_crawls(earlier: DataFrame, later: DataFrame, apps: DataFram
         .where("revisited")
         .drop("revisited")
     )
+
+
+def not_stale(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The changes of the players whose stored rows were not retrieved later. Null is earliest."""
+    new, old = (
+        rows.groupBy("steamid").agg(F.max("dateretrieved").alias(name))
+        for name, rows in (("new", changes), ("old", stored))
+    )
+    stale = new.join(old, "steamid").where("coalesce(old > new, old IS NOT NULL)")
+    return lookup(changes, stale, "steamid", "left_anti")
+
+
+def group_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each group's size, worth and play time in two tables of group statistics, side by side."""
+    both = old.withColumn("side", F.lit("old")).unionByName(new.withColumn("side", F.lit("new")))
+    measures = dict(members="NumberOfMembers", worth="NetWorthOfGroup", playtime="TotalPlayTime")
+    sides = (
+        F.expr(f"max({column}) FILTER (WHERE side = '{side}') AS {side}_{name}")
+        for name, column in measures.items()
+        for side in ("old", "new")
+    )
+    return both.groupBy("groupid").agg(*sides).fillna(0, ["old_members", "new_members"])

@@ -6,10 +6,11 @@ quantile first reads it twice, so give it a stored or materialized table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.functions.money import money_mean, share
+from shelfworth.functions.text import creation_date
 from shelfworth.joins import join_catalog, lookup
 from shelfworth.operators.catalog import distinct_genres
 from shelfworth.operators.players import (
@@ -49,14 +50,46 @@ def top_spender_list(worth: DataFrame, profiles: DataFrame, fraction: float = 0.
     )
 
 
-def spending_tiers(totals: DataFrame, memberships: DataFrame, friends: DataFrame) -> DataFrame:
-    """Per tier of ``players.library_totals``, its worth and its players' mean activity."""
+def _tier(worth: DataFrame) -> Column:
     tier = F.when(F.col("NetWorth").isNull(), "unknown")
-    for name, limit in zip(TIERS, exact_quantiles(totals, "NetWorth", list(TIERS.values()))):
+    for name, limit in zip(TIERS, exact_quantiles(worth, "NetWorth", list(TIERS.values()))):
         tier = tier.when(F.col("NetWorth") <= F.lit(limit), name)
+    return tier.otherwise("top").alias("tier")
+
+
+def spender_retention(worth: DataFrame, profiles: DataFrame, lapse_days: int = 90) -> DataFrame:
+    """Per tier, the Kaplan-Meier share of players still active after each year of account life.
+
+    A player who was retrieved over ``lapse_days`` after their last logoff has lapsed at that
+    logoff; any other is observed until the retrieval. Players whose dates are missing or out of
+    order are left out.
+    """
+    dates = profiles.groupBy("steamid").agg(
+        F.min(creation_date("timecreated")).alias("created"),
+        F.expr("date(max(lastlogoff)) AS logoff"),
+        F.expr("date(max(dateretrieved)) AS retrieved"),
+    )
+    lives = dates.where("created <= logoff AND logoff <= retrieved").selectExpr(
+        "steamid",
+        f"datediff(retrieved, logoff) > {lapse_days:d} AS gone",
+        "int(datediff(if(gone, logoff, retrieved), created) DIV 365) AS account_year",
+    )
+    years = Window.partitionBy("tier").orderBy("account_year")
+    at_risk = F.sum("players").over(years.rowsBetween(0, Window.unboundedFollowing))
+    return (
+        worth.join(lives, "steamid")
+        .groupBy(_tier(worth), "account_year")
+        .agg(F.expr("count(*) AS players"), F.expr("count_if(gone) AS lapsed"))
+        .select("tier", "account_year", at_risk.alias("at_risk"), "lapsed")
+        .withColumn("retained", F.product(F.expr("1 - lapsed / at_risk")).over(years))
+    )
+
+
+def spending_tiers(totals: DataFrame, memberships: DataFrame, friends: DataFrame) -> DataFrame:
+    """Per tier of ``players.library_totals``, its worth and its players' mean activity."""
     return (
         with_social_counts(totals, memberships, friends.where("steamid_a != steamid_b"))
-        .groupBy(tier.otherwise("top").alias("tier"))
+        .groupBy(_tier(totals))
         .agg(
             F.expr("count(*) AS players"),
             F.expr("sum(NetWorth) AS total_worth"),

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfworth.functions.money import money_as_double
-from shelfworth.jobs import updates
-from shelfworth.operators import crawls
+from shelfworth.jobs import refresh, statistics, updates
+from shelfworth.operators import crawls, graph, purchases
 from shelfworth.schemas import APPS, GAMES, PROFILES
 from shelfworth.sources.dumps import sql_dump_table
 from shelfworth.sources.exports import export_table
@@ -41,9 +41,33 @@ def revalue_after_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return money_as_double(changes)
 
 
+def refresh_reports_after_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """How each group changes when the dumps are applied to all inputs and the results refreshed."""
+    crawl = Crawl(spark, folder)
+    return money_as_double(refresh.apply_crawl(scratch_folder(spark), crawl, crawl.dump_lines))
+
+
+def _later_games(crawl: Crawl) -> DataFrame:
+    dumped = sql_dump_table(crawl.dump_lines, GAMES)
+    return materialize(dumped.select("steamid", "appid", "dateretrieved"))
+
+
 def spending_between_crawls(spark: SparkSession, folder: str) -> DataFrame:
     """What revisited players spent between two crawls, judged by the apps they gained."""
     crawl = Crawl(spark, folder)
-    dumped = sql_dump_table(crawl.dump_lines, GAMES)
-    later = materialize(dumped.select("steamid", "appid", "dateretrieved"))
-    return money_as_double(crawls.spending_between_crawls(crawl.games, later, crawl.apps))
+    spending = crawls.spending_between_crawls(crawl.games, _later_games(crawl), crawl.apps)
+    return money_as_double(spending)
+
+
+def friend_purchase_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often than its usual rate an app is gained when friends already own it."""
+    crawl = Crawl(spark, folder)
+    later, edges = _later_games(crawl), graph.friend_edges(crawl.friends)
+    spending = materialize(crawls.spending_between_crawls(crawl.games, later, crawl.apps))
+    return purchases.friend_purchase_lift(crawl.games, later, spending, edges, crawl.apps)
+
+
+def spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """What each player is expected to spend by the next crawl, learned from those revisited."""
+    crawl = Crawl(spark, folder)
+    return money_as_double(statistics.forecast_spend(crawl, _later_games(crawl)).drop("baseline"))

@@ -1,9 +1,10 @@
 """The results of ``crawls`` in DuckDB SQL."""
 
 from shelfworth.plans import common_sql as common
-from shelfworth.plans.common_sql import priced
+from shelfworth.plans.common_sql import priced, ratio
+from shelfworth.plans.friends_sql import FRIEND_LINKS
 from shelfworth.plans.ingest_sql import EXPORT_RECORDS, SQL_DUMP_ROWS, typed_rows
-from shelfworth.schemas import APPS, GAMES, PROFILES
+from shelfworth.schemas import APPS, GAMES, PROFILES, VALUATION_INPUTS, SourceTable
 
 _BOTH_CRAWLS = f"""
 SELECT * FROM (
@@ -69,3 +70,50 @@ WHERE steamid IN (
     SELECT steamid FROM seen GROUP BY steamid
     HAVING max(dateretrieved) FILTER (dumped) > max(dateretrieved) FILTER (NOT dumped))
 GROUP BY steamid"""
+
+FRIEND_PURCHASE_LIFT = f"""
+WITH owned AS MATERIALIZED (SELECT steamid, appid FROM ({common.HOLDINGS})),
+gained AS (SELECT DISTINCT steamid, appid, 1 AS bought FROM ({_BOTH_CRAWLS}) WHERE dumped),
+exposure AS (
+    SELECT links.steamid, appid, count(*) AS owning
+    FROM ({FRIEND_LINKS}) AS links JOIN owned ON owned.steamid = friend GROUP BY ALL),
+pairs AS (
+    SELECT coalesce(owning, 0) AS owning_friends, bought,
+           avg(coalesce(bought, 0)) OVER (PARTITION BY appid) AS rate
+    FROM (
+        SELECT steamid, unnest((SELECT list(DISTINCT appid) FROM app_id_info)) AS appid
+        FROM ({SPENDING_BETWEEN_CRAWLS}) EXCEPT SELECT * FROM owned)
+    LEFT JOIN gained USING (steamid, appid) LEFT JOIN exposure USING (steamid, appid))
+SELECT owning_friends, count(*) AS candidates, count(bought) AS purchases,
+       count(bought) / count(*) AS purchase_rate, sum(rate) AS expected_purchases,
+       {ratio("count(bought)", "sum(rate)")} AS lift
+FROM pairs GROUP BY owning_friends"""
+
+
+def _merged(table: SourceTable) -> str:
+    """A stored table after its rows in the dumps have replaced those of their keys."""
+    key, changes = table.columns[0], typed_rows(SQL_DUMP_ROWS, table)
+    if "dateretrieved" in table.columns:
+        changes = f"""
+        SELECT * EXCLUDE (known) FROM ({changes})
+        LEFT JOIN (SELECT steamid, max(dateretrieved) AS known FROM {table.name} GROUP BY 1)
+            USING (steamid)
+        QUALIFY known IS NULL OR max(dateretrieved) OVER (PARTITION BY steamid) >= known"""
+    return f"""
+    WITH changes AS MATERIALIZED ({changes})
+    SELECT * FROM changes UNION ALL SELECT * FROM {table.name} ANTI JOIN changes USING ({key})"""
+
+
+_MERGED = ", ".join(f"new_{t.name} AS MATERIALIZED ({_merged(t)})" for t in VALUATION_INPUTS)
+_IN_THEIR_PLACE = ", ".join(f"{t.name} AS (SELECT * FROM new_{t.name})" for t in VALUATION_INPUTS)
+
+REFRESH_REPORTS_AFTER_CRAWL = f"""
+WITH {_MERGED}
+SELECT coalesce(earlier.groupid, later.groupid) AS groupid,
+       coalesce(earlier.NumberOfMembers, 0) AS old_members,
+       coalesce(later.NumberOfMembers, 0) AS new_members,
+       earlier.NetWorthOfGroup::DOUBLE AS old_worth, later.NetWorthOfGroup::DOUBLE AS new_worth,
+       earlier.TotalPlayTime AS old_playtime, later.TotalPlayTime AS new_playtime
+FROM ({common.GROUPS}) AS earlier
+FULL JOIN (WITH {_IN_THEIR_PLACE} {common.GROUPS}) AS later
+    ON earlier.groupid IS NOT DISTINCT FROM later.groupid"""

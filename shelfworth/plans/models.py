@@ -15,9 +15,9 @@ from shelfworth.operators.genres import player_genre_counts
 from shelfworth.operators.groups import group_statistics
 from shelfworth.operators.players import with_country
 from shelfworth.plans import common
-from shelfworth.schemas import GENRE_COLUMNS
-from shelfworth.sources.scratch import materialize
-from shelfworth.sources.tables import Crawl
+from shelfworth.schemas import GENRE_COLUMNS, GROUP_STATISTICS
+from shelfworth.sources.scratch import materialize, scratch_folder
+from shelfworth.sources.tables import Crawl, Results
 
 
 def group_correlations(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def predict_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 def fit_multiple_regression(spark: SparkSession, folder: str) -> DataFrame:
     """What a group, a game and a minute of play each add to worth, on the training users."""
     training, _ = regression.train_test_split(common.complete_users(Crawl(spark, folder)))
-    return regression.fit_multiple_regression(training).terms(spark)
+    return regression.fit_multiple_regression(materialize(training)).terms(spark)
 
 
 def net_worth_regression(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +85,13 @@ def net_worth_regression(spark: SparkSession, folder: str) -> DataFrame:
     return money_as_double(regression.predict_holdout(model, held_out))
 
 
+def group_worth_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """The held-out groups' mean member worth beside what their size and averages predict."""
+    results = Results(spark, scratch_folder(spark), cap_files=False)
+    results.write(GROUP_STATISTICS, common.group_statistics(Crawl(spark, folder)))
+    return regression.group_worth_regression(results.read(GROUP_STATISTICS))[1]
+
+
 def regression_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The error of both regressions on unseen players, in five folds."""
     return regression.cross_validate(materialize(common.complete_users(Crawl(spark, folder))))
@@ -102,7 +109,7 @@ def genre_worth_regression(spark: SparkSession, folder: str) -> DataFrame:
     """What one more game of each genre adds to a player's worth, by ridge regression."""
     crawl = Crawl(spark, folder)
     counts = player_genre_counts(crawl.games, crawl.apps, crawl.genres)
-    players = counts.join(common.worth(crawl), "steamid")
+    players = materialize(counts.join(common.worth(crawl), "steamid"))
     return regression.fit_linear(players, GENRE_COLUMNS, penalty=1).terms(spark)
 
 

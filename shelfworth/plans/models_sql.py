@@ -124,6 +124,18 @@ WITH model AS MATERIALIZED ({_PLANE})
 SELECT steamid, NetWorth::DOUBLE AS NetWorth, (SELECT {_PREDICTION} FROM model) AS prediction
 FROM ({common.COMPLETE_USERS}) WHERE {_BUCKET} >= 70"""
 
+# The groups under the users' column names, so that the same fit applies.
+_GROUPS_AS_USERS = f"""
+SELECT groupid AS steamid, NumberOfMembers AS NumberOfGroups, AverageMemberNetWorth AS NetWorth,
+       AverageNumberOfGames AS NumberOfGamesOwned, AverageTotalPlayTime AS TotalPlayTime
+FROM (SELECT * FROM ({common.GROUPS}) WHERE COLUMNS(*) IS NOT NULL)"""
+
+GROUP_WORTH_REGRESSION = f"""
+WITH model AS MATERIALIZED ({_fit(f"SELECT * FROM ({_GROUPS_AS_USERS}) WHERE {_BUCKET} < 70")})
+SELECT steamid AS groupid, NetWorth AS AverageMemberNetWorth,
+       (SELECT {_PREDICTION} FROM model) AS prediction
+FROM ({_GROUPS_AS_USERS}) WHERE {_BUCKET} >= 70"""
+
 REGRESSION_CROSS_VALIDATION = f"""
 WITH folded AS (SELECT *, ({_BUCKET} % 5)::INT AS fold FROM ({common.COMPLETE_USERS})),
 training AS (

@@ -19,6 +19,12 @@ def spending_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return money_as_double(spenders.spending_tiers(totals, crawl.memberships, crawl.friends))
 
 
+def spender_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """For each spending tier, the share of players still active after each year of account life."""
+    crawl = Crawl(spark, folder)
+    return spenders.spender_retention(materialize(common.worth(crawl)), crawl.profiles)
+
+
 def top_spender_list(spark: SparkSession, folder: str) -> DataFrame:
     """The top percent of players by worth, with their latest name and share of all worth."""
     crawl = Crawl(spark, folder)

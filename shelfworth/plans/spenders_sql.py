@@ -8,11 +8,33 @@ def _quantile(fraction: float) -> str:
     return f"(SELECT {at_rank('NetWorth', fraction)} FROM worth)"
 
 
+_TIER = f"""
+CASE WHEN NetWorth IS NULL THEN 'unknown' WHEN NetWorth <= {_quantile(0.5)} THEN 'low'
+     WHEN NetWorth <= {_quantile(0.9)} THEN 'middle'
+     WHEN NetWorth <= {_quantile(0.99)} THEN 'high' ELSE 'top' END"""
+
+SPENDER_RETENTION = f"""
+WITH worth AS ({common.WORTH}),
+lives AS (
+    SELECT {_TIER} AS tier, retrieved - logoff > 90 AS gone,
+           ((if(gone, logoff, retrieved) - created) // 365)::INT AS account_year
+    FROM worth
+    JOIN (SELECT steamid, min(timecreated) AS created FROM ({common.CREATION_DATES}) GROUP BY 1)
+        USING (steamid)
+    JOIN (
+        SELECT steamid, max(lastlogoff)::DATE AS logoff, max(dateretrieved)::DATE AS retrieved
+        FROM player_summaries GROUP BY 1) USING (steamid)
+    WHERE logoff BETWEEN created AND retrieved)
+SELECT *, product(1 - lapsed / at_risk) OVER (PARTITION BY tier ORDER BY account_year) AS retained
+FROM (
+    SELECT tier, account_year,
+           (sum(count(*)) OVER (PARTITION BY tier ORDER BY account_year DESC))::BIGINT AS at_risk,
+           count(*) FILTER (gone) AS lapsed
+    FROM lives GROUP BY tier, account_year)"""
+
 SPENDING_TIERS = f"""
 WITH worth AS ({totals_of(common.PRICED_ROWS)})
-SELECT CASE WHEN NetWorth IS NULL THEN 'unknown' WHEN NetWorth <= {_quantile(0.5)} THEN 'low'
-            WHEN NetWorth <= {_quantile(0.9)} THEN 'middle'
-            WHEN NetWorth <= {_quantile(0.99)} THEN 'high' ELSE 'top' END AS tier,
+SELECT {_TIER} AS tier,
        count(*) AS players, sum(NetWorth)::DOUBLE AS total_worth,
        avg(NumberOfGamesOwned) AS mean_games, avg(coalesce(TotalPlayTime, 0)) AS mean_playtime,
        avg((SELECT count(DISTINCT groupid) FROM group_memberships AS joined

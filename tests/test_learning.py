@@ -1,12 +1,17 @@
 """The learned models, judged on held-out data or against a simple baseline."""
 
+import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
-from shelfworth.plans import common_sql, models
+from shelfworth.operators import recommendations
+from shelfworth.plans import common_sql, crawls, crawls_sql, models
 from shelfworth.plans.common_sql import at_rank
 from tests.comparing import assert_rows, sql_rows
+from tests.made_up import frame
 
 HELD_OUT_PLAYERS = f"""
 WITH worth AS (SELECT * FROM ({common_sql.WORTH}) WHERE NetWorth IS NOT NULL)
@@ -79,6 +84,28 @@ def test_everyone_is_offered_ten_listed_apps_that_they_lack(spark, any_crawl):
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "joined"])
+def test_every_co_owned_app_has_its_vote(spark, broadcast_bytes):
+    rng, apps = random.Random(3), range(45)
+    libraries = [{app: rng.randrange(999) for app in rng.sample(apps[:42], n)} for n in range(41)]
+    owners = [{p for p, library in enumerate(libraries) if app in library} for app in apps]
+    expected = []
+    for player, library in enumerate(libraries):
+        scores = dict.fromkeys(set(apps) - library.keys(), 0.0)
+        for app, minutes in library.items():
+            weight = (1 + 0.1 * math.log1p(minutes / 60)) / (len(owners[app]) + 20)
+            for other in scores:
+                scores[other] += weight * len(owners[app] & owners[other])
+        best = sorted(scores, key=lambda app: (-round(scores[app], 9), -len(owners[app]), app))
+        expected += [(player, i, app, scores[app]) for i, app in enumerate(best[:10], start=1)]
+
+    rows = [(p, *held) for p, library in enumerate(libraries) for held in library.items()]
+    held = frame(spark, "steamid bigint, appid bigint, minutes bigint", rows)
+    rules = recommendations.co_ownership_rules(held, frame(spark, "appid bigint", zip(apps)))
+    players = spark.range(len(libraries)).toDF("steamid")
+    assert_rows(recommendations.recommend_apps(held, players, rules, 10, broadcast_bytes), expected)
+
+
 def test_recommendations_find_hidden_apps_more_often_than_best_sellers(spark, sample_crawl):
     rows = models.recommendation_hit_rate(spark, sample_crawl).collect()
     rates = {row.model: row for row in rows}
@@ -89,3 +116,22 @@ def test_recommendations_find_hidden_apps_more_often_than_best_sellers(spark, sa
 def test_hit_rate_without_players(spark, empty_crawl):
     expected = [("co_ownership", 0, 0, None), ("best_sellers", 0, 0, None)]
     assert_rows(models.recommendation_hit_rate(spark, empty_crawl), expected)
+
+
+def test_the_spend_forecast_keeps_up_with_a_line_in_library_size(spark, any_crawl):
+    players = f"""
+    SELECT steamid, CASE WHEN spend IS NULL THEN 'unlabeled'
+        WHEN ('0x' || left(md5('42:' || steamid), 8))::BIGINT % 100 < 70 THEN 'train'
+        ELSE 'test' END, spend, apps
+    FROM (SELECT steamid, count(DISTINCT appid) AS apps FROM games GROUP BY steamid)
+    LEFT JOIN ({crawls_sql.SPENDING_BETWEEN_CRAWLS}) USING (steamid) ORDER BY steamid"""
+    expected, found = sql_rows(any_crawl, players), crawls.spend_forecast(spark, any_crawl)
+    found = sorted(found.collect())
+    assert_rows([row[:3] for row in found], [row[:3] for row in expected])
+    train, test = (np.array([row[1] == side for row in expected]) for side in ("train", "test"))
+    assert all((row.predicted_spend is not None) == train.any() for row in found)
+    if test.sum() >= 100:
+        spend, apps = np.array([row[2:] for row in expected], dtype=float).T
+        line = np.polyval(np.polyfit(apps[train], spend[train], 1), apps)
+        ours = np.array([row.predicted_spend for row in found])
+        assert np.linalg.norm((ours - spend)[test]) <= 1.05 * np.linalg.norm((line - spend)[test])

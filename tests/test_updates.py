@@ -3,11 +3,12 @@
 import random
 from datetime import timedelta
 from itertools import groupby, zip_longest
+from pathlib import Path
 
 import pytest
 
 from shelfworth import schemas
-from shelfworth.jobs import updates
+from shelfworth.jobs import refresh, updates
 from shelfworth.operators import crawls
 from shelfworth.operators.players import player_net_worth
 from shelfworth.plans import crawls_sql
@@ -57,12 +58,14 @@ def test_repricing_catches_up_after_a_stop_between_its_tables(spark, crawl, dump
 
     with stopped_before_marking("PlayerNetWorth/_commits/0000000001"):
         reprice()
-    catalog = updates.catalog_table(spark, store).read()
+    catalog, listings = updates.catalog_table(spark, store).read(), []
     for changed in (len(sql_rows(crawl.folder, crawls_sql.REVALUE_AFTER_PRICE_CHANGES)), 0):
         assert reprice().players == changed
         assert_rows(updates.catalog_table(spark, store).read(), catalog)
         stored = updates.net_worth_table(spark, store).read()
         assert_rows(stored, player_net_worth(crawl.games, catalog))
+        listings.append(sorted(Path(store).rglob("*")))
+    assert listings[0] == listings[1]
 
 
 def test_history_does_not_depend_on_order_repeats_or_stops(spark, crawl, dumps, store, tmp_path):
@@ -90,3 +93,17 @@ def test_history_follows_names_that_come_back_within_and_across_days(spark):
             expected.append((player, start, end, name, None))
     history = crawls.profile_history(frame(spark, crawls.OBSERVATION_DDL, observations))
     assert_rows(history, expected)
+
+
+def test_a_refresh_survives_a_stop_and_writes_nothing_when_repeated(spark, crawl, dumps, store):
+    with stopped_before_marking("inputs/games/_commits/0000000001"):
+        refresh.refresh_reports(spark, crawl.folder, dumps, store)
+    assert refresh.current_results(spark, store) is None
+    changes, totals = refresh.refresh_reports(spark, crawl.folder, dumps, store).values()
+    assert_rows(changes, sql_rows(crawl.folder, crawls_sql.REFRESH_REPORTS_AFTER_CRAWL))
+    assert totals.where("row_count > 0").count() == len(schemas.RESULT_TABLES)
+
+    listing = sorted(Path(store).rglob("*"))
+    again, _ = refresh.refresh_reports(spark, crawl.folder, dumps, store).values()
+    assert again.where("NOT (old_members, old_worth) <=> (new_members, new_worth)").isEmpty()
+    assert sorted(Path(store).rglob("*")) == listing
