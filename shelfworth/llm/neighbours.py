@@ -69,7 +69,8 @@ def nearest_neighbours(
     shapes = shapes.agg(F.expr("count(*) AS rows"), F.expr("max(norm) AS longest"))
     size, _, longest = shapes.orderBy(F.desc("rows"), "size").first() or (0, 0, 1.0)
     rows = vectors.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
-    rows = store(rows.where(F.size("vector") == size).drop("norm").distinct())
+    rows = rows.where(F.size("vector") == size).drop("norm").distinct()
+    rows = store(rows.withColumn("variant", F.xxhash64("vector")))
 
     index = _build_index(rows, longest, search)
     (last_block,) = index.where("NOT asks").selectExpr("coalesce(max(block), 0)").first()
@@ -77,6 +78,7 @@ def nearest_neighbours(
     if window is None:
         window = _measure_window(rows, index, search) if last_block > 1 else 1
     reach = f"sequence(greatest(block - {window:d}, 0), least(block + {window:d}, {last_block}))"
+    index = index.join(rows, ["id", "asks", "variant"])
     visits = index.where("asks").withColumn("block", F.explode(F.expr(reach)))
 
     # Spark tells the two sides of a cogroup apart only if their columns are made anew.
@@ -99,9 +101,8 @@ def _usable(table: DataFrame) -> DataFrame:
 def _build_index(rows: DataFrame, longest: float, search: CurveSearch) -> DataFrame:
     """Each row once per ``curve``, with the ``block`` that it lies in. Queries take up no room.
 
-    Only the keys are sorted; the vectors are joined to them afterwards.
+    Only the keys are sorted, without their vectors.
     """
-    rows = rows.withColumn("variant", F.xxhash64("vector"))
     keyed = map_partitions(
         rows,
         partial(_place_on_curves, longest=longest, search=search),
@@ -114,7 +115,7 @@ def _build_index(rows: DataFrame, longest: float, search: CurveSearch) -> DataFr
     block = f"greatest(before - int(asks), 0) DIV {search.block_rows:d} AS block"
     blocks = store(ranked.selectExpr("id", "asks", "variant", "curve", block))
     release(ranged)
-    return blocks.join(rows, ["id", "asks", "variant"])
+    return blocks
 
 
 def _measure_window(rows: DataFrame, index: DataFrame, search: CurveSearch) -> int:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfworth.joins import lookup
 from shelfworth.sources.scratch import materialize
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_lock = threading.Lock()
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -16,13 +21,22 @@ def store(df: DataFrame) -> DataFrame:
 
     Spark would keep them until a garbage collection, so the steps' disk use would add up.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _dropping_shuffle_files(df.sparkSession):
         return materialize(df, compression="zstd")
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Only the thread that turned the setting on turns it off again."""
+    with _setting_lock:
+        was_off = spark.conf.get(_DROP_SHUFFLE_FILES) != "true"
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        if was_off:
+            with _setting_lock:
+                spark.conf.set(_DROP_SHUFFLE_FILES, "false")
 
 
 def text_bytes() -> Column:
