@@ -109,6 +109,7 @@ def frequent_bundles(
     min_support: float = 0.005,
     min_owners: int = 10,
     players_per_shard: int = 500_000,
+    broadcast_bundles: int = 1_000_000,
 ) -> DataFrame:
     """Every set of two or more apps that both thresholds' worth of ``libraries`` contain.
 
@@ -127,14 +128,8 @@ def frequent_bundles(
     )
     level = found = common.selectExpr("array(appid) AS appids", "owners")
     while not level.isEmpty():
-        level = materialize(
-            shards.group(bitmaps)
-            .cogroup(shards.copy_to_all(level))
-            .applyInArrow(grow_bundles, "appids array<bigint>, owners bigint")
-            .groupBy("appids")
-            .agg(F.expr("sum(owners) AS owners"))
-            .where(f"owners >= {needed}")
-        )
+        grown = _grow_bundles(shards, bitmaps, level, broadcast_bundles).groupBy("appids")
+        level = materialize(grown.agg(F.expr("sum(owners) AS owners")).where(f"owners >= {needed}"))
         found = found.union(level)
     return found.where("size(appids) > 1").selectExpr(
         "appids",
@@ -142,3 +137,13 @@ def frequent_bundles(
         "owners",
         f"try_divide(owners, {players}L) AS support",
     )
+
+
+def _grow_bundles(shards: Shards, bitmaps: DataFrame, level: DataFrame, most: int) -> DataFrame:
+    """Each shard's counts for the next level. The last one is broadcast if it is small enough."""
+    schema = "appids array<bigint>, owners bigint"
+    by_shard = shards.group(bitmaps)
+    if level.count() > most:
+        return by_shard.cogroup(shards.copy_to_all(level)).applyInArrow(grow_bundles, schema)
+    bundles = level.sparkSession.sparkContext.broadcast(level.select("appids").toArrow())
+    return by_shard.applyInArrow(lambda shard: grow_bundles(shard, bundles.value), schema)

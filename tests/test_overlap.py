@@ -79,6 +79,16 @@ def test_bundles(spark, any_crawl):
     assert_rows(frequent_game_bundles(spark, any_crawl), expected)
 
 
+def test_bundles_are_the_same_when_too_many_to_broadcast(spark):
+    owned = frame(spark, "steamid bigint, appid bigint", skewed_rows(1))
+    sent, copied = (
+        co_ownership.frequent_bundles(owned, min_owners=6, broadcast_bundles=most).collect()
+        for most in (1_000, 0)
+    )
+    assert sent
+    assert_rows(copied, sent)
+
+
 def assert_nearly_all(found, true):
     found, true = [tuple(row) for row in found.collect()], set(true)
     assert len(set(found)) == len(found)
