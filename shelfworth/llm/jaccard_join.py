@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfworth.joins import every_slice, lookup, slice_groups, spread_groups, spread_rows
 from shelfworth.llm import arrays, minhash
+from shelfworth.llm.components import merge_groups
 from shelfworth.llm.tables import attach, boxed, digest, store, text_bytes, unboxed
 from shelfworth.llm.tasks import Columns, map_groups, map_texts
-from shelfworth.operators.graph import connected_components
 from shelfworth.sources.scratch import release
 
 _BAND_WIDTH = 5
@@ -82,7 +82,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each different text, by the digest ``key``."""
     size = similarity.signature_size()
-    tiles = _Tiles(similarity, minhash.PosteriorTest(size, similarity.threshold, similarity.tolerance))
+    test = minhash.PosteriorTest(size, similarity.threshold, similarity.tolerance)
+    tiles = _Tiles(similarity, test)
     signed = map_texts(
         docs.select("doc_id", digest(text_bytes()).alias("key"), text_bytes()),
         tiles.sign,
@@ -94,9 +95,11 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.expr("count(*) AS copies"), F.expr("min(doc_id) AS first_id"))
         .withColumn("text_id", F.monotonically_increasing_id())
     )
-    links = _verified_links(docs, texts, _components(_plausible_edges(texts, tiles)), tiles)
+    clusters = merge_groups(_plausible_groups(texts, tiles)).toDF("text_id", "label")
+    links = _verified_links(docs, texts, clusters, tiles)
 
-    across_tiles = _components(links.where("tiled").select("text_id", "leader"))
+    tiled = links.where("tiled").selectExpr("text_id", "leader AS label")
+    across_tiles = tiled if tiled.isEmpty() else merge_groups(tiled).toDF("text_id", "label")
     linked = links.groupBy("text_id").agg(
         F.expr("min(leader) AS leader"), F.expr("sum(linked) AS linked")
     )
@@ -120,17 +123,11 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(labelled, classes, "label").withColumn("leads", F.expr("key = leading_key"))
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """``text_id, label`` for the ends of the edges, which are the two columns given."""
-    edges = store(edges.toDF("a", "b").where("a != b").distinct())
-    return (edges if edges.isEmpty() else connected_components(edges)).toDF("text_id", "label")
+def _plausible_groups(texts: DataFrame, tiles: _Tiles) -> DataFrame:
+    """Texts and their groups, which join any two that share a bucket and pass the Bayesian test.
 
-
-def _plausible_edges(texts: DataFrame, tiles: _Tiles) -> DataFrame:
-    """Edges that connect any two texts which share a bucket and pass the Bayesian test.
-
-    The slices of a bucket full of near copies are each connected within. These are tied to a
-    node that stands for the bucket and need no tile with each other, which keeps the work linear.
+    The slices of a bucket full of near copies are each connected within. Together they make one
+    group and need no tile with each other, which keeps the work linear.
     """
     slice_size = tiles.similarity.slice_size
     places = f"sequence(1, {tiles.test.size - _BAND_WIDTH + 1}, {_BAND_WIDTH})"
@@ -145,7 +142,7 @@ def _plausible_edges(texts: DataFrame, tiles: _Tiles) -> DataFrame:
         .agg(F.expr("collect_list(struct(text_id, signature)) AS members"))
         .withColumns({"ids": F.col("members.text_id"), "leaders": connect("members")})
         .withColumn("members", F.expr(f"if(group_size > {slice_size}, members, NULL)"))
-        .withColumn("connected", F.expr("array_min(leaders) = array_max(leaders)"))
+        .withColumn("connected", F.expr("coalesce(forall(leaders, l -> l = leaders[0]), false)"))
     )
     crowded = slices.where(f"group_size > {slice_size}")
     others = crowded.selectExpr("bucket", "slice AS other", "connected", "members AS more")
@@ -159,10 +156,11 @@ def _plausible_edges(texts: DataFrame, tiles: _Tiles) -> DataFrame:
     across = spread_rows(pairs, ["bucket", "slice", "other"]).select(
         both["text_id"].alias("ids"), connect(both).alias("leaders")
     )
-    # Text ids are never negative, so negative numbers are free to stand for buckets.
-    to_bucket = crowded.where("connected").selectExpr("leaders[0]", "-1 - shiftrightunsigned(bucket, 1)")
-    within = slices.select("ids", "leaders")
-    return within.union(across).selectExpr("inline(arrays_zip(ids, leaders))").union(to_bucket)
+    # Groups are named by a text id. Those are never negative, which leaves room for buckets.
+    whole = f"connected AND group_size > {slice_size}"
+    as_bucket = "array_repeat(-1 - shiftrightunsigned(bucket, 1), size(ids))"
+    within = slices.selectExpr("ids", f"if({whole}, {as_bucket}, leaders) AS leaders")
+    return within.union(across).selectExpr("inline(arrays_zip(ids, leaders))").dropna()
 
 
 def _verified_links(
@@ -211,7 +209,7 @@ class _Tiles:
         return docs["doc_id"], docs["key"], np.diff(arrays.unpack(docs["bytes"])[1]), packed
 
     def connect(self, lists: pa.ListArray) -> pa.ListArray:
-        """For each member of each list, the least id that surviving pairs connect it to.
+        """For each member of each list, the least id that surviving pairs connect it to, or null.
 
         All lists are worked on at once, first the members one place apart, then two, and so on.
         Pairs that are connected already are skipped, and so are lists that are in one piece.
@@ -233,7 +231,8 @@ class _Tiles:
                 break
         least = members.field("text_id").to_numpy().copy()
         np.minimum.at(least, leaders, least.copy())
-        return pa.ListArray.from_arrays(bounds, least[leaders])
+        alone = np.bincount(leaders)[leaders] == 1
+        return pa.ListArray.from_arrays(bounds, pa.array(least[leaders], mask=alone))
 
     def verify(self, tile: pa.Table) -> Columns:
         """For each linked text, one text of its component and the rows that it is linked to."""
