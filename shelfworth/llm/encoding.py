@@ -5,16 +5,20 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfworth.llm import arrays
 from shelfworth.llm.words import WordCache, distinct_strings, is_blank
 
 ID_TYPE = np.dtype("<u4")
+# Up to here, all versions of Unicode in use agree on what is a letter.
+_LAST_CYRILLIC = "\u052f"
 
 
 def tokenizer_file(name: str) -> Path:
@@ -36,7 +40,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _is_plain_byte_level(json.loads(definition))
-        self._cache = WordCache(self._encode_each)
+        self._merge = self._tokenizer.model.tokenize
+        self._stand_ins = _byte_stand_ins()
+        self._cache = WordCache(self._encode_part)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and each text's bounds in them."""
@@ -51,9 +57,22 @@ class Encoder:
         ids, bounds = arrays.unpack(encoded.take(codes), ID_TYPE)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_each(self, parts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [np.array(encode(p, add_special_tokens=False).ids, ID_TYPE).tobytes() for p in parts]
+    def _encode_part(self, part: str) -> bytes:
+        """A word of common letters is one piece already, and goes straight to the model."""
+        word = part.removeprefix(" ")
+        if self._may_cut and word.isalpha() and (word.isascii() or max(word) <= _LAST_CYRILLIC):
+            spelled = part.encode().decode("latin-1").translate(self._stand_ins)
+            ids = [token.id for token in self._merge(spelled)]
+        else:
+            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _byte_stand_ins() -> str:
+    """The character for each byte: itself if it is visible, else the next one from U+0100 on."""
+    alphabet = set(ByteLevel.alphabet())
+    spare = map(chr, range(256, 512))
+    return "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(256))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -64,8 +83,9 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            re.search(r"[\s.,]", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
-            for t in definition.get("added_tokens", [])
+            re.search(r"[\s.,]|^\w+$", token["content"])
+            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
+            for token in definition.get("added_tokens", [])
         )
     )
 

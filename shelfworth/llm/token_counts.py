@@ -80,7 +80,7 @@ class PieceCounter:
             self._automaton.add_word(piece, (len(piece), score, piece != vocabulary.unknown))
         self._automaton.make_automaton()
         self._longest = max(map(len, vocabulary.scores))
-        self._cache = WordCache(lambda words: map(self.count_word, words))
+        self._cache = WordCache(self.count_word)
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = arrays.unpack(pc.replace_substring(texts, WORD_START, " "))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ from shelfworth.llm.arrays import octets, pack, ranges, scramble, unpack
 
 # What ``Words`` finds, as a regular expression.
 WORD = r"[^\x20\x09-\x0D]+"
+# About what Python needs for a dictionary entry with two small objects.
+_ENTRY_BYTES = 140
 
 
 def is_blank(data: np.ndarray) -> np.ndarray:
@@ -82,20 +84,23 @@ class Words:
         return np.diff(np.concatenate([[0], np.cumsum(per_word)])[self.bounds])
 
 
-class WordCache:
-    """Remembers a costly function of words within a task, in bounded memory."""
+class WordCache(dict):
+    """Remembers a costly function of a word within a task, in bounded memory."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], max_bytes: int = 96 << 20):
+    def __init__(self, compute: Callable[[str], object], max_bytes: int = 96 << 20):
+        super().__init__()
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: dict[bytes, object] = {}
         self._bytes = 0
 
     def __call__(self, words: list[bytes]) -> list:
-        """The values of these different words. Bytes that are not UTF-8 read as U+FFFD."""
+        """The values of these words. Bytes that are not UTF-8 read as U+FFFD."""
         if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._compute([w.decode(errors="replace") for w in new])))
-        self._bytes += 140 * len(new) + 3 * sum(map(len, new))
-        return list(map(self._known.__getitem__, words))
+            self.clear()
+            self._bytes = 0
+        return list(map(self.__getitem__, words))
+
+    def __missing__(self, word: bytes) -> object:
+        self._bytes += _ENTRY_BYTES + 3 * len(word)
+        self[word] = value = self._compute(word.decode("utf-8", "replace"))
+        return value

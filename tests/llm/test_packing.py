@@ -14,7 +14,7 @@ from shelfworth.llm.encoding import Encoder, tokenizer_file
 from shelfworth.llm.packing import Layout, Packer, Piece, pack_documents, sequences
 from tests.llm.corpora import awkward_rows, frame
 
-FRAGMENTS = [*" \t\n\r.,'sa1é\x1c\x85\xa0 　あ", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r.,'sa1éжí\x1c\x85\xa0 　あ", "'ll", "  ", "<|endoftext|>"]
 TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 

@@ -29,6 +29,6 @@ def test_fingerprints_that_agree_in_one_lane_are_kept_apart():
 
 def test_a_full_cache_starts_again():
     computed = []
-    cache = WordCache(lambda words: computed.extend(words) or map(len, words), max_bytes=300)
+    cache = WordCache(lambda word: computed.append(word) or len(word), max_bytes=300)
     assert [cache([b"a", b"bb"]), cache([b"bb", b"c"]), cache([b"bb"])] == [[1, 2], [2, 1], [2]]
     assert computed == ["a", "bb", "c", "bb"]
