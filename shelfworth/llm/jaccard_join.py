@@ -61,7 +61,9 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     ``n_links`` counts the other rows that it is linked to, copies of its text included. A class
     is all that links connect, directly or not; it has ``class_size`` rows, and ``class_id`` is
     their least ``doc_id``, or null if none has an id. A text shorter than a shingle is linked
-    only to texts of the same words, so all texts without words form one class.
+    only to texts of the same words, so all null and blank texts form one class. A similarity of
+    exactly the threshold is a link, and so is a repeated row. Texts count whole, however long.
+    Other columns stay unless they have a result's name; no rows give no rows.
     """
     classes = _text_classes(docs, similarity).select("key", "class_id", "class_size", "n_links")
     return attach(docs, digest(text_bytes()), classes)

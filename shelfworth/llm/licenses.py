@@ -190,7 +190,9 @@ def scan_licenses(
     A finding is a paragraph from byte ``start`` to ``end`` with its likeliest ``family``, the
     first on a tie, that family's ``probability``, and ``template_match``: the largest share of a
     template's word pairs that it holds. ``licenses`` lists the families of the confirmed findings,
-    sorted and each once. Both are empty, never null, if there is nothing to report.
+    sorted and each once. Both are empty, never null, if there is nothing to report, as for a null
+    text. Each row is scanned whole and on its own, whatever its id. Other columns stay unless they
+    have one of these two names; no rows give no rows.
     """
     find = text_function(lambda: partial(classifier.findings, max_unknown=max_unknown), _FINDINGS)
     found = docs.withColumn("findings", find(text_bytes()))

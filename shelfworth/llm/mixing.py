@@ -53,8 +53,9 @@ class Mix:
     """The mix of documents with a ``source`` by a recipe. It does not depend on partitioning.
 
     A null source is a source. Each source gives exactly its target, rounded to whole words, so
-    at most one of its documents is taken in part. Documents without words are never taken. Rows
-    that are equal in every column are told apart by their ``copy`` number.
+    at most one of its documents is taken in part. Null and blank texts are never taken, and a long
+    one spans many blocks. Rows that are equal in every column are told apart by their ``copy``
+    number, so ids may be null or repeat. Other columns may have any name; no rows give no rows.
 
     ``sources`` has ``source, source_size, target``. ``pieces`` is the schedule: which ``length``
     words from word ``start`` of which document a ``slot`` holds at which ``offset``, and in which
@@ -148,6 +149,7 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     Targets are ``least(cap, level * weight)``. Sources fill up in the order of cap per weight.
     Supposing that just those before a source are full gives a level that is never too high, and
     right for the first one that is not full. So the level is the greatest of these guesses.
+    These windows see one row per source, never a document.
     """
     by_name = Window.orderBy(F.asc_nulls_last("origin.source"))
     sources = (

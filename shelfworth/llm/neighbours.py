@@ -62,7 +62,8 @@ def nearest_neighbours(
     start at 1 with the largest; ties go to the smaller id. A query never finds its own id, and it
     gets ``k`` neighbours unless there are fewer. Rows take no part if their id or vector is null,
     or the vector is zero, holds a null or non-finite value or is not of the commonest length.
-    Several vectors of one id count as one, with their best score. Other columns are ignored.
+    Several vectors of one id count as one, with their best score. Other columns are ignored, and
+    without usable queries or vectors there are no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     shapes = vectors.groupBy(F.size("vector").alias("size"))

@@ -58,8 +58,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | Path, layout: Layout) -> Da
 
     A piece has the ``length`` ids from ``start`` of the ``doc_tokens`` of ``doc_id``, as
     little-endian 32-bit ``ids``, and lies at ``offset`` in ``sequence_id``. Sequences have no gaps;
-    their ids are unique but not consecutive. An empty text is the end id alone, repeated rows are
-    each packed, and other columns are left out. Of windows that fit equally, the one that has
+    their ids are unique but not consecutive. A null or empty text is the end id alone, and a long
+    one fills whole sequences first. Every row is packed, also a repeated one or one without an id.
+    Other columns are left out; no rows give no rows. Of windows that fit equally, the one that has
     waited longest is taken.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))

@@ -71,8 +71,10 @@ def judge_documents(
     follow ``base_failed``, ``kept``, ``bits_per_byte`` and ``bits_per_word``.
 
     The model is fitted on all of ``docs`` unless one is given. Bands come from the different texts
-    that pass the base rules; a null language has its own. Empty texts fail the base rules, and a
-    value on the edge of a band is kept.
+    that pass the base rules; a null language has its own. Null and empty texts fail the base
+    rules, long ones are scored whole, and a value on the edge of a band is kept. Repeated rows
+    each get the same verdict, whatever their id. Other columns stay unless they have a result's
+    name; no rows give no rows.
     """
     return attach(docs, document_key("lang"), _verdicts(docs, rules, model))
 

@@ -80,7 +80,10 @@ def fit_text_classifier(
 
 
 def score_texts(docs: DataFrame, classifier: TextClassifier) -> DataFrame:
-    """Add ``text_quality``, the probability that the text alone gives. Nothing is shuffled."""
+    """Add ``text_quality``, the probability that the text alone gives. Nothing is shuffled.
+
+    Each row is scored whole and on its own, whatever its id, and a null text as an empty one.
+    """
     log_odds = text_function(lambda: classifier.log_odds, "double")
     return docs.withColumn("text_quality", _chance(log_odds(text_bytes())))
 
@@ -103,6 +106,8 @@ def pool_by_site(scored: DataFrame, base_rate: float, threshold: float = 0.5) ->
     ``path_quality`` on that and on the path's other documents, so no text is counted twice. A
     document without a host has the corpus mean for both, and a null path is a path of its own.
     ``kept`` holds from the threshold up; a null score gives a null quality and is not kept.
+    Repeated rows each count. Other columns stay unless they have a result's name; no rows give no
+    rows.
     """
     rows = boxed(scored, F.struct("host", "path").alias("site"), F.col("text_quality").alias("own"))
     paths = store(

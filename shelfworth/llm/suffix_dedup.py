@@ -47,7 +47,10 @@ def remove_repeated_bytes(
 
     Adds ``n_bytes``, ``removed`` (the maximal spans, as byte ``start`` and ``end``) and
     ``kept_bytes``. ``text`` becomes what is kept, with U+FFFD for a character cut in two; a null
-    stays null. ``shard_bytes`` is the text that a task sorts at a time and changes no result.
+    stays null and has no bytes. Every input row comes back, whatever its id or length, with its
+    other columns unless they have a result's name; no rows give no rows.
+
+    ``shard_bytes`` is the text that a task sorts at a time and changes no result.
     """
     if not 24 <= min_bytes <= 1 << 20:
         raise ValueError("min_bytes must lie between 24 and 2 ** 20")

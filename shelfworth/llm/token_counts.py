@@ -62,7 +62,11 @@ class Vocabulary:
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens``, which is 0 for an empty text. Nothing is shuffled."""
+    """Add ``n_tokens``, in place of any column of that name. Nothing is shuffled.
+
+    It is 0 for a null or empty text, and counts a long one whole. Each row is counted on its own,
+    whatever its id and other columns hold; no rows give no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
     count = text_function(lambda: PieceCounter(Vocabulary(**shared.value)).count_texts, "bigint")
     return docs.withColumn("n_tokens", count(text_bytes()))

@@ -62,7 +62,8 @@ def remove_repeated_windows(docs: DataFrame, windows: Windows = Windows()) -> Da
     Windows are judged on the input. Rows with equal ids take nothing from each other, and a null
     id counts as the largest. A removed word takes the white space after it along; all else in
     ``text`` stays as it is, and a null stays null. Adds ``n_removed`` (words) and ``removed``
-    (the spans, as byte ``start`` and ``end``).
+    (the spans, as byte ``start`` and ``end``), in place of any input columns of those names. Every
+    row comes back, and a text shorter than a window loses nothing; no rows give no rows.
     """
     rows = _cut(docs, windows)
     return unboxed(rows, text=rows["kept"], n_removed=rows["n"], removed=rows["spans"])
