@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before has kept. Its result is written as Parquet to
 the folder in ``spark.checkpoint.dir``, so a lost executor never costs more than one stage.
 
+Every stage takes any rows. A null text is empty, so the first stage drops it, and of repeated rows
+the second keeps one. A null id ranks after all others; a null language or source is one of its
+own. Further columns of any name pass through to the packing, and no rows give no rows.
+
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
