@@ -41,7 +41,13 @@ def map_partitions(
 ) -> DataFrame:
     """Run a kernel that keeps state over the batches of a partition."""
     layout = _layout(schema)
-    return df.mapInArrow(lambda batches: (_batch(c, layout) for c in kernel(batches)), schema)
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(columns, layout) for columns in kernel(batches))
+        # The worker lives on, and its next task may need its memory from NumPy instead.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 def map_texts(
