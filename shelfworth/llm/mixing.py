@@ -186,7 +186,8 @@ def _slots(sources: DataFrame) -> DataFrame:
     bits = (total - 1).bit_length()
     shares = sources.where("blocks > 0").select("source_id", "blocks", "blocks_through")
     reversed_bits = f"conv(reverse(lpad(bin(point), {bits}, '0')), 2, 10)"
-    slots = (
+    # Unless they are stored, Spark takes the slots for as few as the sources and broadcasts them.
+    slots = store(
         _each_number(shares, "blocks_through - blocks", "blocks_through", "point", spread=True)
         .selectExpr("source_id", f"bigint({reversed_bits}) AS slot")
         .withColumn("stretch", F.shiftright("slot", max(bits // 2, 10)))
