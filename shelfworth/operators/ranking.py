@@ -140,5 +140,6 @@ def running_totals(
     )
     rows = Window.partitionBy(group, bucket).orderBy(*order)
     within = F.sum(amount).over(rows.rowsBetween(Window.unboundedPreceding, 0)) - amount
-    based = df.join(bases, [group, bucket])
+    # The window needs this shuffle anyway, so a broadcast would only cost memory.
+    based = df.join(bases.hint("merge"), [group, bucket])
     return based.withColumn("before", F.col("base") + within).drop("base")
