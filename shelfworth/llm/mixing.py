@@ -75,7 +75,7 @@ class Mix:
         sources = store(_targets(sized, recipe))
         self._sized = lookup(sized, sources, "origin")
         self._pieces = store(
-            _blocks(self._sized, recipe).join(_slots(sources), ["source_id", "block"])
+            _blocks(self._sized, recipe).join(_slots(sources).hint("merge"), ["source_id", "block"])
         )
         self.sources = sources.select("origin.source", "source_size", "target")
         self.pieces = self._pieces.withColumn("doc_id", F.col("key.id")).select(
