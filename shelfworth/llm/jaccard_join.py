@@ -7,6 +7,10 @@
 
 Large buckets and clusters are cut into slices, and each pair of slices is a *tile* of bounded
 size for some task. A tile returns one row per text, never one per pair.
+
+A large cluster is mostly one text with small edits. Each member is compared once with the
+cluster's *centre*, the shingles that most members have. Those that stray so little that their links
+are proved by this alone form the *core*, and need no tile with each other.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from shelfworth.joins import every_slice, lookup, slice_groups, spread_groups, s
 from shelfworth.llm import arrays, minhash
 from shelfworth.llm.components import merge_groups
 from shelfworth.llm.tables import attach, boxed, digest, store, text_bytes, unboxed
-from shelfworth.llm.tasks import Columns, map_groups, map_texts
+from shelfworth.llm.tasks import Columns, map_cogroups, map_groups, map_texts
 from shelfworth.sources.scratch import release
 
 _BAND_WIDTH = 5
@@ -65,8 +69,9 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     exactly the threshold is a link, and so is a repeated row. Texts count whole, however long.
     Other columns stay unless they have a result's name; no rows give no rows.
     """
-    classes = _text_classes(docs, similarity).select("key", "class_id", "class_size", "n_links")
-    return attach(docs, digest(text_bytes()), classes)
+    classes = _text_classes(docs, similarity, count_links=True)
+    results = classes.select("key", "class_id", "class_size", "n_links")
+    return attach(docs, digest(text_bytes()), results)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -74,15 +79,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     It is one with the least ``doc_id``, null last. Ties are broken by the rows' content.
     """
-    leaders = _text_classes(docs, similarity).where("leads").select("key", "class_id")
+    classes = _text_classes(docs, similarity, count_links=False)
+    leaders = classes.where("leads").select("key", "class_id")
     rows = lookup(boxed(docs, digest(text_bytes()).alias("key")), leaders, "key")
     tied = Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row")))
     rows = rows.where("row.doc_id <=> class_id").withColumn("place", F.row_number().over(tied))
     return unboxed(rows.where("place = 1"))
 
 
-def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row for each different text, by the digest ``key``."""
+def _text_classes(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """One row for each different text, by the digest ``key``; with ``n_links`` if asked for."""
     size = similarity.signature_size()
     test = minhash.PosteriorTest(size, similarity.threshold, similarity.tolerance)
     tiles = _Tiles(similarity, test)
@@ -98,7 +104,10 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("text_id", F.monotonically_increasing_id())
     )
     clusters = merge_groups(_plausible_groups(texts, tiles)).toDF("text_id", "label")
-    links = _verified_links(docs, texts, clusters, tiles)
+    members = _with_bytes(store(texts.join(clusters, "text_id")), docs)
+    cores = _cores(members, tiles, all_linked=count_links)
+    links = store(_verified_links(members, cores, tiles).union(_core_links(cores)))
+    release(members, cores)
 
     tiled = links.where("tiled").selectExpr("text_id", "leader AS label")
     across_tiles = tiled if tiled.isEmpty() else merge_groups(tiled).toDF("text_id", "label")
@@ -122,7 +131,8 @@ def _text_classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.expr("sum(copies) AS class_size"),
         F.expr("min(struct(first_id IS NULL, first_id, key)).key AS leading_key"),
     )
-    return lookup(labelled, classes, "label").withColumn("leads", F.expr("key = leading_key"))
+    classed = lookup(labelled, classes, "label").withColumn("leads", F.expr("key = leading_key"))
+    return classed if count_links else classed.drop("n_links")
 
 
 def _plausible_groups(texts: DataFrame, tiles: _Tiles) -> DataFrame:
@@ -165,37 +175,104 @@ def _plausible_groups(texts: DataFrame, tiles: _Tiles) -> DataFrame:
     return within.union(across).selectExpr("inline(arrays_zip(ids, leaders))").dropna()
 
 
-def _verified_links(
-    docs: DataFrame, texts: DataFrame, clusters: DataFrame, tiles: _Tiles
-) -> DataFrame:
-    """For each tile of a cluster and each text with a link in it, what ``_Tiles.verify`` says."""
-    members = store(texts.join(clusters, "text_id"))
-    by_count, by_bytes = f"count(*) / {tiles.similarity.slice_size}", f"sum(size) / {_SLICE_BYTES}"
-    sizes = members.groupBy("label").agg(
-        F.expr(f"least(ceil(greatest({by_count}, {by_bytes})), count(*)) AS slices")
-    )
+def _with_bytes(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Replace a stored table of texts by one that also has their ``bytes``."""
     bodies = docs.select(digest(text_bytes()).alias("key"), text_bytes())
     bodies = lookup(bodies, members.select("key"), "key", "left_semi").dropDuplicates(["key"])
+    # Near copies compress so well that Spark would take any number of them for a small table.
+    completed = store(members.join(bodies.hint("merge"), "key").drop("key", "first_id"))
+    release(members)
+    return completed
+
+
+def _slices_for(rows: str, slice_size: int) -> Column:
+    """Aggregates to the number of slices that the members which meet a condition need."""
+    count, size = f"count_if({rows})", f"sum(if({rows}, size, 0))"
+    enough = f"ceil(greatest({count} / {slice_size}, {size} / {_SLICE_BYTES}))"
+    return F.expr(f"least({enough}, {count})")
+
+
+def _cores(members: DataFrame, tiles: _Tiles, all_linked: bool) -> DataFrame:
+    """``label, text_id, copies`` of the core of each cluster that has several slices, stored.
+
+    Two texts share at least the centre less what either is ``missing``, and together they have at
+    most the centre and what each has ``extra``. By this bound, any two texts of the core are
+    linked if ``all_linked``. Otherwise each is linked to the text nearest to the centre, which
+    admits more. The centre is taken from one slice; a poor one only makes the core smaller.
+    """
+    threshold, slice_size = tiles.similarity.threshold, tiles.similarity.slice_size
+    sizes = members.groupBy("label").agg(_slices_for("true", slice_size).alias("slices"))
+    sizes = store(sizes.where("slices > 1"))
+    if sizes.isEmpty():
+        return members.select("label", "text_id", "copies").limit(0)
+
+    sliced = lookup(members, sizes, "label").withColumn(
+        "slice", F.expr("pmod(xxhash64(text_id), slices)")
+    )
+    centres = map_groups(
+        sliced.where("slice = 0").groupBy("label"),
+        tiles.centre,
+        "label bigint, slices bigint, centre binary",
+    ).selectExpr("label", "explode(sequence(0, slices - 1)) AS slice", "centre")
+    texts, centres = (spread_groups(side, ["label", "slice"]) for side in (sliced, centres))
+    strays = store(
+        map_cogroups(
+            texts.cogroup(centres),
+            tiles.stray,
+            "label bigint, text_id bigint, copies bigint, centre int, missing int, extra int",
+        )
+    )
+    if all_linked:
+        paired = strays.withColumn("other", F.struct("missing", "extra"))
+    else:
+        distance = F.col("missing") + threshold * F.col("extra")
+        nearest = F.min(F.struct(distance, "missing", "extra")).alias("other")
+        paired = lookup(strays, strays.groupBy("label").agg(nearest), "label")
+    bound = F.expr("(centre - missing - other.missing) / (centre + extra + other.extra)")
+    cores = store(paired.where(bound >= threshold).select("label", "text_id", "copies"))
+    release(sizes, strays)
+    return cores
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Each core as if it were one more tile, in which all pairs are links."""
+    totals = cores.groupBy("label").agg(
+        F.expr("min(text_id) AS leader"), F.expr("sum(copies) AS rows")
+    )
+    return lookup(cores, totals, "label").selectExpr(
+        "text_id", "true AS tiled", "leader", "rows - copies AS linked"
+    )
+
+
+def _verified_links(members: DataFrame, cores: DataFrame, tiles: _Tiles) -> DataFrame:
+    """For each tile of a cluster and each text with a link in it, what ``_Tiles.verify`` says.
+
+    The first slices of a cluster hold its ``fringe`` and meet all. Those of the core come after.
+    """
+    slice_size = tiles.similarity.slice_size
+    marked = members.join(cores.selectExpr("text_id", "true AS core"), "text_id", "left")
+    marked = marked.fillna({"core": False})
+    sizes = marked.groupBy("label").agg(
+        _slices_for("NOT core", slice_size).alias("fringe"),
+        _slices_for("core", slice_size).alias("central"),
+    )
+    own = "if(core, fringe, 0) + pmod(xxhash64(text_id), if(core, central, fringe))"
     dealt = (
-        lookup(members, sizes, "label")
-        .join(bodies, "key")
-        .selectExpr("*", "pmod(xxhash64(key), slices) AS slice")
-        .selectExpr("*", "explode(sequence(0, slices - 1)) AS other")
+        lookup(marked, sizes.where("fringe > 0"), "label")
+        .selectExpr("*", f"{own} AS slice")
+        .selectExpr("*", "explode(sequence(0, fringe + if(core, 0, central) - 1)) AS other")
         .selectExpr(
-            "* EXCEPT (key, size, first_id, slices, other)",
-            "slices > 1 AS tiled",
+            *("label", "text_id", "copies", "signature", "bytes", "slice"),
+            "fringe + central > 1 AS tiled",
             "least(slice, other) AS low",
             "greatest(slice, other) AS high",
         )
     )
-    links = map_groups(
+    return map_groups(
         spread_groups(dealt, ["label", "low", "high"]),
         tiles.verify,
         "text_id bigint, tiled boolean, leader bigint, linked bigint",
     )
-    links = store(links)
-    release(members)
-    return links
 
 
 @dataclass(frozen=True)
@@ -236,6 +313,27 @@ class _Tiles:
         alone = np.bincount(leaders)[leaders] == 1
         return pa.ListArray.from_arrays(bounds, pa.array(least[leaders], mask=alone))
 
+    def centre(self, texts: pa.Table) -> Columns:
+        """The fingerprints of the shingles that most texts of a slice have."""
+        found = minhash.shingles(texts["bytes"], self.similarity.shingle_words, lanes=2)
+        different, shingle, _ = _holdings(*found)
+        usual = different[:, 2 * np.bincount(shingle) > len(texts)]
+        return texts["label"][:1], texts["slices"][:1], [usual.tobytes()]
+
+    def stray(self, texts: pa.Table, centres: pa.Table) -> Columns:
+        """For each text, the size of the centre, how much of it is missing and what is extra."""
+        if not (len(texts) and len(centres)):
+            return [()] * 6
+        centre = arrays.unpack(centres["centre"], np.uint64)[0].reshape(2, -1)
+        own, counts = minhash.shingles(texts["bytes"], self.similarity.shingle_words, lanes=2)
+        _, shingle, text = _holdings(np.hstack([own, centre]), np.append(counts, centre.shape[1]))
+        central = np.isin(shingle, shingle[text == len(texts)], kind="table")
+        held, shared = (
+            np.bincount(part, minlength=len(texts))[: len(texts)] for part in (text, text[central])
+        )
+        size = np.full(len(texts), centre.shape[1])
+        return texts["label"], texts["text_id"], texts["copies"], size, size - shared, held - shared
+
     def verify(self, tile: pa.Table) -> Columns:
         """For each linked text, one text of its component and the rows that it is linked to."""
         upper = tile["slice"].to_numpy() == tile["high"].to_numpy()
@@ -259,12 +357,17 @@ class _Tiles:
         return ids[rows], tile["tiled"].take(rows), ids[leaders[rows]], linked[rows]
 
 
+def _holdings(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different shingles, and the sorted, different pairs of one and a text that has it."""
+    order, bounds = arrays.group_fingerprints(fingerprints)
+    cells = np.sort(arrays.owners(np.diff(bounds)) * len(counts) + arrays.owners(counts)[order])
+    shingle, text = np.divmod(cells[arrays.run_bounds(cells)[:-1]], len(counts))
+    return fingerprints[:, order[bounds[:-1]]], shingle, text
+
+
 def _common_shingles(texts: pa.ChunkedArray, width: int) -> np.ndarray:
     """The matrix of how many different shingles each two texts share."""
-    fingerprints, counts = minhash.shingles(texts, width, lanes=2)
-    order, bounds = arrays.group_fingerprints(fingerprints)
-    cells = np.sort(arrays.owners(np.diff(bounds)) * len(texts) + arrays.owners(counts)[order])
-    shingle, text = np.divmod(cells[arrays.run_bounds(cells)[:-1]], len(texts))
+    _, shingle, text = _holdings(*minhash.shingles(texts, width, lanes=2))
     own = np.bincount(text)
 
     shared = np.bincount(shingle) > 1

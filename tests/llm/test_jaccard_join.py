@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfworth.llm import arrays, minhash
+from shelfworth.llm import arrays, jaccard_join, minhash
 from shelfworth.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_classes
 from tests.llm.corpora import CLASHING, Prose, awkward_rows, frame, tally, words_of
 
@@ -67,6 +67,35 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert all(classes[row][1] == row[0] for row in kept)
 
 
+def test_the_least_id_of_each_crowded_class_stays(spark):
+    rows = crowded_rows()
+    kept = drop_near_duplicates(frame(spark, rows), Similarity(slice_size=16))
+    leaders = {class_id for _, class_id, _, _ in brute_force(rows)}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(leaders)
+
+
+def test_close_copies_need_no_tiles_with_each_other(spark, monkeypatch):
+    """Any two of the copies are exactly at the threshold; the last text is just below it."""
+    base = " ".join(f"w{i}" for i in range(84))
+    texts = [base + "".join(f" t{t}e{i}" for i in range(10 + t // 320)) for t in range(321)]
+    rows, tiled = list(enumerate(texts)), spark.sparkContext.accumulator(0)
+    map_groups = jaccard_join.map_groups
+
+    def counting(groups, kernel, schema):
+        def run(tile):
+            tiled.add(len(tile) if "high" in tile.column_names else 0)
+            return kernel(tile)
+
+        return map_groups(groups, run, schema)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    found = jaccard_classes(frame(spark, rows), Similarity(slice_size=16)).collect()
+    classes = tally((r.doc_id, r.class_id, r.class_size, r.n_links) for r in found)
+    assert classes == tally(brute_force(rows))
+    assert {row.n_links for row in found} == {0, 319}
+    assert 0 < tiled.value < 2 * len(rows)
+
+
 def test_the_posterior_test_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     def pairs(shift):
         words = [[f"t{t}w{i}" for i in range(200)] for t in range(500)]
