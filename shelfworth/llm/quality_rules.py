@@ -43,10 +43,11 @@ class Rules:
     Perplexity is taken per byte and per word, as its logarithm in bits. The first is low for
     mechanical text; the second is high for text that is padded with anything but words. Each has
     a band around the median of the language, which reaches ``deviations`` robust standard
-    deviations up and down on a log scale, and at least by the factor ``min_ratio``, so that a
-    mass of near copies cannot close it. It widens for texts below ``steady_words``, whose
-    averages are less sure. The model learns much copied text by heart, so a text counts as below
-    a band only if it also is by the model's lower orders, on which copies have no effect.
+    deviations up and down on a log scale: at least by the factor ``min_ratio``, so that a mass of
+    near copies cannot close it, and at most by ``max_ratio``, so that no mass of texts can open it
+    to junk. It widens for texts below ``steady_words``, whose averages are less sure. The model
+    learns much copied text by heart, so a text counts as below a band only if it also is by the
+    model's lower orders, on which copies have no effect.
 
     ``broadcast_grams`` bounds the part of the model that is broadcast, at 16 bytes an n-gram. The
     rest is joined, with the same result.
@@ -59,6 +60,7 @@ class Rules:
     steady_words: int = 80
     order: int = 5
     broadcast_grams: int = 4_000_000
+    max_ratio: float = 1.5
 
 
 def judge_documents(
@@ -103,28 +105,39 @@ def _verdicts(docs: DataFrame, rules: Rules, model: KneserNey | None) -> DataFra
         *(f"{cost} / {kneser_ney.UNITS_PER_BIT} AS {name}" for name, cost in _MEASURES.items()),
     )
     scored = store(scored)
-    # Rounding bounds the number of different values, and with it the state of exact quartiles.
-    quartiles = (
-        scored.where("NOT base_failed")
-        .select("language", "key.content", *_MEASURES)
-        .distinct()
-        .groupBy("language")
-        .agg(
-            *(
-                F.percentile(F.round(_log(name), 3), [0.25, 0.5, 0.75]).alias(f"{name}_quartiles")
-                for name in _MEASURES
-            )
-        )
-    )
     kept = ~F.col("base_failed")
     for name in ("bits_per_byte", "bits_per_word"):
         place, by_types = _place_in_band(name, rules), _place_in_band(f"type_{name}", rules)
         kept &= (place <= 1) & (F.greatest(place, by_types) >= -1)
-    return lookup(scored, quartiles, "language", "left").select(
+    return lookup(scored, _quartiles(scored, rules), "language", "left").select(
         "key", *COUNTS, "base_failed", kept.alias("kept"), "bits_per_byte", "bits_per_word"
     )
 
 
+def _quartiles(scored: DataFrame, rules: Rules) -> DataFrame:
+    """For each language and measure, the quartiles of the texts that a band could hold.
+
+    All different texts give a first median. Those beyond ``max_ratio`` of it are then set aside,
+    so that a distant mass of junk or near copies neither moves the band nor widens it.
+    """
+    # Rounding bounds the number of different values, and with it the state of exact quartiles.
+    logs = (
+        scored.where("NOT base_failed")
+        .select("language", "key.content", *(F.round(_log(m), 3).alias(m) for m in _MEASURES))
+        .distinct()
+    )
+    medians, quartiles = [], []
+    for name in _MEASURES:
+        # This median is one of the values, so some text is always near it.
+        medians.append(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {name}) AS {name}_median")
+        near = F.abs(F.col(name) - F.col(f"{name}_median")) <= F.log(F.lit(rules.max_ratio))
+        quartiles.append(
+            F.percentile(F.when(near, F.col(name)), [0.25, 0.5, 0.75]).alias(f"{name}_quartiles")
+        )
+    centres = logs.groupBy("language").agg(*map(F.expr, medians))
+    return lookup(logs, centres, "language").groupBy("language").agg(*quartiles)
+
+
 def _log(measure: str) -> Column:
     return F.log(F.greatest(measure, F.lit(1e-6)))
 
@@ -132,7 +145,9 @@ def _log(measure: str) -> Column:
 def _place_in_band(measure: str, rules: Rules) -> Column:
     """0 at the median of the language, and -1 and 1 at the edges of its band."""
     lower, median, upper = (F.col(f"{measure}_quartiles")[i] for i in range(3))
-    usual = rules.deviations * (upper - lower) / _NORMAL_IQR
+    # A large group of texts to one side of the median can stretch only that side's quartile.
+    spread = 2 * F.least(median - lower, upper - median) / _NORMAL_IQR
+    usual = F.least(rules.deviations * spread, F.log(F.lit(rules.max_ratio)))
     shortness = F.greatest(rules.steady_words / F.greatest("n_words", F.lit(1)), F.lit(1.0))
     reach = F.greatest(usual, F.log(F.lit(rules.min_ratio))) * F.sqrt(shortness)
     return (_log(measure) - median) / reach

@@ -97,3 +97,35 @@ def test_both_sides_of_each_language_band_reject(spark):
     kept = keep_fluent(frame(spark, rows))
     assert kept.columns == ["doc_id", "text", "lang", "source"]
     assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
+def test_bands_hold_when_a_third_of_a_language_is_near_copies_or_gibberish(spark):
+    prose = Prose(9)
+
+    # The gibberish, the padded text and the near copies are made up for the test.
+    def gibberish():
+        return " ".join("".join(prose.random.choices("qwxyzjgf", k=5)) for _ in range(100))
+
+    def near_copy():
+        words = original.split(" ")
+        for word in prose.words(2):
+            words[prose.random.randrange(len(words))] = word
+        return " ".join(words)
+
+    original = prose.text(200)
+    clean = [prose.text(60 + i) for i in range(200)]
+    junk = [gibberish(), " ".join(f"{word}!!!!!!!!" for word in prose.words(100))]
+    copies, noise = [near_copy() for _ in range(150)], [gibberish() for _ in range(150)]
+    languages = {
+        "copies": {"clean": clean + copies[:100], "junk": junk},
+        "noise": {"clean": clean, "junk": junk + noise[:100]},
+        "both": {"clean": clean + copies, "junk": junk + noise},
+    }
+    rows = [
+        (0, text, lang, source)
+        for lang, sources in languages.items()
+        for source, texts in sources.items()
+        for text in texts
+    ]
+    kept = Counter((row.lang, row.source) for row in keep_fluent(frame(spark, rows)).collect())
+    assert kept == {(lang, "clean"): len(texts["clean"]) for lang, texts in languages.items()}
