@@ -3,8 +3,8 @@
 A multinomial logistic regression on word n-grams names a paragraph's licence family or calls it
 unknown. It learns the families from their templates set among paragraphs of the corpus, and the
 unknown class from such paragraphs alone and from lookalikes. Held-out examples calibrate the
-chance of the unknown class. A prediction is confirmed if the paragraph holds most of the word
-pairs of one of that family's templates.
+chance of the unknown class. A paragraph that is not unknown is held against all families. Each is
+confirmed if most word pairs of one of its templates stand there, outside another family's wording.
 """
 
 from __future__ import annotations
@@ -80,23 +80,28 @@ class Ngrams:
 
     def found_in(self, texts: pa.Array) -> SparseRows:
         """A 1 for each feature that a text has, however often and however long the text is."""
-        text, codes = self._runs(_plain_words(texts))
-        places = pc.index_in(codes, pa.array(self._codes)).fill_null(-1).to_numpy()
-        shape = len(texts), len(self._codes)
-        counts = SparseRows.counting(text[places >= 0], places[places >= 0], shape)
+        text, columns, _ = self.occurrences(texts)
+        counts = SparseRows.counting(text, columns, (len(texts), len(self._codes)))
         return counts._replace(values=np.ones(len(counts.values)))
 
-    def _runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the code of each run of known words. The words are the code's digits."""
+    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the feature and the last word of each occurrence, by length and then place."""
+        text, codes, last = self._runs(_plain_words(texts))
+        columns = pc.index_in(codes, pa.array(self._codes)).fill_null(-1).to_numpy()
+        known = columns >= 0
+        return text[known], columns[known], last[known]
+
+    def _runs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, code and last word of each run of known words, which are the code's digits."""
         digits = pc.index_in(words.strings(), self._vocabulary).fill_null(-1).to_numpy() + 1
         last = np.flatnonzero(digits)
         text, code = arrays.owners(words.counts)[last], digits[last].astype(np.int64)
-        runs = [(text, code)]
+        runs = [(text, code, last)]
         for _ in range(2):
             goes_on = (last + 1 < words.bounds[text + 1]) & (digits.take(last + 1, mode="clip") > 0)
             last, text = last[goes_on] + 1, text[goes_on]
             code = code[goes_on] * self._base + digits[last]
-            runs.append((text, code))
+            runs.append((text, code, last))
         return tuple(np.concatenate(runs, axis=1))
 
 
@@ -116,32 +121,64 @@ class LicenseClassifier:
     templates: np.ndarray
     template_classes: np.ndarray
 
-    def findings(self, texts: pa.Array, max_unknown: float) -> pa.Array:
-        """For each text, its paragraphs whose chance of being unknown is below the limit."""
+    def findings(self, texts: pa.Array, max_unknown: float, min_match: float) -> pa.Array:
+        """For each text, the families of its paragraphs that are unlikely enough to be unknown."""
         data, text_bounds = arrays.unpack(texts)
         bounds = paragraph_bounds(data, text_bounds)
-        features = self.ngrams.found_in(arrays.pack(data, bounds))
+        paragraphs = arrays.pack(data, bounds)
+        features = self.ngrams.found_in(paragraphs)
         logits = np.stack([features.times(row) for row in self.weights]) + self.intercepts[:, None]
         known = np.logaddexp.reduce(logits[1:])
         unknown = np.exp(-np.logaddexp(0, self.calibration.log_odds(known - logits[0])))
 
         hits = np.flatnonzero(unknown < max_unknown)
-        classes = logits[1:, hits].argmax(axis=0) + 1
+        matches = self._matches(paragraphs.take(hits), min_match)
+        reported = (matches >= min_match) & (matches > 0)
+        reported[np.arange(len(hits)), logits[1:, hits].argmax(axis=0) + 1] = True
+        rows, classes = np.nonzero(reported)
+        hits = hits[rows]
         chances = (1 - unknown[hits]) * np.exp(logits[classes, hits] - known[hits])
-        entries = zip(*np.searchsorted(features.rows, [hits, hits + 1]), classes)
-        matches = [
-            self.templates[np.ix_(self.template_classes == c, features.columns[a:b])].sum(1).max()
-            for a, b, c in entries
-        ]
         text = np.searchsorted(text_bounds, bounds[hits], "right") - 1
         starts, ends = bounds[hits] - text_bounds[text], bounds[hits + 1] - text_bounds[text]
         names = pa.array(self.families).take(classes - 1)
         found = pa.StructArray.from_arrays(
-            [starts, ends, names, chances, np.round(matches, 9)], _FINDING.names
+            [starts, ends, names, chances, matches[reported]], _FINDING.names
         )
         per_text = np.searchsorted(text, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(per_text, found.cast(_FINDING))
 
+    def _matches(self, paragraphs: pa.Array, min_match: float) -> np.ndarray:
+        """For each paragraph and class, the largest of its templates' ``_own_shares``."""
+        paragraph, columns, places = self.ngrams.occurrences(paragraphs)
+        order = np.argsort(paragraph, kind="stable")
+        bounds = np.searchsorted(paragraph[order], np.arange(len(paragraphs) + 1))
+        matches = np.zeros((len(paragraphs), len(self.weights)))
+        for row, entries in zip(matches, np.split(order, bounds[1:-1])):
+            shares = self._own_shares(columns[entries], places[entries], min_match)
+            np.maximum.at(row, self.template_classes, shares)
+        return matches
+
+    def _own_shares(self, columns: np.ndarray, places: np.ndarray, min_match: float) -> np.ndarray:
+        """The share of each template in one paragraph, without what belongs to other families.
+
+        Where matching templates overlap, a word pair belongs to the one with the longest unbroken
+        run through it, and then to the fullest. So "CC BY-NC" is no mention of "CC BY", while a
+        "CC BY" elsewhere in the paragraph is.
+        """
+        present, feature = np.unique(columns, return_inverse=True)
+        templates = self.templates[:, present]
+        shares = templates.sum(axis=1).round(9)
+        claims = np.zeros((len(self.weights), len(columns)))
+        for template in np.flatnonzero((shares >= min_match) & (shares > 0)):
+            held = np.flatnonzero(templates[template, feature])
+            runs = np.diff(arrays.run_bounds(places[held] - np.arange(len(held))))
+            strength = np.repeat(runs, runs) + shares[template]
+            np.maximum.at(claims[self.template_classes[template]], held, strength)
+        classes, entries = np.nonzero(claims == claims.max(axis=0))
+        own = np.zeros((len(self.weights), len(present)), bool)
+        own[classes, feature[entries]] = True
+        return (templates * own[self.template_classes]).sum(axis=1).round(9)
+
 
 def fit_license_classifier(
     docs: DataFrame,
@@ -187,14 +224,17 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``findings`` and ``licenses`` to every document. Nothing is shuffled.
 
-    A finding is a paragraph from byte ``start`` to ``end`` with its likeliest ``family``, the
-    first on a tie, that family's ``probability``, and ``template_match``: the largest share of a
-    template's word pairs that it holds. ``licenses`` lists the families of the confirmed findings,
-    sorted and each once. Both are empty, never null, if there is nothing to report, as for a null
-    text. Each row is scanned whole and on its own, whatever its id. Other columns stay unless they
-    have one of these two names; no rows give no rows.
+    A finding is a paragraph from byte ``start`` to ``end`` with a ``family``, that family's
+    ``probability``, and ``template_match``: the largest share of a template's word pairs that it
+    holds outside the wordings of other families. A paragraph has one for its likeliest family, the
+    first on a tie, and one for each other that is confirmed; together their probabilities are at
+    most 1. ``licenses`` lists the families of the confirmed findings, sorted and each once. Both
+    are empty, never null, if there is nothing to report, as for a null text. Each row is scanned
+    whole and on its own, whatever its id. Other columns stay unless they have one of these two
+    names; no rows give no rows.
     """
-    find = text_function(lambda: partial(classifier.findings, max_unknown=max_unknown), _FINDINGS)
+    findings = partial(classifier.findings, max_unknown=max_unknown, min_match=min_template_match)
+    find = text_function(lambda: findings, _FINDINGS)
     found = docs.withColumn("findings", find(text_bytes()))
     confirmed = F.filter("findings", lambda one: one["template_match"] >= min_template_match)
     return found.withColumn("licenses", F.array_sort(F.array_distinct(confirmed["family"])))

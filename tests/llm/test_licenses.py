@@ -25,6 +25,26 @@ UNSEEN = {
     "Licensed under the Imaginary Widget License.": [],
 }
 
+GNU_HEADER = (
+    "This is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "as published by the Free Software Foundation."
+)
+SEVERAL = {
+    "Licensed under the Apache License, Version 2.0 or the MIT License.": ["Apache", "MIT"],
+    "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: BSD-3-Clause\n"
+    "SPDX-License-Identifier: GPL-2.0": ["BSD", "GPL", "MIT"],
+    "Licensed under the Mozilla Public thing, v. 2.0, or GPLv3.": ["GPL"],
+    "Licensed under CC BY or CC BY-NC.": ["CC-BY", "CC-BY-NC"],
+    "Text under CC BY-SA 4.0 and pictures under CC BY-NC 4.0.": ["CC-BY-NC", "CC-BY-SA"],
+    "Use the GNU General Public License or the GNU Lesser General Public License.": ["GPL", "LGPL"],
+    "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": [
+        "CC-BY-NC-SA"
+    ],
+    GNU_HEADER.format("Lesser General Public License"): ["LGPL"],
+    GNU_HEADER.format("General Public License"): ["GPL"],
+    GNU_HEADER.format("GPL"): ["GPL"],
+}
+
 
 @pytest.fixture(scope="module")
 def classifier(spark):
@@ -43,6 +63,11 @@ def test_unseen_wordings_are_found_anywhere_in_a_long_text(spark, classifier):
     assert 0.5 < finding.probability <= 1 and finding.template_match == 1
 
 
+def test_a_paragraph_gets_every_family_but_those_inside_a_longer_wording(spark, classifier):
+    found = scan_licenses(frame(spark, enumerate(SEVERAL)), classifier).collect()
+    assert {row.text: row.licenses for row in found} == SEVERAL
+
+
 def test_a_prediction_needs_its_template(spark, classifier):
     docs = frame(spark, [(1, "Licensed under the Mozilla Public thing, v. 2.0")])
     (row,) = scan_licenses(docs, classifier).collect()
