@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 _PAIRS_AT_ONCE = 100_000
+_HOLDINGS_AT_ONCE = 8_192
+_APPS_PER_SECTION = 128
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -101,7 +103,7 @@ def summed_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:
                 if tile:
                     yield tile
                 tile = Tile(rows[:1])
-            tile.add(rows.filter(rows["owners"].is_null()))
+            tile.add(rows.filter(_spans(rows["owners"])[1] == 0))
     if tile:
         yield tile
 
@@ -144,35 +146,87 @@ def matrix_rows(rules: pa.Table, chart: np.ndarray, cell_type: np.dtype) -> pa.T
     return pa.table({"place": places, "cells": [row.tobytes() for row in cells]})
 
 
-def best_offers(libraries: pa.Table, chart: np.ndarray, shared: np.ndarray, k: int) -> pa.Table:
+def libraries_of(players: pa.Table, held: pa.Table) -> pa.Table:
+    """One shard's holdings of its ``players``, and for each of those a row without an app."""
+    wanted = held.filter(pc.is_in(held["steamid"], players["steamid"].combine_chunks()))
+    return pa.concat_tables([players.select(["steamid"]), wanted], promote_options="permissive")
+
+
+def section_peaks(shared: np.ndarray) -> np.ndarray:
+    """Per row of the matrix, its greatest cell in each section of the chart."""
+    return np.maximum.reduceat(shared, np.arange(0, len(shared), _APPS_PER_SECTION), axis=1)
+
+
+def best_offers(
+    libraries: pa.Table,
+    chart: np.ndarray,
+    shared: np.ndarray,
+    k: int,
+    peaks: np.ndarray | None = None,
+) -> pa.Table:
     """Per player of one shard, the ``k`` unowned apps with most votes, then first in the chart.
 
     ``libraries`` has ``steamid, appid, weight``, with a null app for an empty library. An app
     gives each other one its weight times their cell of ``shared``, which is in chart order.
+    Neither is negative. ``peaks`` are the matrix's ``section_peaks``, if they are known already.
     """
-    players = np.unique(libraries["steamid"].to_numpy())
+    peaks = section_peaks(shared) if peaks is None else peaks
+    players = np.sort(pc.unique(libraries["steamid"]).to_numpy())
     held = libraries.drop_null().sort_by([("steamid", "ascending"), ("appid", "ascending")])
-    cuts = np.searchsorted(held["steamid"].to_numpy(), players[1:])
-    places = np.split(pc.index_in(held["appid"], pa.array(chart)).to_numpy(), cuts)
-    offers, scores = [], []
-    for owned, weights in zip(places, np.split(held["weight"].to_numpy(), cuts)):
-        votes = np.einsum("i,ij->j", weights, shared[owned]).round(9)
-        votes[owned] = -1
-        bar = np.partition(votes, -k)[-k] if k < len(votes) else 0
-        good = np.flatnonzero(votes >= max(bar, 0))
-        offers.append(good[np.argsort(-votes[good], kind="stable")[:k]])
-        scores.append(votes[offers[-1]])
-    counts = np.array([len(best) for best in offers])
+    starts = np.searchsorted(held["steamid"].to_numpy(), players)
+    sizes = np.diff(starts, append=len(held))
+    places = pc.index_in(held["appid"], pa.array(chart)).to_numpy()
+    weights = held["weight"].to_numpy()
+
+    k = min(k, len(chart))
+    offers, scores = np.zeros((len(players), k), np.int64), np.zeros((len(players), k))
+    for size in np.unique(sizes):
+        alike, step = np.flatnonzero(sizes == size), _HOLDINGS_AT_ONCE // (size + 1) + 1
+        for batch in np.split(alike, range(step, len(alike), step)):
+            rows = starts[batch, None] + np.arange(size)
+            offers[batch], scores[batch] = _leaders(places[rows], weights[rows], shared, peaks, k)
+    player, position = np.nonzero(scores >= 0)
     return pa.table(
         {
-            "steamid": np.repeat(players, counts),
-            "position": _ranges(np.ones_like(counts), counts).astype(np.int32),
-            "appid": chart[np.concatenate(offers)],
-            "score": np.concatenate(scores),
+            "steamid": players[player],
+            "position": (position + 1).astype(np.int32),
+            "appid": chart[offers[player, position]],
+            "score": scores[player, position],
         }
     )
 
 
+def _leaders(
+    owned: np.ndarray, weights: np.ndarray, shared: np.ndarray, peaks: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Places and scores of the ``k`` best offers to libraries of one size; -1 scores no offer.
+
+    The chart is gone through section by section. No app gets more votes than its section's peaks
+    would, so a player skips every section whose peaks do not beat the worst of their offers so far.
+    """
+    offers, scores = np.zeros((len(owned), k), np.int64), np.full((len(owned), k), -1.0)
+    # The margin covers sums that are added up in another order.
+    ceilings = (np.einsum("pi,pij->jp", weights, peaks[owned]) * (1 + 1e-9)).round(9)
+    for first, ceiling in zip(range(0, len(shared), _APPS_PER_SECTION), ceilings):
+        unsure = np.flatnonzero(ceiling > scores[:, -1]) if k else []
+        if not len(unsure):
+            continue
+        places, end = owned[unsure], first + _APPS_PER_SECTION
+        cells = shared[places, first:end].astype(np.float64)
+        votes = np.einsum("pi,pij->pj", weights[unsure], cells).round(9)
+        player, app = np.nonzero((first <= places) & (places < end))
+        votes[player, places[player, app] - first] = -1
+
+        gains = votes.max(axis=1) > scores[unsure, -1]
+        gainers = unsure[gains]
+        votes = np.hstack([scores[gainers], votes[gains]])
+        best = np.argsort(-votes, axis=1, kind="stable")[:, :k]
+        kept = np.take_along_axis(offers[gainers], np.minimum(best, k - 1), axis=1)
+        offers[gainers] = np.where(best < k, kept, first + best - k)
+        scores[gainers] = np.take_along_axis(votes, best, axis=1)
+    return offers, scores
+
+
 def nearest_center(points: pa.ListArray, centers: np.ndarray) -> pa.Array:
     """For each point, the index of the closest center; the first one on a tie."""
     matrix = points.flatten().to_numpy().reshape(len(points), centers.shape[1])

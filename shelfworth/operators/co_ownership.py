@@ -67,8 +67,11 @@ def shared_owner_lists(
     def by_tile(rows: DataFrame, shards: int) -> DataFrame:
         each = headers.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
         both = rows.unionByName(each, allowMissingColumns=True)
+        # Handing Arrow a run of null lists takes Spark time quadratic in the run's length.
+        lists = [name for name, kind in both.dtypes if kind.startswith("array")]
+        both = both.withColumns({name: F.coalesce(name, F.array()) for name in lists})
         dealt = spread_rows(both, [*_TILE, "shard"], math.comb(blocks + 1, 2) * shards)
-        return dealt.sortWithinPartitions(*_TILE, F.isnull("owners"))
+        return dealt.sortWithinPartitions(*_TILE, F.size("owners") == 0)
 
     if shards > 1:
         parts = by_tile(parts, shards).mapInArrow(

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfworth.functions.kernels import best_offers, matrix_rows
+from shelfworth.functions.kernels import best_offers, libraries_of, matrix_rows, section_peaks
 from shelfworth.joins import Shards, join_catalog, lookup, spread_groups
 from shelfworth.operators.co_ownership import owner_counts, shared_owner_lists
 from shelfworth.operators.frames import labelled
@@ -56,16 +56,21 @@ def recommend_apps(
     weighted = join_catalog(held, rules.owners).selectExpr(
         "steamid", "appid", f"({interest}) / (owners + {_PRIOR_OWNERS}) AS weight"
     )
-    libraries = players.join(weighted, "steamid", "left")
     apps, most = rules.owners.selectExpr("count(*)", "coalesce(max(owners), 0)").first()
     cell_type = np.min_scalar_type(most)
     if apps * apps * cell_type.itemsize > broadcast_bytes:
-        return _joined_offers(libraries, rules, k)
+        return _joined_offers(players.join(weighted, "steamid", "left"), rules, k)
 
-    model = held.sparkSession.sparkContext.broadcast(_dense_model(rules, cell_type))
+    chart, shared = _dense_model(rules, cell_type)
+    model = held.sparkSession.sparkContext.broadcast(
+        {"chart": chart, "shared": shared, "peaks": section_peaks(shared)}
+    )
     shards = Shards(held.sparkSession, held.count(), _HOLDINGS_PER_SHARD)
-    return shards.deal(libraries).applyInArrow(
-        lambda shard: best_offers(shard, *model.value, k),
+    # Equal ids hash to the same shard only if they are of one type.
+    steamid = F.col("steamid").cast("bigint")
+    wanted, owned = (shards.deal(df.withColumn("steamid", steamid)) for df in (players, weighted))
+    return wanted.cogroup(owned).applyInArrow(
+        lambda ids, rows: best_offers(libraries_of(ids, rows), k=k, **model.value),
         "steamid bigint, position int, appid bigint, score double",
     )
 

@@ -6,6 +6,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shelfworth.functions import kernels
 from tests.comparing import assert_rows
@@ -53,3 +54,38 @@ def test_best_offers_rank_by_votes_then_by_owners():
     shared = np.array([[rules[app].get(other, 0) for other in chart] for app in chart])
     offers = kernels.best_offers(pa.Table.from_pylist(held), chart, shared, 5)
     assert_rows(zip(*offers.to_pydict().values()), expected)
+
+
+class CountedReads(np.ndarray):
+    """A matrix that counts the cells taken from it."""
+
+    cells = 0
+
+    def __getitem__(self, index):
+        taken = np.asarray(self)[index]
+        self.cells += taken.size
+        return taken
+
+
+@pytest.mark.parametrize("strength", [1, 0], ids=["votes", "only ties"])
+@pytest.mark.parametrize("k", [10, 150])
+def test_best_offers_are_exact_without_reading_whole_rows(strength, k):
+    rng, apps = np.random.default_rng(4), 3_000
+    shared = rng.poisson(2_000 / np.arange(1, apps + 1), (apps, apps))
+    shared[np.arange(apps), rng.permutation(apps)] += 900
+    shared *= strength
+    libraries = [rng.choice(apps, 1 + player % 4, replace=False) for player in range(200)]
+    libraries.append(np.arange(140))
+
+    expected, held = [], []
+    for player, library in enumerate(libraries):
+        weights = rng.integers(1, 5, len(library)) / 4
+        votes = weights @ shared[library]
+        best = sorted(set(range(apps)) - set(library), key=lambda app: (-votes[app], app))[:k]
+        expected += [(player, i, app, float(votes[app])) for i, app in enumerate(best, start=1)]
+        held += [dict(steamid=player, appid=app, weight=w) for app, w in zip(library, weights)]
+
+    counted = shared.view(CountedReads)
+    offers = kernels.best_offers(pa.Table.from_pylist(held), np.arange(apps), counted, k)
+    assert_rows(zip(*offers.to_pydict().values()), expected)
+    assert counted.cells < len(held) * apps / 2
