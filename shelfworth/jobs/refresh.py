@@ -26,6 +26,12 @@ from shelfworth.sources.tables import Crawl, Results
 from shelfworth.sources.versioned import ReplaceTable
 
 _COMPLETE = "_COMPLETE"
+# What the result tables need of the player tables. The stored inputs keep every column.
+_VALUED_COLUMNS = {
+    schemas.GAMES: ["steamid", "appid", "playtime_forever"],
+    schemas.PROFILES: ["steamid", "timecreated"],
+    schemas.MEMBERSHIPS: ["steamid", "groupid"],
+}
 
 
 def input_table(spark: SparkSession, store: str, table: SourceTable) -> ReplaceTable:
@@ -64,7 +70,7 @@ def apply_crawl(store: str, first: Crawl, lines: DataFrame, many_files: bool = F
     @cache
     def path_of(table: SourceTable) -> str:
         path = scratch_folder(spark)
-        inputs[table].read().write.parquet(path)
+        inputs[table].read().select(_VALUED_COLUMNS.get(table, table.columns)).write.parquet(path)
         return path
 
     set_aside = partial(updates.set_aside, dumps.rejected_records(checked), store)

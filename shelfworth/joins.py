@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 CATALOG_BROADCAST_SETTING = "spark.shelfworth.catalogBroadcastBytes"
 _CATALOG_BROADCAST_BYTES = 32 << 20
+_FILTER_WORDS = 1 << 19
 
 
 def lookup(
@@ -52,6 +53,25 @@ def _source_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = _FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a match in ``keys``, and those that surely have none.
+
+    Only the first part then needs the shuffle of an exact join. The keys are broadcast as a Bloom
+    filter of at most that many 64-bit ``words``, however many they are; a crowded filter only makes
+    the first part larger. Each part reads both tables.
+    """
+    types = dict(rows.dtypes)
+    code = f"xxhash64({', '.join(f'CAST({key} AS {types[key]})' for key in on)})"
+    word = F.expr(f"pmod({code}, {words:d}) AS _word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({code}, {at}) & 63))" for at in (46, 52, 58))
+    bloom = keys.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    passes = F.expr(f"(~coalesce(_bits, 0L) & ({bits})) = 0")
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
 def slice_groups(df: DataFrame, keys: Sequence[str], item: str, slice_size: int) -> DataFrame:
     """Add ``group_size`` and ``slice``, which deals a group's distinct items into even slices.
 

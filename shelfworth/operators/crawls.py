@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfworth.functions.money import from_cents
-from shelfworth.joins import join_catalog, lookup
+from shelfworth.joins import join_catalog, lookup, split_by_keys
 from shelfworth.operators.catalog import app_values, highest_prices
 from shelfworth.operators.players import player_net_worth
 
@@ -150,9 +150,10 @@ def spending_between_crawls(earlier: DataFrame, later: DataFrame, apps: DataFram
 
 def not_stale(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """The changes of the players whose stored rows were not retrieved later. Null is earliest."""
+    revisited, _ = split_by_keys(stored, changes, ["steamid"])
     new, old = (
         rows.groupBy("steamid").agg(F.max("dateretrieved").alias(name))
-        for name, rows in (("new", changes), ("old", stored))
+        for name, rows in (("new", changes), ("old", revisited))
     )
     stale = new.join(old, "steamid").where("coalesce(old > new, old IS NOT NULL)")
     return lookup(changes, stale, "steamid", "left_anti")

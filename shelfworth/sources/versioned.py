@@ -15,7 +15,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfworth.joins import lookup
+from shelfworth.joins import lookup, split_by_keys
 from shelfworth.schemas import Table
 from shelfworth.sources.folders import Location
 from shelfworth.sources.scratch import materialize, release
@@ -170,14 +170,22 @@ class SumTable(MergeTable):
 
 
 class ReplaceTable(MergeTable):
-    """A table in which a batch's rows replace all earlier rows of the same key."""
+    """A table in which a batch's rows replace all earlier rows of the same key.
+
+    Reading and replacing shuffle little more than the keys that later batches touch.
+    """
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, key: str):
         super().__init__(spark, path, f"{ddl}, version bigint", self._newest)
         self._key = key
 
     def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        return super().read(as_of, only).drop("version")
+        parts = self._parts(as_of)
+        if only is not None or len(parts) < 2:
+            return super().read(as_of, only).drop("version")
+        oldest, later = self._scan(parts[:1]).dropna(subset=self._key), self._scan(parts[1:])
+        touched, untouched = split_by_keys(oldest, later, [self._key])
+        return untouched.unionByName(self._newest(touched.unionByName(later))).drop("version")
 
     def replace(self, rows: DataFrame) -> None:
         """Commit as the next batch the keys whose rows differ from the stored ones, if any do."""
@@ -185,7 +193,8 @@ class ReplaceTable(MergeTable):
         stored = self.read(only=rows.select(self._key).distinct())
         signed = rows.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
         balances = signed.groupBy(*rows.columns).agg(F.expr("sum(sign) AS balance"))
-        changed = materialize(lookup(rows, balances.where("balance != 0"), self._key, "left_semi"))
+        differing = balances.where("balance != 0").select(self._key).distinct()
+        changed = materialize(lookup(rows, differing, self._key, "left_semi"))
         if not changed.isEmpty():
             self.commit(changed, self.version() + 1)
         release(rows, changed)
@@ -193,6 +202,13 @@ class ReplaceTable(MergeTable):
     def _batch(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.withColumn("version", F.lit(version).cast("bigint"))
 
+    def _scan(self, parts: list[str], only: DataFrame | None = None) -> DataFrame:
+        rows = super()._scan(parts)
+        if only is None:
+            return rows
+        likely, _ = split_by_keys(rows, only, only.columns)
+        return lookup(likely, only, only.columns, "left_semi")
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(self._key).agg(F.max("version").alias("version"))
         return lookup(rows, newest, newest.columns, "left_semi")

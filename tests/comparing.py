@@ -91,6 +91,21 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """The rows that running ``df`` shuffles when no table is broadcast merely for being small."""
+
+    def below(step) -> int:
+        metric, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(below(inputs.apply(i)) for i in range(inputs.size()))
+
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(df.sparkSession, fixed):
+        fresh = df.select("*")
+        fresh.collect()
+        return below(fresh._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Session settings for the length of a block."""

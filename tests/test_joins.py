@@ -50,3 +50,12 @@ def test_tiles_give_every_pair_once(spark):
     rows = frame(spark, "key string, id int", [(k, i) for k, ids in groups.items() for i in ids])
     pairs = joins.tiled_pairs(rows, ["key"], "id", slice_size=7).select("key", "id_a", "id_b")
     assert_rows(pairs, [(k, *pair) for k, ids in groups.items() for pair in combinations(ids, 2)])
+
+
+def test_a_crowded_key_filter_loses_no_row_and_no_match(spark):
+    rows = [(key,) for key in [*range(500), 10, None]]
+    keys = frame(spark, "key int", zip(range(0, 500, 10)))
+    parts = joins.split_by_keys(frame(spark, "key bigint", rows), keys, ["key"], words=2)
+    likely, others = (part.collect() for part in parts)
+    assert_rows(likely + others, rows)
+    assert others and not set(others) & set(keys.collect())

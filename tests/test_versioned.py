@@ -8,7 +8,7 @@ import pytest
 
 from shelfworth.sources.scratch import materialize, release, shared_folder
 from shelfworth.sources.versioned import AppendTable, ReplaceTable, SumTable
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, shuffled_rows
 from tests.made_up import frame
 
 DDL = "key bigint, amount bigint"
@@ -57,6 +57,19 @@ def test_a_batch_replaces_all_rows_of_its_keys(spark, tmp_path):
     assert_rows(table.read(only=frame(spark, "key bigint", [(2,)])), [(2, 3)])
 
 
+def test_rows_that_no_later_batch_touches_are_read_without_a_shuffle(spark, tmp_path):
+    table = ReplaceTable(spark, str(tmp_path), DDL, "key")
+    first = [(key, amount) for key in range(2_000) for amount in (1, 1, None)]
+    later = [(7, 2), (7, 2), (2_000, 3)]
+    table.commit(frame(spark, DDL, first), 0)
+    table.replace(frame(spark, DDL, later))
+    some = table.read(only=frame(spark, "key int", [(7,), (8,)]))
+    assert_rows(table.read(), [row for row in first if row[0] != 7] + later)
+    assert_rows(some, [(7, 2), (7, 2), (8, 1), (8, 1), (8, None)])
+    assert shuffled_rows(table.read()) < 100
+    assert shuffled_rows(some) < 100
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     table = materialize(spark.range(3))
     assert_rows(table, [(0,), (1,), (2,)])
