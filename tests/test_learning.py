@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from shelfworth.operators import recommendations
+from shelfworth.functions.kernels import summed_tiles
+from shelfworth.operators import co_ownership, recommendations
 from shelfworth.plans import common_sql, crawls, crawls_sql, models
 from shelfworth.plans.common_sql import at_rank
-from tests.comparing import assert_rows, sql_rows
+from shelfworth.sources.scratch import materialize
+from tests.comparing import assert_rows, shuffled_rows, sql_rows
 from tests.made_up import frame
 
 HELD_OUT_PLAYERS = f"""
@@ -106,6 +108,28 @@ def test_every_co_owned_app_has_its_vote(spark, broadcast_bytes):
     assert_rows(recommendations.recommend_apps(held, players, rules, 10, broadcast_bytes), expected)
 
 
+def test_offers_to_chosen_players_shuffle_each_holding_once(spark):
+    rows = [(player, (player + step) % 30, 60) for player in range(20) for step in range(15)]
+    held = materialize(frame(spark, "steamid bigint, appid bigint, minutes bigint", rows))
+    rules = recommendations.co_ownership_rules(held, frame(spark, "appid bigint", zip(range(30))))
+    players = frame(spark, "steamid int", zip(range(5, 22)))
+    offers = recommendations.recommend_apps(held, players, rules)
+    assert Counter(row.steamid for row in offers.collect()) == dict.fromkeys(range(5, 22), 10)
+    assert shuffled_rows(offers) <= len(rows) + 17
+
+
+def test_counting_shared_owners_hands_arrow_no_null_lists(spark, monkeypatch):
+    def checked(batch):
+        if any(column.null_count for column in batch.columns):
+            raise ValueError("a null list was sent")
+        return batch
+
+    monkeypatch.setattr(co_ownership, "summed_tiles", lambda rows: summed_tiles(map(checked, rows)))
+    owned = frame(spark, "steamid bigint, appid bigint", [(1, 7), (1, 8), (2, 7), (2, 8), (3, 7)])
+    lists = co_ownership.shared_owner_lists(owned, holdings_per_shard=2)
+    assert_rows(lists, [(7, [8], [2]), (8, [7], [2])])
+
+
 def test_recommendations_find_hidden_apps_more_often_than_best_sellers(spark, sample_crawl):
     rows = models.recommendation_hit_rate(spark, sample_crawl).collect()
     rates = {row.model: row for row in rows}
