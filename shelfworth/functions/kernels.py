@@ -8,15 +8,18 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import combinations_with_replacement, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.sql import Column
 
+_HOLDINGS_PER_PACK = 1_000_000
 _PAIRS_AT_ONCE = 100_000
 _HOLDINGS_AT_ONCE = 8_192
+_HOLDINGS_IN_CACHE = 512
 _APPS_PER_SECTION = 128
 
 
@@ -31,6 +34,64 @@ def _spans(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(lengths) - lengths, lengths
 
 
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last ends. No value is negative."""
+    return np.flatnonzero(np.diff(values, prepend=-1, append=-1))
+
+
+def _pack(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows that each ``pack`` holds."""
+    for pack in packs["pack"]:
+        yield from pa.ipc.open_stream(pack.as_py())
+
+
+def block_of(appid: Column | np.ndarray, blocks: int) -> Column | np.ndarray:
+    """Deal 64-bit ids into ``blocks``, by a hash on which Spark and NumPy agree."""
+    prime = 2**31 - 1
+    return (appid % prime + prime) * 1_583_458_089 % prime % blocks
+
+
+def tile_packs(batches: Iterable[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Cut libraries into ``block, other_block, shard, pack`` rows, many libraries to a pack.
+
+    A row that comes in has a ``shard``, and whole libraries in aligned lists of ``steamid`` and
+    ``appid``. Which libraries share a pack depends on the order of the rows; their shard does not.
+    """
+    for batch in batches:
+        for shard in pc.unique(batch["shard"]):
+            rows = batch.filter(pc.equal(batch["shard"], shard))
+            for start, end in pairwise(_runs(_spans(rows["appid"])[0] // _HOLDINGS_PER_PACK)):
+                yield from _tile_packs(rows[start:end], blocks)
+
+
+def _tile_packs(rows: pa.RecordBatch, blocks: int) -> Iterator[pa.RecordBatch]:
+    """Per tile, the ``apps`` and ``other_apps`` of every library that holds a pair of it."""
+    players, apps = rows["steamid"].flatten().dictionary_encode(), rows["appid"].flatten()
+    keys = block_of(apps.to_numpy(), blocks) * len(players.dictionary) + players.indices.to_numpy()
+    order = np.argsort(keys)
+    bounds = _runs(keys[order])
+    segments = pa.ListArray.from_arrays(bounds, apps.to_numpy()[order])
+    block, player = np.divmod(keys[order[bounds[:-1]]], len(players.dictionary))
+    by_block = np.split(np.arange(len(block)), _runs(block)[1:-1])
+    for ours, theirs in combinations_with_replacement(by_block, 2):
+        if ours is theirs:
+            left = right = ours[bounds[ours + 1] - bounds[ours] > 1]
+        else:
+            left = ours[np.isin(player[ours], player[theirs], kind="table")]
+            right = theirs[np.isin(player[theirs], player[ours], kind="table")]
+        if len(left):
+            lists = pa.record_batch(list(map(segments.take, (left, right))), ["apps", "other_apps"])
+            columns = [block[left[:1]], block[right[:1]], rows["shard"][:1], [_pack(lists)]]
+            yield pa.record_batch(columns, ["block", "other_block", "shard", "pack"])
+
+
 class Tile:
     """Common owners of the apps of two blocks, added up in one dense matrix.
 
@@ -45,12 +106,22 @@ class Tile:
         self._cells = np.zeros((len(self._apps), len(self._others)), dtype=np.int64)
 
     def add(self, rows: pa.RecordBatch) -> None:
-        """Count each of a row's ``apps`` with all its ``other_apps``: once, or by ``shared``."""
+        """Count each of a row's ``apps`` with all its ``other_apps``: once, or by ``shared``.
+
+        A row with a ``pack`` stands for the rows in it.
+        """
+        for lists in _unpack(rows) if "pack" in rows.column_names else [rows]:
+            self._add_lists(lists)
+
+    def _add_lists(self, rows: pa.RecordBatch) -> None:
         left, right = rows["apps"], rows["other_apps"]
-        codes = np.searchsorted(self._apps, left.flatten().to_numpy()) * len(self._others)
-        other_codes = np.searchsorted(self._others, right.flatten().to_numpy())
+        places = pc.index_in(left.flatten(), pa.array(self._apps))
+        # Filling the matrix row by row keeps the cells at hand in the processor's cache.
+        order = pc.sort_indices(places).to_numpy().astype(np.int64)
+        codes = places.to_numpy()[order] * np.int64(len(self._others))
+        other_codes = pc.index_in(right.flatten(), pa.array(self._others)).to_numpy()
         counts = rows["shared"].flatten().to_numpy() if "shared" in rows.column_names else None
-        starts, widths = (np.repeat(span, _spans(left)[1]) for span in _spans(right))
+        starts, widths = (np.repeat(span, _spans(left)[1])[order] for span in _spans(right))
         cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _PAIRS_AT_ONCE)) + 1
         for code, start, width in zip(*(np.split(part, cuts) for part in (codes, starts, widths))):
             other = _ranges(start, width)
@@ -172,11 +243,15 @@ def best_offers(
     """
     peaks = section_peaks(shared) if peaks is None else peaks
     players = np.sort(pc.unique(libraries["steamid"]).to_numpy())
-    held = libraries.drop_null().sort_by([("steamid", "ascending"), ("appid", "ascending")])
-    starts = np.searchsorted(held["steamid"].to_numpy(), players)
-    sizes = np.diff(starts, append=len(held))
-    places = pc.index_in(held["appid"], pa.array(chart)).to_numpy()
-    weights = held["weight"].to_numpy()
+    held = libraries.drop_null()
+    owner = pc.index_in(held["steamid"], pa.array(players)).to_numpy().astype(np.int64)
+    places = pc.index_in(held["appid"], pa.array(chart)).to_numpy().astype(np.int64)
+    # Votes are added up in the order of their apps' ids, whatever the order of the rows.
+    order = np.argsort(owner * len(chart) + chart.argsort().argsort()[places])
+    places, weights = places[order], held["weight"].to_numpy()[order]
+    sizes = np.bincount(owner, minlength=len(players))
+    starts = np.cumsum(sizes) - sizes
+    sections = _sections(shared, peaks, len(held))
 
     k = min(k, len(chart))
     offers, scores = np.zeros((len(players), k), np.int64), np.zeros((len(players), k))
@@ -184,7 +259,7 @@ def best_offers(
         alike, step = np.flatnonzero(sizes == size), _HOLDINGS_AT_ONCE // (size + 1) + 1
         for batch in np.split(alike, range(step, len(alike), step)):
             rows = starts[batch, None] + np.arange(size)
-            offers[batch], scores[batch] = _leaders(places[rows], weights[rows], shared, peaks, k)
+            offers[batch], scores[batch] = _leaders(places[rows], weights[rows], sections, k)
     player, position = np.nonzero(scores >= 0)
     return pa.table(
         {
@@ -196,31 +271,75 @@ def best_offers(
     )
 
 
+def _sections(shared: np.ndarray, peaks: np.ndarray, holdings: int) -> list[tuple]:
+    """Per section its first place, a matrix with its cells, its peaks, and those from it onward."""
+    within = np.ascontiguousarray(peaks.T, np.float64)
+    onward = np.maximum.accumulate(within[::-1])[::-1]
+    matrices = [shared] * len(within)
+    if holdings > len(shared):
+        # Every holding reads the first section, so a compact copy of it pays off.
+        matrices[0] = shared[:, :_APPS_PER_SECTION].astype(np.float64)
+    return list(zip(range(0, len(shared), _APPS_PER_SECTION), matrices, within, onward))
+
+
+def _votes(owned: np.ndarray, weights: np.ndarray, shared: np.ndarray, apps: slice) -> np.ndarray:
+    """What libraries of one size give these ``apps``."""
+    step, parts = _HOLDINGS_IN_CACHE // (owned.shape[1] + 1) + 1, []
+    for start in range(0, len(owned), step):
+        cells = shared[owned[start : start + step], apps].astype(np.float64, copy=False)
+        parts.append(np.einsum("pi,pij->pj", weights[start : start + step], cells).round(9))
+    return np.concatenate(parts)
+
+
+def _greatest(votes: np.ndarray, k: int) -> np.ndarray:
+    """Per row, the columns of its ``k`` greatest values, the first one on a tie."""
+    if 4 * k > votes.shape[1]:
+        return np.argsort(-votes, axis=1, kind="stable")[:, :k]
+    left, rows, best = votes.copy(), np.arange(len(votes)), []
+    for _ in range(k):
+        best.append(left.argmax(axis=1))
+        left[rows, best[-1]] = -np.inf
+    return np.stack(best, axis=1)
+
+
 def _leaders(
-    owned: np.ndarray, weights: np.ndarray, shared: np.ndarray, peaks: np.ndarray, k: int
+    owned: np.ndarray, weights: np.ndarray, sections: list[tuple], k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Places and scores of the ``k`` best offers to libraries of one size; -1 scores no offer.
 
     The chart is gone through section by section. No app gets more votes than its section's peaks
-    would, so a player skips every section whose peaks do not beat the worst of their offers so far.
+    would, so a player skips a section, or all that are left, when the peaks do not beat the worst
+    of their offers so far.
     """
     offers, scores = np.zeros((len(owned), k), np.int64), np.full((len(owned), k), -1.0)
-    # The margin covers sums that are added up in another order.
-    ceilings = (np.einsum("pi,pij->jp", weights, peaks[owned]) * (1 + 1e-9)).round(9)
-    for first, ceiling in zip(range(0, len(shared), _APPS_PER_SECTION), ceilings):
-        unsure = np.flatnonzero(ceiling > scores[:, -1]) if k else []
-        if not len(unsure):
-            continue
+
+    def may_gain(players: np.ndarray, peaks: np.ndarray) -> np.ndarray:
+        ceilings = np.einsum("pi,pi->p", weights.take(players, 0), peaks[owned.take(players, 0)])
+        # The margin covers sums that are added up in another order.
+        return players[(ceilings * (1 + 1e-9)).round(9) > scores[players, -1]]
+
+    searching = unsure = np.arange(len(owned))
+    for first, shared, within, onward in sections if k else []:
+        if first:
+            searching = may_gain(searching, onward)
+            if not len(searching):
+                break
+            unsure = may_gain(searching, within)
+            if not len(unsure):
+                continue
         places, end = owned[unsure], first + _APPS_PER_SECTION
-        cells = shared[places, first:end].astype(np.float64)
-        votes = np.einsum("pi,pij->pj", weights[unsure], cells).round(9)
+        votes = _votes(places, weights[unsure], shared, slice(first, end))
         player, app = np.nonzero((first <= places) & (places < end))
         votes[player, places[player, app] - first] = -1
 
+        if not first and k <= votes.shape[1]:
+            offers = _greatest(votes, k)
+            scores = np.take_along_axis(votes, offers, axis=1)
+            continue
         gains = votes.max(axis=1) > scores[unsure, -1]
         gainers = unsure[gains]
         votes = np.hstack([scores[gainers], votes[gains]])
-        best = np.argsort(-votes, axis=1, kind="stable")[:, :k]
+        best = _greatest(votes, k)
         kept = np.take_along_axis(offers[gainers], np.minimum(best, k - 1), axis=1)
         offers[gainers] = np.where(best < k, kept, first + best - k)
         scores[gainers] = np.take_along_axis(votes, best, axis=1)

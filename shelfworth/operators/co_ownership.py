@@ -8,13 +8,20 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfworth.functions.kernels import grow_bundles, owner_bitmaps, summed_tiles
+from shelfworth.functions.kernels import (
+    block_of,
+    grow_bundles,
+    owner_bitmaps,
+    summed_tiles,
+    tile_packs,
+)
 from shelfworth.joins import Shards, lookup, spread_rows
 from shelfworth.operators.ranking import top_k
 from shelfworth.sources.scratch import materialize
 
-# Libraries are gathered as lists of at most about this many apps.
+# Libraries are cut into lists of at most about this many apps.
 APPS_PER_BLOCK = 2_048
+_HOLDINGS_PER_BUCKET = 4_096
 _TILE = ("block", "other_block")
 
 
@@ -39,9 +46,9 @@ def shared_owner_lists(
 
     This is the product of the player-by-app matrix with itself, computed in tiles. Apps are dealt
     into blocks. A task streams its libraries' part in two blocks into one matrix, and emits that
-    once, however much it has read. No row stands for a pair within one library, and a huge library
-    is spread over the tiles like any other. With ``best``, a row lists only that many of its apps,
-    those of greatest Jaccard similarity, which is all that a ranking needs.
+    once, however much it has read. Libraries are shuffled many to a row, never as pairs, and a huge
+    one is spread over the tiles like any other. With ``best``, a row lists only that many of its
+    apps, those of greatest Jaccard similarity, which is all that a ranking needs.
     """
     owners = materialize(owner_counts(owned).where(f"owners >= {min_shared:d}"))
     apps, rows = owners.selectExpr("count(*)", "coalesce(sum(owners), 0)").first()
@@ -49,14 +56,19 @@ def shared_owner_lists(
     shards = min(max(1, math.ceil(rows / holdings_per_shard)), cores)
     # With few shards, smaller blocks make enough tiles to keep every core busy.
     blocks = max(1, math.ceil(apps / apps_per_block), math.isqrt(4 * cores // shards))
-    block = F.expr(f"pmod(xxhash64(appid), {blocks}) AS block")
+    block = block_of(F.col("appid"), blocks).alias("block")
 
-    segments = lookup(owned, owners, "appid", "left_semi").groupBy("steamid", block)
-    segments = segments.agg(F.expr("collect_list(appid) AS apps"))
+    # Spark's work goes by the row, so libraries are gathered by the bucket and not one by one.
+    buckets = max(2 * cores, math.ceil(rows / _HOLDINGS_PER_BUCKET))
     parts = (
-        segments.join(segments.toDF("steamid", "other_block", "other_apps"), "steamid")
-        .where("block < other_block OR (block = other_block AND size(apps) > 1)")
-        .selectExpr("* EXCEPT (steamid)", f"pmod(xxhash64(steamid), {shards}) AS shard")
+        lookup(owned.where("steamid IS NOT NULL"), owners, "appid", "left_semi")
+        .groupBy(F.expr(f"pmod(xxhash64(steamid), {buckets}) AS bucket"))
+        .agg(*(F.collect_list(name).alias(name) for name in ("steamid", "appid")))
+        .withColumn("shard", F.expr(f"bucket * {shards} DIV {buckets}"))
+        .mapInArrow(
+            lambda batches: tile_packs(batches, blocks),
+            "block bigint, other_block bigint, shard bigint, pack binary",
+        )
     )
     listed = owners.groupBy(block).agg(F.expr("sort_array(collect_list((appid, owners))) AS apps"))
     listed = listed.selectExpr("block", "apps.appid AS apps", "apps.owners AS owners")
@@ -70,6 +82,8 @@ def shared_owner_lists(
         # Handing Arrow a run of null lists takes Spark time quadratic in the run's length.
         lists = [name for name, kind in both.dtypes if kind.startswith("array")]
         both = both.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+        if "pack" in both.columns:
+            both = both.withColumn("pack", F.coalesce("pack", F.lit(b"")))
         dealt = spread_rows(both, [*_TILE, "shard"], math.comb(blocks + 1, 2) * shards)
         return dealt.sortWithinPartitions(*_TILE, F.size("owners") == 0)
 

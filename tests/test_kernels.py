@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,32 @@ def test_a_tile_adds_up_across_several_batches_of_rows_and_of_pairs():
     }
 
 
+@pytest.mark.parametrize("holdings_per_pack", [25, 10_000])
+def test_packs_hold_each_pair_once_in_the_shard_of_its_library(monkeypatch, holdings_per_pack):
+    monkeypatch.setattr(kernels, "_HOLDINGS_PER_PACK", holdings_per_pack)
+    rng = random.Random(5)
+    libraries = [rng.sample(range(40), rng.randrange(1, 9)) for _ in range(120)]
+    buckets = []
+    for bucket in range(30):
+        held = [(p, app) for p in range(bucket, 120, 30) for app in libraries[p]]
+        lists = zip(*rng.sample(held, len(held)))
+        buckets.append(dict(zip(("steamid", "appid"), lists), shard=bucket % 3))
+
+    found, block = Counter(), kernels.block_of(np.arange(40), 4)
+    packs = kernels.tile_packs(pa.Table.from_pylist(buckets).to_batches(11), 4)
+    for tile in pa.Table.from_batches(packs).to_pylist():
+        for row in pa.ipc.open_stream(tile["pack"]).read_all().to_pylist():
+            for a, b in product(row["apps"], row["other_apps"]):
+                assert (block[a], block[b]) == (tile["block"], tile["other_block"])
+                found[tile["shard"], a, b] += a != b
+    assert found == Counter(
+        (player % 3, a, b)
+        for player, library in enumerate(libraries)
+        for a, b in permutations(library, 2)
+        if block[a] <= block[b]
+    )
+
+
 def test_best_offers_rank_by_votes_then_by_owners():
     rng = random.Random(9)
     apps = range(100, 125)
@@ -56,6 +82,22 @@ def test_best_offers_rank_by_votes_then_by_owners():
     assert_rows(zip(*offers.to_pydict().values()), expected)
 
 
+@pytest.mark.parametrize("k", [0, 10, 60])
+def test_best_offers_of_a_full_shard_come_from_all_over_the_chart(k):
+    rng, apps = np.random.default_rng(6), 400
+    shared = rng.poisson(40 / np.arange(1, apps + 1), (apps, apps))
+    shared[np.arange(0, apps, 5), rng.choice(apps, apps // 5)] += 30
+    chart, expected, held = rng.permutation(apps), [], []
+    for player in range(900):
+        library = rng.choice(apps, 1 + player % 3, replace=False)
+        votes = shared[library].sum(axis=0) / 2
+        best = sorted(set(range(apps)) - set(library), key=lambda app: (-votes[app], app))[:k]
+        expected += [(player, i, int(chart[a]), float(votes[a])) for i, a in enumerate(best, 1)]
+        held += [dict(steamid=player, appid=chart[app], weight=0.5) for app in library]
+    offers = kernels.best_offers(pa.Table.from_pylist(held[::-1]), chart, shared, k)
+    assert_rows(zip(*offers.to_pydict().values()), expected)
+
+
 class CountedReads(np.ndarray):
     """A matrix that counts the cells taken from it."""
 

@@ -12,7 +12,8 @@ from shelfworth import joins
 from shelfworth.operators import co_ownership, overlap
 from shelfworth.plans import common_sql, overlap_sql
 from shelfworth.plans.overlap import frequent_game_bundles, similar_libraries
-from tests.comparing import assert_rows, sql_rows
+from shelfworth.sources.scratch import materialize
+from tests.comparing import assert_rows, shuffled_rows, sql_rows
 from tests.made_up import frame
 
 
@@ -43,6 +44,27 @@ def test_shared_owners_add_up_over_blocks_and_shards(spark):
     assert_rows(found, expected)
 
 
+def test_libraries_reach_their_tiles_many_to_a_row(spark):
+    holdings = 40_000
+    owned = materialize(spark.range(holdings).selectExpr("id DIV 8 AS steamid", "id % 30 AS appid"))
+    lists = co_ownership.shared_owner_lists(owned, apps_per_block=10)
+    # Without a broadcast, looking up the apps shuffles each holding once.
+    assert shuffled_rows(lists) < 1.5 * holdings
+
+
+def test_shared_owners_are_counted_for_any_app_id(spark):
+    apps = [-(2**63), -(2**31) + 1, -5, 0, 10, 2**31 - 1, 2**63 - 1]
+    owned = frame(spark, "steamid bigint, appid bigint", [(p, a) for p in (1, 2) for a in apps])
+    found = co_ownership.shared_owners(owned, apps_per_block=2)
+    assert_rows(found, [(a, b, 2, 2, 2) for a, b in permutations(apps, 2)])
+
+
+def test_rows_without_a_player_form_no_library(spark):
+    rows = [(None, 7), (None, 8), (None, 9), (1, 7), (1, 8), (1, None), (2, 9)]
+    lists = co_ownership.shared_owner_lists(frame(spark, "steamid bigint, appid bigint", rows))
+    assert_rows(lists, [(7, [8], [1]), (8, [7], [1])])
+
+
 @pytest.mark.parametrize("min_shared", [1, 3, 4])
 def test_group_overlap_loses_nothing_by_setting_members_aside(spark, min_shared):
     rows = skewed_rows(min_shared)
