refresh_reports_after_crawl: size the game list tasks by input

Symptom: Refreshing a 0.8 GB crawl with 450 MB of memory per task spilled 1,910 MB to disk.
Evidence: The event log puts all of it in the three stages that build the game lists (321, 395 and 1,193 MB). Spark sized them by compressed bytes, so 7 to 9 tasks held 40M rows in hash tables and sort buffers.
Fix: Ownership rows are dealt to one task per 3 MB of stored input (spark.shelfworth.sourceBytesPerTask) before they are counted and again before they are gathered. There are still two shuffles, and a player's repeats still collapse before their rows meet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1432 -> 1439 s, shuffle 4.16 -> 4.13 GB, spill 0.73 -> 0.00 GB, read 4.99 -> 4.99 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 5754 -> 5574 s, shuffle 26.47 -> 26.57 GB, spill 6.91 -> 2.23 GB, read 29.63 -> 29.63 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 1677 -> 1699 s, shuffle 3.75 -> 3.78 GB, spill 0.06 -> 0.00 GB, read 4.96 -> 4.96 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 CATALOG_BROADCAST_SETTING = "spark.shelfworth.catalogBroadcastBytes"
 _CATALOG_BROADCAST_BYTES = 32 << 20
+TASK_SOURCE_SETTING = "spark.shelfworth.sourceBytesPerTask"
+# In a hash table or a sort buffer, ids take tens of times the room that they take in Parquet.
+_TASK_SOURCE_BYTES = 3 << 20
+_UNKNOWN_BYTES = 2**63 - 1
 _FILTER_WORDS = 1 << 19
 
 
@@ -53,6 +57,11 @@ def _source_bytes(df: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def _reads_only_stored_tables(df: DataFrame) -> bool:
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return all(leaves.apply(i).nodeName() == "LogicalRelation" for i in range(leaves.size()))
+
+
 def split_by_keys(
     rows: DataFrame, keys: DataFrame, on: Sequence[str], words: int = _FILTER_WORDS
 ) -> tuple[DataFrame, DataFrame]:
@@ -118,6 +127,21 @@ def spread_rows(df: DataFrame, keys: Sequence[str], groups: int | None = None) -
     return df.repartition(min(tasks, 2 * groups) if groups else tasks, *keys)
 
 
+def spread_by_size(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by keys for an aggregation whose tasks hold nearly all the rows that they get.
+
+    Adaptive execution would size those tasks by compressed bytes, and they would spill. Here their
+    number grows with the tables that ``df`` reads, or is that of ``spread_rows`` if Spark can only
+    guess at their size.
+    """
+    spark, size = df.sparkSession, _source_bytes(df)
+    if size >= _UNKNOWN_BYTES or not _reads_only_stored_tables(df):
+        return spread_rows(df, keys)
+    per_task = int(spark.conf.get(TASK_SOURCE_SETTING, str(_TASK_SOURCE_BYTES)))
+    tasks = max(math.ceil(size / per_task), 2 * spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *keys)
+
+
 def spread_groups(df: DataFrame, keys: Sequence[str], groups: int | None = None) -> GroupedData:
     """The groups of ``spread_rows``."""
     return spread_rows(df, keys, groups).groupBy(*keys)

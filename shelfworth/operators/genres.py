@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfworth.functions.money import money_mean
 from shelfworth.functions.text import genre_label
-from shelfworth.joins import join_catalog, lookup
+from shelfworth.joins import join_catalog, lookup, spread_by_size
 from shelfworth.operators.apps import app_totals
 from shelfworth.operators.catalog import app_values, distinct_genres
 from shelfworth.operators.frames import repeated_list, strip_column_spaces
@@ -43,12 +43,14 @@ def _libraries(games: DataFrame, per_app: DataFrame, cells: Sequence[str]) -> Da
     """The list columns, and the sums of each app's ``cells``, from one scan of the ownership rows.
 
     Repeated rows collapse first, so what a player brings to one task is bounded by the catalog.
-    The wide catalog row is joined only after the last shuffle.
+    They are counted after a shuffle, since a scanning task would have to hold every distinct row of
+    its split. The wide catalog row is joined only after the last shuffle.
     """
-    held = games.groupBy("steamid", "appid").agg(F.expr("count(*) AS copies"))
+    pair = ["steamid", "appid"]
+    held = spread_by_size(games.select(pair), pair).groupBy(pair).agg(F.expr("count(*) AS copies"))
     sums = (F.expr(f"sum(copies * {cell}) AS {cell}") for cell in cells)
     return (
-        join_catalog(held.repartition("steamid"), per_app)
+        join_catalog(spread_by_size(held, ["steamid"]), per_app)
         .groupBy("steamid")
         .agg(repeated_list("appid", "int(copies * weight)").alias("Games"), *sums)
         .selectExpr("steamid", "bigint(size(Games)) AS NumberOfGamesOwned", "Games", *cells)
