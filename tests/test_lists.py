@@ -8,9 +8,10 @@ import pytest
 
 from shelfworth import joins, schemas
 from shelfworth.operators import genres
+from shelfworth.plans import groups, groups_sql
 from shelfworth.sources.scratch import materialize
-from shelfworth.sources.tables import Crawl
-from tests.comparing import assert_rows, executed_plan, settings
+from shelfworth.sources.tables import Crawl, Results
+from tests.comparing import assert_matches_sql, assert_rows, executed_plan, settings
 from tests.made_up import frame
 
 
@@ -74,3 +75,17 @@ def test_game_lists_keep_null_players_and_repeats(spark, catalog, broadcast_byte
             (4, 500, [30] * 500, 0, 0, 500),
         ],
     )
+
+
+def test_list_statistics_come_from_game_lists_built_in_small_tasks(
+    spark, sample_crawl, many_tasks, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(groups, "scratch_folder", lambda _: str(tmp_path))
+    with sized_for(spark, Crawl(spark, sample_crawl).path(schemas.GAMES), many_tasks):
+        described = groups.array_statistics(spark, sample_crawl)
+    assert_matches_sql(described, sample_crawl, groups_sql.ARRAY_STATISTICS)
+
+    # Each task writes one file.
+    stored = Results(spark, str(tmp_path)).read(schemas.GAMES_AND_GENRES)
+    players = [count for _, count in stored.groupBy("_metadata.file_name").count().collect()]
+    assert max(players) < 2 * sum(players) / many_tasks
