stored_genre_columns: use smaller tasks when genres are many

Symptom: Storing the game lists of 39M ownership rows spilled 1,904 MB with 450 MB of memory per task. Sizing tasks by input took that to 0 with 26 genres, but with 199 genres 4M rows still spilled 101 MB.
Evidence: That spill is all in the sort that gathers the lists, where every ownership row carries one count per genre. Its 14 tasks held up to 530 MB each.
Fix: Beyond 50 genre columns, the number of gathering tasks grows in proportion to the columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 464 -> 366 s, shuffle 1.22 -> 1.22 GB, spill 0.75 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 336 -> 92 MB; at 6 GB of input CPU 1491 -> 1586 s, shuffle 7.45 -> 7.80 GB, spill 4.49 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 400 -> 399 s, shuffle 0.97 -> 1.01 GB, spill 0.13 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 268 -> 84 MB.

@@ -127,18 +127,18 @@ def spread_rows(df: DataFrame, keys: Sequence[str], groups: int | None = None) -
     return df.repartition(min(tasks, 2 * groups) if groups else tasks, *keys)
 
 
-def spread_by_size(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_by_size(df: DataFrame, keys: Sequence[str], widening: float = 1) -> DataFrame:
     """Partition by keys for an aggregation whose tasks hold nearly all the rows that they get.
 
     Adaptive execution would size those tasks by compressed bytes, and they would spill. Here their
     number grows with the tables that ``df`` reads, or is that of ``spread_rows`` if Spark can only
-    guess at their size.
+    guess at their size. The size counts ``widening`` times, for rows that are about to get wider.
     """
     spark, size = df.sparkSession, _source_bytes(df)
     if size >= _UNKNOWN_BYTES or not _reads_only_stored_tables(df):
         return spread_rows(df, keys)
     per_task = int(spark.conf.get(TASK_SOURCE_SETTING, str(_TASK_SOURCE_BYTES)))
-    tasks = max(math.ceil(size / per_task), 2 * spark.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(size * widening / per_task), 2 * spark.sparkContext.defaultParallelism)
     return df.repartition(tasks, *keys)
 
 

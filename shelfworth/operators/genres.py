@@ -20,6 +20,8 @@ from shelfworth.schemas import GENRE_COLUMNS, USUAL_GENRES
 # 2**14 registers give a standard error of about 0.8% in 8 KB.
 _SKETCH_BITS = 14
 _LIST_COLUMNS = ("steamid", "NumberOfGamesOwned", "Games")
+# Gathering lists sorts each row with all its genre cells. Rows with more need smaller tasks.
+_CELLS_THAT_FIT = 50
 
 
 def _labels(apps: DataFrame, genres: DataFrame) -> DataFrame:
@@ -49,8 +51,9 @@ def _libraries(games: DataFrame, per_app: DataFrame, cells: Sequence[str]) -> Da
     pair = ["steamid", "appid"]
     held = spread_by_size(games.select(pair), pair).groupBy(pair).agg(F.expr("count(*) AS copies"))
     sums = (F.expr(f"sum(copies * {cell}) AS {cell}") for cell in cells)
+    widening = max(1, len(cells) / _CELLS_THAT_FIT)
     return (
-        join_catalog(spread_by_size(held, ["steamid"]), per_app)
+        join_catalog(spread_by_size(held, ["steamid"], widening), per_app)
         .groupBy("steamid")
         .agg(repeated_list("appid", "int(copies * weight)").alias("Games"), *sums)
         .selectExpr("steamid", "bigint(size(Games)) AS NumberOfGamesOwned", "Games", *cells)

@@ -89,3 +89,11 @@ def test_list_statistics_come_from_game_lists_built_in_small_tasks(
     stored = Results(spark, str(tmp_path)).read(schemas.GAMES_AND_GENRES)
     players = [count for _, count in stored.groupBy("_metadata.file_name").count().collect()]
     assert max(players) < 2 * sum(players) / many_tasks
+
+
+@pytest.mark.parametrize(("columns", "times"), [(0, 1), (100, 2)])
+def test_many_genre_columns_make_more_tasks(spark, sample_crawl, many_tasks, columns, times):
+    crawl, labels = Crawl(spark, sample_crawl), [f"Genre{i}" for i in range(columns)]
+    with sized_for(spark, crawl.path(schemas.GAMES), many_tasks):
+        lists = genres.player_games_and_genres(crawl.games, crawl.apps, crawl.genres, labels)
+    assert sized_shuffles(lists) == {"steamid, appid": many_tasks, "steamid": times * many_tasks}
